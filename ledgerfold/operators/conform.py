@@ -1,41 +1,37 @@
 """Fit incoming rows to a table's schema by column name, never by position."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgerfold.functions.identifiers import quoted
 
 
-def align(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``rows`` with the spelling, order and types that ``schema`` gives them.
+def spelled_as_in(schema: StructType, names: Sequence[str]) -> list[str]:
+    """``names`` in the case in which ``schema`` has them.
 
-    A column that ``schema`` lacks raises ValueError, so a misspelled name cannot lose data.
+    A name that ``schema`` lacks raises ValueError, so a misspelled column cannot lose data.
     """
-    present = _checked_names(rows, schema)
-    return _project(rows, [field for field in schema if field.name.lower() in present], present)
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Like ``align``, with a typed null for every column of ``schema`` that ``rows`` lacks."""
-    return _project(rows, schema.fields, _checked_names(rows, schema))
-
-
-def _checked_names(rows: DataFrame, schema: StructType) -> dict[str, str]:
-    """The column names of ``rows`` by their lower-case form."""
-    present = {name.lower(): name for name in rows.columns}
-    unknown = present.keys() - {name.lower() for name in schema.names}
+    spellings = {name.lower(): name for name in schema.names}
+    unknown = [name for name in names if name.lower() not in spellings]
     if unknown:
-        raise ValueError(f"The table has no column named {', '.join(sorted(unknown))}")
-    return present
+        raise ValueError(f"The table has no column named {', '.join(unknown)}")
+    return [spellings[name.lower()] for name in names]
 
 
-def _project(rows: DataFrame, fields: list[StructField], present: dict[str, str]) -> DataFrame:
-    wanted = [(field.name, field.dataType.simpleString()) for field in fields]
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``schema``; those it lacks are null."""
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
     if rows.dtypes == wanted:
         return rows
+    values = dict(zip(spelled_as_in(schema, rows.columns), map(quoted, rows.columns), strict=True))
+    return rows.selectExpr(
+        *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in wanted)
+    )
 
-    def expression(name: str, kind: str) -> str:
-        value = quoted(present[name.lower()]) if name.lower() in present else "NULL"
-        return f"CAST({value} AS {kind}) AS {quoted(name)}"
 
-    return rows.selectExpr(*(expression(name, kind) for name, kind in wanted))
+def align(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``conform``, but without adding the columns that ``rows`` lacks."""
+    present = spelled_as_in(schema, rows.columns)
+    return conform(rows, StructType([field for field in schema if field.name in present]))

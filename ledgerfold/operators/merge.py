@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.identifiers import quoted
-from ledgerfold.operators.conform import align
+from ledgerfold.operators.conform import align, spelled_as_in
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -48,6 +48,7 @@ def upsert(
     stay. This is a single outer join, so an expensive ``incoming`` is computed only once.
     """
     incoming = align(incoming, target.schema)
+    key = spelled_as_in(target.schema, key)
     supplied = set(incoming.columns)
 
     def merged(name: str) -> str:

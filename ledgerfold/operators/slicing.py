@@ -11,8 +11,6 @@ from ledgerfold.functions.aggregates import tally
 from ledgerfold.functions.periods import date_literal
 from ledgerfold.functions.slices import SLICE_ID, DateSlices
 
-_ALL_DAYS = Window.partitionBy()
-
 
 def slice_table(spark: SparkSession, slices: DateSlices) -> DataFrame:
     """``slice_id``, ``slice_start`` and ``slice_end`` of every slice."""
@@ -29,7 +27,7 @@ def balanced_slices(days: DataFrame, count: int) -> DataFrame:
     placed = days.withColumns(
         {
             "rows_before": F.sum("row_count").over(Window.orderBy("day")) - F.col("row_count"),
-            "all_rows": F.sum("row_count").over(_ALL_DAYS),
+            "all_rows": F.sum("row_count").over(Window.partitionBy()),
         }
     )
     slices = placed.groupBy(F.expr(f"int(rows_before * {count} div all_rows)").alias(SLICE_ID)).agg(
@@ -48,11 +46,12 @@ def halved_slices(days: DataFrame, count: int) -> DataFrame:
     Where a slice is halved depends only on its bounds. Each day can therefore list all the slices
     that might hold it, and one aggregation counts the rows of every level, without iterating.
     """
+    all_days = Window.partitionBy()
     whole_range = _slice(
-        F.min("day").over(_ALL_DAYS), F.date_add(F.max("day").over(_ALL_DAYS), 1), F.lit(0)
+        F.min("day").over(all_days), F.date_add(F.max("day").over(all_days), 1), F.lit(0)
     )
     nested = (
-        days.withColumns({"whole": whole_range, "all_rows": F.sum("row_count").over(_ALL_DAYS)})
+        days.withColumns({"whole": whole_range, "all_rows": F.sum("row_count").over(all_days)})
         .withColumn("slice", F.explode(_slices_around(F.col("day"), F.col("whole"))))
         .groupBy("slice", "all_rows")
         .agg(

@@ -12,6 +12,12 @@ _JOBS = """(
                       if(window_days >= 1, window_days, 1) AS window_days)
     FROM job_specs)"""
 
+
+def _real_day(text: str) -> str:
+    is_iso = rf"{text} SIMILAR TO '\d\d\d\d-\d\d-\d\d' AND {text} >= '0001'"
+    return f"if({is_iso}, try_cast({text} AS DATE), NULL)"
+
+
 MULTI_JOB_RUN = f"""
 SELECT job_name, CASE key_column {_KEY_VALUE} END AS key_value, 'SUCCESS' AS run_status,
        {FIVE_METRICS}
@@ -39,18 +45,18 @@ FROM windows LEFT JOIN {ALL_VALID_ROWS}
 GROUP BY job_name, window_id, win_start, win_end
 """
 
-JOB_SLICE_COVERAGE = r"""
+JOB_SLICE_COVERAGE = rf"""
 WITH jobs AS (
     SELECT job_name,
            trim(partition_column, ' ') AS sliced,
            trim(partition_lower, ' ') AS low,
            trim(partition_upper, ' ') AS high,
-           if(low ~ '\d{4}-\d\d-\d\d' AND low >= '0001', try_cast(low AS DATE), NULL) AS low_day,
-           if(high ~ '\d{4}-\d\d-\d\d' AND high >= '0001', try_cast(high AS DATE), NULL) AS high_day,
+           {_real_day("low")} AS low_day,
+           {_real_day("high")} AS high_day,
            CASE WHEN (sliced != '' AND low != '' AND high != '' AND partition_num > 1) IS NOT TRUE
                     THEN 'off'
-                WHEN low ~ '-?\d+' AND high ~ '-?\d+' AND sliced IN ('trans_id', 'usd_amt')
-                    THEN 'numeric'
+                WHEN low SIMILAR TO '-?\d+' AND high SIMILAR TO '-?\d+'
+                     AND sliced IN ('trans_id', 'usd_amt') THEN 'numeric'
                 WHEN low_day IS NOT NULL AND high_day IS NOT NULL
                      AND sliced IN ('transaction_posted_dt', 'record_load_date') THEN 'date'
                 ELSE 'invalid' END AS slice_mode

@@ -30,11 +30,11 @@ PARSED_LINES = rf"""(
             try_cast(first_occur_date AS DATE) AS first_occur_date)
         FROM texts
         WHERE list_bool_and([
-            counter_party_cnt ~ '[0-9]{{1,18}}',
-            total_tnx_count ~ '[0-9]{{1,18}}',
-            total_usd_amount ~ '-?[0-9]{{1,26}}(\.[0-9][0-9]?)?'
+            counter_party_cnt SIMILAR TO '[0-9]{{1,18}}',
+            total_tnx_count SIMILAR TO '[0-9]{{1,18}}',
+            total_usd_amount SIMILAR TO '-?[0-9]{{1,26}}(\.[0-9][0-9]?)?'
         ] || list_transform([last_tnx_date, record_load_date, first_occur_date], lambda day:
-            day IS NULL OR (day ~ '\d\d\d\d-\d\d-\d\d' AND day >= '0001'
+            day IS NULL OR (day SIMILAR TO '\d\d\d\d-\d\d-\d\d' AND day >= '0001'
                             AND try_cast(day AS DATE) IS NOT NULL)))
     )
     FROM (SELECT line_id FROM merchant_lines) LEFT JOIN typed USING (line_id))"""

@@ -5,6 +5,7 @@ written beforehand.
 """
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -24,7 +25,7 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the newest entry; -1 if there is none."""
-        in_name_order = self._files.globStatus(self._path(self._folder, "*.json"))
+        in_name_order = self._files.globStatus(self._path(as_pattern(self._folder), "*.json"))
         if not in_name_order:
             return -1
         return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
@@ -56,6 +57,11 @@ class Journal:
         return self._path(self._folder, f"{number:010d}.json")
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only ``path``. Spark's readers take paths as patterns."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     path, files = _file_system(spark, pattern)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from ledgerfold.operators import merge
 from ledgerfold.operators.conform import conform
 from ledgerfold.operators.frames import stack
-from ledgerfold.sources.journal import Journal, matching_paths
+from ledgerfold.sources.journal import Journal, as_pattern, matching_paths
 
 Notes = Mapping[str, Any] | None
 
@@ -145,7 +146,7 @@ class StoredTable:
         base = self._base_for(rows)
         folder = self._write(conform(rows, base.schema))
         self._add_patch(base, folder, key, notes)
-        return self.spark.read.schema(base.schema).parquet(folder)
+        return self._scan(base.schema, folder)
 
     def patch_day_by_day(self, rows: DataFrame, key: Sequence[str], day: str) -> None:
         """Patch once per value of the date column ``day``, in date order, from a single write.
@@ -155,17 +156,18 @@ class StoredTable:
         base = self._base_for(rows)
         days = conform(rows, base.schema).withColumn("patch_day", F.col(day))
         folder = self._write(days.hint("rebalance", "patch_day"), "patch_day")
-        for part in matching_paths(self.spark, f"{folder}/patch_day=*"):
+        for part in matching_paths(self.spark, f"{as_pattern(folder)}/patch_day=*"):
             base = self._add_patch(base, part, key, {day: part.rpartition("=")[2]})
 
     def restore(self, number: int) -> None:
         """Make an earlier version current again, notes included. No data is written."""
         self._publish(replace(self.version(number), number=self._journal.last_number()))
 
-    def _rows(self, version: Version) -> DataFrame:
-        def scan(*folders: str) -> DataFrame:
-            return self.spark.read.schema(version.schema).parquet(*folders)
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(as_pattern, folders))
 
+    def _rows(self, version: Version) -> DataFrame:
+        scan = partial(self._scan, version.schema)
         if version.folders and (version.partition_by or version.superseded):
             rows = stack(
                 scan(folder).where(f"({version.superseded.get(folder, 'false')}) IS NOT TRUE")

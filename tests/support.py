@@ -9,10 +9,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerfold.operators.frames import literal_rows
+
+# Makes small data take the paths of large data: many tasks per shuffle, and no automatic broadcast.
+FIXED_SHUFFLES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_folder(name: str) -> str:
     """The folder of one sample data set, such as sf0.01."""
@@ -34,14 +43,46 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def row_counts(rows: DataFrame | pa.Table) -> Counter:
-    """The rows as a multiset of tuples."""
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of these rows, with columns given as in SQL."""
+    schema = StructType.fromDDL(columns)
+    return literal_rows(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with a column that fails the task which computes it."""
+    failure = F.raise_error(F.lit("made-up failure"))
+    return rows.withColumn(column, failure.cast(rows.schema[column].dataType))
+
+
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, in the order in which they come."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = (
         [tuple(value) if isinstance(value, list) else value for value in column.to_pylist()]
         for column in table.columns
     )
-    return Counter(zip(*columns, strict=True))
+    return list(zip(*columns, strict=True))
+
+
+def sorted_rows(rows: DataFrame, *by: str) -> list[tuple]:
+    """The rows as tuples, sorted by these columns or else by all, with nulls first."""
+    return rows_of(rows.orderBy(*(by or rows.columns)))
+
+
+def row_counts(rows: DataFrame | pa.Table) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(rows_of(rows))
+
+
+def values_of(rows: DataFrame, column: Column | str) -> list:
+    """The values of one column or expression."""
+    return rows.select(column).toArrow()[0].to_pylist()
+
+
+def file_states(folder: str | Path, pattern: str = "*") -> dict[Path, int]:
+    """When each file below a folder was last changed."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob(pattern) if file.is_file()}
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> None:
