@@ -12,7 +12,9 @@ METRIC_LIST = ", ".join(METRICS)
 PARTY_KEY = f"concat_ws('|', {ATTRIBUTE_LIST})"
 GREATEST_TUPLE_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ATTRIBUTES)
 IS_VALID = "merchant_nbr != '000000000000000' AND merchant_sic_cde != '0000'"
-WEEK_START = "transaction_posted_dt - (((transaction_posted_dt - DATE '2026-01-01') % 7 + 7) % 7)::INT"
+WEEK_START = (
+    "transaction_posted_dt - (((transaction_posted_dt - DATE '2026-01-01') % 7 + 7) % 7)::INT"
+)
 USD_TOTAL = "sum(usd_amt)::DECIMAL(28, 2)"
 CONTROL_TOTALS = f"count(*) AS row_count, {USD_TOTAL} AS total_usd_amount"
 FIVE_METRICS = f"""
@@ -53,6 +55,12 @@ def stamped(rows: str) -> str:
     return f"(SELECT *, {RUN_DATE} AS record_load_date FROM {rows})"
 
 
+def padded_rollup(rows: str) -> str:
+    """The stamped summaries of these rows, in the target's columns."""
+    summaries = stamped(tuple_summaries(rows))
+    return f"((FROM card_merchants LIMIT 0) UNION ALL BY NAME FROM {summaries})"
+
+
 def merchants_replaced_by(rows: str) -> str:
     """The target after these rows have replaced those of their keys or been inserted."""
     return f"""(

@@ -2,8 +2,13 @@
 
 from collections.abc import Sequence
 
-from ledgerfold.plans.expected_sql_parts import METRIC_LIST, first_per_party, merchants_replaced_by
-from ledgerfold.plans.refresh.expected_sql import MERCHANT_ROLLUP
+from ledgerfold.plans.expected_sql_parts import (
+    FULL_REFRESH_ROWS,
+    METRIC_LIST,
+    first_per_party,
+    merchants_replaced_by,
+    padded_rollup,
+)
 from ledgerfold.schemas import MERCHANTS, SUMMARY, TRANSACTIONS
 
 _FIELD = r'("(?:[^"]|"")*"|[^,"\r\n]*)'
@@ -130,7 +135,7 @@ QUALIFY range_start = max(range_start) OVER (PARTITION BY o_custkey)
 """
 
 _DEFAULT_RECORD = _record(MERCHANTS.names, ",", r"\N", '"')
-MERCHANT_ROLLUP_EXPORT = f"SELECT {_DEFAULT_RECORD} AS line FROM ({MERCHANT_ROLLUP})"
+MERCHANT_ROLLUP_EXPORT = f"SELECT {_DEFAULT_RECORD} AS line FROM {padded_rollup(FULL_REFRESH_ROWS)}"
 
 _STAGING_RECORD = _record(TRANSACTIONS.names, "|", "NULL", "\\")
 CUSTOM_DIALECT_EXPORT = f"SELECT trans_id, {_STAGING_RECORD} AS line FROM card_trans"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.delimited import encode_record
+from ledgerfold.functions.periods import FULL_REFRESH_DATES, DateRange
 from ledgerfold.plans.defaults import RUN_DATE
 from ledgerfold.plans.loader import Job
 from ledgerfold.plans.refresh.full import merchant_rollup
@@ -26,10 +27,11 @@ def merchant_rollup_export(
     output_dir: str | None = None,
     *,
     shards: int = 50,
+    dates: DateRange = FULL_REFRESH_DATES,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Write the merchant rollup to ``shards`` files in the default format; return its records."""
-    rollup = merchant_rollup(spark, data_dir, run_date=run_date)
+    rollup = merchant_rollup(spark, data_dir, dates=dates, run_date=run_date)
     flat = rollup.withColumn("party_name_array", F.to_json("party_name_array"))
     lines = materialize(flat.select(encode_record(flat.schema).alias("line")))
     write_lines(lines, f"{output_folder(spark, output_dir)}/merchant_rollup_{run_date}", shards)

@@ -14,6 +14,7 @@ from ledgerfold.plans.expected_sql_parts import (
     WEEK_START,
     first_per_party,
     merchants_replaced_by,
+    padded_rollup,
     refreshed_merchants,
     stamped,
     tuple_summaries,
@@ -29,10 +30,7 @@ def _latest_week(rows: str) -> str:
     return first_per_party(weeks, f"week DESC, {GREATEST_TUPLE_FIRST}")
 
 
-MERCHANT_ROLLUP = f"""
-(FROM card_merchants LIMIT 0)
-UNION ALL BY NAME FROM {stamped(tuple_summaries(valid_rows("1970-01-01", "2100-01-01")))}
-"""
+MERCHANT_ROLLUP = f"FROM {padded_rollup(valid_rows('1970-01-01', '2100-01-01'))}"
 
 MERCHANT_FULL_REFRESH = f"FROM {refreshed_merchants('1900-01-01', '2100-01-01')}"
 
