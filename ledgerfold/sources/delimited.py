@@ -26,8 +26,11 @@ def read_delimited(
 ) -> DataFrame:
     """The records in ``folder`` as rows of ``schema``, one task per file.
 
-    Fields may hold line breaks, and are not trimmed. The null token is null, quoted or not.
+    Fields may hold line breaks, and are not trimmed. The null token is null, quoted or not. A byte
+    order mark at the start of a file is skipped.
     """
+    if len(schema) < 2:
+        raise ValueError("Records need two fields or more: a lone empty one would be skipped")
     if dialect.escape != dialect.quote:
         raise ValueError(
             "Files can be read back only if quotes are doubled: any other escape character is"
@@ -39,6 +42,8 @@ def read_delimited(
         sep=dialect.delimiter.replace("\\", "\\\\"),
         quote=dialect.quote,
         escape=dialect.escape,
+        # Left unset, this is NUL, and that character then vanishes from values with quotes.
+        charToEscapeQuoteEscaping=dialect.quote,
         lineSep="\n",
         multiLine=True,
         mode="FAILFAST",

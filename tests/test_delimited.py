@@ -24,7 +24,8 @@ def random_texts(spark):
     def text():
         return chance.choice([None, *["".join(chance.choices(pieces, k=chance.randrange(6)))] * 9])
 
-    return frame(spark, "id bigint, a string, b string", *((n, text(), text()) for n in range(3000)))
+    rows = [(n, text(), text()) for n in range(3000)]
+    return frame(spark, "id bigint, a string, b string", *rows)
 
 
 def test_values_are_written_plainly(spark):
@@ -95,6 +96,13 @@ def test_unusable_dialects_are_refused(options):
         Dialect(**options)
 
 
+def test_files_that_could_not_be_read_back_exactly_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="two fields or more"):
+        read_delimited(spark, str(tmp_path), schema_of(a=TEXT))
+    with pytest.raises(ValueError, match="quotes are doubled"):
+        read_delimited(spark, str(tmp_path), schema_of(a=TEXT, b=TEXT), Dialect(escape="\\"))
+
+
 def test_nested_columns_are_refused(spark):
     with pytest.raises(TypeError, match="names"):
         encode_record(frame(spark, "names array<string>").schema)
