@@ -1,13 +1,17 @@
-"""Run every job of the catalogue, each into a table of its own."""
+"""Run every job of the catalogue, each into a table of its own.
+
+Jobs share their scans, so hundreds of them cost a few passes over staging instead of hundreds.
+"""
 
 import hashlib
 import logging
 import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.identifiers import quoted
@@ -17,20 +21,21 @@ from ledgerfold.operators.rollup import summarise, valid_rows
 from ledgerfold.plans.catalogue.specs import read_job_specs
 from ledgerfold.plans.defaults import RUN_DATE, output_table
 from ledgerfold.schemas import DATE, MERCHANTS, METRICS, POSTED_DATE, TEXT, schema_of
-from ledgerfold.sources.audit import FAILED, SUCCESS
-from ledgerfold.sources.stored import StoredTable
+from ledgerfold.sources.audit import FAILED, SUCCESS, error_text
+from ledgerfold.sources.stored import StoredTable, write_split
 from ledgerfold.sources.tables import read_table
-from ledgerfold.workspace import output_folder, run_together
+from ledgerfold.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
+JOBS_PER_SCAN = 32
+
 JOB_STATUS = schema_of(job_name=TEXT, run_date=DATE, run_status=TEXT, audit_text=TEXT)
-_RESULTS = schema_of(
-    job_name=TEXT,
-    key_value=TEXT,
-    run_status=TEXT,
-    **{name: MERCHANTS[name].dataType for name in METRICS},
-)
+_METRIC_TYPES = {name: MERCHANTS[name].dataType for name in METRICS}
+_SUMMARIES = schema_of(key_value=TEXT, **_METRIC_TYPES)
+_RESULTS = schema_of(job_name=TEXT, key_value=TEXT, run_status=TEXT, **_METRIC_TYPES)
+
+_FINISHED_NOTE = "finished run"
 
 
 @dataclass(frozen=True)
@@ -42,48 +47,89 @@ class SummaryJob:
     dates: DateRange
     target_table: str
 
-    def output(self, spark: SparkSession, output_dir: str) -> StoredTable:
-        """The job's table. Names from the catalogue can neither leave the folder nor collide."""
-        readable = re.sub(r"[^A-Za-z0-9]+", "_", self.target_table)[:100].strip("_")
-        unique = hashlib.sha256(self.name.encode()).hexdigest()[:12]
-        return output_table(spark, output_dir, f"summaries/{readable}-{unique}")
-
-    def run(self, valid: DataFrame, output: StoredTable, run_date: date) -> None:
-        """Write the summaries, unless ``output`` already holds those of this very run."""
-        if (self.key_column, "string") not in valid.dtypes:
-            raise ValueError(f"key_column must name a text column, not {self.key_column!r}")
-        this_run = [str(part) for part in (run_date, self.key_column, *vars(self.dates).values())]
-        if output.note("finished run") == this_run:
-            return
-        key = F.col(quoted(self.key_column))
-        rows = valid.where(self.dates.holds(POSTED_DATE) & key.isNotNull())
-        output.overwrite(summarise(rows, [key.alias("key_value")]), {"finished run": this_run})
-
-
-def run_jobs(
-    jobs: list[SummaryJob], transactions: DataFrame, output_dir: str, run_date: date
-) -> dict[str, str]:
-    """Run the jobs side by side and record each one's status; return the errors by job name.
-
-    A job that fails does not stop the others, and a restart runs only the unfinished ones.
-    """
-    spark = transactions.sparkSession
-    valid = valid_rows(transactions)
-
-    def attempt(job: SummaryJob) -> dict[str, object]:
-        status = {"job_name": job.name, "run_date": run_date, "run_status": SUCCESS}
+    def key_value(self) -> Column:
+        """The value under which the job counts a transaction; null if it doesn't count it."""
+        return F.when(self.dates.holds(POSTED_DATE), F.col(quoted(self.key_column)))
+
+
+def summarise_together(transactions: DataFrame, jobs: Sequence[SummaryJob]) -> DataFrame:
+    """The summaries of several jobs from one scan; ``job_no`` is a job's position in ``jobs``."""
+    dates = DateRange(min(job.dates.start for job in jobs), max(job.dates.end for job in jobs))
+    keys = F.posexplode(F.array(*(job.key_value() for job in jobs))).alias("job_no", "key_value")
+    rows = valid_rows(transactions, dates).select("*", keys).where(F.isnotnull("key_value"))
+    return summarise(rows, ["job_no", "key_value"])
+
+
+class CatalogueRun:
+    """One day's run of summary jobs over ``transactions``, into tables below ``output_dir``."""
+
+    def __init__(self, transactions: DataFrame, output_dir: str, run_date: date) -> None:
+        self._spark = transactions.sparkSession
+        self._transactions = transactions
+        self._output_dir = output_dir
+        self._run_date = run_date
+
+    def output(self, job: SummaryJob) -> StoredTable:
+        """A job's table. Names from the catalogue can neither leave the folder nor collide."""
+        readable = re.sub(r"[^A-Za-z0-9]+", "_", job.target_table)[:100].strip("_")
+        unique = hashlib.sha256(job.name.encode()).hexdigest()[:12]
+        return output_table(self._spark, self._output_dir, f"summaries/{readable}-{unique}")
+
+    def run(self, jobs: Sequence[SummaryJob], jobs_per_scan: int = JOBS_PER_SCAN) -> dict[str, str]:
+        """Run the jobs and record each one's status; return the errors by job name.
+
+        A job that fails does not stop the others, and a restart runs only the unfinished ones.
+        """
+        errors = {
+            job.name: f"key_column must name a text column, not {job.key_column!r}"
+            for job in jobs
+            if (job.key_column, "string") not in self._transactions.dtypes
+        }
+        pending = [job for job in jobs if job.name not in errors and not self._is_finished(job)]
+        for first in range(0, len(pending), jobs_per_scan):
+            errors |= self._attempt(pending[first : first + jobs_per_scan])
+        self._record(jobs, errors)
+        return errors
+
+    def _attempt(self, jobs: Sequence[SummaryJob]) -> dict[str, str]:
+        """Run the jobs in one scan. If that fails, halve them until the culprits stand alone."""
         try:
-            job.run(valid, job.output(spark, output_dir), run_date)
+            self._write(jobs)
         except Exception as error:
-            logger.warning("Job %s failed: %s", job.name, error)
-            status.update(run_status=FAILED, audit_text=f"{type(error).__name__}: {error}")
-        return status
-
-    statuses = run_together(spark, *(partial(attempt, job) for job in jobs))
-    output_table(spark, output_dir, "job_status").upsert(
-        literal_rows(spark, statuses, JOB_STATUS), ["job_name", "run_date"]
-    )
-    return {s["job_name"]: s["audit_text"] for s in statuses if s["run_status"] == FAILED}
+            if len(jobs) == 1:
+                return {jobs[0].name: error_text(error)}
+            middle = len(jobs) // 2
+            return self._attempt(jobs[:middle]) | self._attempt(jobs[middle:])
+        return {}
+
+    def _write(self, jobs: Sequence[SummaryJob]) -> None:
+        folder = f"{self._output_dir}/summaries/scans/{uuid.uuid4().hex}"
+        written = write_split(summarise_together(self._transactions, jobs), "job_no", folder)
+        for job_no, job in enumerate(jobs):
+            own = written.get(str(job_no))
+            notes = {_FINISHED_NOTE: self._this_run(job)}
+            self.output(job).adopt(_SUMMARIES, [own] if own else [], notes)
+
+    def _this_run(self, job: SummaryJob) -> str:
+        return f"{self._run_date} by {job.key_column} from {job.dates.start} to {job.dates.end}"
+
+    def _is_finished(self, job: SummaryJob) -> bool:
+        return self.output(job).note(_FINISHED_NOTE) == self._this_run(job)
+
+    def _record(self, jobs: Sequence[SummaryJob], errors: dict[str, str]) -> None:
+        for name, error in errors.items():
+            logger.warning("Job %s failed: %s", name, error)
+        statuses = [
+            {
+                "job_name": job.name,
+                "run_date": self._run_date,
+                "run_status": FAILED if job.name in errors else SUCCESS,
+                "audit_text": errors.get(job.name),
+            }
+            for job in jobs
+        ]
+        table = output_table(self._spark, self._output_dir, "job_status")
+        table.upsert(literal_rows(self._spark, statuses, JOB_STATUS), ["job_name", "run_date"])
 
 
 def multi_job_run(
@@ -99,12 +145,13 @@ def multi_job_run(
         )
         for spec in read_job_specs(spark, data_dir).collect()
     ]
-    output_dir = output_folder(spark, output_dir)
-    errors = run_jobs(jobs, read_table(spark, data_dir, "card_trans"), output_dir, run_date)
+    transactions = read_table(spark, data_dir, "card_trans")
+    catalogue = CatalogueRun(transactions, output_folder(spark, output_dir), run_date)
+    errors = catalogue.run(jobs)
 
     failures = [{"job_name": name, "run_status": FAILED} for name in errors]
     summaries = [
-        job.output(spark, output_dir)
+        catalogue.output(job)
         .read()
         .withColumns({"job_name": F.lit(job.name), "run_status": F.lit(SUCCESS)})
         for job in jobs

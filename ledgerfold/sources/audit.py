@@ -39,7 +39,7 @@ class AuditLog:
             after = count_target()
             entry.update(run_status=SUCCESS, final_record_count=after, count_delta=after - before)
         except Exception as error:
-            entry["audit_text"] = f"{type(error).__name__}: {error}"
+            entry["audit_text"] = error_text(error)
             raise
         finally:
             self._add({**entry, "final_ts": _now()})
@@ -57,6 +57,11 @@ class AuditLog:
                     raise
 
 
+def error_text(error: Exception) -> str:
+    """How a failure is described in a log."""
+    return f"{type(error).__name__}: {error}"
+
+
 def _now() -> datetime:
     """The time in UTC, without zone as the log stores it."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -104,6 +104,10 @@ class StoredTable:
         """
         self._rewrite(self._base_for(rows, after), rows, notes)
 
+    def adopt(self, schema: StructType, folders: Sequence[str], notes: Notes = None) -> None:
+        """Make Parquet ``folders`` that are already written the whole content of the table."""
+        self._publish(Version(self._journal.last_number(), schema, folders=folders), notes)
+
     def append(self, rows: DataFrame, notes: Notes = None, *, after: int | None = None) -> None:
         """Add ``rows`` by column name, without touching the stored ones; ``after`` as above."""
         base = self._without_patches(self._base_for(rows, after))
@@ -155,9 +159,8 @@ class StoredTable:
         """
         base = self._base_for(rows)
         days = conform(rows, base.schema).withColumn("patch_day", F.col(day))
-        folder = self._write(days.hint("rebalance", "patch_day"), "patch_day")
-        for part in matching_paths(self.spark, f"{as_pattern(folder)}/patch_day=*"):
-            base = self._add_patch(base, part, key, {day: part.rpartition("=")[2]})
+        for value, folder in write_split(days, "patch_day", self._new_folder()).items():
+            base = self._add_patch(base, folder, key, {day: value})
 
     def restore(self, number: int) -> None:
         """Make an earlier version current again, notes included. No data is written."""
@@ -205,8 +208,11 @@ class StoredTable:
         whole = Version(base.number, rows.schema, base.partition_by, [folder], notes=base.notes)
         return self._publish(whole, notes)
 
+    def _new_folder(self) -> str:
+        return f"{self.path}/data/{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = self._new_folder()
         if self._files_per_write > 0:
             rows = rows.repartition(self._files_per_write)
         rows.write.parquet(folder, partitionBy=partition_by)
@@ -219,3 +225,14 @@ class StoredTable:
         )
         self._journal.add(version.number, {**vars(version), "schema": version.schema.jsonValue()})
         return version
+
+
+def write_split(rows: DataFrame, column: str, folder: str) -> dict[str, str]:
+    """Write ``rows`` in one pass to a new folder per value of ``column``, below ``folder``.
+
+    Returns these folders by their value as text, in that order. A frequent value is written by
+    several tasks.
+    """
+    rows.hint("rebalance", column).write.parquet(folder, partitionBy=column)
+    parts = matching_paths(rows.sparkSession, f"{as_pattern(folder)}/{column}=*")
+    return {part.rpartition("=")[2]: part for part in parts}
