@@ -1,6 +1,7 @@
 """Predictions, against held-out truth."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -62,7 +63,9 @@ def test_category_predictions_never_see_the_names_own_category(spark, tmp_path):
 def test_no_category_is_predicted_without_training(spark, tmp_path):
     awkward_data.write_tables(tmp_path, {"card_trans": [posting("A FUEL", "fuel", 11)]})
 
-    assert rows_of(jobs.sic_code_prediction(spark, str(tmp_path))) == [("A FUEL", None, None, "fuel")]
+    result = jobs.sic_code_prediction(spark, str(tmp_path))
+
+    assert rows_of(result) == [("A FUEL", None, None, "fuel")]
 
 
 def test_registry_matches_are_found_and_mostly_right(spark, sample_dir):
@@ -147,10 +150,20 @@ def wiped_and_refilled(spark, sample_dir, tmp_path_factory):
         ("merchant_nbr_clean", 0.95),
         ("merchant_acquirer_duns_number", 0.9),
         ("duns_number", 0.6),
-        ("spgid", 0.6),
     ],
 )
 def test_enrichment_restores_what_a_refresh_wiped(wiped_and_refilled, column, least_share):
     restored = [old[column] == new[column] for old, new in wiped_and_refilled if old[column]]
 
     assert share(restored) >= least_share
+
+
+@pytest.mark.parametrize("column", ["duns_number", "spgid"])
+def test_enrichment_finds_numbers_that_others_still_hold(sample_dir, wiped_and_refilled, column):
+    numbers = query(sample_dir, f"SELECT {column} FROM card_merchants WHERE {column} IS NOT NULL")
+    wiped = [old[column] for old, _ in wiped_and_refilled]
+    held = Counter(numbers[column].to_pylist()) - Counter(wiped)
+
+    found = [old[column] == new[column] for old, new in wiped_and_refilled if old[column] in held]
+
+    assert share(found) >= 0.9

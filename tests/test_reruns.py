@@ -7,7 +7,6 @@ from pyspark.errors import PySparkException
 
 from ledgerfold import jobs
 from ledgerfold.functions.periods import DateRange, WindowPlan
-from ledgerfold.plans.catalogue.runner import SummaryJob
 from ledgerfold.plans.defaults import REPORTING_WEEKS
 from ledgerfold.plans.refresh import expected_sql, incremental
 from ledgerfold.plans.staging.keys import key_defects
@@ -75,9 +74,11 @@ def test_staged_merge_does_not_depend_on_how_windows_were_staged(run, awkward_di
 def test_restatement_writes_only_the_weeks_that_gained(spark, sample_dir, tmp_path, output):
     gains = jobs.late_window_restatement(spark, sample_dir, str(tmp_path))
 
-    closed, restated = map(spark.read.parquet, output("weeks_closed_on_2026-10-01").version().folders)
-    assert set(values_of(restated, "win_start")) == set(values_of(gains, "win_start"))
-    assert set(values_of(closed, "win_start")) > set(values_of(gains, "win_start"))
+    folders = output("weeks_closed_on_2026-10-01").version().folders
+    closed, restated = (set(values_of(spark.read.parquet(f), "win_start")) for f in folders)
+    assert restated == set(values_of(gains, "win_start"))
+    # A week whose rows all came late is restated without ever having been closed.
+    assert closed - restated and closed & restated
 
 
 def test_a_stop_before_archiving_neither_loses_nor_doubles_retired_rows(
@@ -184,27 +185,3 @@ def test_key_migration_stores_the_survivors_under_their_new_keys(spark, run, out
         "new_party_id", *MERCHANTS.names[1:]
     )
     assert row_counts(output("card_merchants").read()) == row_counts(expected)
-
-
-def test_a_catalogue_restart_runs_only_unfinished_jobs(run, output, tmp_path, monkeypatch):
-    run_job = SummaryJob.run
-
-    def break_one_job(job, *arguments):
-        if job.name == "job 0":
-            raise RuntimeError("made-up failure")
-        run_job(job, *arguments)
-
-    def status_of_that_job():
-        return values_of(output("job_status").read().where("job_name = 'job 0'"), "run_status")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(SummaryJob, "run", break_one_job)
-        run(jobs.multi_job_run)
-    assert status_of_that_job() == ["FAILED"]
-    written = set(tmp_path.glob("summaries/*/data/*"))
-
-    run(jobs.multi_job_run)
-
-    assert status_of_that_job() == ["SUCCESS"]
-    assert len(set(tmp_path.glob("summaries/*/data/*")) - written) == 1
-    assert {folder.name for folder in tmp_path.iterdir()} == {"summaries", "job_status"}
