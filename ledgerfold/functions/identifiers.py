@@ -1,6 +1,11 @@
-"""Column names inside Spark SQL text."""
+"""Column and table names inside Spark SQL text."""
 
 
 def quoted(name: str) -> str:
     """``name`` as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def without_schema(table: str) -> str:
+    """The last part of a table name such as ``sales.orders``."""
+    return table.rpartition(".")[2]

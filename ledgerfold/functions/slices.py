@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -67,7 +68,28 @@ class NumericSlices:
         return F.least(position, F.lit(self.count - 1)).cast("int")
 
 
-Slices = DateSlices | NumericSlices
+@dataclass(frozen=True)
+class CutSlices:
+    """The slices between ``cuts``, such as the slice planners give for unevenly spread values.
+
+    Both ends are open and nulls join the first slice, so no row is lost.
+    """
+
+    column: str
+    cuts: Sequence[int] | Sequence[date]
+
+    def __post_init__(self) -> None:
+        if not self.column:
+            raise ValueError("Cut points need a column to cut")
+        if not any(all(type(cut) is kind for cut in self.cuts) for kind in (int, date)):
+            raise ValueError(f"Cut points are all whole numbers or all days, not {self.cuts}")
+
+    def keeps(self) -> Column:
+        """Whether a row is in any slice, which every row is."""
+        return F.lit(True)
+
+
+Slices = DateSlices | NumericSlices | CutSlices
 
 
 def choose_slices(

@@ -63,6 +63,20 @@ def test_a_query_may_hold_braces_and_comments_and_leaves_no_view(spark):
     assert not spark.catalog.listTables()
 
 
+def test_a_query_written_for_a_database_runs_unchanged(load, files):
+    files[1].write_text("""
+        WITH stage AS (SELECT s.* FROM Retail.Sales s WHERE s.sold_on < DATE '{{end_date}}')
+        -- The shop's note stays as it is written.
+        SELECT shop, 'retail.sales' AS note, NULL::STRING AS unknown, COUNT(*) AS sales
+        FROM stage WHERE shop IN (SELECT shop FROM retail.sales) GROUP BY 1;
+    """)
+
+    assert load({"source.tables": ["retail.sales"]}) == [
+        ("a", "retail.sales", None, 4),
+        ("b", "retail.sales", None, 1),
+    ]
+
+
 def test_a_second_run_changes_nothing(load):
     assert load() == load() == [("a", 1111, 1), ("b", 7, 1)]
 
@@ -140,6 +154,9 @@ def test_an_export_takes_its_format_from_the_settings(load, tmp_path):
         ({"batch.days": 1}, "Unknown section: batch"),
         ({"dates.start": "soon"}, "dates.start cannot be of type str"),
         ({"windows.days": 0}, "at least one day"),
+        ({"slices.cuts": [1]}, "need a column"),
+        ({"slices.column": "amount", "slices.cuts": [1, "2"]}, "all whole numbers or all days"),
+        ({"slices.column": "amount", "slices.cuts": [1], "slices.count": 2}, "not both"),
         ({"delimited.quote": "''"}, "one character"),
     ],
 )
