@@ -1,4 +1,4 @@
-"""Aggregates over rows that are themselves partial results."""
+"""Aggregates that Spark can combine within each task before a shuffle."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,17 @@ def sum_where(values: Column | str, where: Column) -> Column:
 def tally(counts: Column | str, where: Column | None = None) -> Column:
     """The sum of ``counts`` over the rows that meet ``where``; 0 if there are none."""
     return F.coalesce(F.sum(counts) if where is None else sum_where(counts, where), F.lit(0))
+
+
+def count_distinct_in(numbers: range, number: Column) -> Column:
+    """How many of a few consecutive ``numbers`` occur in ``number``.
+
+    They are ticked off as bits, so unlike ``count_distinct`` this adds no shuffle.
+    """
+
+    def count_from(first: int) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number - first)
+        has_a_bit = number.between(first, min(first + 63, numbers[-1]))
+        return F.bit_count(F.bit_or(F.when(has_a_bit, bit).otherwise(0)))
+
+    return sum(map(count_from, numbers[::64]), F.lit(0))

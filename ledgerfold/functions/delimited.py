@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerfold.functions.identifiers import quoted
 from ledgerfold.functions.periods import iso_day
+from ledgerfold.functions.text import contains_any
 
 _TYPES_WITHOUT_TEXT_FORM = (T.ArrayType, T.BinaryType, T.MapType, T.StructType)
 
@@ -44,12 +45,10 @@ class Dialect:
 DEFAULT_DIALECT = Dialect()
 
 
-def needs_quotes(text: Column | str, dialect: Dialect = DEFAULT_DIALECT) -> Column:
+def needs_quotes(text: Column, dialect: Dialect = DEFAULT_DIALECT) -> Column:
     """Whether ``text`` has to be written as a quoted field."""
-    pattern = f"[{_literally(dialect.special_characters)}]"
-    if dialect.quote_null_token:
-        pattern += rf"|\A{_literally(dialect.null_token)}\z"
-    return F.rlike(text, F.lit(pattern))
+    is_special = contains_any(text, dialect.special_characters)
+    return is_special | (text == dialect.null_token) if dialect.quote_null_token else is_special
 
 
 def encode_record(schema: T.StructType, dialect: Dialect = DEFAULT_DIALECT) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.text import compose_accents, squeeze_white_space
+from ledgerfold.functions.text import compose_accents, contains_any, squeeze_white_space
 from ledgerfold.schemas import ATTRIBUTES
 
 SEPARATOR = "|"
@@ -40,8 +40,8 @@ def normalized_key(columns: Sequence[str] = ATTRIBUTES) -> Column:
     """A key that ignores case, white space, blank values and how accents are encoded."""
     key = party_key(columns)
     tidied = F.concat_ws(SEPARATOR, *map(squeeze_white_space, columns))
-    # Most keys are printable ASCII without blank or padded values. One test of the whole key
-    # spares them a regular expression per attribute and the Unicode composition.
-    fence = F.lit(SEPARATOR)
-    is_untidy = F.concat(fence, key, fence).rlike(r"[^ -~]|[ |]{2}")
-    return F.when(is_untidy, compose_accents(F.upper(tidied))).otherwise(F.upper(key))
+    # Few keys have a blank or badly spaced value. One test of the whole key spares the others a
+    # regular expression per attribute.
+    fenced = F.concat(F.lit(SEPARATOR), key, F.lit(SEPARATOR))
+    is_untidy = contains_any(fenced, ["||", "| ", " |", "  ", "\t", "\r", "\n"])
+    return compose_accents(F.upper(F.when(is_untidy, tidied).otherwise(key)))

@@ -1,5 +1,9 @@
 """Cleansing of the merchant names and places that card feeds report."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +22,11 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def contains_any(text: Column, parts: Iterable[str]) -> Column:
+    """Whether ``text`` holds one of ``parts``. Far cheaper per row than a regular expression."""
+    return reduce(operator.or_, map(text.contains, parts))
+
+
 def squeeze_white_space(text: Column | str) -> Column:
     """Runs of space, tab, CR and LF as one space, trimmed; null if nothing is left."""
     return null_if_empty(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")))
@@ -26,9 +35,11 @@ def squeeze_white_space(text: Column | str) -> Column:
 def compose_accents(text: Column) -> Column:
     """``text`` in Unicode form NFC, computed in the JVM by the ICU library that Spark ships."""
     use_compatibility_form = F.lit(False)
-    return F.java_method(
+    composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, use_compatibility_form
     )
+    is_beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(is_beyond_ascii, composed).otherwise(text)
 
 
 def words(text: Column | str) -> Column:

@@ -5,18 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.aggregates import sum_where
+from ledgerfold.functions.aggregates import count_distinct_in, sum_where, tally
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_ID, WindowPlan
 from ledgerfold.operators.merge import on_unprocessed_dates, upsert
 from ledgerfold.operators.profile import per_column
 from ledgerfold.operators.reconcile import compare_by_key
-from ledgerfold.operators.rollup import (
-    control_totals,
-    party_rows,
-    summarise,
-    valid_rows,
-    with_party_id,
-)
+from ledgerfold.operators.rollup import control_totals, party_rows, valid_rows, with_party_id
 from ledgerfold.plans.defaults import REPORTING_WEEKS, RUN_DATE
 from ledgerfold.plans.refresh.full import refreshed_rows
 from ledgerfold.plans.refresh.incremental import incrementally_refreshed
@@ -58,29 +52,30 @@ def batching_loss_report(
     Replacing keeps only the latest window's rows, and adding windows up counts accounts again.
     """
     rows = party_rows(read_table(spark, data_dir, "card_trans"), windows.covered)
-    per_window = summarise(rows, [PARTY_ID, windows.number_of(POSTED_DATE).alias(WINDOW_ID)])
+    rows = rows.withColumn(WINDOW_ID, windows.number_of(POSTED_DATE))
     is_latest = F.col(WINDOW_ID) == F.max(WINDOW_ID).over(Window.partitionBy(PARTY_ID))
-    windowed = (
-        per_window.withColumn("is_kept", is_latest)
+    transactions = (
+        rows.groupBy(PARTY_ID, WINDOW_ID)
+        .agg(*control_totals())
+        .withColumn("is_kept", is_latest)
         .groupBy(PARTY_ID)
         .agg(
             F.count("*").alias("window_count"),
-            F.sum("total_tnx_count").alias("true_tnx_count"),
-            sum_where("total_tnx_count", F.col("is_kept")).alias("kept_tnx_count"),
+            F.sum("row_count").alias("true_tnx_count"),
+            sum_where("row_count", F.col("is_kept")).alias("kept_tnx_count"),
             sum_where("total_usd_amount", ~F.col("is_kept")).cast(TOTAL).alias("lost_usd_amount"),
-            F.sum("counter_party_cnt").alias("summed_counter_party_cnt"),
         )
     )
-    overall = rows.groupBy(PARTY_ID).agg(F.count_distinct(ACCOUNT).alias("true_counter_party_cnt"))
-    return windowed.join(overall, PARTY_ID).select(
-        PARTY_ID,
-        "window_count",
-        "true_tnx_count",
-        "kept_tnx_count",
-        "lost_usd_amount",
-        "true_counter_party_cnt",
-        "summed_counter_party_cnt",
+    accounts = (
+        rows.groupBy(PARTY_ID, ACCOUNT)
+        .agg(count_distinct_in(windows.numbers, F.col(WINDOW_ID)).alias("times_counted"))
+        .groupBy(PARTY_ID)
+        .agg(
+            F.count(ACCOUNT).alias("true_counter_party_cnt"),
+            tally("times_counted", F.isnotnull(ACCOUNT)).alias("summed_counter_party_cnt"),
+        )
     )
+    return transactions.join(accounts, PARTY_ID)
 
 
 def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def hot_party_report(spark: SparkSession, data_dir: str, *, top: int = 100) -> D
         .agg(F.count_distinct(ACCOUNT).alias("counter_party_cnt"))
     )
     ranking = Window.orderBy(*by_size)
-    all_rows = rows.agg(F.count("*")).scalar()
+    all_rows = counts.agg(F.sum("row_count")).scalar()
     return listed.select(
         PARTY_ID,
         F.row_number().over(ranking).alias("party_rank"),

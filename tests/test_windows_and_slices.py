@@ -6,7 +6,9 @@ from itertools import pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerfold.functions.aggregates import count_distinct_in
 from ledgerfold.functions.periods import DateRange, WindowPlan
 from ledgerfold.functions.slices import DateSlices, NumericSlices, choose_slices
 from ledgerfold.operators.slicing import halved_slices
@@ -56,6 +58,13 @@ def test_date_slices_tile_their_range(length, count):
     assert all(one.end == following.start for one, following in pairwise(slices))
 
 
+def test_windows_are_counted_once_however_many_there_are(spark):
+    numbers = frame(spark, "n int", *zip([None, 4, 5, 5, 68, 69, 69, 133, 199, 900]))
+
+    assert values_of(numbers, count_distinct_in(range(5, 200), F.col("n"))) == [5]
+    assert values_of(numbers, count_distinct_in(range(5, 6), F.col("n"))) == [1]
+
+
 def test_date_slices_drop_rows_but_numeric_slices_do_not(spark):
     days = frame(spark, "x date", *zip([None, *map(january, (1, 2, 11, 12))]))
     by_date = DateSlices("x", DateRange(january(2), january(12)), 6)
