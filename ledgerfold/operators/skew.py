@@ -34,7 +34,7 @@ def salted_join(
     how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to ``lookup``, as an inner or left join.
+    """Join ``rows``, which may have hot keys, to ``lookup``, as an inner, left or anti join.
 
     The rows of a hot key are dealt out to pieces by the hash of ``spread_by``, and that key's
     lookup rows are repeated for each piece. Other keys are not repeated. Unlike adaptive skew

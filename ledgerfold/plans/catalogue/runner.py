@@ -20,7 +20,7 @@ from ledgerfold.operators.frames import literal_rows, stack
 from ledgerfold.operators.rollup import summarise, valid_rows
 from ledgerfold.plans.catalogue.specs import read_job_specs
 from ledgerfold.plans.defaults import RUN_DATE, output_table
-from ledgerfold.schemas import DATE, MERCHANTS, METRICS, POSTED_DATE, TEXT, schema_of
+from ledgerfold.schemas import DATE, METRICS, POSTED_DATE, TEXT, merchant_columns, schema_of
 from ledgerfold.sources.audit import FAILED, SUCCESS, error_text
 from ledgerfold.sources.stored import StoredTable, write_split
 from ledgerfold.sources.tables import read_table
@@ -31,9 +31,8 @@ logger = logging.getLogger(__name__)
 JOBS_PER_SCAN = 32
 
 JOB_STATUS = schema_of(job_name=TEXT, run_date=DATE, run_status=TEXT, audit_text=TEXT)
-_METRIC_TYPES = {name: MERCHANTS[name].dataType for name in METRICS}
-_SUMMARIES = schema_of(key_value=TEXT, **_METRIC_TYPES)
-_RESULTS = schema_of(job_name=TEXT, key_value=TEXT, run_status=TEXT, **_METRIC_TYPES)
+_SUMMARIES = schema_of(key_value=TEXT, **merchant_columns(*METRICS))
+_RESULTS = schema_of(job_name=TEXT, key_value=TEXT, run_status=TEXT, **merchant_columns(*METRICS))
 
 _FINISHED_NOTE = "finished run"
 

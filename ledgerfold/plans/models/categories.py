@@ -9,8 +9,9 @@ from ledgerfold.functions.periods import date_literal
 from ledgerfold.functions.predicates import is_valid, known_merchant_number
 from ledgerfold.functions.text import words
 from ledgerfold.operators.frames import stack
-from ledgerfold.operators.merge import absent_from, first_per_key
+from ledgerfold.operators.merge import first_per_key
 from ledgerfold.operators.naive_bayes import NaiveBayes
+from ledgerfold.operators.skew import salted_join
 from ledgerfold.schemas import CATEGORY, LOAD_DATE, MERCHANT_NAME, MERCHANT_NUMBER, USD_AMOUNT
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import materialize, run_together
@@ -35,9 +36,9 @@ def sic_code_prediction(
         )
     )
     training = outlets.where(is_valid() & F.col("was_loaded"))
-    unseen = materialize(
-        absent_from(outlets.where(F.isnotnull(MERCHANT_NAME)), training, [MERCHANT_NAME])
-    )
+    named = outlets.where(F.isnotnull(MERCHANT_NAME))
+    seen = training.select(MERCHANT_NAME).distinct()
+    unseen = materialize(salted_join(named, seen, [MERCHANT_NAME], MERCHANT_NUMBER, "left_anti"))
     examples, questions = run_together(
         spark,
         lambda: materialize(_features(training.withColumnRenamed(CATEGORY, "label"), "label")),

@@ -113,6 +113,12 @@ MERCHANTS = schema_of(
     first_occur_date=DATE,
 )
 
+
+def merchant_columns(*names: str) -> dict[str, T.DataType]:
+    """These columns of the merchant target, with their types."""
+    return {name: MERCHANTS[name].dataType for name in names}
+
+
 # The 17 target columns that a refresh fills, which are also the fields of a delimited summary.
 SUMMARY = schema_of(
     party_id=TEXT,

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.schemas import TABLE_SCHEMAS
@@ -59,6 +60,17 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
     return reader.parquet(f"{folder}/{{{table}}}")
 
 
+def running_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream, for update mode, and tell whether a group ``is_new`` in this batch.
+
+    Keeping the new groups deduplicates the stream. Unlike ``dropDuplicates``, this combines
+    copies in every task before the shuffle, so a flood of them does not land on a single one.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*aggregates, is_new)
+
+
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch, unless it is being replayed and the table already has it."""
     if _is_new(table, rows, batch_id):

@@ -18,13 +18,14 @@ from ledgerfold.streaming.arrivals import (
     patch_once,
     read_arrivals,
     run_streams,
+    running_groups,
 )
 from ledgerfold.workspace import output_folder, reused
 
 
-def _appending_sink(output_dir: str, name: str, rows: DataFrame) -> Sink:
+def _appending_sink(output_dir: str, name: str, rows: DataFrame, mode: str = "append") -> Sink:
     table = output_table(rows.sparkSession, output_dir, name).create(rows.schema)
-    return Sink(name, rows, partial(append_once, table))
+    return Sink(name, rows, partial(append_once, table), mode)
 
 
 def stream_dedup_ingest(
@@ -36,13 +37,14 @@ def stream_dedup_ingest(
     """
     output_dir = output_folder(spark, output_dir)
     arriving = read_arrivals(spark, data_dir, "card_trans", pace)
-    deliveries = with_party_id(valid_rows(arriving).drop(LOAD_DATE).dropDuplicates())
+    delivered = valid_rows(arriving).drop(LOAD_DATE)
+    deliveries = running_groups(delivered, delivered.columns).where("is_new").drop("is_new")
     invalid = arriving.where(~is_valid()).withColumn("verdict", staging_verdict())
     run_streams(
         spark,
         output_dir,
         pace,
-        _appending_sink(output_dir, "deliveries", deliveries),
+        _appending_sink(output_dir, "deliveries", with_party_id(deliveries), "update"),
         _appending_sink(output_dir, "invalid_deliveries", invalid),
     )
     return output_table(spark, output_dir, "deliveries").read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_START, WindowPlan
 from ledgerfold.operators.merge import absent_from
 from ledgerfold.operators.rollup import (
+    additive_metrics,
     control_totals,
     party_rows,
     party_winners,
@@ -26,6 +27,7 @@ from ledgerfold.schemas import (
     POSTED_DATE,
     TEXT,
     USD_AMOUNT,
+    merchant_columns,
     schema_of,
 )
 from ledgerfold.sources.tables import read_table
@@ -37,31 +39,47 @@ from ledgerfold.streaming.arrivals import (
     patch_once,
     read_arrivals,
     run_streams,
+    running_groups,
 )
 from ledgerfold.workspace import output_folder, reused
 
+RUNNING_SUMMARY = schema_of(**merchant_columns(PARTY_ID, *ATTRIBUTES, *METRICS))
 NEW_PARTY_FEED = schema_of(party_id=TEXT, batch_id=BIGINT)
 
 
-def running_summaries(transactions: DataFrame) -> DataFrame:
-    """The five exact metrics per attribute tuple of a stream.
+def running_merchants(transactions: DataFrame) -> DataFrame:
+    """A stream's additive metrics per attribute tuple, and a row per tuple and account.
 
-    A stream cannot count distinct values. Instead each pair of tuple and account passes a
-    deduplication once, and these first sightings are counted. State is thus a small entry per pair,
-    spread over the cluster, and never a set that grows with one merchant.
+    A stream cannot count distinct values, but it can tell which of those pairs are new. State is
+    thus a small entry per pair, spread over the cluster, never a set that grows with a merchant.
     """
-    postings = transactions.select(*ATTRIBUTES, USD_AMOUNT, POSTED_DATE)
-    sightings = transactions.where(F.isnotnull(ACCOUNT)).select(*ATTRIBUTES, ACCOUNT)
+    as_posting = F.struct(F.lit(None).alias(ACCOUNT), USD_AMOUNT, POSTED_DATE)
+    as_sighting = F.struct(ACCOUNT, F.lit(None).alias(USD_AMOUNT), F.lit(None).alias(POSTED_DATE))
+    both = F.when(F.isnotnull(ACCOUNT), F.array(as_posting, as_sighting))
+    rows = transactions.select(*ATTRIBUTES, F.inline(both.otherwise(F.array(as_posting))))
+    return running_groups(rows, [*ATTRIBUTES, ACCOUNT], *additive_metrics())
+
+
+def changed_summaries(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The summaries that a batch of ``running_merchants`` adds to ``stored`` or changes there.
+
+    Of tuples that share a key the greatest holds the row, even if only a lesser one changed. A
+    tuple that takes a row over is therefore new, and so are all its accounts.
+    """
+    additive = [name for name in METRICS if name != "counter_party_cnt"]
+    tuples = changes.groupBy(*ATTRIBUTES).agg(
+        F.count_if(F.col("is_new") & F.isnotnull(ACCOUNT)).alias("new_accounts"),
+        *(F.max(F.when(F.isnull(ACCOUNT), F.col(name))).alias(name) for name in additive),
+    )
+    attributes, holder = F.struct(*ATTRIBUTES), F.col("holder")
+    holders = stored.select(PARTY_ID, attributes.alias("holder"), "counter_party_cnt")
+    known_accounts = F.when(attributes == holder, F.col("counter_party_cnt")).otherwise(0)
     return (
-        postings.unionByName(sightings.dropDuplicates(), allowMissingColumns=True)
-        .groupBy(*ATTRIBUTES)
-        .agg(
-            F.count(ACCOUNT).alias("counter_party_cnt"),
-            F.sum(USD_AMOUNT).alias("total_usd_amount"),
-            F.count_if(F.isnull(ACCOUNT)).alias("total_tnx_count"),
-            F.min(POSTED_DATE).alias("first_occur_date"),
-            F.max(POSTED_DATE).alias("last_tnx_date"),
-        )
+        party_winners(with_party_id(tuples))
+        .join(holders, PARTY_ID, "left")
+        .where(holder.isNull() | (attributes >= holder))
+        .withColumn("counter_party_cnt", known_accounts + F.col("new_accounts"))
+        .select(stored.columns)
     )
 
 
@@ -71,18 +89,13 @@ def stream_merchant_refresh(
     """Keep exact merchant summaries current, upserting the changed parties after each batch."""
     output_dir = output_folder(spark, output_dir)
     arriving = valid_rows(read_arrivals(spark, data_dir, "card_trans", pace), FULL_REFRESH_DATES)
-    summaries = with_party_id(running_summaries(arriving)).select(PARTY_ID, *ATTRIBUTES, *METRICS)
-    target = output_table(spark, output_dir, "merchant_summaries").create(summaries.schema)
+    target = output_table(spark, output_dir, "merchant_summaries").create(RUNNING_SUMMARY)
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        # Of tuples that share a key the greatest holds the row, even if only a lesser one changed.
-        attributes = F.struct(*ATTRIBUTES)
-        holders = target.read().select(PARTY_ID, attributes.alias("holder"))
-        challengers = party_winners(changed).join(holders, PARTY_ID, "left")
-        winners = challengers.where(F.isnull("holder") | (attributes >= F.col("holder")))
-        patch_once(target, [PARTY_ID], winners.drop("holder"), batch_id)
-
-    run_streams(spark, output_dir, pace, Sink("merchant_summaries", summaries, write, "update"))
+    def write(changes: DataFrame, batch_id: int) -> None:
+        patch_once(target, [PARTY_ID], changed_summaries(changes, target.read()), batch_id)
+
+    sink = Sink("merchant_summaries", running_merchants(arriving), write, "update")
+    run_streams(spark, output_dir, pace, sink)
     return target.read()
 
 

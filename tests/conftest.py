@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerfold.session import build_session
-from tests import awkward_data
+from tests import awkward_data, event_log
 from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
+    (scratch / "events").mkdir()
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -19,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.dir": str(scratch / "events"),
+            **event_log.SETTINGS,
         }
     )
     session.sparkContext.setLogLevel("OFF")
