@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.text import compose_accents, contains_any, squeeze_white_space
+from ledgerfold.functions.text import contains_any, squeeze_white_space
 from ledgerfold.schemas import ATTRIBUTES
 
 SEPARATOR = "|"
@@ -36,12 +36,12 @@ def collision_free_key(columns: Sequence[str] = ATTRIBUTES) -> Column:
     return F.concat_ws(SEPARATOR, *map(escaped, columns))
 
 
-def normalized_key(columns: Sequence[str] = ATTRIBUTES) -> Column:
-    """A key that ignores case, white space, blank values and how accents are encoded."""
+def tidy_key(columns: Sequence[str] = ATTRIBUTES) -> Column:
+    """A key that ignores case, white space and blank values."""
     key = party_key(columns)
-    tidied = F.concat_ws(SEPARATOR, *map(squeeze_white_space, columns))
+    tidied = F.concat_ws(SEPARATOR, F.transform(F.array(*columns), squeeze_white_space))
     # Few keys have a blank or badly spaced value. One test of the whole key spares the others a
     # regular expression per attribute.
     fenced = F.concat(F.lit(SEPARATOR), key, F.lit(SEPARATOR))
     is_untidy = contains_any(fenced, ["||", "| ", " |", "  ", "\t", "\r", "\n"])
-    return compose_accents(F.upper(F.when(is_untidy, tidied).otherwise(key)))
+    return F.upper(F.when(is_untidy, tidied).otherwise(key))

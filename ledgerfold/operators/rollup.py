@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.keys import party_key
+from ledgerfold.functions.keys import party_key, tidy_key
 from ledgerfold.functions.periods import WINDOW_ID, WINDOW_START, DateRange, WindowPlan
 from ledgerfold.functions.predicates import is_valid
+from ledgerfold.functions.text import compose_accents
 from ledgerfold.operators.merge import greatest_per_key
 from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, PARTY_ID, POSTED_DATE, TOTAL, USD_AMOUNT
 
@@ -28,6 +29,12 @@ def with_party_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PARTY_ID, party_key())
 
 
+def with_normal_party_id(rows: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """``rows`` with a ``normal_party_id``, which ignores case, blanks and accent encoding."""
+    tidy = rows.withColumn("normal_party_id", tidy_key(columns))
+    return tidy.withColumn("normal_party_id", compose_accents(F.col("normal_party_id")))
+
+
 def party_rows(transactions: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """The valid transactions, each with its ``party_id``."""
     return with_party_id(valid_rows(transactions, dates))

@@ -1,6 +1,8 @@
 """Fill the cleansing and registry columns that a refresh leaves null."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +17,14 @@ from ledgerfold.functions.text import (
     squeeze_white_space,
     words,
 )
-from ledgerfold.operators.merge import greatest_per_key, update_matched
+from ledgerfold.operators.merge import update_matched
 from ledgerfold.operators.registry import match_clues, suggest_numbers
 from ledgerfold.operators.skew import salted_join
 from ledgerfold.plans.defaults import RUN_DATE, merchant_target
 from ledgerfold.schemas import COUNTRY, MERCHANT_NAME, PARTY_ID, SCORE
-from ledgerfold.workspace import materialize
+from ledgerfold.workspace import materialize, run_together
+
+_REGISTRIES = ("spgid", "duns_number")
 
 
 def cleansed(merchants: DataFrame, run_date: date) -> DataFrame:
@@ -29,9 +33,12 @@ def cleansed(merchants: DataFrame, run_date: date) -> DataFrame:
     def filled(rows: DataFrame, **values: Column) -> DataFrame:
         return rows.withColumns({name: F.coalesce(name, value) for name, value in values.items()})
 
-    named = filled(
-        merchants,
-        merchant_party_name_clean=F.initcap(company_name(MERCHANT_NAME)),
+    named = filled(merchants, merchant_party_name_clean=F.initcap(company_name(MERCHANT_NAME)))
+    return filled(
+        named,
+        party_name_array=words("merchant_party_name_clean"),
+        merchant_party_abbriviation=initials(words("merchant_party_name_clean")),
+        fnstrip_party_name_clean=F.get(company_words("merchant_party_name_clean"), 0),
         finstrp_raw_name=F.col(MERCHANT_NAME),
         merchant_city_nm_clean=F.initcap(squeeze_white_space("merchant_city_nm")),
         merchant_state_nm_clean=F.upper(squeeze_white_space("merchant_state_nm")),
@@ -40,69 +47,79 @@ def cleansed(merchants: DataFrame, run_date: date) -> DataFrame:
         party_cleansing_process_date=date_literal(run_date),
         party_cleansing_source=F.lit("RULES"),
     )
-    return filled(
-        named,
-        party_name_array=words("merchant_party_name_clean"),
-        merchant_party_abbriviation=initials(words("merchant_party_name_clean")),
-        fnstrip_party_name_clean=F.get(company_words("merchant_party_name_clean"), 0),
-    )
 
 
-def borrowed_values(merchants: DataFrame, column: str, peers_by: Column) -> DataFrame:
-    """For parties with a null ``column``, the commonest ``value`` of it among their peers.
+def borrowed_values(merchants: DataFrame, peers_by: Mapping[str, Column]) -> DataFrame:
+    """For the text columns in ``peers_by``, what the peers of a party that lacks a value have.
 
-    ``confidence`` is the share of the peers with any value that have this one.
+    Each column of the result holds their commonest ``value``, and its share among them as
+    ``confidence``. All columns are served by one pass.
     """
-    parties = merchants.select(PARTY_ID, peers_by.alias("peers"), F.col(column).alias("value"))
-    counts = parties.dropna().groupBy("peers", "value").count()
-    commonest = greatest_per_key(counts, ["peers"], ["count", "value"]).join(
-        counts.groupBy("peers").agg(F.sum("count").alias("with_value")), "peers"
+    cells = [
+        F.struct(F.lit(name).alias("field"), peers.alias("peers"), F.col(name).alias("value"))
+        for name, peers in peers_by.items()
+    ]
+    parties = merchants.select(PARTY_ID, F.inline(F.array(*cells))).where(F.isnotnull("peers"))
+    confidence = (F.max("count") / F.sum("count")).alias("confidence")
+    commonest = (
+        parties.where(F.isnotnull("value"))
+        .groupBy("field", "peers", "value")
+        .count()
+        .groupBy("field", "peers")
+        .agg(F.max(F.struct("count", "value"))["value"].alias("value"), confidence)
     )
-    lacking = parties.where("value IS NULL AND peers IS NOT NULL").drop("value")
-    return salted_join(lacking, commonest, ["peers"], PARTY_ID).selectExpr(
-        PARTY_ID, "value", "count / with_value AS confidence"
+    lacking = parties.where(F.isnull("value")).drop("value")
+    found = F.struct("value", "confidence")
+    return (
+        salted_join(lacking, commonest, ["field", "peers"], PARTY_ID)
+        .groupBy(PARTY_ID)
+        .agg(*(F.max(F.when(F.col("field") == name, found)).alias(name) for name in peers_by))
     )
 
 
-def _match_columns(matches: DataFrame, column: str, prefix: str, run_date: date) -> DataFrame:
-    """Rows of ``number``, ``confidence`` and ``clue`` as a registry's six target columns."""
-    return matches.select(
+def _match_columns(
+    column: str, number: Column, confidence: Column, clue: Column, run_date: date
+) -> list[Column]:
+    """A registry's ``column`` and its five match columns; all null without a ``number``."""
+    prefix = column.removesuffix("_number")
+    values = {
+        column: number,
+        f"{prefix}_match_validation_code": F.lit("SUGGESTED"),
+        f"{prefix}_match_validation_date": date_literal(run_date),
+        f"{prefix}_match_validation_id": F.lit(f"FILL-{run_date}"),
+        f"{prefix}_match_resolution_source": clue,
+        f"{prefix}_match_confidence_score": (confidence * 100).cast(SCORE),
+    }
+    return [F.when(number.isNotNull(), value).alias(name) for name, value in values.items()]
+
+
+def _from_peers(merchants: DataFrame, run_date: date) -> DataFrame:
+    """Acquirer details from the acquirer's other parties, and addresses from the same outlet."""
+    acquirer, number = null_if_empty("acquirer_member_id"), "merchant_acquirer_duns_number"
+    texts = {
+        "merchant_acquirer_abbriviation": acquirer,
+        "merchant_address_clean": known_merchant_number(),
+    }
+    match = F.col(number)
+    return borrowed_values(merchants, {**texts, number: acquirer}).select(
         PARTY_ID,
-        F.col("number").alias(column),
-        F.lit("SUGGESTED").alias(f"{prefix}_match_validation_code"),
-        date_literal(run_date).alias(f"{prefix}_match_validation_date"),
-        F.lit(f"FILL-{run_date}").alias(f"{prefix}_match_validation_id"),
-        F.col("clue").alias(f"{prefix}_match_resolution_source"),
-        (F.col("confidence") * 100).cast(SCORE).alias(f"{prefix}_match_confidence_score"),
+        *(F.col(name)["value"].alias(name) for name in texts),
+        *_match_columns(number, match["value"], match["confidence"], F.lit("ACQUIRER"), run_date),
     )
 
 
-def suggestions(merchants: DataFrame, run_date: date) -> list[DataFrame]:
-    """What other parties tell about a party's missing values, as frames of target columns."""
-    clues = materialize(match_clues(merchants, "spgid", "duns_number"))
-    registries = [
-        _match_columns(
-            suggest_numbers(clues.withColumnRenamed(column, "number")), column, prefix, run_date
-        )
-        for column, prefix in (("spgid", "spgid"), ("duns_number", "duns"))
-    ]
+def _from_company(clues: DataFrame, column: str, run_date: date) -> DataFrame:
+    """A registry's columns from the parties that look like the same company."""
+    matches = suggest_numbers(clues.withColumnRenamed(column, "number"))
+    evidence = map(F.col, ("number", "confidence", "clue"))
+    return matches.select(PARTY_ID, *_match_columns(column, *evidence, run_date))
 
-    acquirer, acquirer_number = null_if_empty("acquirer_member_id"), "merchant_acquirer_duns_number"
-    same_acquirer = borrowed_values(merchants, acquirer_number, acquirer).selectExpr(
-        PARTY_ID, "value AS number", "confidence", "'ACQUIRER' AS clue"
-    )
-    registries.append(
-        _match_columns(same_acquirer, acquirer_number, "merchant_acquirer_duns", run_date)
-    )
 
-    peers = {
-        "merchant_acquirer_abbriviation": acquirer,
-        "merchant_address_clean": known_merchant_number(),
-    }
-    return registries + [
-        borrowed_values(merchants, column, peers_by).select(PARTY_ID, F.col("value").alias(column))
-        for column, peers_by in peers.items()
-    ]
+def suggestions(merchants: DataFrame, run_date: date) -> list[DataFrame]:
+    """What other parties tell about a party's missing values, as frames of target columns."""
+    clues = materialize(match_clues(merchants, *_REGISTRIES))
+    steps = [partial(_from_company, clues, column, run_date) for column in _REGISTRIES]
+    return [*run_together(merchants.sparkSession, *steps), _from_peers(merchants, run_date)]
 
 
 def merchant_enrichment_fill(
@@ -117,8 +134,7 @@ def merchant_enrichment_fill(
     target = merchant_target(spark, data_dir, output_dir)
     current = target.version().number
     merchants = target.read(current)
-    enriched = cleansed(merchants, run_date)
     for values in suggestions(merchants, run_date):
-        enriched = update_matched(enriched, values, [PARTY_ID], fill=values.columns[1:])
-    target.overwrite(enriched, after=current)
+        merchants = update_matched(merchants, values, [PARTY_ID], fill=values.columns[1:])
+    target.overwrite(cleansed(merchants, run_date), after=current)
     return target.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.aggregates import tally
-from ledgerfold.functions.keys import collision_free_key, normalized_key
+from ledgerfold.functions.keys import collision_free_key
 from ledgerfold.functions.periods import FULL_REFRESH_DATES
 from ledgerfold.operators.frames import stack
 from ledgerfold.operators.rollup import (
@@ -14,6 +14,7 @@ from ledgerfold.operators.rollup import (
     party_rows,
     summarise,
     valid_rows,
+    with_normal_party_id,
 )
 from ledgerfold.schemas import (
     ACCOUNT,
@@ -40,15 +41,12 @@ def collision_free_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_party_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reunite the spellings of a merchant that differ in case, white space or accent encoding."""
     rows = valid_rows(read_table(spark, data_dir, "card_trans"))
-    key = normalized_key()
     spellings = (
-        rows.select(*ATTRIBUTES)
-        .distinct()
-        .withColumn("normal_party_id", key)
+        with_normal_party_id(rows.select(*ATTRIBUTES).distinct())
         .groupBy("normal_party_id")
         .agg(F.count("*").alias("spelling_count"))
     )
-    metrics = summarise(rows.withColumn("normal_party_id", key), ["normal_party_id"])
+    metrics = summarise(with_normal_party_id(rows), ["normal_party_id"])
     return spellings.join(metrics, "normal_party_id")
 
 

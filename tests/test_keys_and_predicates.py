@@ -7,9 +7,10 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.keys import collision_free_key, legacy_key, normalized_key, party_key
+from ledgerfold.functions.keys import collision_free_key, legacy_key, party_key
 from ledgerfold.functions.predicates import in_sample, is_valid, staging_verdict
 from ledgerfold.functions.text import company_name, company_words
+from ledgerfold.operators.rollup import with_normal_party_id
 from tests.awkward_data import TEXTS
 from tests.support import frame, values_of
 
@@ -36,11 +37,13 @@ def test_normalized_key_follows_the_unicode_rules(spark):
         squeezed = re.sub(r"[ \t\r\n]+", " ", text or "").strip(" ")
         return unicodedata.normalize("NFC", squeezed.upper())
 
-    special = ["ŉ", "ǰ", "ΐ", "ﬁ", "̸x", "Å", "ı", "a b"]
+    special = ["ŉ", "ǰ", "ΐ", "ﬁ", "\u0338x", "Å", "ı", "a b"]
     pairs = list(itertools.product(TEXTS + special, repeat=2))
     expected = ["|".join(filter(None, map(normalized, pair))) for pair in pairs]
 
-    assert values_of(frame(spark, "a string, b string", *pairs), normalized_key(PAIR)) == expected
+    keyed = with_normal_party_id(frame(spark, "a string, b string", *pairs), PAIR)
+
+    assert values_of(keyed, "normal_party_id") == expected
 
 
 def test_validity_is_exact_and_never_null(spark):
