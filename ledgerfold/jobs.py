@@ -34,7 +34,11 @@ from ledgerfold.plans.refresh.full import (
     refresh_retire_vanished,
     stored_key_refresh,
 )
-from ledgerfold.plans.refresh.incremental import legacy_incremental_refresh, touched_party_refresh
+from ledgerfold.plans.refresh.incremental import (
+    changed_party_refresh,
+    legacy_incremental_refresh,
+    touched_party_refresh,
+)
 from ledgerfold.plans.refresh.rehearsal import (
     checklist_cutover_run,
     sandbox_party_sample,
@@ -70,9 +74,11 @@ from ledgerfold.plans.reports.totals import (
     party_month_history,
 )
 from ledgerfold.plans.reports.validation import (
+    load_lag_profile,
     party_reconcile,
     post_run_validation,
     staging_column_profile,
+    target_integrity_report,
 )
 from ledgerfold.plans.staging.cleaning import redelivery_dedup, staging_reject_split
 from ledgerfold.plans.staging.keys import (
@@ -111,6 +117,7 @@ __all__ = [
     "balanced_date_slices",
     "batching_loss_report",
     "category_subtotals",
+    "changed_party_refresh",
     "checklist_cutover_run",
     "collision_free_rollup",
     "custom_dialect_export",
@@ -127,6 +134,7 @@ __all__ = [
     "legacy_incremental_refresh",
     "legacy_key_migration",
     "legacy_parity_report",
+    "load_lag_profile",
     "load_rollback",
     "load_version_history",
     "merchant_enrichment_fill",
@@ -167,6 +175,7 @@ __all__ = [
     "stream_new_parties",
     "stream_replace_upsert",
     "stream_window_totals",
+    "target_integrity_report",
     "templated_query_load",
     "text_export_round_trip",
     "touched_party_refresh",

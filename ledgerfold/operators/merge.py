@@ -38,6 +38,16 @@ def absent_from(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(target, list(key), "left_anti")
 
 
+def changed_rows(
+    rows: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The rows whose key ``target`` lacks, or has with other values in the ``compared`` columns."""
+    same_key = [f"new.{name} = old.{name}" for name in map(quoted, key)]
+    same_values = [f"new.{name} <=> old.{name}" for name in map(quoted, compared)]
+    is_unchanged = F.expr(" AND ".join([*same_key, *same_values]))
+    return rows.alias("new").join(target.alias("old"), is_unchanged, "left_anti")
+
+
 def upsert(
     target: DataFrame, incoming: DataFrame, key: Sequence[str], *, keep_other_columns: bool = False
 ) -> DataFrame:

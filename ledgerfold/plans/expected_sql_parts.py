@@ -4,7 +4,7 @@ Those modules state in plain DuckDB SQL what each job returns with its default a
 named like the input tables. The tests compare the jobs with them; no job runs them.
 """
 
-from ledgerfold.schemas import ATTRIBUTES, METRICS
+from ledgerfold.schemas import ATTRIBUTES, LOAD_DATE, METRICS
 
 RUN_DATE = "DATE '2027-01-15'"
 ATTRIBUTE_LIST = ", ".join(ATTRIBUTES)
@@ -72,3 +72,13 @@ def merchants_replaced_by(rows: str) -> str:
 def refreshed_merchants(start: str, end: str) -> str:
     """The target after a full refresh of these posted dates."""
     return merchants_replaced_by(stamped(first_per_party(tuple_summaries(valid_rows(start, end)))))
+
+
+def unequal_columns(one: str, other: str, names: list[str]) -> str:
+    """The names, joined by commas, of the columns other than the load date in which rows differ."""
+    tests = (
+        f"if({one}.{name} IS DISTINCT FROM {other}.{name}, '{name}', NULL)"
+        for name in names
+        if name != LOAD_DATE
+    )
+    return f"concat_ws(',', {', '.join(tests)})"

@@ -18,9 +18,10 @@ from ledgerfold.plans.expected_sql_parts import (
     refreshed_merchants,
     stamped,
     tuple_summaries,
+    unequal_columns,
     valid_rows,
 )
-from ledgerfold.schemas import ENRICHMENT, MERCHANTS, TRANSACTIONS
+from ledgerfold.schemas import ENRICHMENT, MERCHANTS, SUMMARY, TRANSACTIONS
 
 _WINNERS = first_per_party(tuple_summaries(FULL_REFRESH_ROWS))
 
@@ -122,6 +123,13 @@ WHERE party_id IN (
     WHERE coalesce(record_load_date > (SELECT max(record_load_date) FROM card_merchants), true))
 """
 
+CHANGED_PARTY_REFRESH = f"""
+SELECT party_id, stored.party_id IS NULL AS is_new,
+       if(is_new, NULL, {unequal_columns("stored", "winners", SUMMARY.names)}) AS changed_columns
+FROM {_WINNERS} winners LEFT JOIN card_merchants stored USING (party_id)
+WHERE is_new OR changed_columns != ''
+"""
+
 SANDBOX_SNAPSHOT = " UNION ALL ".join(
     f"""
     SELECT '{copy}' AS copy_name, '{column}' AS column_name, {ordinal} AS ordinal,

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.keys import party_key
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, date_literal
 from ledgerfold.operators.conform import conform
-from ledgerfold.operators.merge import absent_from, on_unprocessed_dates, update_matched
+from ledgerfold.operators.merge import (
+    absent_from,
+    changed_rows,
+    on_unprocessed_dates,
+    update_matched,
+)
+from ledgerfold.operators.reconcile import compare_by_key
 from ledgerfold.operators.rollup import (
     party_rows,
     party_winners,
@@ -17,7 +23,8 @@ from ledgerfold.operators.rollup import (
     with_party_id,
 )
 from ledgerfold.plans.defaults import RUN_DATE, merchant_target, stamped
-from ledgerfold.schemas import ATTRIBUTES, LOAD_DATE, METRICS, PARTY_ID
+from ledgerfold.plans.refresh.full import refreshed_rows
+from ledgerfold.schemas import ATTRIBUTES, LOAD_DATE, METRICS, PARTY_ID, SUMMARY
 from ledgerfold.sources.audit import AuditLog
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import materialize, output_folder
@@ -102,3 +109,23 @@ def touched_party_refresh(
     known = before.select(PARTY_ID, F.lit(True).alias("is_known"))
     is_new = F.isnull("is_known").alias("is_new")
     return stored.join(known, PARTY_ID, "left").select(PARTY_ID, is_new, *METRICS)
+
+
+def changed_party_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Load only those rows of a full refresh whose attributes or metrics are new.
+
+    The other parties are not written again, so they keep their enrichment and their load date.
+    Returns the loaded parties: whether each ``is_new``, and otherwise its ``changed_columns``.
+    """
+    target = merchant_target(spark, data_dir, output_dir)
+    before = target.read()
+    rows = refreshed_rows(read_table(spark, data_dir, "card_trans"), run_date)
+    changed = changed_rows(rows, before, [PARTY_ID], [*ATTRIBUTES, *METRICS])
+    stored = target.patch(changed, [PARTY_ID]).select(SUMMARY.names)
+
+    compared = compare_by_key(stored, before, [PARTY_ID], ignore=[LOAD_DATE]).where("in_left")
+    return compared.selectExpr(
+        PARTY_ID, "NOT in_right AS is_new", "differing_columns AS changed_columns"
+    )

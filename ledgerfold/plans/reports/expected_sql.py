@@ -7,13 +7,16 @@ from ledgerfold.plans.expected_sql_parts import (
     FIVE_METRICS,
     FULL_REFRESH_ROWS,
     GREATEST_TUPLE_FIRST,
+    IS_VALID,
     METRIC_LIST,
+    PARTY_KEY,
     REPORTING_WEEK_ROWS,
     WEEK_START,
     tuple_summaries,
+    unequal_columns,
 )
 from ledgerfold.plans.refresh.expected_sql import LEGACY_INCREMENTAL_REFRESH, MERCHANT_FULL_REFRESH
-from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, ENRICHMENT, LOAD_DATE, MERCHANTS
+from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, ENRICHMENT, MERCHANTS
 
 POST_RUN_VALIDATION = f"""
 SELECT *,
@@ -50,6 +53,30 @@ FROM (SELECT party_id, {FIVE_METRICS} FROM {ALL_VALID_ROWS} GROUP BY party_id) s
 FULL JOIN card_merchants tgt USING (party_id)
 """
 
+TARGET_INTEGRITY_REPORT = " UNION ALL ".join(
+    f"""
+    SELECT '{fault}' AS fault, count(*) AS party_count, min(party_id) AS example_party_id
+    FROM card_merchants WHERE {condition}"""
+    for fault, condition in [
+        ("outdated_key", f"party_id != {PARTY_KEY}"),
+        ("invalid_merchant", f"({IS_VALID}) IS NOT TRUE"),
+        ("missing_count", "counter_party_cnt IS NULL OR total_tnx_count IS NULL"),
+        ("missing_date", "first_occur_date IS NULL OR last_tnx_date IS NULL"),
+        ("impossible_count", "counter_party_cnt < 0 OR total_tnx_count <= 0"),
+        ("more_accounts_than_transactions", "total_tnx_count < counter_party_cnt"),
+        ("dates_reversed", "last_tnx_date < first_occur_date"),
+        ("posted_after_load", "record_load_date < last_tnx_date"),
+    ]
+)
+
+LOAD_LAG_PROFILE = f"""
+SELECT (record_load_date - transaction_posted_dt)::INT AS lag_days, {CONTROL_TOTALS},
+       sum(count(*)) OVER (ORDER BY lag_days) / sum(count(*)) OVER () AS share_loaded
+FROM {ALL_VALID_ROWS}
+WHERE transaction_posted_dt IS NOT NULL
+GROUP BY lag_days
+"""
+
 STAGING_COLUMN_PROFILE = " UNION ALL ".join(
     rf"""
     SELECT '{name}' AS column_name,
@@ -102,12 +129,6 @@ WITH marked AS MATERIALIZED (
     for name in ENRICHMENT
 )
 
-_NAMES_OF_UNEQUAL_COLUMNS = ", ".join(
-    f"if(legacy.{name} IS DISTINCT FROM refreshed.{name}, '{name}', NULL)"
-    for name in MERCHANTS.names
-    if name != LOAD_DATE
-)
-
 LEGACY_PARITY_REPORT = f"""
 SELECT party_id,
        coalesce(one_sided, if(unequal = '', 'same', 'differs')) AS status,
@@ -116,7 +137,7 @@ FROM (
     SELECT party_id,
            CASE WHEN refreshed.party_id IS NULL THEN 'legacy_only'
                 WHEN legacy.party_id IS NULL THEN 'full_only' END AS one_sided,
-           concat_ws(',', {_NAMES_OF_UNEQUAL_COLUMNS}) AS unequal
+           {unequal_columns("legacy", "refreshed", MERCHANTS.names)} AS unequal
     FROM ({LEGACY_INCREMENTAL_REFRESH}) legacy
     FULL JOIN ({MERCHANT_FULL_REFRESH}) refreshed USING (party_id))
 """

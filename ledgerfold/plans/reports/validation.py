@@ -1,12 +1,14 @@
 """Check the target against staging, and staging for values that cause trouble."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.profile import text_profile
+from ledgerfold.functions.keys import party_key
+from ledgerfold.functions.predicates import is_valid
+from ledgerfold.operators.profile import per_column, text_profile
 from ledgerfold.operators.reconcile import validate_totals
-from ledgerfold.operators.rollup import party_rows, summarise
-from ledgerfold.schemas import PARTY_ID
+from ledgerfold.operators.rollup import control_totals, party_rows, summarise, valid_rows
+from ledgerfold.schemas import LOAD_DATE, PARTY_ID, POSTED_DATE
 from ledgerfold.sources.tables import read_table
 
 # The metrics that are reconciled per party, with the names they go by in the report.
@@ -48,6 +50,41 @@ def party_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(PARTY_ID, status.alias("status"), *values)
 
 
+def target_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the target rows that contradict themselves, by ``fault``, with an example of each.
+
+    It reads the target alone, so it is cheap enough to follow every load.
+    """
+    faults = {
+        "outdated_key": F.col(PARTY_ID) != party_key(),
+        "invalid_merchant": ~is_valid(),
+        "missing_count": F.isnull("counter_party_cnt") | F.isnull("total_tnx_count"),
+        "missing_date": F.isnull("first_occur_date") | F.isnull("last_tnx_date"),
+        "impossible_count": F.expr("counter_party_cnt < 0 OR total_tnx_count < 1"),
+        "more_accounts_than_transactions": F.expr("counter_party_cnt > total_tnx_count"),
+        "dates_reversed": F.expr("first_occur_date > last_tnx_date"),
+        "posted_after_load": F.col("last_tnx_date") > F.col(LOAD_DATE),
+    }
+    at_fault = read_table(spark, data_dir, "card_merchants").select(
+        *(F.when(condition, F.col(PARTY_ID)).alias(fault) for fault, condition in faults.items())
+    )
+    measures = {"party_count": "count({})", "example_party_id": "min({})"}
+    per_fault = per_column(at_fault, list(faults), measures)
+    return per_fault.selectExpr("column_name AS fault", *measures)
+
+
+def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the valid rows by the days from posting to loading, to see when a window is complete.
+
+    ``share_loaded`` is the share of the dated rows that a window closed after that lag would have.
+    """
+    rows = valid_rows(read_table(spark, data_dir, "card_trans")).where(F.isnotnull(POSTED_DATE))
+    lags = rows.groupBy(F.datediff(LOAD_DATE, POSTED_DATE).alias("lag_days")).agg(*control_totals())
+    # The calendar bounds the number of lags, so these windows stay small.
+    so_far = F.sum("row_count").over(Window.orderBy("lag_days"))
+    return lags.withColumn("share_loaded", so_far / F.sum("row_count").over(Window.partitionBy()))
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile staging's text columns for values that split keys or trouble a delimited load."""
     return text_profile(read_table(spark, data_dir, "card_trans"))

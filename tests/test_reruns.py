@@ -113,15 +113,16 @@ def test_incremental_refresh_logs_failure_and_success(run, output, monkeypatch):
     ]
 
 
-def test_touched_refresh_leaves_other_parties_alone(spark, run, output, awkward_dir):
-    touched = run(jobs.touched_party_refresh)
+@pytest.mark.parametrize("job", [jobs.touched_party_refresh, jobs.changed_party_refresh])
+def test_partial_refreshes_leave_other_parties_alone(spark, run, output, awkward_dir, job):
+    touched = run(job)
 
     def others(rows):
         return row_counts(rows.join(touched, "party_id", "left_anti"))
 
     original = read_table(spark, awkward_dir, "card_merchants")
     assert others(output("card_merchants").read()) == others(original)
-    assert run(jobs.touched_party_refresh).count() == 0
+    assert run(job).count() == 0
 
 
 def test_too_many_touched_parties_to_broadcast_give_the_same_result(spark, awkward_dir):
