@@ -4,16 +4,22 @@ import argparse
 import inspect
 import sys
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import is_dataclass, replace
+from datetime import date
 from pathlib import Path
 from typing import Any
 
 from ledgerfold import jobs
+from ledgerfold.operators.reconcile import verify_copy
 from ledgerfold.plans.loader import Job
 from ledgerfold.session import build_session
 from ledgerfold.settings import JobSettings, SettingsError
 from ledgerfold.sources.sql_template import SqlTemplate
+from ledgerfold.sources.stored import StoredTable
+from ledgerfold.workspace import reused
 
+TABLES_DIFFER = 1
 USAGE_ERROR = 2
 
 
@@ -21,11 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and give its exit status. Bad settings are refused before Spark starts."""
     options = _parser().parse_args(arguments)
     try:
-        options.command(options)
+        return options.command(options) or 0
     except (SettingsError, FileNotFoundError) as error:
         print(f"ledgerfold: {error}", file=sys.stderr)
         return USAGE_ERROR
-    return 0
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -36,11 +41,15 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, keywords = getattr(jobs, options.job), dict(options.set)
-    unknown = keywords.keys() - list(inspect.signature(job).parameters)[2:]
-    if unknown:
-        raise SettingsError(f"{options.job} has no option {', '.join(sorted(unknown))}")
-    result = job(build_session(), options.data_dir, **keywords)
+    keywords = _job_defaults(options.job)
+    for dotted_name, value in options.set:
+        try:
+            keywords = _assigned(keywords, dotted_name, value)
+        except KeyError:
+            raise SettingsError(f"{options.job} has no option {dotted_name}") from None
+        except ValueError as error:
+            raise SettingsError(str(error)) from error
+    result = getattr(jobs, options.job)(build_session(), options.data_dir, **keywords)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -52,6 +61,64 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(getattr(jobs, options.job)), end="\n\n")
+    for name, default in _job_defaults(options.job).items():
+        print(f"{name} = {default}")
+
+
+def _versions(options: argparse.Namespace) -> None:
+    for version in _stored_table(options.table).history():
+        notes = "".join(f", {name}: {value}" for name, value in version.notes.items())
+        print(f"{version.number}: {len(version.folders) + len(version.patches)} folders{notes}")
+
+
+def _restore(options: argparse.Namespace) -> None:
+    try:
+        _stored_table(options.table).restore(options.version)
+    except LookupError:
+        raise SettingsError(f"{options.table} has no version {options.version}") from None
+
+
+def _unused(options: argparse.Namespace) -> None:
+    for folder in _stored_table(options.table).unused_folders(options.keep):
+        print(folder)
+
+
+def _verify(options: argparse.Namespace) -> int:
+    spark = build_session()
+    source, copy = spark.read.parquet(options.source), spark.read.parquet(options.copy)
+    with reused(verify_copy(source, copy, options.by).where("NOT is_equal")) as differences:
+        if differences.isEmpty():
+            print("The copy equals its source")
+            return 0
+        differences.show()
+        return TABLES_DIFFER
+
+
+def _stored_table(path: str) -> StoredTable:
+    table = StoredTable(build_session(), path)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no stored table at {path}")
+    return table
+
+
+def _job_defaults(job: str) -> dict[str, Any]:
+    """The options of a job. From the command line, its run date is today."""
+    _, _, *parameters = inspect.signature(getattr(jobs, job)).parameters.values()
+    return {p.name: date.today() if p.name == "run_date" else p.default for p in parameters}
+
+
+def _assigned(options: Mapping[str, Any], dotted_name: str, value: Any) -> dict[str, Any]:
+    """``options`` with a new value for one of them, or for a part such as ``dates.start``."""
+    name, _, part = dotted_name.partition(".")
+    if is_dataclass(options[name]) != bool(part):
+        raise KeyError(dotted_name)
+    if part:
+        value = replace(options[name], **_assigned(vars(options[name]), part, value))
+    return {**options, name: value}
+
+
 def _assignment(text: str) -> tuple[str, Any]:
     """A name and a value that is read as TOML, or else taken as plain text."""
     name, equals, value = text.partition("=")
@@ -82,4 +149,28 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
+
+    describe = commands.add_parser("describe", help="show what a job does, and its options")
+    describe.add_argument("job", choices=jobs.__all__, metavar="job")
+    describe.set_defaults(command=_describe)
+
+    versions = commands.add_parser("versions", help="list the versions of a stored table")
+    versions.add_argument("table")
+    versions.set_defaults(command=_versions)
+
+    restore = commands.add_parser("restore", help="make an earlier version of a table current")
+    restore.add_argument("table")
+    restore.add_argument("version", type=int)
+    restore.set_defaults(command=_restore)
+
+    unused = commands.add_parser("unused", help="list the folders that only old versions need")
+    unused.add_argument("table")
+    unused.add_argument("--keep", type=int, default=1, help="how many earlier versions to keep")
+    unused.set_defaults(command=_unused)
+
+    verify = commands.add_parser("verify", help="compare a Parquet copy with its source")
+    verify.add_argument("source")
+    verify.add_argument("copy")
+    verify.add_argument("--by", nargs="*", default=[], help="the columns to locate differences by")
+    verify.set_defaults(command=_verify)
     return parser

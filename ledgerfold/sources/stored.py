@@ -85,6 +85,16 @@ class StoredTable:
         """The number of rows; 0 before the first write."""
         return self.read().count() if self.exists() else 0
 
+    def unused_folders(self, earlier_versions: int) -> list[str]:
+        """The table's own folders that only versions before these ``earlier_versions`` need.
+
+        They can be expired to free space. Folders that were never published are not listed, since
+        a running job may still be writing them.
+        """
+        used = [{*version.folders, *version.patches} for version in self.history()]
+        kept = set().union(*used[: max(earlier_versions, 0) + 1])
+        return sorted(name for name in set().union(*used) - kept if f"{self.path}/data/" in name)
+
     def create(
         self, schema: StructType, *, initial: str | None = None, partition_by: str | None = None
     ) -> StoredTable:

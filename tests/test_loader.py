@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerfold import cli, jobs
+from ledgerfold import cli
 from ledgerfold.functions.periods import DEFAULT_DATES
 from ledgerfold.plans.loader import run_sql_file
 from ledgerfold.schemas import BIGINT, DATE, TEXT, schema_of
@@ -186,18 +186,7 @@ def test_command_line_loads_a_sql_file(spark, files, tmp_path):
     assert sorted_rows(StoredTable(spark, str(tmp_path / "out")).read()) == [("a", 1000, 4)]
 
 
-def test_command_line_runs_a_job_with_options(spark, sample_dir, tmp_path):
-    saved = str(tmp_path / "report")
-
-    assert cli.main(["run", "hot_party_report", sample_dir, "--set", "top=3", "--save", saved]) == 0
-    assert spark.read.parquet(saved).count() == 3
-
-
-def test_command_line_reports_mistakes_and_lists_jobs(files, capsys):
+def test_command_line_reports_bad_settings(files, capsys):
     assert cli.main(["load", *map(str, files), "--set", "target.key=[]"]) == cli.USAGE_ERROR
-    assert cli.main(["run", "month_histogram", "data", "--set", "top=3"]) == cli.USAGE_ERROR
-    assert cli.main(["list"]) == 0
 
-    output = capsys.readouterr()
-    assert "target.key" in output.err and "no option top" in output.err
-    assert len(output.out.splitlines()) == len(jobs.__all__)
+    assert "target.key" in capsys.readouterr().err

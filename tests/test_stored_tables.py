@@ -93,6 +93,18 @@ def test_restore_brings_back_rows_and_notes_without_writing_data(table, rows, tm
     assert file_states(tmp_path, "*.parquet") == data_files
 
 
+def test_only_own_folders_of_old_versions_are_unused(spark, tmp_path, rows):
+    initial = str(tmp_path / "initial")
+    rows((1, "a")).write.parquet(initial)
+    table = StoredTable(spark, str(tmp_path / "table")).create(rows().schema, initial=initial)
+    table.patch(rows((2, "b")), ["key"])
+    table.upsert(rows((3, "c")), ["key"])
+    table.append(rows((4, "d")))
+
+    assert table.unused_folders(earlier_versions=2) == []
+    assert table.unused_folders(earlier_versions=0) == table.version(1).patches
+
+
 def test_a_write_based_on_an_outdated_version_is_refused(table, rows):
     seen = table.version().number
     table.append(rows((3, "from another job")))
@@ -128,7 +140,8 @@ def test_attempts_are_logged_and_failures_raised(spark, tmp_path, table, rows):
     with log.attempt("job", table.row_count):
         table.append(rows((3, "c")))
 
-    assert sorted_rows(log.read().where("initial_ts <= final_ts").drop("initial_ts", "final_ts")) == [
+    entries = log.read().where("initial_ts <= final_ts").drop("initial_ts", "final_ts")
+    assert sorted_rows(entries) == [
         (1, "job", 2, None, None, "FAILED", "RuntimeError: made-up failure"),
         (2, "job", 2, 3, 1, "SUCCESS", None),
     ]
