@@ -45,7 +45,7 @@ def suggest_numbers(clues: DataFrame, min_confidence: float = 0.5) -> DataFrame:
         .agg(
             F.max(F.struct("parties", "number")).alias("winner"),
             F.sum("parties").alias("voters"),
-            F.sum(F.expr("CAST(parties AS DECIMAL(18, 0)) * (parties - 1)")).alias("agreeing_pairs"),
+            F.sum(F.expr("parties::DECIMAL(18, 0) * (parties - 1)")).alias("agreeing_pairs"),
         )
     )
     # The added 1 and 2 give even odds to a kind of clue that no two known parties share.
@@ -55,8 +55,10 @@ def suggest_numbers(clues: DataFrame, min_confidence: float = 0.5) -> DataFrame:
         .groupBy("clue")
         .agg(((agreeing + 1) / (F.sum("voters") + 2)).cast("double").alias("trust"))
     )
-    rated_votes = votes.join(F.broadcast(trust), "clue", "left").selectExpr(
-        "clue", "value", "winner.number", "coalesce(trust, 0.5) * winner.parties / voters AS support"
+    support = F.expr("coalesce(trust, 0.5) * winner.parties / voters").alias("support")
+    # What is broadcast has one row per kind of clue.
+    rated_votes = votes.join(F.broadcast(trust), "clue", "left").select(
+        "clue", "value", "winner.number", support
     )
 
     asking = clues.where(F.isnull("number")).select(PARTY_ID, "clue", "value")

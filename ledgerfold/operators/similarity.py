@@ -6,8 +6,9 @@ Here this is applied repeatedly. Names meet in buckets. A bucket with too many o
 the segments of what its names don't yet share, so common words cannot make the work quadratic, and
 no pair is ever given up.
 
-An entry is a name in a ``bucket``, with the ``rest`` of it that is still unmatched. It ``is_anchor``
-if it stands for the shorter name of a pair. ``width`` is the length of the anchors' rest.
+An entry is a name in a ``bucket``, with the ``rest`` of it that is still unmatched. It
+``is_anchor`` if it stands for the shorter name of a pair. ``width`` is the length of an anchor's
+rest.
 """
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,8 @@ _COPIES_PER_PIECE = 1_000
 def similar_pairs(rows: DataFrame, max_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """The pairs of rows in one ``block`` whose ``name`` is at most ``max_edits`` edits apart.
 
-    ``rows`` has a unique ``id``. Each pair appears once: ``id_a`` below ``id_b``, ``edit_distance``.
+    ``rows`` has a unique ``id``. Each pair appears once, with ``id_a`` below ``id_b`` and its
+    ``edit_distance``.
     """
     names = materialize(rows.groupBy("block", "name").count())
     repeated = names.where("count > 1").selectExpr(
@@ -44,7 +46,8 @@ def similar_pairs(rows: DataFrame, max_edits: int, bucket_size: int = BUCKET_SIZ
     return (
         with_rows_of_name(half_resolved)
         .where("edit_distance > 0 OR id < other_id")
-        .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "edit_distance")
+        .withColumns({"id_a": F.least("id", "other_id"), "id_b": F.greatest("id", "other_id")})
+        .select("id_a", "id_b", "edit_distance")
     )
 
 

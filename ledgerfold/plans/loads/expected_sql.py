@@ -66,7 +66,9 @@ SELECT * EXCLUDE (line_id, is_well_formed)
 FROM {merchants_replaced_by(first_per_party(PARSED_LINES, "line_id DESC"))}
 """
 
-APPEND_LOAD = "FROM card_merchants UNION ALL BY NAME SELECT * EXCLUDE (load_seq) FROM merchant_loads"
+APPEND_LOAD = """
+FROM card_merchants UNION ALL BY NAME SELECT * EXCLUDE (load_seq) FROM merchant_loads
+"""
 
 _GOOD_BATCHES = "(FROM merchant_loads WHERE record_load_date <= '2026-11-30')"
 

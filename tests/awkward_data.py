@@ -24,9 +24,10 @@ SCHEMAS = {
 
 # Code point order and UTF-16 order disagree about the last two.
 TEXTS = [
-    *[None, "", " ", "A", "a", "A ", " A", "A  B", "A\tB", "A|B", "|", "A,B", 'say "hi"', '"', '""'],
-    *["\\", "\\N", "\\N ", 'end\\"', "NULL", "a\nb", "a\r\nb", "\r", "\n", "nul\0l", "﻿A"],
-    *["café", "café", "CAFÉ", "straße", "{x}", "%", "x" * 1800],
+    *[None, "", " ", "A", "a", "A ", " A", "A  B", "A\tB", "A|B", "|"],
+    *["A,B", 'say "hi"', '"', '""'],
+    *["\\", "\\N", "\\N ", 'end\\"', "NULL", "a\nb", "a\r\nb", "\r", "\n", "nul\0l", "\ufeffA"],
+    *["café", "cafe\u0301", "CAFÉ", "straße", "{x}", "%", "x" * 1800],
     *["Ａ", "\U0001f6d2"],
 ]
 AMOUNTS = [None, *map(Decimal, ["0.00", "-0.50", "12.34", "1000.00", "9999999999999999.99"])]
@@ -40,7 +41,7 @@ POSTED_DATES = [
         2099-12-31 2100-01-01 9999-12-01""".split(),
     ),
 ]
-LOAD_DATES = [date(2025, 12, 31), *(date(2026, 9, 28) + timedelta(days=n) for n in (0, 2, 3, 4, 95))]
+LOAD_DATES = [date(2026, 9, 28) + timedelta(days=n) for n in (-271, 0, 2, 3, 4, 95)]
 BATCH_DATES = [date(2026, 11, 16) + timedelta(weeks=n) for n in range(5)]
 
 BAD_FIELDS = {
@@ -113,6 +114,7 @@ def write_tables(folder: Path, tables: Mapping[str, list[Row]]) -> None:
 
 def _merchant_tuples(chance: random.Random) -> list[Row]:
     """Attribute tuples, in pairs that share a key, and one of ten nulls."""
+    categories = [None, "0000", "0000 ", "", " ", *["5411", "5411 "] * 4]
     tuples = []
     for name in TEXTS * 2:
         row = {column: chance.choice(["A", "A", "B", None, ""]) for column in ATTRIBUTES}
@@ -120,7 +122,7 @@ def _merchant_tuples(chance: random.Random) -> list[Row]:
             merchant_nm=name,
             merchant_city_nm=chance.choice(TEXTS[:20]),
             merchant_nbr=chance.choice([None, "0" * 15, "0" * 14, "", *map(str, range(40))]),
-            merchant_sic_cde=chance.choice([None, "0000", "0000 ", "", " ", *["5411", "5411 "] * 4]),
+            merchant_sic_cde=chance.choice(categories),
         )
         tuples.append({**row, "merchant_ica_nbr": "7", "mvv_id": None})
         tuples.append({**row, "merchant_ica_nbr": None, "mvv_id": "7"})
@@ -212,7 +214,8 @@ def _lines(chance: random.Random, merchants: list[Row]) -> list[Row]:
 def _job_specs(chance: random.Random) -> list[Row]:
     days = [None, date(2026, 1, 1), date(2026, 1, 8), date(2026, 10, 1), date(2027, 1, 1)]
     bounds = [
-        *[("0", "-5"), (" 1 ", "9" * 30), ("1", "2026-01-01"), ("", "1"), (None, "1"), ("1\n", "2")],
+        *[("0", "-5"), (" 1 ", "9" * 30), ("1", "2026-01-01"), ("", "1")],
+        *[(None, "1"), ("1\n", "2")],
         *[("2026-01-01", " 2026-10-01"), ("2026-10-01", "2026-01-01"), ("2026-1-1", "2026-10-01")],
         *[("2026-02-30", "2026-10-01"), ("2026-10-01", "2026-10-01"), ("0000-01-01", "2026-10-01")],
     ]

@@ -17,7 +17,8 @@ def test_history_does_not_depend_on_how_keys_are_cut(spark, rows_per_piece):
     loads = []
     for sequence in chance.sample(range(-400, 400), 500):
         (key,) = chance.choices(list(states), weights=[30, 30, 30, 1])
-        loads.append((key, date(2026, 1, chance.randint(1, 9)), sequence, chance.choice(states[key])))
+        day = date(2026, 1, chance.randint(1, 9))
+        loads.append((key, day, sequence, chance.choice(states[key])))
 
     expected = []
     for key, rows in groupby(sorted(loads), key=lambda row: row[0]):

@@ -38,7 +38,9 @@ def all_close_pairs(rows, max_edits):
     )
 
 
-@pytest.mark.parametrize(("max_edits", "bucket_size"), [(2, 1), (2, 20), (2, 1000), (1, 4), (3, 30)])
+@pytest.mark.parametrize(
+    ("max_edits", "bucket_size"), [(2, 1), (2, 20), (2, 1000), (1, 4), (3, 30)]
+)
 def test_no_pair_is_lost_however_often_buckets_are_divided(spark, max_edits, bucket_size):
     chance = random.Random(bucket_size)
     letters = "ABé\U0001f6d2"
@@ -53,7 +55,8 @@ def test_no_pair_is_lost_however_often_buckets_are_divided(spark, max_edits, buc
     stems += ["A" * 12, "CORNER CAFE LTD #1"]
     rows = [(n, n % 2, misspelled(chance.choice(stems))) for n in range(300)]
 
-    found = similar_pairs(frame(spark, "id int, block int, name string", *rows), max_edits, bucket_size)
+    named = frame(spark, "id int, block int, name string", *rows)
+    found = similar_pairs(named, max_edits, bucket_size)
 
     assert sorted_rows(found) == all_close_pairs(rows, max_edits)
 
