@@ -11,6 +11,8 @@ from ledgerfold.schemas import LOAD_DATE, PARTY_ID
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import output_folder, run_together
 
+_MIGRATED_NOTE = "keys migrated from version"
+
 
 def party_key_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -47,10 +49,12 @@ def legacy_key_migration(
     """Move the target to the present key, and store and return the mapping from its old keys.
 
     Of rows that come to share a key, the most recently written one survives, and of those the one
-    with the smallest old key.
+    with the smallest old key. A target is migrated only once; a rerun just rebuilds the mapping.
     """
     output_dir = output_folder(spark, output_dir)
-    merchants = read_table(spark, data_dir, "card_merchants")
+    target = merchant_target(spark, data_dir, output_dir)
+    current = target.version()
+    merchants = target.read(current.notes.get(_MIGRATED_NOTE, current.number))
     rekeyed = merchants.withColumns({PARTY_ID: party_key(), "old_party_id": F.col(PARTY_ID)})
     survivors = first_per_key(rekeyed, [PARTY_ID], [F.desc(LOAD_DATE), F.asc("old_party_id")])
 
@@ -65,11 +69,11 @@ def legacy_key_migration(
         F.isnotnull("survives").alias("survives"),
     )
 
-    target = merchant_target(spark, data_dir, output_dir)
+    def migrate() -> None:
+        if _MIGRATED_NOTE not in current.notes:
+            notes = {_MIGRATED_NOTE: current.number}
+            target.overwrite(survivors.drop("old_party_id"), notes, after=current.number)
+
     stored_mapping = output_table(spark, output_dir, "party_key_mapping")
-    run_together(
-        spark,
-        lambda: stored_mapping.overwrite(mapping),
-        lambda: target.overwrite(survivors.drop("old_party_id")),
-    )
+    run_together(spark, migrate, lambda: stored_mapping.overwrite(mapping))
     return stored_mapping.read()

@@ -186,3 +186,13 @@ def test_key_migration_stores_the_survivors_under_their_new_keys(spark, run, out
         "new_party_id", *MERCHANTS.names[1:]
     )
     assert row_counts(output("card_merchants").read()) == row_counts(expected)
+
+
+def test_key_migration_builds_on_earlier_loads_and_undoes_no_later_one(run, output):
+    refreshed = run(jobs.merchant_full_refresh)
+    mapping = run(jobs.legacy_key_migration)
+    reloaded = run(jobs.replace_upsert_load)
+
+    assert sorted(values_of(mapping, "old_party_id")) == sorted(values_of(refreshed, "party_id"))
+    assert row_counts(run(jobs.legacy_key_migration)) == row_counts(mapping)
+    assert row_counts(output("card_merchants").read()) == row_counts(reloaded)
