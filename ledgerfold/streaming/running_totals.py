@@ -134,20 +134,18 @@ def stream_new_parties(
     """Announce each party that the target lacks once in a feed, and keep and return its totals."""
     output_dir = output_folder(spark, output_dir)
     # Totals come before the join with the target, so a hot party reaches it as a single row.
-    totals = (
-        party_rows(read_arrivals(spark, data_dir, "card_trans", pace))
-        .groupBy(PARTY_ID)
-        .agg(F.min(LOAD_DATE).alias("first_load_date"), *control_totals())
-    )
+    arriving = party_rows(read_arrivals(spark, data_dir, "card_trans", pace))
+    first_load_date = F.min(LOAD_DATE).alias("first_load_date")
+    totals = running_groups(arriving, [PARTY_ID], first_load_date, *control_totals())
     known = read_table(spark, data_dir, "card_merchants")
-    table = output_table(spark, output_dir, "new_parties").create(totals.schema)
+    table = output_table(spark, output_dir, "new_parties").create(totals.drop("is_new").schema)
     feed = output_table(spark, output_dir, "new_party_feed").create(NEW_PARTY_FEED)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         with reused(absent_from(changed, known, [PARTY_ID])) as unknown:
-            unannounced = absent_from(unknown.select(PARTY_ID), feed.read(), [PARTY_ID])
-            patch_once(table, [PARTY_ID], unknown, batch_id)
-            append_once(feed, unannounced.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            news = unknown.where("is_new").select(PARTY_ID, F.lit(batch_id).alias("batch_id"))
+            patch_once(table, [PARTY_ID], unknown.drop("is_new"), batch_id)
+            append_once(feed, news, batch_id)
 
     run_streams(spark, output_dir, pace, Sink("new_parties", totals, write, "update"))
     return table.read()
