@@ -70,7 +70,7 @@ def _describe(options: argparse.Namespace) -> None:
 def _versions(options: argparse.Namespace) -> None:
     for version in _stored_table(options.table).history():
         notes = "".join(f", {name}: {value}" for name, value in version.notes.items())
-        print(f"{version.number}: {len(version.folders) + len(version.patches)} folders{notes}")
+        print(f"version {version.number}{notes}")
 
 
 def _restore(options: argparse.Namespace) -> None:
@@ -80,6 +80,10 @@ def _restore(options: argparse.Namespace) -> None:
         raise SettingsError(f"{options.table} has no version {options.version}") from None
 
 
+def _compact(options: argparse.Namespace) -> None:
+    print(_stored_table(options.table).compact())
+
+
 def _unused(options: argparse.Namespace) -> None:
     for folder in _stored_table(options.table).unused_folders(options.keep):
         print(folder)
@@ -163,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("version", type=int)
     restore.set_defaults(command=_restore)
 
+    compact = commands.add_parser("compact", help="rewrite a stored table into one Parquet folder")
+    compact.add_argument("table")
+    compact.set_defaults(command=_compact)
+
     unused = commands.add_parser("unused", help="list the folders that only old versions need")
     unused.add_argument("table")
     unused.add_argument("--keep", type=int, default=1, help="how many earlier versions to keep")

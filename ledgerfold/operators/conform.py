@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from ledgerfold.functions.identifiers import quoted
 
@@ -20,6 +20,13 @@ def spelled_as_in(schema: StructType, names: Sequence[str]) -> list[str]:
     return [spellings[name.lower()] for name in names]
 
 
+def storable(schema: StructType) -> StructType:
+    """``schema`` with text in place of the type of a bare NULL, which can hold no value."""
+    return StructType(
+        [StructField(f.name, StringType()) if f.dataType == NullType() else f for f in schema]
+    )
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``; those it lacks are null."""
     wanted = [(field.name, field.dataType.simpleString()) for field in schema]

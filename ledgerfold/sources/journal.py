@@ -57,6 +57,12 @@ class Journal:
         return self._path(self._folder, f"{number:010d}.json")
 
 
+def in_full(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and from its root, so that it means the same anywhere."""
+    path, files = _file_system(spark, location)
+    return files.makeQualified(path(location)).toString()
+
+
 def as_pattern(path: str) -> str:
     """The glob pattern that matches only ``path``. Spark's readers take paths as patterns."""
     return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)

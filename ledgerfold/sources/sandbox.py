@@ -28,22 +28,23 @@ class Sandbox(NamedTuple):
         spark = staging.sparkSession
         journal = Journal(spark, f"{path}/versions")
         number = journal.last_number() + 1
-        folder = f"{path}/{uuid.uuid4().hex}"
-        sandbox = cls._in_folder(spark, folder)
+        name = uuid.uuid4().hex
+        sandbox = cls._in_folder(spark, f"{path}/{name}")
         run_together(
             spark,
             lambda: sandbox.staging.overwrite(staging),
             lambda: sandbox.baseline.overwrite(target),
             lambda: sandbox.working.overwrite(target),
         )
-        journal.add(number, {"folder": folder})
+        journal.add(number, {"name": name})
         return sandbox
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Sandbox:
         """The sandbox last published at ``path``. Raises LookupError if there is none."""
         journal = Journal(spark, f"{path}/versions")
-        return cls._in_folder(spark, journal.entry(journal.last_number())["folder"])
+        name = journal.entry(journal.last_number())["name"]
+        return cls._in_folder(spark, f"{path}/{name}")
 
     @classmethod
     def _in_folder(cls, spark: SparkSession, folder: str) -> Sandbox:

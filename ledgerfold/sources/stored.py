@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.operators import merge
-from ledgerfold.operators.conform import conform
+from ledgerfold.operators.conform import conform, storable
 from ledgerfold.operators.frames import stack
-from ledgerfold.sources.journal import Journal, as_pattern, matching_paths
+from ledgerfold.sources.journal import Journal, as_pattern, in_full, matching_paths
 
 Notes = Mapping[str, Any] | None
 
@@ -56,7 +56,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, files_per_write: int = 0) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = in_full(spark, path)
         self._files_per_write = files_per_write
         self._journal = Journal(spark, f"{self.path}/versions")
 
@@ -93,7 +93,8 @@ class StoredTable:
         """
         used = [{*version.folders, *version.patches} for version in self.history()]
         kept = set().union(*used[: max(earlier_versions, 0) + 1])
-        return sorted(name for name in set().union(*used) - kept if f"{self.path}/data/" in name)
+        unused = set().union(*used) - kept
+        return sorted(folder for folder in unused if folder.startswith(f"{self.path}/data/"))
 
     def create(
         self, schema: StructType, *, initial: str | None = None, partition_by: str | None = None
@@ -103,7 +104,8 @@ class StoredTable:
         That data is neither copied nor ever changed, and has to stay where it is.
         """
         if not self.exists():
-            self._publish(Version(-1, schema, partition_by, [initial] if initial else []))
+            folders = [in_full(self.spark, initial)] if initial else []
+            self._publish(Version(-1, storable(schema), partition_by, folders))
         return self
 
     def overwrite(self, rows: DataFrame, notes: Notes = None, *, after: int | None = None) -> None:
@@ -172,6 +174,12 @@ class StoredTable:
         for value, folder in write_split(days, "patch_day", self._new_folder()).items():
             base = self._add_patch(base, folder, key, {day: value})
 
+    def compact(self) -> str:
+        """Rewrite the rows into one folder, which any Parquet reader can use, and return it."""
+        current = self.version()
+        (folder,) = self._rewrite(current, self._rows(current)).folders
+        return folder
+
     def restore(self, number: int) -> None:
         """Make an earlier version current again, notes included. No data is written."""
         self._publish(replace(self.version(number), number=self._journal.last_number()))
@@ -203,7 +211,7 @@ class StoredTable:
     def _base_for(self, rows: DataFrame, after: int | None = None) -> Version:
         """The version that a write of ``rows`` builds on."""
         number = self._journal.last_number() if after is None else after
-        return self.version(number) if number >= 0 else Version(number, rows.schema)
+        return self.version(number) if number >= 0 else Version(number, storable(rows.schema))
 
     def _without_patches(self, base: Version) -> Version:
         return self._rewrite(base, self._rows(base)) if base.patches else base

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerfold import cli, jobs
 from ledgerfold.sources.stored import StoredTable
-from tests.support import frame, rows_of, values_of
+from tests.support import frame, rows_of, sorted_rows, values_of
 
 
 @pytest.fixture
@@ -71,13 +71,25 @@ def test_versions_are_listed_and_restored(spark, tmp_path, capsys):
 
     assert rows_of(table.read()) == [("good",)]
     assert capsys.readouterr().out.splitlines() == [
-        "2: 1 folders",
-        "1: 1 folders, batch: 7",
-        "0: 1 folders",
+        "version 2",
+        "version 1, batch: 7",
+        "version 0",
         *table.version(1).folders,
     ]
 
 
+def test_a_table_is_compacted_into_plain_parquet(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(frame(spark, "key int, text string", (1, "a"), (2, "b")))
+    table.patch(frame(spark, "key int, text string", (2, "c")), ["key"], {"batch": 7})
+
+    assert cli.main(["compact", table.path]) == 0
+
+    plain = spark.read.parquet(capsys.readouterr().out.strip())
+    assert sorted_rows(plain) == sorted_rows(table.read()) == [(1, "a"), (2, "c")]
+    assert table.note("batch") == 7
+
+
 def test_a_copy_is_verified(spark, tmp_path):
     source, copy = str(tmp_path / "source"), str(tmp_path / "copy")
     frame(spark, "day int, text string", (1, "a"), (2, "b"), (2, "b")).write.parquet(source)

@@ -67,7 +67,7 @@ def test_a_query_written_for_a_database_runs_unchanged(load, files):
     files[1].write_text("""
         WITH stage AS (SELECT s.* FROM Retail.Sales s WHERE s.sold_on < DATE '{{end_date}}')
         -- The shop's note stays as it is written.
-        SELECT shop, 'retail.sales' AS note, NULL::STRING AS unknown, COUNT(*) AS sales
+        SELECT shop, 'retail.sales' AS note, NULL AS unknown, COUNT(*) AS sales
         FROM stage WHERE shop IN (SELECT shop FROM retail.sales) GROUP BY 1;
     """)
 
@@ -77,6 +77,14 @@ def test_a_query_written_for_a_database_runs_unchanged(load, files):
     ]
 
 
+def test_a_column_of_bare_nulls_can_be_filled_later(load, files):
+    for note in ("NULL", "'open'"):
+        files[1].write_text(f"SELECT 'a' AS shop, {note} AS note FROM sales")
+        loaded = load()
+
+    assert loaded == [("a", "open")]
+
+
 def test_a_second_run_changes_nothing(load):
     assert load() == load() == [("a", 1111, 1), ("b", 7, 1)]
 

@@ -1,5 +1,7 @@
 """Stored tables, the sandbox, the audit log and the shared folder."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -51,6 +53,16 @@ def test_a_reader_keeps_its_version(table, rows):
     assert sorted_rows(table.read()) == [(1, "a")]
 
 
+def test_versions_do_not_depend_on_the_working_folder(spark, tmp_path, rows):
+    rows((1, "a")).write.parquet(str(tmp_path / "initial"))
+    relative = os.path.relpath(tmp_path)
+
+    table = StoredTable(spark, f"{relative}/table")
+    table.create(rows().schema, initial=f"{relative}/initial").append(rows((2, "b")))
+
+    assert [name.startswith(f"file:{tmp_path}/") for name in table.version().folders] == [True] * 2
+
+
 def test_append_leaves_stored_files_alone(table, rows, tmp_path):
     before = file_states(tmp_path)
     table.append(rows((2, "b")).select("text", "key"))
