@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 # A component with at most this many links is searched within one task.
 LINKS_PER_TASK = 500_000
 
+# A node with at most this many neighbours can be bypassed with no more shortcuts than it has links.
+_THIN_DEGREE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of ``edges`` with its ``component``, named after one of its nodes.
@@ -62,26 +65,20 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_origins(
     edges: DataFrame,
     origins: DataFrame,
-    steps_per_pass: int = 6,
+    first_steps: int = 6,
     links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """Each reachable ``node`` with its ``distance`` from the nearest origin, and that ``origin``.
 
     ``origins`` gives some nodes an ``origin`` of any sortable type; of equally near ones the
-    smallest wins. The search advances a step at a time across the cluster, which settles dense
-    regions quickly. After each pass of a few steps, the unsettled rest is split into its
-    components, and those that fit in a task are searched to their end there, however deep.
+    smallest wins. The search first advances a few steps across the cluster, which settles most
+    graphs. The unsettled rest is split into its components. Those that fit in a task are searched
+    there, however deep, and larger ones are shrunk while they are searched.
     """
     links = materialize(_both_ways(edges))
     frontier = materialize(origins.groupBy("node").agg(F.min("origin").alias("origin")))
     layers = [frontier.withColumn("distance", F.lit(0))]
-    searched = []
-    while not frontier.isEmpty():
-        distance = len(layers) - 1
-        if distance > 0 and distance % steps_per_pass == 0:
-            unsettled = _without_nodes(links, stack(layers[:-1]))
-            reached, links = _search_small_components(unsettled, frontier, links_per_task)
-            searched.append(reached.selectExpr("node", "origin", f"steps + {distance} AS distance"))
+    for distance in range(1, first_steps + 1):
         frontier = materialize(
             links.join(frontier.withColumnRenamed("node", "a"), "a")
             .groupBy(F.col("b").alias("node"))
@@ -89,31 +86,86 @@ def nearest_origins(
             # A settled neighbour of the frontier can only be in one of the last two layers.
             .join(stack(layers[-2:]), "node", "left_anti")
         )
-        layers.append(frontier.withColumn("distance", F.lit(distance + 1)))
-    return stack([*layers, *searched])
+        if frontier.isEmpty():
+            return stack(layers)
+        layers.append(frontier.withColumn("distance", F.lit(distance)))
+
+    unsettled = materialize(_without_nodes(links, stack(layers[:-1])).distinct())
+    small, large = _by_component_size(unsettled, links_per_task)
+    further = _search_in_tasks(small, frontier, links_per_task)
+    further = further.unionByName(_search_shrinking(large, frontier))
+    return stack([*layers, further.withColumn("distance", F.col("distance") + first_steps)])
 
 
-def _search_small_components(
-    links: DataFrame, frontier: DataFrame, links_per_task: int
-) -> tuple[DataFrame, DataFrame]:
-    """What the frontier reaches in the small components, and the links of the large ones."""
-    links = materialize(links)
+def _by_component_size(links: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The links, with their ``component``, of the components that fit in a task and of the rest."""
     components = connected_components(links.where("a < b")).withColumnRenamed("node", "a")
     placed = materialize(salted_join(links, components, ["a"], "b"))
     large = materialize(placed.groupBy("component").count().where(F.col("count") > links_per_task))
+    return placed.join(large, "component", "anti"), placed.join(large, "component", "semi")
+
 
-    packs = max(math.ceil(placed.count() / links_per_task), 1)
+def _search_in_tasks(links: DataFrame, starts: DataFrame, links_per_task: int) -> DataFrame:
+    """The routes from ``starts`` to other nodes. Whole components are packed into each task."""
+    packs = max(math.ceil(links.count() / links_per_task), 1)
     origin_rank = F.dense_rank().over(Window.partitionBy("pack").orderBy("origin"))
-    reached = (
-        placed.join(large, "component", "left_anti")
-        .join(frontier.withColumnRenamed("node", "a"), "a", "left")
+    return (
+        links.join(starts.withColumnRenamed("node", "a"), "a", "left")
         .withColumn("pack", F.pmod(F.xxhash64("component"), F.lit(packs)))
         .select("pack", "a", "b", F.when(F.isnotnull("origin"), origin_rank).alias("start_rank"))
         .groupBy("pack")
-        .applyInPandas(graph_tasks.search_outwards, "node string, steps int, start string")
-        .join(frontier.withColumnRenamed("node", "start"), "start")
+        .applyInPandas(graph_tasks.search_outwards, "node string, distance int, start string")
+        .join(starts.withColumnRenamed("node", "start"), "start")
+        .drop("start")
+    )
+
+
+def _search_shrinking(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The routes from ``starts`` to other nodes, in components of any size.
+
+    Each step passes the improved routes on, and also bypasses a share of the nodes with few
+    neighbours. Chains and trees thus take logarithmically many steps instead of one per link. The
+    bypassed nodes get their routes afterwards, in reverse order.
+    """
+    links = links.selectExpr("a", "b", "1 AS length")
+    routes = starts.selectExpr("node", "0 AS distance", "origin", "true AS is_improved")
+    bypassed = []
+    while not (links.isEmpty() or routes.where("is_improved").isEmpty()):
+        links, removed = _bypass_thin_nodes(links, seed=len(bypassed))
+        routes = _passed_on(routes, routes.where("is_improved"), stack([links, removed]))
+        bypassed.append(removed)
+    for removed in reversed(bypassed):
+        routes = _passed_on(routes, routes, removed.selectExpr("b AS a", "a AS b", "length"))
+    return routes.where("distance > 0").drop("is_improved")
+
+
+def _bypass_thin_nodes(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The links with shortcuts in place of some thin nodes, and the links that led from those."""
+    thin = materialize(links.groupBy("a").count().where(F.col("count") <= _THIN_DEGREE).select("a"))
+    own = links.join(thin, "a", "left_semi")
+    # Of two thin neighbours only one may go at a time; a hash decides which.
+    yields = F.xxhash64(F.lit(seed), "a") >= F.xxhash64(F.lit(seed), "b")
+    waiting = own.where(yields).join(thin.toDF("b"), "b", "left_semi")
+    removed = materialize(own.join(waiting, "a", "left_anti"))
+    shortcuts = (
+        removed.alias("one")
+        .join(removed.alias("other"), "a")
+        .where("one.b != other.b")
+        .selectExpr("one.b AS a", "other.b AS b", "one.length + other.length AS length")
+    )
+    kept = _without_nodes(links, removed.withColumnRenamed("a", "node"))
+    shortest = stack([kept, shortcuts]).groupBy("a", "b").agg(F.min("length").alias("length"))
+    return materialize(shortest), removed
+
+
+def _passed_on(routes: DataFrame, senders: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's best route after ``senders`` have offered theirs along ``links``."""
+    offers = links.join(senders.withColumnRenamed("node", "a"), "a").selectExpr(
+        "b AS node", "distance + length AS distance", "origin", "true AS is_improved"
     )
-    return reached, materialize(placed.join(large, "component", "left_semi").select("a", "b"))
+    best = F.min(F.struct("distance", "origin", "is_improved")).alias("best")
+    candidates = stack([routes.withColumn("is_improved", F.lit(False)), offers])
+    return materialize(candidates.groupBy("node").agg(best).select("node", "best.*"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def search_outwards(links: pd.DataFrame) -> pd.DataFrame:
     """Search breadth first from the nodes that have a ``start_rank``.
 
-    Gives every other node reached its ``steps`` and ``start``. Starts enter the queue in rank
+    Gives every other node reached its ``distance`` and ``start``. Starts enter the queue in rank
     order, so of equally near ones the lowest-ranked gets there first.
     """
     neighbours = defaultdict(list)
@@ -43,10 +43,10 @@ def search_outwards(links: pd.DataFrame) -> pd.DataFrame:
     seen, reached = set(starts), []
     queue = deque((start, 0, start) for start in starts)
     while queue:
-        node, steps, start = queue.popleft()
+        node, distance, start = queue.popleft()
         for neighbour in neighbours[node]:
             if neighbour not in seen:
                 seen.add(neighbour)
-                reached.append((neighbour, steps + 1, start))
+                reached.append((neighbour, distance + 1, start))
                 queue.append(reached[-1])
-    return pd.DataFrame(reached, columns=["node", "steps", "start"])
+    return pd.DataFrame(reached, columns=["node", "distance", "start"])

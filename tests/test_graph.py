@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
+from ledgerfold.operators import graph
 from ledgerfold.operators.graph import connected_components, nearest_origins
 from tests.support import FIXED_SHUFFLES, frame, rows_of, session_settings, sorted_rows
 
@@ -48,6 +50,16 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         assert nodes == search(edges, [(component, 0)]).keys()
 
 
+def assert_nearest_origins(spark, edges, origins, **options):
+    nearest = nearest_origins(
+        frame(spark, "a string, b string", *edges),
+        frame(spark, "node string, origin int", *origins),
+        **options,
+    )
+    expected = sorted((node, *route) for node, route in search(edges, origins).items())
+    assert sorted_rows(nearest.select("node", "distance", "origin")) == expected
+
+
 @pytest.mark.parametrize(
     ("length", "links_per_task"), [(2000, 10_000), (9, 12)], ids=["deep", "too large for a task"]
 )
@@ -56,12 +68,21 @@ def test_nearest_origins(spark, length, links_per_task):
     origins = [*ends, ("r1", 5), ("r2", 4), ("alone", 6)]
     edges = chain("c", length) + chain("unreached", 3) + random_edges(40, 45)
 
-    nearest = nearest_origins(
-        frame(spark, "a string, b string", *edges),
-        frame(spark, "node string, origin int", *origins),
-        steps_per_pass=2,
-        links_per_task=links_per_task,
-    )
+    assert_nearest_origins(spark, edges, origins, first_steps=2, links_per_task=links_per_task)
 
-    expected = sorted((node, *route) for node, route in search(edges, origins).items())
-    assert sorted_rows(nearest.select("node", "distance", "origin")) == expected
+
+def test_a_chain_too_large_for_a_task_takes_few_steps(spark):
+    origins = [("c0000", 2), ("c0400", 1)]
+
+    with mock.patch.object(graph, "_bypass_thin_nodes", wraps=graph._bypass_thin_nodes) as step:
+        assert_nearest_origins(spark, chain("c", 400), origins, first_steps=1, links_per_task=2)
+
+    assert step.call_count < 20
+
+
+def test_bypassing_nodes_keeps_the_distances_in_meshes(spark):
+    rungs = [(f"left{n:04}", f"right{n:04}") for n in range(12)]
+    edges = chain("left", 12) + chain("right", 12) + rungs + random_edges(500, 400)
+    origins = [("left0000", 3), ("r1", 6), ("r2", 5), ("r3", 4)]
+
+    assert_nearest_origins(spark, edges, origins, first_steps=1, links_per_task=2)
