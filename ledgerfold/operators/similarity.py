@@ -73,10 +73,14 @@ def _similar_names(names: DataFrame, max_edits: int, bucket_size: int) -> DataFr
         entries = materialize(_divide(worth_dividing, max_edits))
     entries = stack([*comparable, entries])
 
-    anchors = entries.where("is_anchor").selectExpr("block", "bucket", "name AS anchor")
+    anchors = entries.where("is_anchor").selectExpr(
+        "block", "bucket", "name AS anchor", "rest AS anchor_rest"
+    )
     return (
         anchors.join(entries, ["block", "bucket"])
         .where("(len(anchor), anchor) < (len(name), name)")
+        # The rests are shorter than the names, and already tell most candidates apart.
+        .where(F.levenshtein("anchor_rest", "rest", max_edits) >= 0)
         .withColumn("edit_distance", F.levenshtein("anchor", "name", max_edits))
         .where("edit_distance >= 0")
         .selectExpr("block", "anchor AS name", "name AS other_name", "edit_distance")
