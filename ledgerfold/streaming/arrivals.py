@@ -55,9 +55,10 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
     """The table ``name`` as a stream of its files, with the declared schema."""
     folder, _, table = table_path(data_dir, name).rpartition("/")
     batch_bytes = pace.bytes_per_batch or _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # Given a pattern instead of a path, the source accepts a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{table}}}")
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{table}}}")
 
 
 def running_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched, stopped and replayed."""
 
+import os
 import random
 
 import pytest
@@ -82,6 +83,20 @@ def test_stream_survives_stops_and_replays(spark, tmp_path, monkeypatch, job):
         assert_matches_sql(stored, data_dir, f"SELECT {columns} FROM {content}")
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    rows, data_dir = awkward_data.make_tables()["card_trans"], tmp_path / "in"
+    recent, old = (data_dir / "card_trans.parquet" / f"{name}.parquet" for name in "ab")
+    write_rows(recent, rows[::2], TABLE_SCHEMAS["card_trans"])
+    jobs.stream_window_totals(spark, str(data_dir), str(tmp_path / "out"))
+    write_rows(old, rows[1::2], TABLE_SCHEMAS["card_trans"])
+    a_year_earlier = recent.stat().st_mtime - 365 * 24 * 3600
+    os.utime(old, (a_year_earlier, a_year_earlier))
+
+    totals = jobs.stream_window_totals(spark, str(data_dir), str(tmp_path / "out"))
+
+    assert_matches_sql(totals, data_dir, expected_sql.STREAM_WINDOW_TOTALS)
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
 
