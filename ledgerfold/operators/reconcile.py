@@ -24,7 +24,7 @@ def target_totals(merchants: DataFrame) -> DataFrame:
 
 
 def expected_totals(transactions: DataFrame) -> DataFrame:
-    """One row: the parties, amount and transactions that all valid staging rows add up to."""
+    """One row: the parties, amount and transactions that the valid staging rows add up to."""
     per_party = party_rows(transactions).groupBy(PARTY_ID).agg(*control_totals())
     return per_party.agg(
         F.count("*").alias("expected_rows"),

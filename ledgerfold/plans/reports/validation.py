@@ -1,14 +1,18 @@
 """Check the target against staging, and staging for values that cause trouble."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.keys import party_key
+from ledgerfold.functions.periods import DateRange
 from ledgerfold.functions.predicates import is_valid
 from ledgerfold.operators.profile import per_column, text_profile
 from ledgerfold.operators.reconcile import validate_totals
 from ledgerfold.operators.rollup import control_totals, party_rows, summarise, valid_rows
 from ledgerfold.schemas import LOAD_DATE, PARTY_ID, POSTED_DATE
+from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import read_table
 
 # The metrics that are reconciled per party, with the names they go by in the report.
@@ -19,19 +23,39 @@ _RECONCILED = {
 }
 
 
-def post_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the target's row count and totals with what staging says they should be."""
+def _checked_target(spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+    """The stored table at ``target``, such as a refresh has loaded, or else the given one."""
+    if target is None:
+        return read_table(spark, data_dir, "card_merchants")
+    return StoredTable(spark, target).read()
+
+
+def post_run_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Compare the target's row count and totals with what staging says they should be.
+
+    All of staging counts, unless ``start`` or ``end`` give the posted dates that a refresh used.
+    """
     transactions = read_table(spark, data_dir, "card_trans")
-    return validate_totals(transactions, read_table(spark, data_dir, "card_merchants"))
+    if start or end:
+        dates = DateRange(start or date.min, end or date.max)
+        transactions = transactions.where(dates.holds(POSTED_DATE))
+    return validate_totals(transactions, _checked_target(spark, data_dir, target))
 
 
-def party_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_reconcile(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Trace a failed validation to its parties.
 
     A party is ``missing`` from the target, an ``orphan`` there, a ``match``, or it ``differs``.
     """
     staged = summarise(party_rows(read_table(spark, data_dir, "card_trans")), [PARTY_ID])
-    merchants = read_table(spark, data_dir, "card_merchants")
+    merchants = _checked_target(spark, data_dir, target)
     metrics = F.struct(*_RECONCILED)
     both = staged.select(PARTY_ID, metrics.alias("expected")).join(
         merchants.select(PARTY_ID, metrics.alias("tgt")), PARTY_ID, "full"
@@ -50,7 +74,9 @@ def party_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(PARTY_ID, status.alias("status"), *values)
 
 
-def target_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_integrity_report(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Count the target rows that contradict themselves, by ``fault``, with an example of each.
 
     It reads the target alone, so it is cheap enough to follow every load.
@@ -65,7 +91,7 @@ def target_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "dates_reversed": F.expr("first_occur_date > last_tnx_date"),
         "posted_after_load": F.col("last_tnx_date") > F.col(LOAD_DATE),
     }
-    at_fault = read_table(spark, data_dir, "card_merchants").select(
+    at_fault = _checked_target(spark, data_dir, target).select(
         *(F.when(condition, F.col(PARTY_ID)).alias(fault) for fault, condition in faults.items())
     )
     measures = {"party_count": "count({})", "example_party_id": "min({})"}
