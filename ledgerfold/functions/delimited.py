@@ -65,6 +65,8 @@ def encode_record(schema: T.StructType, dialect: Dialect = DEFAULT_DIALECT) -> C
     def encode(field: T.StructField) -> Column:
         if isinstance(field.dataType, _TYPES_WITHOUT_TEXT_FORM):
             raise TypeError(f"Column {field.name} has no delimited form; turn it into text first")
+        if isinstance(field.dataType, T.NullType):
+            return null_token
         text = F.expr(f"CAST({quoted(field.name)} AS STRING)")
         is_number_or_day = isinstance(field.dataType, T.IntegralType | T.DecimalType | T.DateType)
         if is_number_or_day and numbers_stay_bare:

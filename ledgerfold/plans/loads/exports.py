@@ -11,7 +11,7 @@ from ledgerfold.functions.periods import FULL_REFRESH_DATES, DateRange
 from ledgerfold.plans.defaults import RUN_DATE
 from ledgerfold.plans.loader import Job
 from ledgerfold.plans.refresh.full import merchant_rollup
-from ledgerfold.schemas import DOCUMENTS
+from ledgerfold.schemas import DOCUMENTS, ENRICHMENT
 from ledgerfold.settings import JobSettings
 from ledgerfold.sources.delimited import read_delimited, write_lines
 from ledgerfold.sources.sql_template import SqlTemplate
@@ -32,7 +32,8 @@ def merchant_rollup_export(
 ) -> DataFrame:
     """Write the merchant rollup to ``shards`` files in the default format; return its records."""
     rollup = merchant_rollup(spark, data_dir, dates=dates, run_date=run_date)
-    flat = rollup.withColumn("party_name_array", F.to_json("party_name_array"))
+    # The enrichment is all null, and needs no types in a text file.
+    flat = rollup.withColumns(dict.fromkeys(ENRICHMENT, F.lit(None)))
     lines = materialize(flat.select(encode_record(flat.schema).alias("line")))
     write_lines(lines, f"{output_folder(spark, output_dir)}/merchant_rollup_{run_date}", shards)
     return lines
