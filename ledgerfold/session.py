@@ -11,8 +11,6 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # The JVM never compiles a longer method, and wide tables can lead Spark to generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The small first hash map only costs time when there are many groups with long text keys.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
