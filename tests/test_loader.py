@@ -157,6 +157,7 @@ def test_an_export_takes_its_format_from_the_settings(load, tmp_path):
         ({"source.tables": []}, "Missing setting: source.tables"),
         ({"target.url": "jdbc:example"}, "not both"),
         ({"target.folder": "", "target.url": "jdbc:example"}, "Missing setting: target.table"),
+        ({"target.rows_per_unit": 0}, "target.rows_per_unit is at least 1"),
         ({"target.mode": "merge"}, "target.mode is one of"),
         ({"target.keys": ["shop"]}, "Unknown setting: target.keys"),
         ({"batch.days": 1}, "Unknown section: batch"),
