@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 from pathlib import Path
@@ -22,6 +22,9 @@ from ledgerfold.workspace import reused
 TABLES_DIFFER = 1
 USAGE_ERROR = 2
 
+# What may be given for an option whose default has one of these types.
+_WRITTEN_AS = {float: int | float, tuple: list, type(Path()): str, type(None): object}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and give its exit status. Bad settings are refused before Spark starts."""
@@ -41,14 +44,7 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    keywords = _job_defaults(options.job)
-    for dotted_name, value in options.set:
-        try:
-            keywords = _assigned(keywords, dotted_name, value)
-        except KeyError:
-            raise SettingsError(f"{options.job} has no option {dotted_name}") from None
-        except ValueError as error:
-            raise SettingsError(str(error)) from error
+    keywords = _job_options(options.job, dict(options.set))
     result = getattr(jobs, options.job)(build_session(), options.data_dir, **keywords)
     if options.save:
         result.write.parquet(options.save)
@@ -63,7 +59,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _describe(options: argparse.Namespace) -> None:
     print(inspect.getdoc(getattr(jobs, options.job)), end="\n\n")
-    for name, default in _job_defaults(options.job).items():
+    for name, default in _by_dotted_name(_job_defaults(options.job)):
         print(f"{name} = {default}")
 
 
@@ -101,10 +97,7 @@ def _verify(options: argparse.Namespace) -> int:
 
 
 def _stored_table(path: str) -> StoredTable:
-    table = StoredTable(build_session(), path)
-    if not table.exists():
-        raise FileNotFoundError(f"There is no stored table at {path}")
-    return table
+    return StoredTable.open(build_session(), path)
 
 
 def _job_defaults(job: str) -> dict[str, Any]:
@@ -113,11 +106,34 @@ def _job_defaults(job: str) -> dict[str, Any]:
     return {p.name: date.today() if p.name == "run_date" else p.default for p in parameters}
 
 
+def _job_options(job: str, assignments: Mapping[str, Any]) -> dict[str, Any]:
+    """The job's options after ``assignments``, each of which has to fit its default's type."""
+    options = _job_defaults(job)
+    defaults = dict(_by_dotted_name(options))
+    for name, value in assignments.items():
+        if name not in defaults:
+            raise SettingsError(f"{job} has no option {name}")
+        kind = type(defaults[name])
+        if not isinstance(value, _WRITTEN_AS.get(kind, kind)):
+            raise SettingsError(f"{name} cannot be of type {type(value).__name__}")
+        try:
+            options = _assigned(options, name, value)
+        except ValueError as error:
+            raise SettingsError(str(error)) from error
+    return options
+
+
+def _by_dotted_name(options: Mapping[str, Any], prefix: str = "") -> Iterator[tuple[str, Any]]:
+    """Each plain value in ``options``, under a name such as ``dates.start``."""
+    for name, value in options.items():
+        if is_dataclass(value):
+            yield from _by_dotted_name(vars(value), f"{prefix}{name}.")
+        else:
+            yield prefix + name, value
+
+
 def _assigned(options: Mapping[str, Any], dotted_name: str, value: Any) -> dict[str, Any]:
-    """``options`` with a new value for one of them, or for a part such as ``dates.start``."""
     name, _, part = dotted_name.partition(".")
-    if is_dataclass(options[name]) != bool(part):
-        raise KeyError(dotted_name)
     if part:
         value = replace(options[name], **_assigned(vars(options[name]), part, value))
     return {**options, name: value}

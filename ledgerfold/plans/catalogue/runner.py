@@ -135,6 +135,7 @@ def multi_job_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run the whole catalogue; return all summaries, and a row for each job that failed."""
+    # The catalogue is configuration: it has a row per job, and does not grow with the data.
     jobs = [
         SummaryJob(
             spec.job_name,

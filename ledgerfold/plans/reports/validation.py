@@ -27,7 +27,7 @@ def _checked_target(spark: SparkSession, data_dir: str, target: str | None) -> D
     """The stored table at ``target``, such as a refresh has loaded, or else the given one."""
     if target is None:
         return read_table(spark, data_dir, "card_merchants")
-    return StoredTable(spark, target).read()
+    return StoredTable.open(spark, target).read()
 
 
 def post_run_validation(

@@ -60,6 +60,14 @@ class StoredTable:
         self._files_per_write = files_per_write
         self._journal = Journal(spark, f"{self.path}/versions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """The table under ``path``. Raises FileNotFoundError if there is none."""
+        table = cls(spark, path)
+        if not table.exists():
+            raise FileNotFoundError(f"There is no stored table at {path}")
+        return table
+
     def exists(self) -> bool:
         """Whether any version has been published."""
         return self._journal.last_number() >= 0

@@ -41,10 +41,12 @@ def test_parts_of_options_can_be_set_and_rows_are_stamped_today(run):
         ("month_histogram", "top=3", "no option top"),
         ("hot_party_report", "top.size=3", "no option top.size"),
         ("merchant_rollup", "dates=2026", "no option dates"),
+        ("merchant_rollup", "dates.start=soon", "dates.start cannot be of type str"),
+        ("target_integrity_report", "target=nowhere", "no stored table at nowhere"),
         ("batching_loss_report", "windows.days=0", "at least one day"),
     ],
 )
-def test_mistaken_options_are_reported(capsys, job, assignment, complaint):
+def test_mistaken_options_are_reported(spark, capsys, job, assignment, complaint):
     assert cli.main(["run", job, "data", "--set", assignment]) == cli.USAGE_ERROR
 
     assert complaint in capsys.readouterr().err
