@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.frames import stack
 from ledgerfold.operators.skew import ROWS_PER_PIECE, hot_keys
 from ledgerfold.workspace import materialize
 
@@ -21,18 +22,19 @@ def change_history(
 
     Each has a ``version_no`` from 1 and is valid from its own day until the next version's.
 
-    A window over a whole key would sort a hot key in one task. So a hot key is cut into pieces,
-    consecutive ranges of the unique ``sequence`` within a day. Changes are found in each piece on
-    its own, and a summary row per piece then tells how the pieces fit together.
+    A window over a whole key would sort a hot key in one task. So hot keys are partitioned by
+    range, and cut into a piece per day and partition. Changes are found in each piece on its own,
+    and a summary row per piece then tells how the pieces fit together.
     """
-    piece = F.when(F.isnotnull("pieces"), F.struct(day, F.expr(f"{sequence} div {rows_per_piece}")))
-    states = rows.join(hot_keys(rows, [key], rows_per_piece), key, "left").select(
-        key,
-        piece.alias("piece"),
-        F.col(day).alias("valid_from"),
-        sequence,
-        F.struct(*tracked).alias("state"),
+    state = F.struct(*tracked).alias("state")
+    rows = rows.select(key, F.col(day).alias("valid_from"), sequence, state)
+    hot = hot_keys(rows, [key], rows_per_piece)
+    in_pieces = (
+        rows.join(hot, key, "left_semi")
+        .repartitionByRange(key, "valid_from", sequence)
+        .withColumn("piece", F.struct("valid_from", F.spark_partition_id().alias("partition")))
     )
+    states = stack([rows.join(hot, key, "left_anti"), in_pieces])
     in_order = Window.partitionBy(key, "piece").orderBy("valid_from", sequence)
     changes = materialize(
         states.withColumn("previous", F.lag("state").over(in_order))

@@ -7,11 +7,11 @@ from itertools import groupby
 import pytest
 
 from ledgerfold.operators.history import change_history
-from tests.support import frame, sorted_rows
+from tests.support import FIXED_SHUFFLES, frame, session_settings, sorted_rows
 
 
-@pytest.mark.parametrize("rows_per_piece", [1, 7, 1000])
-def test_history_does_not_depend_on_how_keys_are_cut(spark, rows_per_piece):
+@pytest.mark.parametrize(("rows_per_piece", "partitions"), [(1, 100), (7, 30), (1000, 8)])
+def test_history_does_not_depend_on_how_keys_are_cut(spark, rows_per_piece, partitions):
     chance = random.Random(rows_per_piece)
     states = {"steady": [None], "slow": [1] * 12 + [None], "busy": [1, 2, None], "rare": [1, 2]}
     loads = []
@@ -28,5 +28,6 @@ def test_history_does_not_depend_on_how_keys_are_cut(spark, rows_per_piece):
             expected.append((key, number, row[1], end, row[3]))
 
     rows = frame(spark, "key string, day date, sequence bigint, total int", *loads)
-    history = change_history(rows, "key", "day", "sequence", ["total"], rows_per_piece)
+    with session_settings(spark, {**FIXED_SHUFFLES, "spark.sql.shuffle.partitions": partitions}):
+        history = change_history(rows, "key", "day", "sequence", ["total"], rows_per_piece)
     assert sorted_rows(history) == expected
