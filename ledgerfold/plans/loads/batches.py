@@ -28,10 +28,10 @@ def load_batches(target: StoredTable, loads: DataFrame) -> None:
     target.patch_day_by_day(winners.drop("load_seq"), [PARTY_ID], LOAD_DATE)
 
 
-def restore_as_of(target: StoredTable, day: date) -> None:
-    """Go back to the version after the last batch dated up to ``day``, or before any batch."""
-    versions = (v for v in target.history() if v.notes.get(LOAD_DATE, "") <= day.isoformat())
-    target.restore(next(versions).number)
+def version_as_of(target: StoredTable, day: date | None) -> int:
+    """The last version with no batch dated after ``day``; without a day, with no batch at all."""
+    latest = day.isoformat() if day else ""
+    return next(v.number for v in target.history() if v.notes.get(LOAD_DATE, "") <= latest)
 
 
 def load_rollback(
@@ -44,7 +44,7 @@ def load_rollback(
     """Load all batches, then undo those after ``last_good_day`` from the stored versions."""
     target = merchant_target(spark, data_dir, output_dir)
     load_batches(target, read_table(spark, data_dir, "merchant_loads"))
-    restore_as_of(target, last_good_day)
+    target.restore(version_as_of(target, last_good_day))
     return target.read()
 
 
@@ -71,6 +71,7 @@ def gated_batch_load(
     quarantine = output_table(spark, output_dir, "refused_batches")
     loads = read_table(spark, data_dir, "merchant_loads")
 
+    original = target.read(version_as_of(target, day=None))
     batches = materialize(judge_batches(loads))
     sound_batches = batches.where("published")
     sound = loads.join(sound_batches, LOAD_DATE, "left_semi")
@@ -79,7 +80,7 @@ def gated_batch_load(
         lambda: load_batches(target, sound),
         lambda: quarantine.upsert(loads.join(sound_batches, LOAD_DATE, "left_anti"), ["load_seq"]),
     )
-    return batches.join(_rows_after_each_batch(target.read(0), sound, batches), LOAD_DATE)
+    return batches.join(_rows_after_each_batch(original, sound, batches), LOAD_DATE)
 
 
 def _rows_after_each_batch(original: DataFrame, loaded: DataFrame, batches: DataFrame) -> DataFrame:

@@ -150,6 +150,14 @@ def test_gated_load_publishes_and_quarantines_whole_batches(run, output):
     assert len(published) == 2
 
 
+def test_gated_load_counts_the_rows_of_earlier_loads(run, output):
+    run(jobs.merchant_full_refresh)
+
+    report = run(jobs.gated_batch_load)
+
+    assert max(values_of(report, "target_rows")) == output("card_merchants").row_count()
+
+
 def test_loads_quarantine_what_they_reject(spark, run, output, awkward_dir):
     run(jobs.replace_upsert_load)
     run(jobs.delimited_replace_load)
