@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,6 +99,34 @@ def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path)
     assert_matches_sql(totals, data_dir, expected_sql.STREAM_WINDOW_TOTALS)
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    rows, data_dir = awkward_data.make_tables()["card_trans"], tmp_path / "in"
+
+    def deliver(part):
+        file = data_dir / "card_trans.parquet" / f"{part}.parquet"
+        hidden = file.with_name("_unfinished")
+        write_rows(hidden, rows[part::2], TABLE_SCHEMAS["card_trans"])
+        hidden.rename(file)
+
+    deliver(0)
+    with ThreadPoolExecutor() as pool:
+        folders = str(data_dir), str(tmp_path / "out")
+        job = pool.submit(jobs.stream_merchant_refresh, spark, *folders, pace=Pace(0, "1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            deliver(1)
+            # The first wait may be ended by a look for new files that had already begun.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+
+    assert_matches_sql(job.result(), data_dir, expected_sql.STREAM_MERCHANT_REFRESH)
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
 
