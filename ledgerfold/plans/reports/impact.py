@@ -1,4 +1,4 @@
-"""Dry runs that measure what each way of refreshing loses. None of them writes a table."""
+"""Dry runs that measure what each way of refreshing loses. None of them changes a table."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.aggregates import count_distinct_in, sum_where, tally
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_ID, WindowPlan
-from ledgerfold.operators.merge import on_unprocessed_dates, upsert
+from ledgerfold.operators.merge import absent_from, on_unprocessed_dates, upsert
 from ledgerfold.operators.profile import per_column
 from ledgerfold.operators.reconcile import compare_by_key
 from ledgerfold.operators.rollup import control_totals, party_rows, valid_rows, with_party_id
@@ -24,6 +24,7 @@ from ledgerfold.schemas import (
     TOTAL,
 )
 from ledgerfold.sources.tables import read_table
+from ledgerfold.workspace import materialize
 
 
 def party_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,19 +117,21 @@ def unprocessed_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     merchants = read_table(spark, data_dir, "card_merchants")
     rows = party_rows(read_table(spark, data_dir, "card_trans"))
-    pending = on_unprocessed_dates(rows.select(LOAD_DATE).distinct(), merchants, LOAD_DATE)
-    # A party has at most one row per day from here on, so none is hot in the join or the window.
-    party_days = (
-        rows.groupBy(PARTY_ID, LOAD_DATE)
-        .count()
-        .join(pending.withColumn("is_pending", F.lit(True)), LOAD_DATE, "left")
-        .join(merchants.selectExpr(PARTY_ID, "true AS is_known"), PARTY_ID, "left")
-        .withColumn("pending_days", F.count("is_pending").over(Window.partitionBy(PARTY_ID)))
+    days = materialize(rows.groupBy(LOAD_DATE).agg(F.count("*").alias("valid_rows")))
+    pending = on_unprocessed_dates(days.select(LOAD_DATE), merchants, LOAD_DATE)
+    pending = pending.withColumn("is_pending", F.lit(True))
+    # The calendar bounds a party's set of days. Its long key is shuffled once, not once per day.
+    parties = rows.groupBy(PARTY_ID).agg(F.collect_set(LOAD_DATE).alias("load_dates"))
+    new_parties = (
+        absent_from(parties, merchants, [PARTY_ID])
+        .select(PARTY_ID, F.explode("load_dates").alias(LOAD_DATE))
+        .join(pending, LOAD_DATE, "left")
+        .withColumn("is_stranded", F.count("is_pending").over(Window.partitionBy(PARTY_ID)) == 0)
+        .groupBy(LOAD_DATE)
+        .agg(F.count("*").alias("new_parties"), F.count_if("is_stranded").alias("stranded_parties"))
     )
-    is_new = F.isnull("is_known")
-    return party_days.groupBy(LOAD_DATE).agg(
-        (F.count("is_pending") > 0).alias("is_pending"),
-        F.sum("count").alias("valid_rows"),
-        F.count_if(is_new).alias("new_parties"),
-        F.count_if(is_new & (F.col("pending_days") == 0)).alias("stranded_parties"),
+    return (
+        pending.join(days, LOAD_DATE, "right")
+        .join(new_parties, LOAD_DATE, "left")
+        .fillna({"is_pending": False, "new_parties": 0, "stranded_parties": 0})
     )
