@@ -1,11 +1,9 @@
-"""Connected components and nearest origins in an undirected graph of text nodes.
+"""Connected components and nearest origins in an undirected graph.
 
-Edges are rows with the columns ``a`` and ``b``. Every iteration is written to the shared folder,
-so plans stay short and a lost executor costs only its running tasks.
+Edges are rows with the columns ``a`` and ``b``, both text or both numbers. Every iteration is
+written to the shared folder, so plans stay short and a lost executor costs only its running tasks.
 """
 
-import math
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +16,6 @@ from ledgerfold.workspace import materialize
 # The task functions travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
-# A component with at most this many links is searched within one task.
-LINKS_PER_TASK = 500_000
-
 # A node with at most this many neighbours can be bypassed with no more shortcuts than it has links.
 _THIN_DEGREE = 3
 
@@ -49,86 +44,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``roots`` it got, at most one per task, and the smallest of them."""
+    """Each node with the ``roots`` it got, one per portion of edges, and the smallest of them."""
+    node_type = edges.schema["a"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"}
     return (
         _both_ways(edges)
         # This brings a node's neighbours together, but splits those of a hub over several tasks.
         .hint("rebalance", "a")
+        .sortWithinPartitions("a")
         .withColumns(ranks)
-        .mapInArrow(graph_tasks.find_roots, "node string, root string")
+        .mapInArrow(graph_tasks.find_roots, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
     )
 
 
-def nearest_origins(
-    edges: DataFrame,
-    origins: DataFrame,
-    first_steps: int = 6,
-    links_per_task: int = LINKS_PER_TASK,
-) -> DataFrame:
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``distance`` from the nearest origin, and that ``origin``.
 
     ``origins`` gives some nodes an ``origin`` of any sortable type; of equally near ones the
-    smallest wins. The search first advances a few steps across the cluster, which settles most
-    graphs. The unsettled rest is split into its components. Those that fit in a task are searched
-    there, however deep, and larger ones are shrunk while they are searched.
+    smallest wins. Each step passes the improved routes on, and also bypasses a share of the nodes
+    with few neighbours. Chains and trees thus take logarithmically many steps instead of one per
+    link. The bypassed nodes get their routes afterwards, in reverse order.
     """
-    links = materialize(_both_ways(edges))
-    frontier = materialize(origins.groupBy("node").agg(F.min("origin").alias("origin")))
-    layers = [frontier.withColumn("distance", F.lit(0))]
-    for distance in range(1, first_steps + 1):
-        frontier = materialize(
-            links.join(frontier.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("origin").alias("origin"))
-            # A settled neighbour of the frontier can only be in one of the last two layers.
-            .join(stack(layers[-2:]), "node", "left_anti")
-        )
-        if frontier.isEmpty():
-            return stack(layers)
-        layers.append(frontier.withColumn("distance", F.lit(distance)))
-
-    unsettled = materialize(_without_nodes(links, stack(layers[:-1])).distinct())
-    small, large = _by_component_size(unsettled, links_per_task)
-    further = _search_in_tasks(small, frontier, links_per_task)
-    further = further.unionByName(_search_shrinking(large, frontier))
-    return stack([*layers, further.withColumn("distance", F.col("distance") + first_steps)])
-
-
-def _by_component_size(links: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The links, with their ``component``, of the components that fit in a task and of the rest."""
-    components = connected_components(links.where("a < b")).withColumnRenamed("node", "a")
-    placed = materialize(salted_join(links, components, ["a"], "b"))
-    large = materialize(placed.groupBy("component").count().where(F.col("count") > links_per_task))
-    return placed.join(large, "component", "anti"), placed.join(large, "component", "semi")
-
-
-def _search_in_tasks(links: DataFrame, starts: DataFrame, links_per_task: int) -> DataFrame:
-    """The routes from ``starts`` to other nodes. Whole components are packed into each task."""
-    packs = max(math.ceil(links.count() / links_per_task), 1)
-    origin_rank = F.dense_rank().over(Window.partitionBy("pack").orderBy("origin"))
-    return (
-        links.join(starts.withColumnRenamed("node", "a"), "a", "left")
-        .withColumn("pack", F.pmod(F.xxhash64("component"), F.lit(packs)))
-        .select("pack", "a", "b", F.when(F.isnotnull("origin"), origin_rank).alias("start_rank"))
-        .groupBy("pack")
-        .applyInPandas(graph_tasks.search_outwards, "node string, distance int, start string")
-        .join(starts.withColumnRenamed("node", "start"), "start")
-        .drop("start")
-    )
-
-
-def _search_shrinking(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """The routes from ``starts`` to other nodes, in components of any size.
-
-    Each step passes the improved routes on, and also bypasses a share of the nodes with few
-    neighbours. Chains and trees thus take logarithmically many steps instead of one per link. The
-    bypassed nodes get their routes afterwards, in reverse order.
-    """
-    links = links.selectExpr("a", "b", "1 AS length")
-    routes = starts.selectExpr("node", "0 AS distance", "origin", "true AS is_improved")
+    links = materialize(_both_ways(edges.where("a != b")).distinct().withColumn("length", F.lit(1)))
+    starts = origins.groupBy("node").agg(F.min("origin").alias("origin"))
+    routes = materialize(starts.selectExpr("*", "0 AS distance", "true AS is_improved"))
     bypassed = []
     while not (links.isEmpty() or routes.where("is_improved").isEmpty()):
         links, removed = _bypass_thin_nodes(links, seed=len(bypassed))
@@ -136,16 +77,24 @@ def _search_shrinking(links: DataFrame, starts: DataFrame) -> DataFrame:
         bypassed.append(removed)
     for removed in reversed(bypassed):
         routes = _passed_on(routes, routes, removed.selectExpr("b AS a", "a AS b", "length"))
-    return routes.where("distance > 0").drop("is_improved")
+    return routes.select("node", "distance", "origin")
 
 
 def _bypass_thin_nodes(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The links with shortcuts in place of some thin nodes, and the links that led from those."""
-    thin = materialize(links.groupBy("a").count().where(F.col("count") <= _THIN_DEGREE).select("a"))
-    own = links.join(thin, "a", "left_semi")
+    # Every task keeps only the first few links of a node before they are shuffled, so a hub costs
+    # no more than any other node.
+    of_node = Window.partitionBy("a")
+    own = (
+        links.withColumn("place", F.row_number().over(of_node.orderBy("b")))
+        .where(F.col("place") <= _THIN_DEGREE + 1)
+        .withColumn("degree", F.count("*").over(of_node))
+        .where(F.col("degree") <= _THIN_DEGREE)
+        .select("a", "b", "length")
+    )
     # Of two thin neighbours only one may go at a time; a hash decides which.
-    yields = F.xxhash64(F.lit(seed), "a") >= F.xxhash64(F.lit(seed), "b")
-    waiting = own.where(yields).join(thin.toDF("b"), "b", "left_semi")
+    yields = F.xxhash64(F.lit(seed), "b") >= F.xxhash64(F.lit(seed), "a")
+    waiting = own.where(yields).select(F.col("b").alias("a")).distinct()
     removed = materialize(own.join(waiting, "a", "left_anti"))
     shortcuts = (
         removed.alias("one")
@@ -153,14 +102,14 @@ def _bypass_thin_nodes(links: DataFrame, seed: int) -> tuple[DataFrame, DataFram
         .where("one.b != other.b")
         .selectExpr("one.b AS a", "other.b AS b", "one.length + other.length AS length")
     )
-    kept = _without_nodes(links, removed.withColumnRenamed("a", "node"))
+    kept = links.join(_both_ways(removed), ["a", "b"], "left_anti")
     shortest = stack([kept, shortcuts]).groupBy("a", "b").agg(F.min("length").alias("length"))
     return materialize(shortest), removed
 
 
 def _passed_on(routes: DataFrame, senders: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's best route after ``senders`` have offered theirs along ``links``."""
-    offers = links.join(senders.withColumnRenamed("node", "a"), "a").selectExpr(
+    offers = salted_join(links, senders.withColumnRenamed("node", "a"), ["a"], "b").selectExpr(
         "b AS node", "distance + length AS distance", "origin", "true AS is_improved"
     )
     best = F.min(F.struct("distance", "origin", "is_improved")).alias("best")
@@ -170,9 +119,3 @@ def _passed_on(routes: DataFrame, senders: DataFrame, links: DataFrame) -> DataF
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-
-
-def _without_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in "ba":
-        links = links.join(nodes.select(F.col("node").alias(end)), end, "left_anti")
-    return links

@@ -1,19 +1,29 @@
-"""What a single task does with its bounded share of a graph. ``graph`` distributes the work."""
+"""How a task contracts its share of a graph's edges. ``graph`` distributes the work."""
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
+# A task holds about this many edges at a time, however large its partition is.
+EDGES_AT_ONCE = 500_000
+
 
 def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each node of these edges a ``root``: the lowest-ranked node that they connect it to."""
-    received = list(batches)
-    if not received:
-        return
-    edges = pa.Table.from_batches(received)
+    """Give each node a ``root`` for every portion of the edges that it occurs in."""
+    portion, edges = [], 0
+    for batch in batches:
+        portion.append(batch)
+        edges += len(batch)
+        if edges >= EDGES_AT_ONCE:
+            yield _roots(pa.Table.from_batches(portion))
+            portion, edges = [], 0
+    if edges:
+        yield _roots(pa.Table.from_batches(portion))
+
+
+def _roots(edges: pa.Table) -> pa.RecordBatch:
+    """Each node with the lowest-ranked node that these edges connect it to."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
@@ -27,26 +37,4 @@ def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-
-def search_outwards(links: pd.DataFrame) -> pd.DataFrame:
-    """Search breadth first from the nodes that have a ``start_rank``.
-
-    Gives every other node reached its ``distance`` and ``start``. Starts enter the queue in rank
-    order, so of equally near ones the lowest-ranked gets there first.
-    """
-    neighbours = defaultdict(list)
-    for a, b in zip(links["a"], links["b"], strict=True):
-        neighbours[a].append(b)
-    starts = links.dropna(subset="start_rank").sort_values("start_rank")["a"].unique()
-    seen, reached = set(starts), []
-    queue = deque((start, 0, start) for start in starts)
-    while queue:
-        node, distance, start = queue.popleft()
-        for neighbour in neighbours[node]:
-            if neighbour not in seen:
-                seen.add(neighbour)
-                reached.append((neighbour, distance + 1, start))
-                queue.append(reached[-1])
-    return pd.DataFrame(reached, columns=["node", "distance", "start"])
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})

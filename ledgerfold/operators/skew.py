@@ -5,25 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.workspace import materialize
+
 # A key with more rows than this is split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
 
-# This bounds what is broadcast. A key that misses the list holds under 1/10,000 of the rows, and is
-# processed whole like any other.
-MAX_HOT_KEYS = 10_000
-
-# Beyond this many pieces a key is spread over every task anyway.
-_MAX_PIECES = 20_000
-
 
 def hot_keys(
     rows: DataFrame, key: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:
-    """The keys too large for one piece, with their number of ``pieces``, marked for broadcast."""
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(F.col("_rows") > rows_per_piece).orderBy(F.desc("_rows"), *key)
-    pieces = F.least(F.ceil(F.col("_rows") / rows_per_piece), F.lit(_MAX_PIECES))
-    return F.broadcast(largest.limit(MAX_HOT_KEYS).select(*key, pieces.alias("pieces")))
+    """All keys too large for one piece, with their number of ``pieces``.
+
+    The list is stored, so Spark knows its size and broadcasts it only if it is small.
+    """
+    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_piece).alias("pieces"))
+    return materialize(sizes.where("pieces > 1"))
 
 
 def salted_join(
@@ -34,7 +30,7 @@ def salted_join(
     how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to ``lookup``, as an inner, left or anti join.
+    """Join ``rows``, which may have hot keys, to ``lookup``: an inner, left, semi or anti join.
 
     The rows of a hot key are dealt out to pieces by the hash of ``spread_by``, and that key's
     lookup rows are repeated for each piece. Other keys are not repeated. Unlike adaptive skew
@@ -46,7 +42,8 @@ def salted_join(
     pieces = F.coalesce("pieces", F.lit(1))
     # A null key matches nothing, but an outer join would still send all such rows to one task.
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
-    piece = F.pmod(F.xxhash64(spread_by), F.when(lacks_key, _MAX_PIECES).otherwise(pieces))
+    salt = F.xxhash64(spread_by)
+    piece = F.when(lacks_key, salt).otherwise(F.pmod(salt, pieces))
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
 
     dealt = rows.join(hot, key, "left").withColumn("_piece", piece).drop("pieces")

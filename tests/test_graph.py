@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from ledgerfold.operators import graph
+from ledgerfold.operators import graph, graph_tasks
 from ledgerfold.operators.graph import connected_components, nearest_origins
 from tests.support import FIXED_SHUFFLES, frame, rows_of, session_settings, sorted_rows
 
@@ -50,32 +50,42 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         assert nodes == search(edges, [(component, 0)]).keys()
 
 
-def assert_nearest_origins(spark, edges, origins, **options):
+def test_components_of_numbered_nodes_in_several_portions_per_task(spark):
+    edges = [(n, n + 2) for n in range(600)]
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    small_portions = mock.patch.object(graph_tasks, "EDGES_AT_ONCE", 100)
+
+    with session_settings(spark, small_batches), small_portions:
+        labels = rows_of(connected_components(frame(spark, "a long, b long", *edges)))
+
+    assert len(labels) == 602
+    assert len({(node % 2, component) for node, component in labels}) == 2
+    assert len({component for _, component in labels}) == 2
+
+
+def assert_nearest_origins(spark, edges, origins):
     nearest = nearest_origins(
         frame(spark, "a string, b string", *edges),
         frame(spark, "node string, origin int", *origins),
-        **options,
     )
     expected = sorted((node, *route) for node, route in search(edges, origins).items())
     assert sorted_rows(nearest.select("node", "distance", "origin")) == expected
 
 
-@pytest.mark.parametrize(
-    ("length", "links_per_task"), [(2000, 10_000), (9, 12)], ids=["deep", "too large for a task"]
-)
-def test_nearest_origins(spark, length, links_per_task):
+@pytest.mark.parametrize("length", [2000, 9])
+def test_nearest_origins(spark, length):
     ends = [("c0000", 2), (f"c{length:04}", 1), ("c0000", 3)]
     origins = [*ends, ("r1", 5), ("r2", 4), ("alone", 6)]
     edges = chain("c", length) + chain("unreached", 3) + random_edges(40, 45)
 
-    assert_nearest_origins(spark, edges, origins, first_steps=2, links_per_task=links_per_task)
+    assert_nearest_origins(spark, edges, origins)
 
 
-def test_a_chain_too_large_for_a_task_takes_few_steps(spark):
+def test_a_long_chain_takes_few_steps(spark):
     origins = [("c0000", 2), ("c0400", 1)]
 
     with mock.patch.object(graph, "_bypass_thin_nodes", wraps=graph._bypass_thin_nodes) as step:
-        assert_nearest_origins(spark, chain("c", 400), origins, first_steps=1, links_per_task=2)
+        assert_nearest_origins(spark, chain("c", 400), origins)
 
     assert step.call_count < 20
 
@@ -85,4 +95,4 @@ def test_bypassing_nodes_keeps_the_distances_in_meshes(spark):
     edges = chain("left", 12) + chain("right", 12) + rungs + random_edges(500, 400)
     origins = [("left0000", 3), ("r1", 6), ("r2", 5), ("r3", 4)]
 
-    assert_nearest_origins(spark, edges, origins, first_steps=1, links_per_task=2)
+    assert_nearest_origins(spark, edges, origins)
