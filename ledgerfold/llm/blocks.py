@@ -157,9 +157,3 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
         if bit == "1":
             hashes, done = rolled_on(hashes[:-1], values[done:]), done + 1
     return hashes
-
-
-def within_one_text(row: np.ndarray, width: int) -> np.ndarray:
-    """For every window of ``width`` consecutive spans, whether they all lie in one text."""
-    windows = max(len(row) - width + 1, 0)
-    return row[:windows] == row[len(row) - windows :]

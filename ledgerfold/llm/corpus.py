@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.skew import salted_join
 from ledgerfold.workspace import new_folder
 
 # A side with at most this many entries of fixed width is broadcast: some tens of megabytes.
@@ -64,6 +65,18 @@ def broadcast_if_small(rows: DataFrame, entries: int | None = None) -> DataFrame
     return F.broadcast(rows) if entries <= BROADCAST_ENTRIES else rows
 
 
+def looked_up(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one ``key`` may be very frequent, to a stored ``lookup``.
+
+    A small lookup of fixed-width rows is broadcast. Otherwise hot keys are split by ``spread_by``.
+    """
+    if lookup.count() <= BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, [key], spread_by, how)
+
+
 def rows_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose row key is a ``key`` of the stored table ``keys``."""
     return _filter_by_keys(docs, keys, "left_semi")
