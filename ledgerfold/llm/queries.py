@@ -9,23 +9,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.decontamination import find_contamination
+from ledgerfold.llm.licenses import find_licenses
+from ledgerfold.llm.near_duplicates import find_near_duplicates
 from ledgerfold.llm.personal_data import find_personal_data
+from ledgerfold.llm.quality import classify_quality
+from ledgerfold.llm.repeated_passages import remove_repeated_passages
 from ledgerfold.llm.repetition import measure_repetition
 from ledgerfold.llm.secret_scan import find_secrets
 from ledgerfold.llm.spans import listed, of_kinds
 from ledgerfold.llm.tokens import encode_texts
+from ledgerfold.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    judge_urls,
+    starter_labels,
+    train_url_model,
+)
 from ledgerfold.sources.tables import read_table
 
 # A text fails the basic rules with fewer words, or a higher percentage in repeated 5-grams.
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def default_tokenizer_file() -> str:
     """The word-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that ``labels`` calls good and does not call toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in each document, and count its four most common kinds."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
@@ -70,6 +97,56 @@ def token_report(
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that have four fifths of their word pairs in common."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its perplexity under a model of the trusted ones, and a verdict."""
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs twice; say what went and what stays."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document which benchmark items it holds, verbatim or with other values."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("max_coverage"),
+        F.to_json("matches").alias("matches"),
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses that each document carries, and show where and in what wording."""
+    licenses = F.sort_array(F.array_distinct("findings.license"))
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("findings").cast("long").alias("n_notices"),
+        F.array_join(licenses, ",").alias("licenses"),
+        F.to_json("findings").alias("findings"),
+    )
+
+
+def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL: by the longest rule that fits, or else by the model."""
+    model = train_url_model(starter_labels(spark))
+    return judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     spans = F.col("spans")
     return found.select(
