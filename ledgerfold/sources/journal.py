@@ -5,6 +5,7 @@ written beforehand.
 """
 
 import json
+import os
 import re
 import uuid
 from typing import Any
@@ -22,13 +23,21 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._path, self._files = _file_system(spark, folder)
+        self._last_seen = -1
 
     def last_number(self) -> int:
-        """The number of the newest entry; -1 if there is none."""
-        in_name_order = self._files.globStatus(self._path(as_pattern(self._folder), "*.json"))
-        if not in_name_order:
-            return -1
-        return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
+        """The number of the newest entry; -1 if there is none.
+
+        Numbers have no gaps, so a few probes in growing steps find it without listing the folder.
+        """
+        last, step = self._last_seen, 1
+        while step:
+            if self._files.exists(self._entry_path(last + step)):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = last
+        return last
 
     def entry(self, number: int) -> dict[str, Any]:
         """The entry with this number. Raises LookupError if there is none."""
@@ -49,10 +58,22 @@ class Journal:
             stream.write(json.dumps(entry).encode())
         finally:
             stream.close()
-        final = self._entry_path(number)
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        is_published = self._claim(draft, self._entry_path(number))
+        self._files.delete(draft, False)
+        if not is_published:
             raise ConcurrentWriteError(f"{self._folder} already has an entry {number}")
 
+    def _claim(self, draft, final) -> bool:
+        """Give the draft its final name in one step that fails if the name is taken."""
+        if self._files.getUri().getScheme() != "file":
+            return self._files.rename(draft, final)
+        # On a mounted disk a rename would replace the other writer's entry, but a link never does.
+        try:
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, final)))
+        except FileExistsError:
+            return False
+        return True
+
     def _entry_path(self, number: int):
         return self._path(self._folder, f"{number:010d}.json")
 
@@ -74,6 +95,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(path(pattern)) or ()]
 
 
+def rename_folder(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a folder a new name. Raises FileExistsError if that is taken."""
+    path, files = _file_system(spark, destination)
+    if files.exists(path(destination)):
+        raise FileExistsError(f"{destination} exists already")
+    if not files.rename(path(source), path(destination)):
+        raise OSError(f"{source} could not be renamed to {destination}")
+
+
 def _file_system(spark: SparkSession, location: str):
     """Hadoop's path class, and the file system that holds ``location``."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

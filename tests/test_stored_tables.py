@@ -1,6 +1,8 @@
 """Stored tables, the sandbox, the audit log and the shared folder."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,7 @@ from pyspark.errors import PySparkException
 from ledgerfold import workspace
 from ledgerfold.sources import stored
 from ledgerfold.sources.audit import AuditLog
-from ledgerfold.sources.journal import ConcurrentWriteError
+from ledgerfold.sources.journal import ConcurrentWriteError, Journal
 from ledgerfold.sources.sandbox import Sandbox
 from ledgerfold.sources.stored import StoredTable
 from tests.support import failing, file_states, frame, sorted_rows
@@ -126,6 +128,28 @@ def test_a_write_based_on_an_outdated_version_is_refused(table, rows):
     assert table.row_count() == 3
 
 
+def test_of_simultaneous_writers_exactly_one_publishes(spark, tmp_path):
+    writers, rounds = 4, 100
+    together = Barrier(writers)
+
+    def numbers_won(writer):
+        journal = Journal(spark, str(tmp_path))
+        for number in range(rounds):
+            together.wait(timeout=60)
+            try:
+                journal.add(number, {"writer": writer})
+            except ConcurrentWriteError:
+                continue
+            yield number, writer
+
+    with ThreadPoolExecutor(writers) as pool:
+        wins = sorted(sum(pool.map(lambda writer: list(numbers_won(writer)), range(writers)), []))
+
+    journal = Journal(spark, str(tmp_path))
+    assert journal.last_number() == rounds - 1
+    assert wins == [(number, journal.entry(number)["writer"]) for number in range(rounds)]
+
+
 def test_a_sandbox_is_published_whole_or_not_at_all(spark, tmp_path, rows):
     path = str(tmp_path / "sandbox")
     with pytest.raises(LookupError):
