@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     different tasks links these roots, and those links are the next, smaller graph. Roots are chosen
     by a hash that changes each time, so even a long chain needs only logarithmically many levels.
     """
-    levels = []
-    while not levels or not edges.isEmpty():
-        level = materialize(_contract(edges, seed=len(levels)))
+    levels, edge_count = [], edges.count()
+    while edge_count or not levels:
+        level = materialize(_contract(edges, edge_count, seed=len(levels)))
         levels.append(level.select("node", "component"))
-        linked_roots = level.select(F.col("component").alias("a"), F.explode("roots").alias("b"))
-        edges = linked_roots.where("a != b").distinct()
+        linked_roots = level.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
+        edges, edge_count = linked_roots.distinct(), linked_roots.count()
 
     components = levels.pop()
     for level in reversed(levels):
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """Each node with the ``roots`` it got, one per portion of edges, and the smallest of them."""
     node_type = edges.schema["a"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"}
@@ -51,6 +51,8 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         _both_ways(edges)
         # This brings a node's neighbours together, but splits those of a hub over several tasks.
         .hint("rebalance", "a")
+        # The more edges a task sees, the more it contracts. So each is given about a full portion.
+        .coalesce(2 * edge_count // graph_tasks.EDGES_AT_ONCE + 1)
         .sortWithinPartitions("a")
         .withColumns(ranks)
         .mapInArrow(graph_tasks.find_roots, f"node {node_type}, root {node_type}")

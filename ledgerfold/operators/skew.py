@@ -28,7 +28,7 @@ def salted_join(
     key: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows_per_piece: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``lookup``: an inner, left, semi or anti join.
 
@@ -37,8 +37,15 @@ def salted_join(
     handling, this also works when a side comes straight from an aggregation. ``rows`` is read
     twice, so it should be a stored table or cheap to compute.
     """
-    key = list(key)
-    hot = hot_keys(rows, key, rows_per_piece)
+    hot = hot_keys(rows, key, rows_per_piece or ROWS_PER_PIECE)
+    return join_in_pieces(rows, lookup, hot, spread_by, how)
+
+
+def join_in_pieces(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A ``salted_join`` on the key columns of ``hot``, a list that ``hot_keys`` has made."""
+    key = hot.drop("pieces").columns
     pieces = F.coalesce("pieces", F.lit(1))
     # A null key matches nothing, but an outer join would still send all such rows to one task.
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in key))

@@ -38,8 +38,9 @@ def search(edges, origins):
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     edges = chain("c", 1500) + [("hub", f"s{n}") for n in range(800)] + random_edges(400, 700)
+    small_portions = mock.patch.object(graph_tasks, "EDGES_AT_ONCE", 200)
 
-    with session_settings(spark, FIXED_SHUFFLES):
+    with session_settings(spark, FIXED_SHUFFLES), small_portions:
         labels = rows_of(connected_components(frame(spark, "a string, b string", *edges)))
 
     members = defaultdict(set)
