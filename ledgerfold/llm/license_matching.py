@@ -12,22 +12,10 @@ from typing import NamedTuple
 
 import zstandard
 
-# Every license notice has one of these in lower case. Only the text around them is examined.
+# Every license notice has one of these cue words. Only the text around them is examined.
 CUES = (
-    "licen",
-    "copyright",
-    "reserved",
-    "permission",
-    "redistribut",
-    "public domain",
-    "creative commons",
-    "apache",
-    "gpl",
-    "mpl 2",
-    "mpl-2",
-    "cc by",
-    "cc-by",
-    "cc0",
+    r"(?i)\b(?:(?:un)?licen|copyright|reserved|permission|redistribut|public\W+domain"
+    r"|creative\W+commons|apache|[al]?gpl|mpl\b|cc\W+by|cc0)"
 )
 
 # A block reaches this many characters beyond its cues.
@@ -60,7 +48,7 @@ DECISIVE_WORDS = NEGATIONS | frozenset(
 MIN_SAVING = 0.4
 MIN_SIMILARITY = 0.85
 
-_CUE = re.compile("|".join(map(re.escape, CUES)), re.IGNORECASE)
+_CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 
 # These settings switch off the entropy coding of unmatched bytes, so that a matched byte saves a

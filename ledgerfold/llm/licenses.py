@@ -4,6 +4,7 @@ The templates are few and travel with the job. Rows are independent, so nothing
 text without any cue word never leaves the JVM.
 """
 
+import re
 import tomllib
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.llm.corpus import doc_id, whole_text
 from ledgerfold.llm.license_matching import CUES, LicenseMatcher, Template
-from ledgerfold.llm.spans import let
 
 _RESULT = (
     "doc_id long, findings array<struct<license: string, start: int, end: int, saved_bytes: int,"
@@ -50,10 +50,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
     """
     templates = standard_templates() if templates is None else list(templates)
     for template in templates:
-        if not any(cue in template.text.lower() for cue in CUES):
+        if not re.search(CUES, template.text):
             raise ValueError(f"A template of {template.license} has none of the cues {CUES}")
-    has_cue = let(F.lower(whole_text()), lambda text: F.exists(F.lit(list(CUES)), text.contains))
-    text = F.when(has_cue, F.make_valid_utf8(whole_text())).alias("text")
+    text = F.when(whole_text().rlike(CUES), F.make_valid_utf8(whole_text())).alias("text")
     schema = StructType.fromDDL(_RESULT)
     examine = partial(_examine_batches, templates, to_arrow_schema(schema))
     return docs.select(doc_id(), text).mapInArrow(examine, schema)
