@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.blocks import prefix_sums, text_blocks, window_hashes
 from ledgerfold.llm.corpus import looked_up, rows_not_in, stored, texts_by_key, whole_text
 from ledgerfold.llm.templates import NAME, NUMBER, UNIT, WORD, Reading, readings_of
+from ledgerfold.operators.merge import first_per_key
 
 # Windows have this many tokens. A shorter item is one window, unless it is too short to tell.
 WINDOW = 8
@@ -41,7 +42,8 @@ def find_contamination(
     of the item's tokens, and whether it ``is_reparameterised``: found with other slot values.
 
     Null and empty texts match nothing, on either side. Long texts are searched whole. Repeated rows
-    get the same result, and a repeated item is matched once.
+    get the same result, and a repeated item is matched once. A window that recurs within an item
+    counts at its first place only, so an item that just repeats a few words matches nothing.
     """
     match = F.struct("item_id", "coverage", "is_reparameterised")
     found = _items_held(docs, benchmark, min_matched_tokens)
@@ -69,11 +71,13 @@ def _items_held(docs: DataFrame, benchmark: DataFrame, min_matched_tokens: int)
     """Each row ``key`` and ``item_id`` that it holds, with the better of the two readings."""
     item_key = F.struct("item_id", F.hash(whole_text()).alias("text_hash"))
     items = benchmark.select(item_key.alias("key"), whole_text().alias("text")).distinct()
-    wanted = stored(
+    windows = (
         _windows(items, range(MIN_ITEM_TOKENS, WINDOW + 1))
         .where(F.size("values") == F.least("tokens", F.lit(WINDOW)))
         .toDF("item", "window", "is_template", "item_tokens", "item_at", "kinds", "expected")
     )
+    # A periodic text would otherwise line up with a periodic item at every pair of places.
+    wanted = stored(first_per_key(windows, ["item", "window"], [F.asc("item_at")]))
     widths = [width for (width,) in wanted.select(F.size("kinds")).distinct().collect()]
     seen = stored(
         _windows(texts_by_key(docs), widths, _bloom_filter(wanted)).selectExpr(
