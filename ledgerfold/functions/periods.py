@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import os
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 WINDOW_ID = "window_id"
 WINDOW_START = "win_start"
 
+TODAY_VARIABLE = "LEDGERFOLD_TODAY"
+
+
+def today() -> date:
+    """The current day, unless ``LEDGERFOLD_TODAY`` names another so that a run can be repeated."""
+    pinned = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(pinned) if pinned else date.today()
+
+
+def day_number(day: date) -> int:
+    """The days since 1970-01-01, as ``unix_date`` counts. Spark has days that Python lacks."""
+    return (day - date(1970, 1, 1)).days
+
 
 def date_sql(day: date) -> str:
     """``day`` as a literal in SQL text."""
@@ -105,10 +118,9 @@ class WindowPlan:
             return replace(self, first=math.ceil(self.dates.days / self.days))
         return replace(self, first=days_done // self.days)
 
-    def in_parts(self, size: int) -> Iterator[WindowPlan]:
-        """The plan as consecutive plans of at most ``size`` windows."""
-        for first in self.numbers[::size]:
-            yield replace(self, first=first, limit=min(size, self.numbers.stop - first))
+    def up_to(self, stop: int) -> WindowPlan:
+        """The plan without the windows from number ``stop`` on; at least one window stays."""
+        return replace(self, limit=max(min(stop, self.numbers.stop) - self.first, 1))
 
     def _boundary(self, number: int) -> date:
         offset = number * self.days

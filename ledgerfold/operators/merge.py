@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.identifiers import quoted
-from ledgerfold.operators.conform import align, spelled_as_in
+from ledgerfold.operators.conform import align, conform, spelled_as_in
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -55,22 +55,18 @@ def upsert(
 
     ``incoming`` has one row per key, and its nulls overwrite values. Target columns that it lacks
     become null, or keep their values with ``keep_other_columns``. Rows without an incoming row
-    stay. This is a single outer join, so an expensive ``incoming`` is computed only once.
+    stay. ``incoming`` is read twice, so it should be stored. Spark then knows its size, and if that
+    is small the target's rows are not shuffled at all.
     """
     incoming = align(incoming, target.schema)
     key = spelled_as_in(target.schema, key)
-    supplied = set(incoming.columns)
-
-    def merged(name: str) -> str:
-        column = quoted(name)
-        if name in key or (keep_other_columns and name not in supplied):
-            return column
-        new_value = f"new.{column}" if name in supplied else "NULL"
-        return f"IF(new._arrived, {new_value}, old.{column}) AS {column}"
-
-    arrivals = incoming.withColumn("_arrived", F.lit(True))
-    joined = target.alias("old").join(arrivals.alias("new"), list(key), "full")
-    return joined.selectExpr(*map(merged, target.columns))
+    if keep_other_columns:
+        supplied = [name for name in incoming.columns if name not in key]
+        staying = update_matched(target, incoming, key, overwrite=supplied)
+        incoming = absent_from(incoming, target, key)
+    else:
+        staying = absent_from(target, incoming, key)
+    return conform(incoming, target.schema).unionByName(staying)
 
 
 def update_matched(
@@ -95,16 +91,21 @@ def update_matched(
             return f"COALESCE(old.{column}, new.{column}) AS {column}"
         return column
 
-    values = source.select(*key, *overwrite, *fill).withColumn("_matched", F.lit(True))
+    values = source.select(*map(quoted, [*key, *overwrite, *fill]), F.lit(True).alias("_matched"))
     joined = target.alias("old").join(values.alias("new"), list(key), "left")
     return joined.selectExpr(*map(updated, target.columns))
 
 
-def on_unprocessed_dates(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The rows whose date in ``column`` is ``NOT IN`` the target's dates.
+def is_unprocessed(target: DataFrame, column: str) -> Column:
+    """Whether a row's date in ``column`` is ``NOT IN`` the target's dates.
 
-    As in SQL, one null among the target's dates leaves no rows. Spark broadcasts the list, which
-    is made distinct first so that the calendar bounds its size.
+    As in SQL, one null among the target's dates makes this true for no row. The calendar bounds
+    the list of those dates.
     """
-    processed = target.select(F.col(column).alias("processed_date")).distinct()
-    return rows.where(~F.col(column).isin(processed))
+    day = F.unix_date(column)
+    return ~day.isin([number for (number,) in target.select(day).distinct().collect()])
+
+
+def on_unprocessed_dates(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
+    """The rows whose date in ``column`` the target does not have; see ``is_unprocessed``."""
+    return rows.where(is_unprocessed(target, column))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.periods import (
     WINDOW_ID,
     WINDOW_START,
-    DateRange,
     WindowPlan,
     date_literal,
-    date_sql,
+    day_number,
 )
+from ledgerfold.operators.changes import changed_groups, checksums_by
 from ledgerfold.operators.rollup import (
     merge_partials,
     partial_summaries,
@@ -30,7 +30,6 @@ from ledgerfold.operators.rollup import (
 )
 from ledgerfold.plans.defaults import (
     REPORTING_WEEKS,
-    RUN_DATE,
     merchant_folders,
     merchant_target,
     output_table,
@@ -44,6 +43,8 @@ from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import output_folder
 
+_RESTATED_NOTE = "late rows restated"
+
 
 def load_merchant_windows(job: Job, columns: list[str]) -> DataFrame:
     """Summarise the job's pending windows, load these ``columns`` and return the target."""
@@ -65,7 +66,11 @@ def _weekly_job(spark: SparkSession, overrides: Mapping[str, Any]) -> Job:
 
 
 def windowed_refresh_last_wins(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Refresh week by week with replacement, so that a party shows only its latest week.
 
@@ -115,12 +120,12 @@ def windowed_refresh_resume(
 
 
 def stage_windows(partials: StoredTable, transactions: DataFrame, windows: WindowPlan) -> None:
-    """Store exactly mergeable results for ``windows``, in place of any staged for them before."""
+    """Store exactly mergeable results, a folder per window, in place of any staged before."""
     covered = windows.covered
     start = windows.start_of(POSTED_DATE).alias(WINDOW_START)
     rows = partial_summaries(valid_rows(transactions, covered), [start, *ATTRIBUTES])
-    first, end = date_sql(covered.start), date_sql(covered.end)
-    partials.replace_where(f"{WINDOW_START} >= {first} AND {WINDOW_START} < {end}", rows)
+    days = range(day_number(covered.start), day_number(covered.end))
+    partials.replace_parts(rows, F.unix_date(WINDOW_START), days)
 
 
 def windowed_refresh_staged_merge(
@@ -129,7 +134,7 @@ def windowed_refresh_staged_merge(
     output_dir: str | None = None,
     *,
     windows: WindowPlan = REPORTING_WEEKS,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Stage partial results per window, then merge all staged windows into exact totals."""
     output_dir = output_folder(spark, output_dir)
@@ -148,25 +153,24 @@ def close_windows(
     """Store each party's totals for the windows begun before ``closed_on``, as known that day."""
     rows = _rows_of_closed_windows(transactions, windows, closed_on)
     known = rows.where(F.col(LOAD_DATE) < date_literal(closed_on))
-    totals.overwrite(summarise(known, [WINDOW_START, PARTY_ID]))
+    totals.replace_parts(summarise(known, [WINDOW_START, PARTY_ID]), F.unix_date(WINDOW_START), ())
 
 
 def restate_windows(
     totals: StoredTable, transactions: DataFrame, windows: WindowPlan, closed_on: date
-) -> list[date]:
-    """Recompute the closed windows that have received rows since, and return their first days.
+) -> None:
+    """Recompute the closed windows that have received rows since, and swap their folders.
 
-    Other windows are neither aggregated nor written again.
+    Other windows are neither aggregated nor written again, nor are those already restated.
     """
     rows = _rows_of_closed_windows(transactions, windows, closed_on)
-    late = rows.where(F.col(LOAD_DATE) >= date_literal(closed_on))
-    starts = sorted(late.agg(F.collect_set(WINDOW_START)).first()[0])
+    start = F.unix_date(WINDOW_START)
+    late = checksums_by(rows.where(F.col(LOAD_DATE) >= date_literal(closed_on)), start)
+    starts = changed_groups(totals.note(_RESTATED_NOTE, {}), late)
     if starts:
-        restated = f"{WINDOW_START} IN ({', '.join(map(date_sql, starts))})"
-        from_first = rows.where(F.col(POSTED_DATE) >= date_literal(starts[0]))
-        new_totals = summarise(from_first.where(restated), [WINDOW_START, PARTY_ID])
-        totals.replace_where(restated, new_totals)
-    return starts
+        from_first = F.col(POSTED_DATE) >= F.date_from_unix_date(F.lit(min(starts)))
+        restated = summarise(rows.where(from_first & start.isin(starts)), [WINDOW_START, PARTY_ID])
+        totals.replace_parts(restated, start, starts, {_RESTATED_NOTE: late})
 
 
 def _rows_of_closed_windows(
@@ -174,8 +178,9 @@ def _rows_of_closed_windows(
 ) -> DataFrame:
     """The valid rows of all windows begun before ``closed_on``, however far back they lie."""
     first_open = -((windows.dates.start - closed_on).days // windows.days)
-    closed = DateRange(date.min, windows.window(first_open).start)
-    return party_rows(transactions, closed).withColumn(WINDOW_START, windows.start_of(POSTED_DATE))
+    is_closed = F.col(POSTED_DATE) < date_literal(windows.window(first_open).start)
+    rows = party_rows(transactions).where(is_closed)
+    return rows.withColumn(WINDOW_START, windows.start_of(POSTED_DATE))
 
 
 def late_window_restatement(

@@ -9,40 +9,41 @@ overwritten or removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerfold.operators import merge
 from ledgerfold.operators.conform import conform, storable
 from ledgerfold.operators.frames import stack
 from ledgerfold.sources.journal import Journal, as_pattern, in_full, matching_paths
+from ledgerfold.workspace import materialize
 
 Notes = Mapping[str, Any] | None
 
 # Readers apply the patches, so their number is kept small by rewriting the table now and then.
 MAX_PATCHES = 32
 
+_PART = "table_part"
+
 
 @dataclass(frozen=True)
 class Version:
     """What a table consists of at one time.
 
-    ``folders`` hold its rows, except those that meet the SQL condition that ``superseded`` gives
-    for a folder. ``patches`` hold later rows, oldest first, that replace earlier ones by ``key``.
-    ``notes`` is where jobs record their progress, in the same step as the data it describes.
+    ``folders`` hold its rows. ``patches`` hold later rows, oldest first, that replace earlier ones
+    by ``key``. ``notes`` is where jobs record their progress, in the same step as the data it
+    describes.
     """
 
     number: int
     schema: StructType
     partition_by: str | None = None
     folders: Sequence[str] = ()
-    superseded: Mapping[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -89,6 +90,16 @@ class StoredTable:
         """The rows of a version, by default the current one. Later writes don't affect them."""
         return self._rows(self.version(number))
 
+    def read_parts(self, numbers: Container[int]) -> DataFrame:
+        """The rows of these parts, in a table that is written by parts. No other is opened."""
+        current = self.version()
+        wanted = (folder for folder in current.folders if _part_of(folder) in numbers)
+        return self.scan(current.schema, *wanted)
+
+    def scan(self, schema: StructType, *folders: str) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return self.spark.read.schema(schema).parquet(*map(as_pattern, folders))
+
     def row_count(self) -> int:
         """The number of rows; 0 before the first write."""
         return self.read().count() if self.exists() else 0
@@ -107,15 +118,17 @@ class StoredTable:
     def create(
         self, schema: StructType, *, initial: str | None = None, partition_by: str | None = None
     ) -> StoredTable:
-        """Start the table unless it exists: empty, or with the Parquet data at ``initial``.
-
-        That data is neither copied nor ever changed, and has to stay where it is.
-        """
+        """Start the table unless it exists: empty, or as a copy of the Parquet at ``initial``."""
         if not self.exists():
-            folders = [in_full(self.spark, initial)] if initial else []
-            self._publish(Version(-1, storable(schema), partition_by, folders))
+            schema = storable(schema)
+            folders = [self._write(self.scan(schema, initial), partition_by)] if initial else []
+            self._publish(Version(-1, schema, partition_by, folders))
         return self
 
+    def record(self, notes: Notes) -> None:
+        """Publish ``notes`` without changing a row."""
+        self._publish(self.version(), notes)
+
     def overwrite(self, rows: DataFrame, notes: Notes = None, *, after: int | None = None) -> None:
         """Make ``rows``, with their schema, the whole content of the table.
 
@@ -134,19 +147,23 @@ class StoredTable:
         folder = self._write(conform(rows, base.schema), base.partition_by)
         self._publish(replace(base, folders=[*base.folders, folder]), notes)
 
-    def replace_where(self, condition: str, rows: DataFrame, notes: Notes = None) -> None:
-        """Put ``rows`` in the place of the stored rows that meet the SQL ``condition``.
+    def write_parts(self, rows: DataFrame, part: Column) -> dict[int, str]:
+        """Write ``rows`` in one pass to a folder per whole number ``part``; publish nothing yet."""
+        numbered = conform(rows, self._base_for(rows).schema).withColumn(_PART, part)
+        folders = write_split(numbered, _PART, self._new_folder()).values()
+        return dict(sorted((_part_of(folder), folder) for folder in folders))
 
-        The other rows are not rewritten. Repeating the call changes nothing, provided that
-        ``rows`` all meet the condition.
+    def replace_parts(
+        self, rows: DataFrame, part: Column, replaced: Container[int], notes: Notes = None
+    ) -> None:
+        """Add ``rows`` in a folder per ``part``, and drop the earlier folders of ``replaced``.
+
+        Other parts are neither read nor written. Such a table has to be written only this way.
         """
-        base = self._without_patches(self._base_for(rows))
-        folder = self._write(conform(rows, base.schema), base.partition_by)
-        superseded = {
-            earlier: f"{base.superseded.get(earlier, 'false')} OR ({condition})"
-            for earlier in base.folders
-        }
-        self._publish(replace(base, folders=[*base.folders, folder], superseded=superseded), notes)
+        base = self._base_for(rows)
+        staying = [folder for folder in base.folders if _part_of(folder) not in replaced]
+        written = self.write_parts(rows, part).values()
+        self._publish(replace(base, folders=[*staying, *written]), notes)
 
     def upsert(
         self,
@@ -155,12 +172,29 @@ class StoredTable:
         notes: Notes = None,
         *,
         keep_other_columns: bool = False,
-    ) -> None:
-        """Replace or insert ``rows``, one per key, by rewriting the table. Suits large loads."""
+    ) -> DataFrame:
+        """Replace or insert ``rows``, one per key, and return them as stored.
+
+        They are written first. The stored rows that stay are then copied beside them, which takes
+        no shuffle if the new keys are few, and is skipped if there are none.
+        """
         base = self._base_for(rows)
-        if base.folders or base.patches:
-            rows = merge.upsert(self._rows(base), rows, key, keep_other_columns=keep_other_columns)
-        self._rewrite(base, conform(rows, base.schema), notes)
+        has_rows = bool(base.folders or base.patches)
+        if has_rows and keep_other_columns:
+            arrived = materialize(rows)
+            merged = merge.upsert(self._rows(base), arrived, key, keep_other_columns=True)
+            self._rewrite(base, merged, notes)
+            return arrived
+        folders = [self._write(conform(rows, base.schema), base.partition_by)]
+        arrived = self.scan(base.schema, *folders)
+        if has_rows and arrived.isEmpty():
+            self._publish(base, notes)
+            return arrived
+        if has_rows:
+            staying = conform(merge.absent_from(self._rows(base), arrived, key), base.schema)
+            folders.append(self._write(staying, base.partition_by))
+        self._publish(replace(base, folders=folders, patches=()), notes)
+        return arrived
 
     def patch(self, rows: DataFrame, key: Sequence[str], notes: Notes = None) -> DataFrame:
         """Replace or insert ``rows``, one per key, writing only them; return them as stored.
@@ -169,18 +203,14 @@ class StoredTable:
         """
         base = self._base_for(rows)
         folder = self._write(conform(rows, base.schema))
-        self._add_patch(base, folder, key, notes)
-        return self._scan(base.schema, folder)
+        self.add_patch(base, folder, key, notes)
+        return self.scan(base.schema, folder)
 
-    def patch_day_by_day(self, rows: DataFrame, key: Sequence[str], day: str) -> None:
-        """Patch once per value of the date column ``day``, in date order, from a single write.
-
-        Each day gets a version of its own, which notes the date under the name of the column.
-        """
-        base = self._base_for(rows)
-        days = conform(rows, base.schema).withColumn("patch_day", F.col(day))
-        for value, folder in write_split(days, "patch_day", self._new_folder()).items():
-            base = self._add_patch(base, folder, key, {day: value})
+    def add_patch(self, base: Version, folder: str, key: Sequence[str], notes: Notes) -> Version:
+        """Publish a written ``folder`` as a patch on ``base``, which must still be current."""
+        if len(base.patches) >= MAX_PATCHES or list(base.key) != list(key):
+            base = self._without_patches(base)
+        return self._publish(replace(base, key=key, patches=[*base.patches, folder]), notes)
 
     def compact(self) -> str:
         """Rewrite the rows into one folder, which any Parquet reader can use, and return it."""
@@ -192,16 +222,10 @@ class StoredTable:
         """Make an earlier version current again, notes included. No data is written."""
         self._publish(replace(self.version(number), number=self._journal.last_number()))
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(as_pattern, folders))
-
     def _rows(self, version: Version) -> DataFrame:
-        scan = partial(self._scan, version.schema)
-        if version.folders and (version.partition_by or version.superseded):
-            rows = stack(
-                scan(folder).where(f"({version.superseded.get(folder, 'false')}) IS NOT TRUE")
-                for folder in version.folders
-            )
+        scan = partial(self.scan, version.schema)
+        if version.folders and version.partition_by:
+            rows = stack(map(scan, version.folders))
         else:
             rows = scan(*version.folders)
         if version.patches:
@@ -224,11 +248,6 @@ class StoredTable:
     def _without_patches(self, base: Version) -> Version:
         return self._rewrite(base, self._rows(base)) if base.patches else base
 
-    def _add_patch(self, base: Version, folder: str, key: Sequence[str], notes: Notes) -> Version:
-        if len(base.patches) >= MAX_PATCHES or list(base.key) != list(key):
-            base = self._without_patches(base)
-        return self._publish(replace(base, key=key, patches=[*base.patches, folder]), notes)
-
     def _rewrite(self, base: Version, rows: DataFrame, notes: Notes = None) -> Version:
         folder = self._write(rows, base.partition_by)
         whole = Version(base.number, rows.schema, base.partition_by, [folder], notes=base.notes)
@@ -253,6 +272,10 @@ class StoredTable:
         return version
 
 
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition(f"/{_PART}=")[2])
+
+
 def write_split(rows: DataFrame, column: str, folder: str) -> dict[str, str]:
     """Write ``rows`` in one pass to a new folder per value of ``column``, below ``folder``.
 

@@ -21,6 +21,15 @@ SETTINGS = {
 
 def shuffled_rows_per_task(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     """Do ``work``, and give the number of rows that each of its tasks took from shuffles."""
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in _metrics(spark, work)]
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do ``work``, and give the number of rows that it read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _metrics(spark, work))
+
+
+def _metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     events = spark.sparkContext._jsc.sc().listenerBus()
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
     events.waitUntilEmpty()
@@ -30,8 +39,4 @@ def shuffled_rows_per_task(spark: SparkSession, work: Callable[[], object]) -> l
     with log.open("rb") as lines:
         lines.seek(start)
         tasks = [json.loads(line) for line in lines if b'"SparkListenerTaskEnd"' in line[:40]]
-    return [
-        task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-        for task in tasks
-        if "Task Metrics" in task
-    ]
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]

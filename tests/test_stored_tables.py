@@ -6,6 +6,7 @@ from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerfold import workspace
 from ledgerfold.sources import stored
@@ -13,6 +14,7 @@ from ledgerfold.sources.audit import AuditLog
 from ledgerfold.sources.journal import ConcurrentWriteError, Journal
 from ledgerfold.sources.sandbox import Sandbox
 from ledgerfold.sources.stored import StoredTable
+from tests.event_log import shuffled_rows_per_task
 from tests.support import failing, file_states, frame, sorted_rows
 
 
@@ -35,7 +37,7 @@ def table(spark, tmp_path, rows):
         StoredTable.append,
         lambda table, rows: table.upsert(rows, ["key"]),
         lambda table, rows: table.patch(rows, ["key"]),
-        lambda table, rows: table.replace_where("key = 2", rows),
+        lambda table, rows: table.upsert(rows, ["key"], keep_other_columns=True),
     ],
 )
 def test_a_failed_write_changes_nothing(table, rows, write):
@@ -73,13 +75,30 @@ def test_append_leaves_stored_files_alone(table, rows, tmp_path):
     assert before.items() <= file_states(tmp_path).items()
 
 
-def test_replacing_the_same_rows_twice_changes_nothing(table, rows):
-    table.append(rows((None, "no key")))
-    table.replace_where("key = 1", rows())
+def test_parts_are_replaced_whole_or_not_at_all_and_leave_nothing_behind(spark, tmp_path, rows):
+    table, key = StoredTable(spark, str(tmp_path / "odd [name]")), F.col("key")
+    table.replace_parts(rows((-1, "kept"), (1, "a"), (2, "b")), key, ())
+    with pytest.raises(PySparkException, match="made-up failure"):
+        table.replace_parts(failing(rows((2, "x")), "text"), key, [-1, 2])
+    assert table.row_count() == 3
+
+    table.replace_parts(rows(), key, [1])
     for _ in range(2):
-        table.replace_where("key >= 2", rows((3, "c")))
+        table.replace_parts(rows((3, "c")), key, range(2, 10))
+
+    assert sorted_rows(table.read()) == [(-1, "kept"), (3, "c")]
+    assert sorted_rows(table.read_parts([3, 4])) == [(3, "c")]
+    assert (len(table.version().folders), len(table.unused_folders(0))) == (2, 3)
+
+
+def test_a_small_load_shuffles_no_row_of_the_table(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path))
+    table.overwrite(spark.range(5_000).selectExpr("int(id) AS key", "'stored' AS text"))
+
+    shuffled = shuffled_rows_per_task(spark, lambda: table.upsert(rows((1, "new")), ["key"]))
 
-    assert sorted_rows(table.read()) == [(None, "no key"), (3, "c")]
+    assert sum(shuffled) == 0
+    assert sorted_rows(table.read().groupBy("text").count()) == [("new", 1), ("stored", 4_999)]
 
 
 def test_patches_apply_in_order_and_are_folded_in(table, rows, monkeypatch):
@@ -116,7 +135,9 @@ def test_only_own_folders_of_old_versions_are_unused(spark, tmp_path, rows):
     table.append(rows((4, "d")))
 
     assert table.unused_folders(earlier_versions=2) == []
-    assert table.unused_folders(earlier_versions=0) == table.version(1).patches
+    replaced = table.version(1)
+    assert table.unused_folders(earlier_versions=0) == sorted(replaced.folders + replaced.patches)
+    assert all(folder.startswith(table.path) for folder in replaced.folders)
 
 
 def test_a_write_based_on_an_outdated_version_is_refused(table, rows):

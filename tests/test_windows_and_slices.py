@@ -40,7 +40,7 @@ def test_resumed_runs_load_every_window_once(length, days, limit, cut_last):
     capped = run = WindowPlan(dates, days, limit, cut_last)
     loaded = []
     while run.numbers:
-        loaded += [number for part in run.in_parts(2) for number in part.numbers]
+        loaded += [run.up_to(number + 1).numbers[-1] for number in run.numbers]
         run = capped.after(run.covered.end)
 
     assert loaded == list(WindowPlan(dates, days).numbers)
