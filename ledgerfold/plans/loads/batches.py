@@ -1,37 +1,107 @@
 """Load summary rows batch by batch, where a batch is the rows of one load date.
 
 Each batch becomes a version of the target, yet the work does not grow with their number: all
-batches are written in one pass, and the target itself is not rewritten for each.
+batches are written in one pass, and the target itself is not rewritten for each. A version notes
+what its batches held, so a later run sees which were corrected or have received late rows.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.periods import day_number
+from ledgerfold.operators.changes import changed_groups, checksums_by
+from ledgerfold.operators.frames import literal_rows
 from ledgerfold.operators.history import change_history
 from ledgerfold.operators.merge import greatest_per_key
 from ledgerfold.plans.defaults import merchant_target, output_table
-from ledgerfold.schemas import LOAD_DATE, MERCHANTS, METRICS, PARTY_ID
-from ledgerfold.sources.stored import StoredTable
+from ledgerfold.schemas import BIGINT, LOAD_DATE, MERCHANTS, METRICS, PARTY_ID, schema_of
+from ledgerfold.sources.stored import StoredTable, Version
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import materialize, output_folder, run_together
 
+# By day number: the checksum of each batch in a version, and the target's rows after it.
+_CHECKSUMS_NOTE = "batch checksums"
+_ROWS_NOTE = "rows after batch"
+
+# The last batch's ``folder``, and the number of the version that it was ``built on``.
+_LAST_BATCH_NOTE = "last batch loaded"
+
 
 def load_batches(target: StoredTable, loads: DataFrame) -> None:
-    """Publish a version per batch, in date order, continuing after the last batch published."""
-    last_published = target.note(LOAD_DATE)
-    if last_published is not None:
-        loads = loads.where(F.col(LOAD_DATE) > last_published)
-    keyed = loads.where(F.isnotnull(PARTY_ID))
-    winners = greatest_per_key(keyed, [LOAD_DATE, PARTY_ID], ["load_seq"])
-    target.patch_day_by_day(winners.drop("load_seq"), [PARTY_ID], LOAD_DATE)
+    """Give the target a version for each of these batches, in date order.
+
+    Batches that it already has are left alone, up to the earliest that is new, changed or gone.
+    Those from there on are undone and loaded again. What other jobs wrote is never undone.
+    """
+    checksums = checksums_by(loads, _batch_day())
+    current = target.version()
+    base = _version_to_build_on(target, current, checksums)
+    changed = changed_groups(base.notes.get(_CHECKSUMS_NOTE, {}), checksums)
+    folders = {}
+    if changed:
+        pending = loads.where(F.col(LOAD_DATE) >= F.date_from_unix_date(F.lit(changed[0])))
+        keyed = pending.where(F.isnotnull(PARTY_ID))
+        winners = greatest_per_key(keyed, [LOAD_DATE, PARTY_ID], ["load_seq"])
+        folders = target.write_parts(winners.drop("load_seq"), _batch_day())
+    row_counts = {**base.notes.get(_ROWS_NOTE, {}), **_rows_after_each(target, base, folders)}
+
+    if base != current:
+        target.restore(base.number)
+        base = target.version()
+    for day, folder in folders.items():
+        so_far = [earlier for earlier in checksums if int(earlier) <= day]
+        notes = {
+            _CHECKSUMS_NOTE: {earlier: checksums[earlier] for earlier in so_far},
+            _ROWS_NOTE: {earlier: row_counts.get(earlier) for earlier in so_far},
+            _LAST_BATCH_NOTE: {"folder": folder, "built on": base.number},
+        }
+        base = target.add_patch(base, folder, [PARTY_ID], notes)
+
+
+def _batch_day() -> Column:
+    return F.unix_date(LOAD_DATE)
+
+
+def _version_to_build_on(
+    target: StoredTable, version: Version, checksums: Mapping[str, str]
+) -> Version:
+    """Go back from ``version`` to the last batch that still stands, or to another job's write."""
+    while (last := version.notes.get(_LAST_BATCH_NOTE)) and last["folder"] in version.patches[-1:]:
+        changed = changed_groups(version.notes[_CHECKSUMS_NOTE], checksums)
+        if not changed or changed[0] > batch_days(version)[-1]:
+            break
+        version = target.version(last["built on"])
+    return version
+
+
+def _rows_after_each(target: StoredTable, base: Version, folders: Mapping[int, str]) -> dict:
+    """The rows after each written batch, without counting each version: a key counts once."""
+    if not folders:
+        return {}
+    earlier = target.read(base.number).select(PARTY_ID, F.lit(min(folders)).alias("day"))
+    written = target.scan(base.schema, *folders.values()).select(PARTY_ID, _batch_day())
+    first_days = earlier.union(written).groupBy(PARTY_ID).agg(F.min("day").alias("day"))
+    inserted = dict(first_days.groupBy("day").count().collect())
+    totals = accumulate(inserted.get(day, 0) for day in folders)
+    return dict(zip(map(str, folders), totals, strict=True))
+
+
+def batch_days(version: Version) -> list[int]:
+    """The day numbers of the batches that a version holds, in order."""
+    return list(map(int, version.notes.get(_CHECKSUMS_NOTE, ())))
 
 
 def version_as_of(target: StoredTable, day: date | None) -> int:
     """The last version with no batch dated after ``day``; without a day, with no batch at all."""
-    latest = day.isoformat() if day else ""
-    return next(v.number for v in target.history() if v.notes.get(LOAD_DATE, "") <= latest)
+    return next(
+        version.number
+        for version in target.history()
+        if all(day and number <= day_number(day) for number in batch_days(version))
+    )
 
 
 def load_rollback(
@@ -41,10 +111,18 @@ def load_rollback(
     *,
     last_good_day: date = date(2026, 11, 30),
 ) -> DataFrame:
-    """Load all batches, then undo those after ``last_good_day`` from the stored versions."""
+    """Load all batches, then undo those after ``last_good_day`` from the stored versions.
+
+    A batch that an earlier run has undone is not loaded again.
+    """
     target = merchant_target(spark, data_dir, output_dir)
-    load_batches(target, read_table(spark, data_dir, "merchant_loads"))
-    target.restore(version_as_of(target, last_good_day))
+    ever_loaded = {day for version in target.history() for day in batch_days(version)}
+    undone = [day for day in ever_loaded if day > day_number(last_good_day)]
+    loads = read_table(spark, data_dir, "merchant_loads")
+    load_batches(target, loads.where(~_batch_day().isin(undone)))
+    last_good = version_as_of(target, last_good_day)
+    if last_good != target.version().number:
+        target.restore(last_good)
     return target.read()
 
 
@@ -64,40 +142,30 @@ def gated_batch_load(
 ) -> DataFrame:
     """Publish the batches whose rows are all sound, and quarantine the others whole.
 
-    Returns each batch's fault counts and the target's row count after its turn.
+    The quarantine holds exactly the batches that are refused now, so a corrected one leaves it.
+    Returns each batch's fault counts and the stored target's row count after its turn.
     """
     output_dir = output_folder(spark, output_dir)
     target = merchant_target(spark, data_dir, output_dir)
     quarantine = output_table(spark, output_dir, "refused_batches")
     loads = read_table(spark, data_dir, "merchant_loads")
 
-    original = target.read(version_as_of(target, day=None))
     batches = materialize(judge_batches(loads))
-    sound_batches = batches.where("published")
-    sound = loads.join(sound_batches, LOAD_DATE, "left_semi")
+    sound = batches.where("published")
     run_together(
         spark,
-        lambda: load_batches(target, sound),
-        lambda: quarantine.upsert(loads.join(sound_batches, LOAD_DATE, "left_anti"), ["load_seq"]),
+        lambda: load_batches(target, loads.join(sound, LOAD_DATE, "left_semi")),
+        lambda: quarantine.overwrite(loads.join(sound, LOAD_DATE, "left_anti")),
     )
-    return batches.join(_rows_after_each_batch(original, sound, batches), LOAD_DATE)
 
-
-def _rows_after_each_batch(original: DataFrame, loaded: DataFrame, batches: DataFrame) -> DataFrame:
-    """``target_rows`` by batch, without counting every version: a key counts from its first one."""
-    sightings = original.selectExpr(PARTY_ID, "true AS is_original").unionByName(
-        loaded.select(PARTY_ID, LOAD_DATE), allowMissingColumns=True
-    )
-    inserted_on = F.when(F.count("is_original") == 0, F.min(LOAD_DATE))
-    keys = sightings.groupBy(PARTY_ID).agg(inserted_on.alias(LOAD_DATE))
-    inserts = (
-        keys.unionByName(batches.select(LOAD_DATE), allowMissingColumns=True)
-        .groupBy(LOAD_DATE)
-        .agg(F.count(PARTY_ID).alias("inserted"))
+    noted = [{"day": int(day), "rows": rows} for day, rows in target.note(_ROWS_NOTE, {}).items()]
+    stored = literal_rows(spark, noted, schema_of(day=BIGINT, rows=BIGINT))
+    # There is one row per load date. A refused batch leaves the count as it was.
+    latest = F.last("rows", ignorenulls=True).over(Window.orderBy(LOAD_DATE))
+    at_first = target.read(version_as_of(target, day=None)).count()
+    return batches.join(stored, _batch_day() == F.col("day"), "left").select(
+        *batches.columns, F.coalesce(latest, F.lit(at_first)).alias("target_rows")
     )
-    # One row per load date, after the original keys under a null date.
-    so_far = F.sum("inserted").over(Window.orderBy(F.asc_nulls_first(LOAD_DATE)))
-    return inserts.select(LOAD_DATE, so_far.alias("target_rows"))
 
 
 def load_version_history(

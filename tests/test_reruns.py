@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerfold import jobs
-from ledgerfold.functions.periods import DateRange, WindowPlan
+from ledgerfold.functions.periods import DateRange, WindowPlan, day_number
 from ledgerfold.plans.defaults import REPORTING_WEEKS
+from ledgerfold.plans.loads.batches import batch_days
 from ledgerfold.plans.refresh import expected_sql, incremental
 from ledgerfold.plans.staging.keys import key_defects
 from ledgerfold.schemas import MERCHANTS
@@ -32,6 +33,8 @@ def output(spark, tmp_path):
     [
         jobs.date_layout_write,
         jobs.delimited_replace_load,
+        jobs.dependent_sql_run,
+        jobs.exported_files_load,
         jobs.gated_batch_load,
         jobs.late_window_restatement,
         jobs.load_rollback,
@@ -74,8 +77,13 @@ def test_staged_merge_does_not_depend_on_how_windows_were_staged(run, awkward_di
 def test_restatement_writes_only_the_weeks_that_gained(spark, sample_dir, tmp_path, output):
     gains = jobs.late_window_restatement(spark, sample_dir, str(tmp_path))
 
-    folders = output("weeks_closed_on_2026-10-01").version().folders
-    closed, restated = (set(values_of(spark.read.parquet(f), "win_start")) for f in folders)
+    totals = output("weeks_closed_on_2026-10-01")
+    before, after = (set(totals.version(number).folders) for number in (0, 1))
+    closed, restated, untouched = (
+        set(values_of(spark.read.parquet(*folders), "win_start"))
+        for folders in (before, after - before, after & before)
+    )
+    assert untouched == closed - restated
     assert restated == set(values_of(gains, "win_start"))
     # A week whose rows all came late is restated without ever having been closed.
     assert closed - restated and closed & restated
@@ -138,12 +146,14 @@ def test_gated_load_publishes_and_quarantines_whole_batches(run, output):
 
     target = output("card_merchants")
     published = {
-        version.notes["record_load_date"]: target.read(version.number).count()
+        batch_days(version)[-1]: target.read(version.number).count()
         for version in target.history()
         if version.number > 0
     }
     refused = output("refused_batches").read().groupBy("record_load_date").count()
-    assert published == {str(b.record_load_date): b.target_rows for b in report if b.published}
+    assert published == {
+        day_number(batch.record_load_date): batch.target_rows for batch in report if batch.published
+    }
     assert dict(rows_of(refused)) == {
         batch.record_load_date: batch.row_count for batch in report if not batch.published
     }
