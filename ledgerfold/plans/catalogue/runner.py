@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.identifiers import quoted
-from ledgerfold.functions.periods import DateRange
+from ledgerfold.functions.periods import DateRange, today
 from ledgerfold.operators.frames import literal_rows, stack
 from ledgerfold.operators.rollup import summarise, valid_rows
 from ledgerfold.plans.catalogue.specs import read_job_specs
-from ledgerfold.plans.defaults import RUN_DATE, output_table
+from ledgerfold.plans.defaults import output_table
 from ledgerfold.schemas import DATE, METRICS, POSTED_DATE, TEXT, merchant_columns, schema_of
 from ledgerfold.sources.audit import FAILED, SUCCESS, error_text
 from ledgerfold.sources.stored import StoredTable, write_split
@@ -132,7 +132,11 @@ class CatalogueRun:
 
 
 def multi_job_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Run the whole catalogue; return all summaries, and a row for each job that failed."""
     # The catalogue is configuration: it has a row per job, and does not grow with the data.
@@ -146,7 +150,7 @@ def multi_job_run(
         for spec in read_job_specs(spark, data_dir).collect()
     ]
     transactions = read_table(spark, data_dir, "card_trans")
-    catalogue = CatalogueRun(transactions, output_folder(spark, output_dir), run_date)
+    catalogue = CatalogueRun(transactions, output_folder(spark, output_dir), run_date or today())
     errors = catalogue.run(jobs)
 
     failures = [{"job_name": name, "run_status": FAILED} for name in errors]

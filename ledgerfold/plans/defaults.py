@@ -4,16 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.functions.periods import DateRange, WindowPlan, date_literal
+from ledgerfold.functions.periods import DateRange, WindowPlan, date_literal, today
 from ledgerfold.schemas import LOAD_DATE, MERCHANTS
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import table_path
 from ledgerfold.workspace import output_folder
 
-# The day that the ready-made jobs stamp on their rows unless they are given another. It is fixed
-# so that a rerun reproduces its result.
-RUN_DATE = date(2027, 1, 15)
-
 # The 53 weeks that start in the reporting year.
 REPORTING_WEEKS = WindowPlan(DateRange(date(2026, 1, 1), date(2027, 1, 1)), days=7)
 
@@ -43,6 +39,6 @@ def merchant_folders(spark: SparkSession, data_dir: str, output_dir: str | None)
     }
 
 
-def stamped(rows: DataFrame, run_date: date) -> DataFrame:
-    """``rows`` with ``run_date`` as the day on which they were written."""
-    return rows.withColumn(LOAD_DATE, date_literal(run_date))
+def stamped(rows: DataFrame, run_date: date | None) -> DataFrame:
+    """``rows`` with ``run_date``, by default today, as the day on which they were written."""
+    return rows.withColumn(LOAD_DATE, date_literal(run_date or today()))

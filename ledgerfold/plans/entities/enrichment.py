@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.periods import date_literal
+from ledgerfold.functions.periods import date_literal, today
 from ledgerfold.functions.predicates import known_merchant_number
 from ledgerfold.functions.text import (
     company_name,
@@ -20,7 +20,7 @@ from ledgerfold.functions.text import (
 from ledgerfold.operators.merge import update_matched
 from ledgerfold.operators.registry import match_clues, suggest_numbers
 from ledgerfold.operators.skew import salted_join
-from ledgerfold.plans.defaults import RUN_DATE, merchant_target
+from ledgerfold.plans.defaults import merchant_target
 from ledgerfold.schemas import COUNTRY, MERCHANT_NAME, PARTY_ID, SCORE
 from ledgerfold.workspace import materialize, run_together
 
@@ -123,7 +123,11 @@ def suggestions(merchants: DataFrame, run_date: date) -> list[DataFrame]:
 
 
 def merchant_enrichment_fill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Fill null enrichment columns in the target, never changing a value that is there.
 
@@ -134,6 +138,7 @@ def merchant_enrichment_fill(
     target = merchant_target(spark, data_dir, output_dir)
     current = target.version().number
     merchants = target.read(current)
+    run_date = run_date or today()
     for values in suggestions(merchants, run_date):
         merchants = update_matched(merchants, values, [PARTY_ID], fill=values.columns[1:])
     target.overwrite(cleansed(merchants, run_date), after=current)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.keys import party_key
-from ledgerfold.functions.periods import DEFAULT_DATES, DateRange
+from ledgerfold.functions.periods import DEFAULT_DATES, DateRange, today
 from ledgerfold.functions.predicates import in_sample
 from ledgerfold.operators.frames import literal_rows, side_by_side, stack
 from ledgerfold.operators.profile import date_bounds, null_counts
 from ledgerfold.operators.reconcile import validate_totals
 from ledgerfold.operators.rollup import party_winners, valid_rows, with_party_id
-from ledgerfold.plans.defaults import RUN_DATE
 from ledgerfold.plans.refresh.full import STORED_KEY_SUMMARY_SQL, refreshed_rows
 from ledgerfold.schemas import PARTY_ID
 from ledgerfold.sources.sandbox import Sandbox
@@ -42,12 +41,16 @@ def sandbox_snapshot(
 
 
 def sandbox_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Rehearse a refresh in a sandbox; show each party's outcome beside its baseline values."""
     sandbox = _create_sandbox(output_dir, *_production(spark, data_dir))
     rows = refreshed_rows(sandbox.staging.read(), run_date, DEFAULT_DATES)
-    loaded = sandbox.working.patch(rows, [PARTY_ID])
+    loaded = sandbox.working.upsert(rows, [PARTY_ID])
 
     baseline = sandbox.baseline.read().select(
         PARTY_ID,
@@ -75,7 +78,11 @@ def sandbox_refresh(
 
 
 def checklist_cutover_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Go through a whole cutover in a sandbox: copy, store keys, find bounds, load and validate.
 
@@ -92,7 +99,7 @@ def checklist_cutover_run(
     bounds = profile.first()
     if bounds.min_dt is not None:
         query = SqlTemplate.from_file(STORED_KEY_SUMMARY_SQL)
-        sql = query.render(DateRange(bounds.min_dt, bounds.max_dt), run_date)
+        sql = query.render(DateRange(bounds.min_dt, bounds.max_dt), run_date or today())
         summaries = select(spark, sql, {"card_trans_keyed": staging})
         sandbox.working.upsert(party_winners(summaries), [PARTY_ID])
 

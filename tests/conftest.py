@@ -1,11 +1,21 @@
 """The Spark session and the data sets that the tests share."""
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerfold.functions.periods import TODAY_VARIABLE
 from ledgerfold.session import build_session
 from tests import awkward_data, event_log
-from tests.support import sample_folder
+from tests.support import RUN_DATE, sample_folder
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_today() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, RUN_DATE.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.operators.frames import literal_rows
 
+# The day that the tests take for today, as the jobs' SQL does.
+RUN_DATE = date(2027, 1, 15)
+
 # Makes small data take the paths of large data: many tasks per shuffle, and no automatic broadcast.
 FIXED_SHUFFLES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

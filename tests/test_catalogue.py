@@ -8,10 +8,9 @@ from ledgerfold import jobs
 from ledgerfold.functions.periods import DEFAULT_DATES, DateRange
 from ledgerfold.plans.catalogue import expected_sql
 from ledgerfold.plans.catalogue.runner import CatalogueRun, SummaryJob, summarise_together
-from ledgerfold.plans.defaults import RUN_DATE
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import read_table
-from tests.support import assert_matches_sql, physical_plan, row_counts, values_of
+from tests.support import RUN_DATE, assert_matches_sql, physical_plan, row_counts, values_of
 
 SPRING = DateRange(date(2026, 2, 1), date(2026, 6, 1))
 THREE_JOBS = [

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from ledgerfold import cli, jobs
+from ledgerfold.functions.periods import TODAY_VARIABLE
 from ledgerfold.sources.stored import StoredTable
 from tests.support import frame, rows_of, sorted_rows, values_of
 
@@ -26,7 +27,8 @@ def test_a_job_takes_options(run):
     assert run("hot_party_report", "top=3").count() == 3
 
 
-def test_parts_of_options_can_be_set_and_rows_are_stamped_today(run):
+def test_parts_of_options_can_be_set_and_rows_are_stamped_today(run, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
     today = date.today()
 
     rollup = run("merchant_rollup", "dates.start=2026-03-02", "dates.end=2026-03-03")
