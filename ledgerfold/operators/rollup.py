@@ -17,6 +17,8 @@ from ledgerfold.functions.text import compose_accents
 from ledgerfold.operators.merge import greatest_per_key
 from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, PARTY_ID, POSTED_DATE, TOTAL, USD_AMOUNT
 
+_ADDITIVE = ("total_usd_amount", "total_tnx_count", "first_occur_date", "last_tnx_date")
+
 
 def valid_rows(transactions: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """The transactions with a real merchant and category, posted in ``dates`` if given."""
@@ -66,15 +68,57 @@ def partial_summaries(transactions: DataFrame, keys: Sequence[Column | str]) ->
     return transactions.groupBy(*keys, ACCOUNT).agg(*additive_metrics())
 
 
+def as_partials(transactions: DataFrame) -> DataFrame:
+    """Each transaction as the partial result of itself alone."""
+    return transactions.withColumns(
+        {
+            "total_usd_amount": F.col(USD_AMOUNT),
+            "total_tnx_count": F.lit(1),
+            "first_occur_date": F.col(POSTED_DATE),
+            "last_tnx_date": F.col(POSTED_DATE),
+        }
+    )
+
+
 def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The five metrics per value of ``keys``, from partial results of that or a finer grain."""
-    return partials.groupBy(*keys).agg(
-        F.count_distinct(ACCOUNT).alias("counter_party_cnt"),
+    accounts = F.count_distinct(ACCOUNT).alias("counter_party_cnt")
+    return partials.groupBy(*keys).agg(accounts, *_merged_metrics())
+
+
+def merge_partials_with_variants(partials: DataFrame, key: str, variant: Column) -> DataFrame:
+    """The five metrics per ``key``, with its ``variant_count`` and ``greatest_variant``.
+
+    Null variants don't count. The rows are read once: a single shuffle groups them both by key and
+    account, and by key and variant. Only the few rows that this leaves are sorted for the greatest.
+    """
+    by_account, by_variant = [key, ACCOUNT], [key, "variant"]
+    groups = (
+        partials.withColumn("variant", variant)
+        .groupingSets([by_account, by_variant], key, ACCOUNT, "variant")
+        .agg(*_merged_metrics(), F.grouping(ACCOUNT).cast("boolean").alias("is_variant"))
+    )
+    return (
+        groups.withColumns({name: F.when(F.col("is_variant"), F.col(name)) for name in _ADDITIVE})
+        .groupBy(*by_variant)
+        .agg(F.count(ACCOUNT).alias("accounts"), *_merged_metrics())
+        .groupBy(key)
+        .agg(
+            F.count("variant").alias("variant_count"),
+            F.max("variant").alias("greatest_variant"),
+            F.sum("accounts").alias("counter_party_cnt"),
+            *_merged_metrics(),
+        )
+    )
+
+
+def _merged_metrics() -> list[Column]:
+    return [
         F.sum("total_usd_amount").cast(TOTAL).alias("total_usd_amount"),
         F.sum("total_tnx_count").alias("total_tnx_count"),
         F.min("first_occur_date").alias("first_occur_date"),
         F.max("last_tnx_date").alias("last_tnx_date"),
-    )
+    ]
 
 
 def merchant_summaries(transactions: DataFrame, dates: DateRange) -> DataFrame:

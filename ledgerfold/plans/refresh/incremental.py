@@ -1,5 +1,6 @@
 """Refreshes that build on what the target already holds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,22 +8,19 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.keys import party_key
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, date_literal
+from ledgerfold.operators.changes import changed_groups, checksums_by
 from ledgerfold.operators.conform import conform
-from ledgerfold.operators.merge import (
-    absent_from,
-    changed_rows,
-    on_unprocessed_dates,
-    update_matched,
-)
+from ledgerfold.operators.merge import absent_from, changed_rows, is_unprocessed, update_matched
 from ledgerfold.operators.reconcile import compare_by_key
 from ledgerfold.operators.rollup import (
-    party_rows,
+    as_partials,
+    merge_partials_with_variants,
     party_winners,
     summarise,
     valid_rows,
     with_party_id,
 )
-from ledgerfold.plans.defaults import RUN_DATE, merchant_target, stamped
+from ledgerfold.plans.defaults import merchant_target, stamped
 from ledgerfold.plans.refresh.full import refreshed_rows
 from ledgerfold.schemas import ATTRIBUTES, LOAD_DATE, METRICS, PARTY_ID, SUMMARY
 from ledgerfold.sources.audit import AuditLog
@@ -32,21 +30,26 @@ from ledgerfold.workspace import materialize, output_folder
 # Up to this many 8-byte key hashes are broadcast to filter staging before it is shuffled.
 MAX_BROADCAST_HASHES = 4_000_000
 
+_DELIVERIES_NOTE = "deliveries seen"
+
 
 def incrementally_refreshed(
-    merchants: DataFrame, transactions: DataFrame, run_date: date
+    merchants: DataFrame, partials: DataFrame, run_date: date | None
 ) -> DataFrame:
-    """``merchants`` after an incremental refresh.
+    """``merchants`` after an incremental refresh from partial results, which are read once.
 
-    Parties are inserted only from load dates that the target doesn't have yet. Every party then
-    gets four metrics recomputed over all its rows, and its first date if that was missing.
+    Parties are inserted only from a partial that ``is_fresh``: of a load date that the target
+    doesn't have yet. Every party then gets four metrics recomputed over all its rows, and its first
+    date if that was missing.
     """
-    fresh = on_unprocessed_dates(valid_rows(transactions), merchants, LOAD_DATE)
-    fresh_parties = party_winners(with_party_id(fresh.select(*ATTRIBUTES).distinct()))
+    fresh_tuple = F.when(F.col("is_fresh"), F.struct(*ATTRIBUTES))
+    parties = merge_partials_with_variants(with_party_id(partials), PARTY_ID, fresh_tuple)
+    parties = materialize(parties)
+    fresh_parties = parties.where("variant_count > 0").select(PARTY_ID, "greatest_variant.*")
     inserted = stamped(absent_from(fresh_parties, merchants, [PARTY_ID]), run_date)
     return update_matched(
         merchants.unionByName(conform(inserted, merchants.schema)),
-        summarise(party_rows(transactions), [PARTY_ID]),
+        parties,
         [PARTY_ID],
         overwrite=["counter_party_cnt", "total_usd_amount", "total_tnx_count", "last_tnx_date"],
         fill=["first_occur_date"],
@@ -54,24 +57,32 @@ def incrementally_refreshed(
 
 
 def legacy_incremental_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Insert new parties, update metrics and fill first dates in one write, and log the run."""
     output_dir = output_folder(spark, output_dir)
     target = merchant_target(spark, data_dir, output_dir)
     audit = AuditLog(spark, f"{output_dir}/job_audit")
     with audit.attempt("legacy_incremental_refresh", target.row_count):
-        transactions = read_table(spark, data_dir, "card_trans")
         current = target.version().number
-        refreshed = incrementally_refreshed(target.read(current), transactions, run_date)
-        target.overwrite(refreshed, after=current)
+        merchants = target.read(current)
+        rows = as_partials(valid_rows(read_table(spark, data_dir, "card_trans")))
+        partials = rows.withColumn("is_fresh", is_unprocessed(merchants, LOAD_DATE))
+        target.overwrite(incrementally_refreshed(merchants, partials, run_date), after=current)
     return target.read()
 
 
 def touched_summaries(
-    transactions: DataFrame, mark: date | None, max_broadcast: int = MAX_BROADCAST_HASHES
+    transactions: DataFrame,
+    mark: date | None,
+    changed_days: Sequence[int] = (),
+    max_broadcast: int = MAX_BROADCAST_HASHES,
 ) -> DataFrame:
-    """Whole-history summaries of the parties that have a row loaded after ``mark``.
+    """Whole-history summaries of the parties with a row loaded after ``mark`` or on a changed day.
 
     Without a mark these are all parties. If they are few, a broadcast of their key hashes drops
     the other rows at the scan. If they are many, everything is aggregated, which shuffles less
@@ -81,7 +92,7 @@ def touched_summaries(
     if mark is None:
         return party_winners(with_party_id(summarise(rows, ATTRIBUTES)))
 
-    is_new = F.col(LOAD_DATE) > date_literal(mark)
+    is_new = (F.col(LOAD_DATE) > date_literal(mark)) | F.unix_date(LOAD_DATE).isin(*changed_days)
     key_hash = F.xxhash64(party_key())
     hashes = materialize(rows.where(is_new).select(key_hash.alias("touched_hash")).distinct())
     if hashes.count() <= max_broadcast:
@@ -94,17 +105,25 @@ def touched_summaries(
 
 
 def touched_party_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Refresh only the parties that got staging rows after the target's latest load date.
 
-    Returns these parties as stored, and whether each ``is_new`` to the target.
+    A run notes the size of each day's delivery, so the next also picks up rows that have arrived
+    under an earlier date. Returns the parties as stored, and whether each ``is_new`` to the target.
     """
     target = merchant_target(spark, data_dir, output_dir)
     before = target.read()
     mark = before.agg(F.max(LOAD_DATE)).first()[0]
-    summaries = touched_summaries(read_table(spark, data_dir, "card_trans"), mark)
-    stored = target.patch(stamped(summaries, run_date), [PARTY_ID])
+    transactions = read_table(spark, data_dir, "card_trans")
+    deliveries = checksums_by(transactions.select(LOAD_DATE), F.unix_date(LOAD_DATE))
+    changed_days = changed_groups(target.note(_DELIVERIES_NOTE, deliveries), deliveries)
+    summaries = stamped(touched_summaries(transactions, mark, changed_days), run_date)
+    stored = target.patch(summaries, [PARTY_ID], {_DELIVERIES_NOTE: deliveries})
 
     known = before.select(PARTY_ID, F.lit(True).alias("is_known"))
     is_new = F.isnull("is_known").alias("is_new")
@@ -112,7 +131,11 @@ def touched_party_refresh(
 
 
 def changed_party_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Load only those rows of a full refresh whose attributes or metrics are new.
 

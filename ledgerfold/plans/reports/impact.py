@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.aggregates import count_distinct_in, sum_where, tally
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_ID, WindowPlan
-from ledgerfold.operators.merge import absent_from, on_unprocessed_dates, upsert
+from ledgerfold.operators.merge import absent_from, is_unprocessed, on_unprocessed_dates, upsert
 from ledgerfold.operators.profile import per_column
 from ledgerfold.operators.reconcile import compare_by_key
-from ledgerfold.operators.rollup import control_totals, party_rows, valid_rows, with_party_id
-from ledgerfold.plans.defaults import REPORTING_WEEKS, RUN_DATE
-from ledgerfold.plans.refresh.full import refreshed_rows
+from ledgerfold.operators.rollup import (
+    control_totals,
+    merge_partials,
+    partial_summaries,
+    party_rows,
+    party_winners,
+    valid_rows,
+    with_party_id,
+)
+from ledgerfold.plans.defaults import REPORTING_WEEKS, stamped
 from ledgerfold.plans.refresh.incremental import incrementally_refreshed
 from ledgerfold.schemas import (
     ACCOUNT,
@@ -93,13 +100,18 @@ def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_parity_report(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Show for each party in which columns the incremental and the full refresh disagree."""
-    transactions = read_table(spark, data_dir, "card_trans")
     merchants = read_table(spark, data_dir, "card_merchants")
-    incremental = incrementally_refreshed(merchants, transactions, run_date)
-    full = upsert(merchants, refreshed_rows(transactions, run_date), [PARTY_ID])
+    is_fresh = is_unprocessed(merchants, LOAD_DATE).alias("is_fresh")
+    in_range = FULL_REFRESH_DATES.holds(POSTED_DATE).alias("in_range")
+    rows = valid_rows(read_table(spark, data_dir, "card_trans"))
+    partials = materialize(partial_summaries(rows, [*ATTRIBUTES, is_fresh, in_range]))
+
+    incremental = incrementally_refreshed(merchants, partials, run_date)
+    summaries = with_party_id(merge_partials(partials.where("in_range"), ATTRIBUTES))
+    full = upsert(merchants, materialize(stamped(party_winners(summaries), run_date)), [PARTY_ID])
     status = (
         F.when(~F.col("in_right"), "legacy_only")
         .when(~F.col("in_left"), "full_only")

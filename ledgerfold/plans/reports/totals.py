@@ -11,8 +11,9 @@ from ledgerfold.operators.rollup import (
     additive_metrics,
     control_totals,
     merchant_summaries,
+    merge_partials_with_variants,
+    partial_summaries,
     party_rows,
-    summarise,
     valid_rows,
     with_normal_party_id,
 )
@@ -41,13 +42,9 @@ def collision_free_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_party_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reunite the spellings of a merchant that differ in case, white space or accent encoding."""
     rows = valid_rows(read_table(spark, data_dir, "card_trans"))
-    spellings = (
-        with_normal_party_id(rows.select(*ATTRIBUTES).distinct())
-        .groupBy("normal_party_id")
-        .agg(F.count("*").alias("spelling_count"))
-    )
-    metrics = summarise(with_normal_party_id(rows), ["normal_party_id"])
-    return spellings.join(metrics, "normal_party_id")
+    partials = with_normal_party_id(partial_summaries(rows, ATTRIBUTES))
+    merged = merge_partials_with_variants(partials, "normal_party_id", F.struct(*ATTRIBUTES))
+    return merged.selectExpr("normal_party_id", "variant_count AS spelling_count", *METRICS)
 
 
 def hot_party_report(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
