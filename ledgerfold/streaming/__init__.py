@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while files arrive.
 
-They set no watermark: rows come months late and must still count, so state is kept for good, on
-disk. A job stops when it has caught up, unless its ``pace`` keeps it running. Started again with
-the same ``output_dir``, it continues with the files it has not seen.
+They set no watermark: rows come months late and must still count, so nothing is ever forgotten. A
+job stops when it has caught up, unless its ``pace`` keeps it running. Started again with the same
+``output_dir``, it continues with the files it has not seen.
 """

@@ -74,18 +74,29 @@ def running_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch, unless it is being replayed and the table already has it."""
-    if _is_new(table, rows, batch_id):
-        table.append(rows, {_BATCH_NOTE: batch_id})
+    if is_new_batch(table, rows, batch_id):
+        table.append(rows, batch_note(batch_id))
 
 
 def patch_once(table: StoredTable, key: Sequence[str], rows: DataFrame, batch_id: int) -> None:
     """Replace or insert a batch by key, unless the table already has it."""
-    if _is_new(table, rows, batch_id):
-        table.patch(rows, key, {_BATCH_NOTE: batch_id})
+    if is_new_batch(table, rows, batch_id):
+        table.patch(rows, key, batch_note(batch_id))
 
 
-def _is_new(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
-    if batch_id > table.note(_BATCH_NOTE, -1):
+def has_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table already holds this batch, which is then being replayed."""
+    return batch_id <= table.note(_BATCH_NOTE, -1)
+
+
+def batch_note(batch_id: int) -> dict[str, int]:
+    """What to publish together with a batch's rows, for ``has_batch`` to find."""
+    return {_BATCH_NOTE: batch_id}
+
+
+def is_new_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
+    """Whether the table lacks this batch of a stream that may keep state."""
+    if not has_batch(table, batch_id):
         return True
     # Spark commits a batch's state only as its rows are computed, so a replay has to run too.
     rows.write.format("noop").mode("append").save()

@@ -9,23 +9,25 @@ from ledgerfold.functions.predicates import ACCEPTED, is_valid, staging_verdict
 from ledgerfold.operators.records import accepted_records, parse_records, rejected_records
 from ledgerfold.operators.rollup import valid_rows, with_party_id
 from ledgerfold.plans.defaults import merchant_target, output_table
-from ledgerfold.schemas import LOAD_DATE, PARTY_ID, SUMMARY
+from ledgerfold.schemas import LOAD_DATE, PARTY_ID, POSTED_DATE, SUMMARY
+from ledgerfold.sources.stored import StoredTable
 from ledgerfold.streaming.arrivals import (
     CATCH_UP,
     Pace,
     Sink,
     append_once,
+    batch_note,
+    has_batch,
     patch_once,
     read_arrivals,
     run_streams,
-    running_groups,
 )
 from ledgerfold.workspace import output_folder, reused
 
 
-def _appending_sink(output_dir: str, name: str, rows: DataFrame, mode: str = "append") -> Sink:
+def _appending_sink(output_dir: str, name: str, rows: DataFrame) -> Sink:
     table = output_table(rows.sparkSession, output_dir, name).create(rows.schema)
-    return Sink(name, rows, partial(append_once, table), mode)
+    return Sink(name, rows, partial(append_once, table))
 
 
 def stream_dedup_ingest(
@@ -33,21 +35,44 @@ def stream_dedup_ingest(
 ) -> DataFrame:
     """Store each valid delivery once, with its key, however often and late it is sent again.
 
-    Rows that differ only in their load date are the same delivery.
+    Rows that differ only in their load date are the same delivery. The stream keeps no state: the
+    table is stored by posted month, and a batch is compared with its own months only.
     """
     output_dir = output_folder(spark, output_dir)
     arriving = read_arrivals(spark, data_dir, "card_trans", pace)
-    delivered = valid_rows(arriving).drop(LOAD_DATE)
-    deliveries = running_groups(delivered, delivered.columns).where("is_new").drop("is_new")
-    invalid = arriving.where(~is_valid()).withColumn("verdict", staging_verdict())
-    run_streams(
-        spark,
-        output_dir,
-        pace,
-        _appending_sink(output_dir, "deliveries", with_party_id(deliveries), "update"),
-        _appending_sink(output_dir, "invalid_deliveries", invalid),
+    stored = output_table(spark, output_dir, "deliveries")
+    stored.create(with_party_id(arriving.drop(LOAD_DATE)).schema)
+    quarantine = output_table(spark, output_dir, "invalid_deliveries")
+    quarantine.create(_invalid_rows(arriving).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with reused(batch):
+            append_once(quarantine, _invalid_rows(batch), batch_id)
+            if not has_batch(stored, batch_id):
+                _add_new_deliveries(stored, valid_rows(batch).drop(LOAD_DATE), batch_id)
+
+    run_streams(spark, output_dir, pace, Sink("deliveries", arriving, write))
+    return stored.read()
+
+
+def _invalid_rows(transactions: DataFrame) -> DataFrame:
+    return transactions.where(~is_valid()).withColumn("verdict", staging_verdict())
+
+
+def _add_new_deliveries(stored: StoredTable, delivered: DataFrame, batch_id: int) -> None:
+    month = F.coalesce(100 * F.year(POSTED_DATE) + F.month(POSTED_DATE), F.lit(0))
+    months = delivered.agg(F.collect_set(month)).first()[0]
+    earlier = stored.read_parts(months).select(delivered.columns)
+    # Unlike a join, this combines copies in every task, so a flood of them lands on no single one.
+    unseen = (
+        delivered.withColumn("is_stored", F.lit(False))
+        .union(earlier.withColumn("is_stored", F.lit(True)))
+        .groupBy(delivered.columns)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .drop("is_stored")
     )
-    return output_table(spark, output_dir, "deliveries").read()
+    stored.replace_parts(with_party_id(unseen), month, (), batch_note(batch_id))
 
 
 def stream_replace_upsert(

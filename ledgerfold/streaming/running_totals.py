@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_START, WindowPlan
-from ledgerfold.operators.merge import absent_from
+from ledgerfold.operators.merge import absent_from, upsert
 from ledgerfold.operators.rollup import (
     additive_metrics,
     control_totals,
@@ -30,22 +30,38 @@ from ledgerfold.schemas import (
     merchant_columns,
     schema_of,
 )
+from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import read_table
 from ledgerfold.streaming.arrivals import (
     CATCH_UP,
     Pace,
     Sink,
     append_once,
+    batch_note,
+    has_batch,
+    is_new_batch,
     patch_once,
     read_arrivals,
     run_streams,
     running_groups,
 )
-from ledgerfold.workspace import output_folder, reused
+from ledgerfold.workspace import materialize, output_folder
 
 RUNNING_SUMMARY = schema_of(**merchant_columns(PARTY_ID, *ATTRIBUTES, *METRICS))
 NEW_PARTY_FEED = schema_of(party_id=TEXT, batch_id=BIGINT)
 
+# Tables by party are kept in this many hash buckets, and a batch opens only those of its parties.
+BUCKETS = 32
+
+_BUCKETS_NOTE = "buckets"
+
+
+def _bucket_of_party(table: StoredTable, buckets: int) -> Column:
+    """A row's bucket in ``table``, which keeps the number of buckets that it was first given."""
+    if table.note(_BUCKETS_NOTE) is None:
+        table.record({_BUCKETS_NOTE: buckets})
+    return F.pmod(F.xxhash64(PARTY_ID), F.lit(table.note(_BUCKETS_NOTE)))
+
 
 def running_merchants(transactions: DataFrame) -> DataFrame:
     """A stream's additive metrics per attribute tuple, and a row per tuple and account.
@@ -60,23 +76,27 @@ def running_merchants(transactions: DataFrame) -> DataFrame:
     return running_groups(rows, [*ATTRIBUTES, ACCOUNT], *additive_metrics())
 
 
-def changed_summaries(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The summaries that a batch of ``running_merchants`` adds to ``stored`` or changes there.
-
-    Of tuples that share a key the greatest holds the row, even if only a lesser one changed. A
-    tuple that takes a row over is therefore new, and so are all its accounts.
-    """
+def changed_parties(changes: DataFrame) -> DataFrame:
+    """Each party in a batch of ``running_merchants``: its greatest tuple, and ``new_accounts``."""
     additive = [name for name in METRICS if name != "counter_party_cnt"]
     tuples = changes.groupBy(*ATTRIBUTES).agg(
         F.count_if(F.col("is_new") & F.isnotnull(ACCOUNT)).alias("new_accounts"),
         *(F.max(F.when(F.isnull(ACCOUNT), F.col(name))).alias(name) for name in additive),
     )
+    return party_winners(with_party_id(tuples))
+
+
+def changed_summaries(parties: DataFrame, stored: DataFrame) -> DataFrame:
+    """The summaries that these ``changed_parties`` add to ``stored`` or change there.
+
+    Of tuples that share a key the greatest holds the row, even if only a lesser one changed. A
+    tuple that takes a row over is therefore new, and so are all its accounts.
+    """
     attributes, holder = F.struct(*ATTRIBUTES), F.col("holder")
     holders = stored.select(PARTY_ID, attributes.alias("holder"), "counter_party_cnt")
     known_accounts = F.when(attributes == holder, F.col("counter_party_cnt")).otherwise(0)
     return (
-        party_winners(with_party_id(tuples))
-        .join(holders, PARTY_ID, "left")
+        parties.join(holders, PARTY_ID, "left")
         .where(holder.isNull() | (attributes >= holder))
         .withColumn("counter_party_cnt", known_accounts + F.col("new_accounts"))
         .select(stored.columns)
@@ -84,15 +104,29 @@ def changed_summaries(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def stream_merchant_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep exact merchant summaries current, upserting the changed parties after each batch."""
+    """Keep exact merchant summaries current, upserting the changed parties after each batch.
+
+    A batch reads and writes only the ``buckets`` of the target that its parties lie in.
+    """
     output_dir = output_folder(spark, output_dir)
     arriving = valid_rows(read_arrivals(spark, data_dir, "card_trans", pace), FULL_REFRESH_DATES)
     target = output_table(spark, output_dir, "merchant_summaries").create(RUNNING_SUMMARY)
+    bucket = _bucket_of_party(target, buckets)
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        patch_once(target, [PARTY_ID], changed_summaries(changes, target.read()), batch_id)
+        if is_new_batch(target, changes, batch_id):
+            parties = materialize(changed_parties(changes))
+            touched = parties.agg(F.collect_set(bucket)).first()[0]
+            stored = target.read_parts(touched)
+            rows = upsert(stored, changed_summaries(parties, stored), [PARTY_ID])
+            target.replace_parts(rows, bucket, touched, batch_note(batch_id))
 
     sink = Sink("merchant_summaries", running_merchants(arriving), write, "update")
     run_streams(spark, output_dir, pace, sink)
@@ -129,23 +163,50 @@ def stream_window_totals(
 
 
 def stream_new_parties(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Announce each party that the target lacks once in a feed, and keep and return its totals."""
+    """Announce each party that the target lacks once in a feed, and keep and return its totals.
+
+    The stream keeps no state. The target's keys are stored once, in ``buckets`` like the totals,
+    and a batch opens only the buckets of its own parties.
+    """
     output_dir = output_folder(spark, output_dir)
-    # Totals come before the join with the target, so a hot party reaches it as a single row.
     arriving = party_rows(read_arrivals(spark, data_dir, "card_trans", pace))
-    first_load_date = F.min(LOAD_DATE).alias("first_load_date")
-    totals = running_groups(arriving, [PARTY_ID], first_load_date, *control_totals())
-    known = read_table(spark, data_dir, "card_merchants")
-    table = output_table(spark, output_dir, "new_parties").create(totals.drop("is_new").schema)
+    table = output_table(spark, output_dir, "new_parties").create(_party_totals(arriving).schema)
     feed = output_table(spark, output_dir, "new_party_feed").create(NEW_PARTY_FEED)
+    bucket = _bucket_of_party(table, buckets)
+    known = output_table(spark, output_dir, "known_parties")
+    if not known.exists():
+        keys = read_table(spark, data_dir, "card_merchants").select(PARTY_ID)
+        known.replace_parts(keys, bucket, ())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            return
+        # Totals come before the joins, so a hot party reaches them as a single row.
+        totals = materialize(_party_totals(batch))
+        touched = totals.agg(F.collect_set(bucket)).first()[0]
+        unknown = absent_from(totals, known.read_parts(touched), [PARTY_ID])
+        earlier = table.read_parts(touched)
+        # The feed goes first: a replay then still sees which parties the table lacked.
+        news = absent_from(unknown, earlier, [PARTY_ID])
+        append_once(feed, news.select(PARTY_ID, F.lit(batch_id).alias("batch_id")), batch_id)
+        merged = _added_up(earlier.unionByName(unknown))
+        table.replace_parts(merged, bucket, touched, batch_note(batch_id))
+
+    run_streams(spark, output_dir, pace, Sink("new_parties", arriving, write))
+    return table.read()
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        with reused(absent_from(changed, known, [PARTY_ID])) as unknown:
-            news = unknown.where("is_new").select(PARTY_ID, F.lit(batch_id).alias("batch_id"))
-            patch_once(table, [PARTY_ID], unknown.drop("is_new"), batch_id)
-            append_once(feed, news, batch_id)
 
-    run_streams(spark, output_dir, pace, Sink("new_parties", totals, write, "update"))
-    return table.read()
+def _party_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(PARTY_ID).agg(F.min(LOAD_DATE).alias("first_load_date"), *control_totals())
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "total_usd_amount"))
+    return totals.groupBy(PARTY_ID).agg(F.min("first_load_date").alias("first_load_date"), *sums)

@@ -16,7 +16,8 @@ from ledgerfold.sources.stored import StoredTable
 from ledgerfold.streaming import expected_sql
 from ledgerfold.streaming.arrivals import Pace
 from tests import awkward_data
-from tests.support import assert_matches_sql, write_rows
+from tests.event_log import rows_read
+from tests.support import assert_matches_sql, query, write_rows
 
 # Each stream's input table, and the other table it keeps, with columns of it and their content.
 STREAMS = {
@@ -85,6 +86,39 @@ def test_stream_survives_stops_and_replays(spark, tmp_path, monkeypatch, job):
         assert_matches_sql(stored, data_dir, f"SELECT {columns} FROM {content}")
 
 
+@pytest.mark.parametrize(
+    ("job", "largest_table"),
+    [
+        ("stream_dedup_ingest", "deliveries"),
+        ("stream_merchant_refresh", "merchant_summaries"),
+        ("stream_new_parties", "known_parties"),
+    ],
+)
+def test_a_small_late_batch_reads_only_part_of_what_is_stored(
+    spark, sample_dir, tmp_path, job, largest_table
+):
+    data_dir, output_dir = tmp_path / "in", tmp_path / "out"
+
+    def deliver(name, part, sql):
+        rows = query(sample_dir, f"FROM {name} {sql}").to_pylist()
+        write_rows(data_dir / f"{name}.parquet" / f"{part}.parquet", rows, TABLE_SCHEMAS[name])
+
+    def catch_up():
+        return getattr(jobs, job)(spark, str(data_dir), str(output_dir), pace=Pace(1))
+
+    deliver("card_merchants", 0, "")
+    for part in range(3):
+        deliver("card_trans", part, f"WHERE hash(trans_id) % 3 = {part}")
+    catch_up()
+    one_row = f"WHERE {IS_VALID} AND transaction_posted_dt = '2026-03-02' LIMIT 1"
+    deliver("card_trans", "late", one_row)
+
+    scanned = rows_read(spark, catch_up)
+
+    assert 0 < scanned < StoredTable(spark, str(output_dir / largest_table)).row_count() / 5
+    assert_matches_sql(catch_up(), data_dir, getattr(expected_sql, job.upper()))
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
     rows, data_dir = awkward_data.make_tables()["card_trans"], tmp_path / "in"
     recent, old = (data_dir / "card_trans.parquet" / f"{name}.parquet" for name in "ab")
