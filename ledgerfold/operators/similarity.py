@@ -21,7 +21,7 @@ from ledgerfold.workspace import materialize
 # Names are compared directly only in buckets of at most this many entries.
 BUCKET_SIZE = 128
 
-# Rows with the very same name are paired up in pieces of this many.
+# Rows that all match each other, such as those with the same name, are paired up in such pieces.
 _COPIES_PER_PIECE = 1_000
 
 
@@ -77,7 +77,7 @@ def _similar_names(names: DataFrame, max_edits: int, bucket_size: int) -> DataFr
         "block", "bucket", "name AS anchor", "rest AS anchor_rest"
     )
     return (
-        anchors.join(entries, ["block", "bucket"])
+        salted_join(entries, anchors, ["block", "bucket"], "name", rows_per_piece=_COPIES_PER_PIECE)
         .where("(len(anchor), anchor) < (len(name), name)")
         # The rests are shorter than the names, and already tell most candidates apart.
         .where(F.levenshtein("anchor_rest", "rest", max_edits) >= 0)

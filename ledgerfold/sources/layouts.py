@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.periods import DateRange
+from ledgerfold.operators.skew import salted_join
 from ledgerfold.schemas import PARTY_ID, POSTED_DATE
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.workspace import materialize
@@ -48,12 +49,10 @@ def read_parties(table: StoredTable, wanted: DataFrame) -> DataFrame:
     """The rows of every ``party_id`` in ``wanted``, opening only those parties' folders."""
     version = table.version()
     bucket = _bucket_of(F.col(PARTY_ID), version.notes["buckets"])
-    # Stored, the keys have a known size. If they are too many to broadcast, both sides of the join
-    # come straight from a scan, and adaptive execution can split its hot partitions.
     keys = materialize(wanted.select(PARTY_ID).distinct())
     buckets = keys.agg(F.collect_set(bucket)).first()[0]
     rows = table.read(version.number).where(F.col(PARTY_BUCKET).isin(buckets))
-    return rows.join(keys, PARTY_ID, "left_semi").drop(PARTY_BUCKET)
+    return salted_join(rows, keys, [PARTY_ID], "trans_id", "left_semi").drop(PARTY_BUCKET)
 
 
 def _bucket_of(party_id: Column, buckets: int) -> Column:

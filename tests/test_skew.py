@@ -1,8 +1,11 @@
 """No task has to take a group that holds a third of staging."""
 
+import hashlib
+
 import pytest
 
 from ledgerfold import jobs
+from ledgerfold.operators import skew
 from ledgerfold.plans.expected_sql_parts import IS_VALID
 from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, POSTED_DATE, TABLE_SCHEMAS, TRANSACTIONS
 from tests.event_log import shuffled_rows_per_task
@@ -72,3 +75,49 @@ def test_a_plain_shuffle_by_merchant_would_overload_a_task(spark, skewed_dir):
 )
 def test_hot_groups_are_combined_or_spread(spark, skewed_dir, job):
     assert 0 < largest_task(spark, lambda: job(spark, skewed_dir)) < ROWS / 4
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Made-up parties: a third share a telephone and a postal code. One has a third of all rows."""
+    folder = tmp_path_factory.mktemp("crowded")
+    tables = {
+        "card_merchants": [
+            {
+                "party_id": f"party {n}",
+                "merchant_nbr": f"number {n}",
+                "phone_number": f"telephone {n % 3 and n}",
+                "duns_number": None if n else "company",
+                "merchant_country_cde": "US",
+                "merchant_postal_cde": f"code {n % 3 and n}",
+                "merchant_nm": hashlib.sha256(str(n).encode()).hexdigest()[:12],
+            }
+            for n in range(ROWS)
+        ],
+        "card_trans_keyed": [
+            {"trans_id": n, "party_id": f"party {n % 3 and n}"} for n in range(ROWS)
+        ],
+        "merchant_loads": [{"load_seq": n, "party_id": f"party {n}"} for n in range(ROWS)],
+    }
+    for name, rows in tables.items():
+        for first in range(0, ROWS, ROWS // FILES):
+            part = folder / f"{name}.parquet" / f"{first}.parquet"
+            write_rows(part, rows[first : first + ROWS // FILES], TABLE_SCHEMAS[name])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.merchant_entity_clusters,
+        jobs.party_layout_lookup,
+        jobs.registry_number_propagation,
+        jobs.similar_party_pairs,
+    ],
+)
+def test_hubs_crowded_places_and_hot_parties_are_spread(spark, crowded_dir, monkeypatch, job):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 500)
+    monkeypatch.setitem(SCALED_DOWN, "spark.sql.shuffle.partitions", "64")
+    monkeypatch.setitem(SCALED_DOWN, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+
+    assert 0 < largest_task(spark, lambda: job(spark, crowded_dir)) < ROWS / 4
