@@ -5,11 +5,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.periods import DateRange, WindowPlan
+from ledgerfold.functions.periods import DateRange, WindowPlan, date_literal
 
 SLICE_ID = "slice_id"
 
@@ -88,6 +89,34 @@ class CutSlices:
         """Whether a row is in any slice, which every row is."""
         return F.lit(True)
 
+    @property
+    def bounds(self) -> list[tuple]:
+        """Each slice's start and exclusive end, in order; None is an open end."""
+        return list(pairwise([None, *sorted(set(self.cuts)), None]))
+
+    def holds(self, slice_id: int) -> Column:
+        """Whether a row is in this slice, in a form that reaches the scan."""
+        start, end = self.bounds[slice_id]
+        from_start = F.lit(True) if start is None else self._is_from(start)
+        before_end = F.lit(True) if end is None else F.isnull(self.column) | ~self._is_from(end)
+        return from_start & before_end
+
+    def slice_id(self) -> Column:
+        """The slice of a row, found by halving the list of slices."""
+        starts = [start for start, _ in self.bounds]
+
+        def among(first: int, stop: int) -> Column:
+            if stop - first == 1:
+                return F.lit(first)
+            middle = (first + stop) // 2
+            upper = F.when(self._is_from(starts[middle]), among(middle, stop))
+            return upper.otherwise(among(first, middle))
+
+        return among(0, len(starts))
+
+    def _is_from(self, cut: int | date) -> Column:
+        return F.col(self.column) >= (date_literal(cut) if isinstance(cut, date) else cut)
+
 
 Slices = DateSlices | NumericSlices | CutSlices
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.aggregates import tally
 from ledgerfold.functions.periods import date_literal
-from ledgerfold.functions.slices import SLICE_ID, DateSlices
+from ledgerfold.functions.slices import SLICE_ID, CutSlices, DateSlices
 
 
 def slice_table(spark: SparkSession, slices: DateSlices) -> DataFrame:
@@ -40,6 +40,12 @@ def balanced_slices(days: DataFrame, count: int) -> DataFrame:
     return slices.select(SLICE_ID, "slice_start", end.alias("slice_end"), "row_count")
 
 
+def balanced_cuts(days: DataFrame, column: str, count: int) -> CutSlices:
+    """The ``balanced_slices`` as cut points of ``column``, so that no row lies outside them."""
+    starts = balanced_slices(days, count).agg(F.collect_list("slice_start")).first()[0]
+    return CutSlices(column, sorted(starts)[1:])
+
+
 def halved_slices(days: DataFrame, count: int) -> DataFrame:
     """Halve the whole range until each slice is one day or has at most 1/``count`` of the rows.
 

@@ -125,6 +125,26 @@ FROM placed
 GROUP BY slice_id
 """
 
+CUT_POINT_SLICED_SCAN = f"""
+WITH starts AS (
+    SELECT slice_start FROM ({BALANCED_DATE_SLICES}) WHERE slice_id > 0 UNION ALL SELECT NULL
+),
+slices AS (
+    SELECT (row_number() OVER in_order - 1)::INT AS slice_id, slice_start,
+           lead(slice_start) OVER in_order AS slice_end
+    FROM starts
+    WINDOW in_order AS (ORDER BY slice_start NULLS FIRST)
+)
+SELECT slices.*, count(trans_id) AS row_count,
+       count(trans_id) - count(transaction_posted_dt) AS undated_rows,
+       sum(usd_amt)::DECIMAL(28, 2) AS total_usd_amount
+FROM slices
+LEFT JOIN card_trans
+    ON (slice_start IS NULL OR transaction_posted_dt >= slice_start)
+   AND (transaction_posted_dt >= slice_end) IS NOT TRUE
+GROUP BY ALL
+"""
+
 ADAPTIVE_SLICE_SPLIT = f"""
 WITH RECURSIVE days AS MATERIALIZED (FROM {_DAYS}),
 slices (slice_start, slice_end, depth, row_count) AS (

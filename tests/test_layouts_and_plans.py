@@ -3,19 +3,22 @@
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold import jobs
 from ledgerfold.functions.periods import FULL_REFRESH_DATES, DateRange
-from ledgerfold.operators.merge import upsert
+from ledgerfold.functions.slices import CutSlices
 from ledgerfold.operators.rollup import party_winners, windowed_summaries
-from ledgerfold.plans.defaults import REPORTING_WEEKS, RUN_DATE
+from ledgerfold.plans.defaults import REPORTING_WEEKS
 from ledgerfold.plans.refresh.full import MERCHANT_SUMMARY_SQL
 from ledgerfold.sources import layouts
 from ledgerfold.sources.sql_template import SqlTemplate, select
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import read_table
-from tests.support import physical_plan, row_counts, values_of
+from tests import awkward_data
+from tests.event_log import rows_read
+from tests.support import RUN_DATE, physical_plan, row_counts, values_of
 
 
 def spoil_all_but(folder, kept_partitions):
@@ -53,14 +56,27 @@ def test_a_party_lookup_opens_only_its_bucket(spark, sample_dir, tmp_path):
 def test_the_refresh_scans_staging_once_with_its_filters_pushed_down(spark, sample_dir):
     sql = SqlTemplate.from_file(MERCHANT_SUMMARY_SQL).render(FULL_REFRESH_DATES, RUN_DATE)
     summaries = select(spark, sql, {"card_trans": read_table(spark, sample_dir, "card_trans")})
-    merchants = read_table(spark, sample_dir, "card_merchants")
 
-    plan = physical_plan(upsert(merchants, party_winners(summaries), ["party_id"]))
+    plan = physical_plan(party_winners(summaries))
 
     ((filters, columns),) = re.findall(r"card_trans.parquet]\nPushedFilters: (.*)\n(.*)", plan)
     assert all(name in filters for name in ("merchant_nbr", "sic_cde", "transaction_posted_dt"))
     assert "trans_id" not in columns and "record_load_date" not in columns
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 4
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.legacy_incremental_refresh, jobs.legacy_parity_report, jobs.normalized_party_rollup],
+)
+def test_staging_is_scanned_once(spark, tmp_path, job):
+    tables = awkward_data.make_tables()
+    tables["card_trans"] *= 30
+    awkward_data.write_tables(tmp_path, tables)
+
+    scanned = rows_read(spark, lambda: job(spark, str(tmp_path)).toArrow())
+
+    assert 1 <= scanned / len(tables["card_trans"]) < 1.5
 
 
 def test_all_windows_share_one_scan(spark, sample_dir):
@@ -73,3 +89,14 @@ def test_month_histogram_is_in_order_with_undated_rows_last(spark, sample_dir):
     *months, last = values_of(jobs.month_histogram(spark, sample_dir), "posted_month")
 
     assert months == sorted(months) and last is None
+
+
+def test_each_slice_between_cut_points_can_be_read_by_itself(spark, sample_dir):
+    transactions = read_table(spark, sample_dir, "card_trans")
+    slices = CutSlices("transaction_posted_dt", [date(2026, 3, 1), date(2026, 9, 15)])
+
+    parts = [transactions.where(slices.holds(number)) for number in range(3)]
+
+    assert sum(part.count() for part in parts) == transactions.count()
+    assert [set(values_of(part, slices.slice_id())) for part in parts] == [{0}, {1}, {2}]
+    assert all(re.search("PushedFilters: .*2026-", physical_plan(part)) for part in parts)
