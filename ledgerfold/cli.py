@@ -6,12 +6,14 @@ import sys
 import tomllib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import is_dataclass, replace
-from datetime import date
 from pathlib import Path
+from textwrap import shorten
 from typing import Any
 
 from ledgerfold import jobs
+from ledgerfold.functions.periods import today
 from ledgerfold.operators.reconcile import verify_copy
+from ledgerfold.plans.chain import ChainError, SqlFile, run_chain
 from ledgerfold.plans.loader import Job
 from ledgerfold.session import build_session
 from ledgerfold.settings import JobSettings, SettingsError
@@ -19,7 +21,7 @@ from ledgerfold.sources.sql_template import SqlTemplate
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.workspace import reused
 
-TABLES_DIFFER = 1
+TABLES_DIFFER = FILES_FAILED = 1
 USAGE_ERROR = 2
 
 # What may be given for an option whose default has one of these types.
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options) or 0
-    except (SettingsError, FileNotFoundError) as error:
+    except (SettingsError, FileNotFoundError, FileExistsError) as error:
         print(f"ledgerfold: {error}", file=sys.stderr)
         return USAGE_ERROR
 
@@ -43,6 +45,23 @@ def _load(options: argparse.Namespace) -> None:
     print(f"{settings.name}: done")
 
 
+def _load_files(options: argparse.Namespace) -> None:
+    settings = JobSettings.from_file(options.settings_file, dict(options.set))
+    Job(build_session(), settings).load_files(options.folder)
+    print(f"{settings.name}: done")
+
+
+def _chain(options: argparse.Namespace) -> int:
+    overrides = dict(options.set)
+    files = [SqlFile.read(sql.with_suffix(".toml"), sql, overrides) for sql in options.sql_files]
+    try:
+        run_chain(build_session(), files, options.status_folder)
+    except ChainError as error:
+        print(f"ledgerfold: {error}", file=sys.stderr)
+        return FILES_FAILED
+    return 0
+
+
 def _run(options: argparse.Namespace) -> None:
     keywords = _job_options(options.job, dict(options.set))
     result = getattr(jobs, options.job)(build_session(), options.data_dir, **keywords)
@@ -65,8 +84,8 @@ def _describe(options: argparse.Namespace) -> None:
 
 def _versions(options: argparse.Namespace) -> None:
     for version in _stored_table(options.table).history():
-        notes = "".join(f", {name}: {value}" for name, value in version.notes.items())
-        print(f"version {version.number}{notes}")
+        notes = (f", {name}: {shorten(str(value), 60)}" for name, value in version.notes.items())
+        print(f"version {version.number}{''.join(notes)}")
 
 
 def _restore(options: argparse.Namespace) -> None:
@@ -101,9 +120,9 @@ def _stored_table(path: str) -> StoredTable:
 
 
 def _job_defaults(job: str) -> dict[str, Any]:
-    """The options of a job. From the command line, its run date is today."""
+    """The options of a job, with the day that its run date defaults to."""
     _, _, *parameters = inspect.signature(getattr(jobs, job)).parameters.values()
-    return {p.name: date.today() if p.name == "run_date" else p.default for p in parameters}
+    return {p.name: today() if p.name == "run_date" else p.default for p in parameters}
 
 
 def _job_options(job: str, assignments: Mapping[str, Any]) -> dict[str, Any]:
@@ -161,6 +180,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--set", help="override a setting, such as dates.start", **assignments)
     load.set_defaults(command=_load)
 
+    files = commands.add_parser("load-files", help="load a folder of delimited files")
+    files.add_argument("settings_file", type=Path)
+    files.add_argument("folder")
+    files.add_argument("--set", help="override a setting, such as target.folder", **assignments)
+    files.set_defaults(command=_load_files)
+
+    chain = commands.add_parser("chain", help="run SQL files that read each other's targets")
+    chain.add_argument("status_folder", help="where each file's status is recorded")
+    chain.add_argument("sql_files", nargs="+", type=Path, help="each NAME.sql beside its NAME.toml")
+    chain.add_argument("--set", help="override a setting of all files", **assignments)
+    chain.set_defaults(command=_chain)
+
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=jobs.__all__, metavar="job")
     run.add_argument("data_dir", help="the folder that holds the input tables")

@@ -1,187 +1,112 @@
 """All ready-made jobs in one namespace: ``jobs.merchant_full_refresh(spark, data_dir)``."""
 
-from ledgerfold.plans.catalogue.previews import (
-    failed_job_backlog,
-    job_slice_coverage,
-    job_window_plan,
-)
-from ledgerfold.plans.catalogue.runner import multi_job_run
-from ledgerfold.plans.entities.enrichment import merchant_enrichment_fill
-from ledgerfold.plans.entities.links import (
-    merchant_entity_clusters,
-    registry_number_propagation,
-    similar_party_pairs,
-)
-from ledgerfold.plans.loads.batches import gated_batch_load, load_rollback, load_version_history
-from ledgerfold.plans.loads.exports import (
-    custom_dialect_export,
-    merchant_rollup_export,
-    text_export_round_trip,
-)
-from ledgerfold.plans.loads.summaries import (
-    append_load,
-    delimited_replace_load,
-    replace_upsert_load,
-)
-from ledgerfold.plans.loads.templated import templated_query_load
-from ledgerfold.plans.models.categories import sic_code_prediction
-from ledgerfold.plans.models.matches import registry_match_model
-from ledgerfold.plans.models.volumes import posting_volume_forecast
-from ledgerfold.plans.refresh.full import (
-    merchant_full_refresh,
-    merchant_rollup,
-    refresh_keep_enrichment,
-    refresh_retire_vanished,
-    stored_key_refresh,
-)
-from ledgerfold.plans.refresh.incremental import (
-    changed_party_refresh,
-    legacy_incremental_refresh,
-    touched_party_refresh,
-)
-from ledgerfold.plans.refresh.rehearsal import (
-    checklist_cutover_run,
-    sandbox_party_sample,
-    sandbox_refresh,
-    sandbox_snapshot,
-)
-from ledgerfold.plans.refresh.windowed import (
-    late_window_restatement,
-    windowed_append_load,
-    windowed_refresh_last_wins,
-    windowed_refresh_resume,
-    windowed_refresh_staged_merge,
-)
-from ledgerfold.plans.reports.estimates import (
-    approx_counterparty_rollup,
-    approx_hot_parties,
-    approx_slice_bounds,
-    approx_staging_expectations,
-    approx_window_merge,
-)
-from ledgerfold.plans.reports.impact import (
-    batching_loss_report,
-    enrichment_loss_report,
-    legacy_parity_report,
-    party_key_collisions,
-    unprocessed_load_backlog,
-)
-from ledgerfold.plans.reports.totals import (
-    category_subtotals,
-    collision_free_rollup,
-    hot_party_report,
-    normalized_party_rollup,
-    party_month_history,
-)
-from ledgerfold.plans.reports.validation import (
-    load_lag_profile,
-    party_reconcile,
-    post_run_validation,
-    staging_column_profile,
-    target_integrity_report,
-)
-from ledgerfold.plans.staging.cleaning import redelivery_dedup, staging_reject_split
-from ledgerfold.plans.staging.keys import (
-    legacy_key_migration,
-    party_key_backfill,
-    stored_key_repair,
-)
-from ledgerfold.plans.staging.layouts import date_layout_write, party_layout_lookup
-from ledgerfold.plans.staging.slicing import (
-    adaptive_slice_split,
-    balanced_date_slices,
-    date_sliced_scan,
-    month_histogram,
-    numeric_sliced_scan,
-    posted_date_bounds,
-)
-from ledgerfold.streaming.ingest import (
-    stream_dedup_ingest,
-    stream_line_ingest,
-    stream_replace_upsert,
-)
-from ledgerfold.streaming.running_totals import (
-    stream_merchant_refresh,
-    stream_new_parties,
-    stream_window_totals,
-)
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ledgerfold.plans.catalogue import previews, runner
+from ledgerfold.plans.entities import enrichment, links
+from ledgerfold.plans.loads import batches, exports, summaries, templated
+from ledgerfold.plans.models import categories, matches, volumes
+from ledgerfold.plans.refresh import full, incremental, rehearsal, windowed
+from ledgerfold.plans.reports import estimates, impact, totals, validation
+from ledgerfold.plans.staging import cleaning, keys, layouts, slicing
+from ledgerfold.streaming import ingest, running_totals
+
+_JOBS = (
+    previews.failed_job_backlog,
+    previews.job_slice_coverage,
+    previews.job_window_plan,
+    runner.multi_job_run,
+    enrichment.merchant_enrichment_fill,
+    links.merchant_entity_clusters,
+    links.registry_number_propagation,
+    links.similar_party_pairs,
+    batches.gated_batch_load,
+    batches.load_rollback,
+    batches.load_version_history,
+    exports.custom_dialect_export,
+    exports.exported_files_load,
+    exports.merchant_rollup_export,
+    exports.text_export_round_trip,
+    exports.windowed_export,
+    summaries.append_load,
+    summaries.delimited_replace_load,
+    summaries.replace_upsert_load,
+    templated.dependent_sql_run,
+    templated.templated_query_load,
+    templated.windowed_query_load,
+    categories.sic_code_prediction,
+    matches.registry_match_model,
+    volumes.posting_volume_forecast,
+    full.merchant_full_refresh,
+    full.merchant_rollup,
+    full.refresh_keep_enrichment,
+    full.refresh_retire_vanished,
+    full.stored_key_refresh,
+    incremental.changed_party_refresh,
+    incremental.legacy_incremental_refresh,
+    incremental.touched_party_refresh,
+    rehearsal.checklist_cutover_run,
+    rehearsal.sandbox_party_sample,
+    rehearsal.sandbox_refresh,
+    rehearsal.sandbox_snapshot,
+    windowed.late_window_restatement,
+    windowed.windowed_append_load,
+    windowed.windowed_refresh_last_wins,
+    windowed.windowed_refresh_resume,
+    windowed.windowed_refresh_staged_merge,
+    estimates.approx_counterparty_rollup,
+    estimates.approx_hot_parties,
+    estimates.approx_slice_bounds,
+    estimates.approx_staging_expectations,
+    estimates.approx_window_merge,
+    impact.batching_loss_report,
+    impact.enrichment_loss_report,
+    impact.legacy_parity_report,
+    impact.party_key_collisions,
+    impact.unprocessed_load_backlog,
+    totals.category_subtotals,
+    totals.collision_free_rollup,
+    totals.hot_party_report,
+    totals.normalized_party_rollup,
+    totals.party_month_history,
+    validation.load_lag_profile,
+    validation.party_reconcile,
+    validation.post_run_validation,
+    validation.staging_column_profile,
+    validation.target_integrity_report,
+    cleaning.redelivery_dedup,
+    cleaning.staging_reject_split,
+    keys.legacy_key_migration,
+    keys.party_key_backfill,
+    keys.stored_key_repair,
+    layouts.date_layout_write,
+    layouts.party_layout_lookup,
+    slicing.adaptive_slice_split,
+    slicing.balanced_date_slices,
+    slicing.cut_point_sliced_scan,
+    slicing.date_sliced_scan,
+    slicing.month_histogram,
+    slicing.numeric_sliced_scan,
+    slicing.posted_date_bounds,
+    ingest.stream_dedup_ingest,
+    ingest.stream_line_ingest,
+    ingest.stream_replace_upsert,
+    running_totals.stream_merchant_refresh,
+    running_totals.stream_new_parties,
+    running_totals.stream_window_totals,
+)
+_BY_NAME = {job.__name__: job for job in _JOBS}
+
+__all__ = sorted(_BY_NAME)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in _BY_NAME:
+        raise AttributeError(f"There is no job named {name}")
+    return _BY_NAME[name]
+
 
-__all__ = [
-    "adaptive_slice_split",
-    "append_load",
-    "approx_counterparty_rollup",
-    "approx_hot_parties",
-    "approx_slice_bounds",
-    "approx_staging_expectations",
-    "approx_window_merge",
-    "balanced_date_slices",
-    "batching_loss_report",
-    "category_subtotals",
-    "changed_party_refresh",
-    "checklist_cutover_run",
-    "collision_free_rollup",
-    "custom_dialect_export",
-    "date_layout_write",
-    "date_sliced_scan",
-    "delimited_replace_load",
-    "enrichment_loss_report",
-    "failed_job_backlog",
-    "gated_batch_load",
-    "hot_party_report",
-    "job_slice_coverage",
-    "job_window_plan",
-    "late_window_restatement",
-    "legacy_incremental_refresh",
-    "legacy_key_migration",
-    "legacy_parity_report",
-    "load_lag_profile",
-    "load_rollback",
-    "load_version_history",
-    "merchant_enrichment_fill",
-    "merchant_entity_clusters",
-    "merchant_full_refresh",
-    "merchant_rollup",
-    "merchant_rollup_export",
-    "month_histogram",
-    "multi_job_run",
-    "normalized_party_rollup",
-    "numeric_sliced_scan",
-    "party_key_backfill",
-    "party_key_collisions",
-    "party_layout_lookup",
-    "party_month_history",
-    "party_reconcile",
-    "post_run_validation",
-    "posted_date_bounds",
-    "posting_volume_forecast",
-    "redelivery_dedup",
-    "refresh_keep_enrichment",
-    "refresh_retire_vanished",
-    "registry_match_model",
-    "registry_number_propagation",
-    "replace_upsert_load",
-    "sandbox_party_sample",
-    "sandbox_refresh",
-    "sandbox_snapshot",
-    "sic_code_prediction",
-    "similar_party_pairs",
-    "staging_column_profile",
-    "staging_reject_split",
-    "stored_key_refresh",
-    "stored_key_repair",
-    "stream_dedup_ingest",
-    "stream_line_ingest",
-    "stream_merchant_refresh",
-    "stream_new_parties",
-    "stream_replace_upsert",
-    "stream_window_totals",
-    "target_integrity_report",
-    "templated_query_load",
-    "text_export_round_trip",
-    "touched_party_refresh",
-    "unprocessed_load_backlog",
-    "windowed_append_load",
-    "windowed_refresh_last_wins",
-    "windowed_refresh_resume",
-    "windowed_refresh_staged_merge",
-]
+def __dir__() -> list[str]:
+    return __all__

@@ -55,9 +55,9 @@ def stamped(rows: str) -> str:
     return f"(SELECT *, {RUN_DATE} AS record_load_date FROM {rows})"
 
 
-def padded_rollup(rows: str) -> str:
+def padded_rollup(rows: str, *more_keys: str) -> str:
     """The stamped summaries of these rows, in the target's columns."""
-    summaries = stamped(tuple_summaries(rows))
+    summaries = stamped(tuple_summaries(rows, *more_keys))
     return f"((FROM card_merchants LIMIT 0) UNION ALL BY NAME FROM {summaries})"
 
 

@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 
 from ledgerfold.plans.expected_sql_parts import (
+    FIVE_METRICS,
     FULL_REFRESH_ROWS,
     METRIC_LIST,
+    USD_TOTAL,
+    WEEK_START,
     first_per_party,
     merchants_replaced_by,
     padded_rollup,
+    valid_rows,
 )
-from ledgerfold.schemas import MERCHANTS, SUMMARY, TRANSACTIONS
+from ledgerfold.schemas import ATTRIBUTES, MERCHANTS, SUMMARY, TRANSACTIONS
 
 _FIELD = r'("(?:[^"]|"")*"|[^,"\r\n]*)'
 _RECORD = "^" + ",".join([_FIELD] * len(SUMMARY)) + "$"
@@ -147,3 +151,43 @@ SELECT doc_id, nullif(text, '\N') AS text, nullif(lang, '\N') AS lang,
        nullif(source, '\N') AS source, n_chars
 FROM documents
 """
+
+_WHOLE_WEEKS = valid_rows("1970-01-01", "2100-01-07")
+_WEEKLY_ROWS = f"(SELECT *, {WEEK_START} AS win_start FROM {_WHOLE_WEEKS})"
+
+WINDOWED_EXPORT = f"""
+SELECT win_start, {_DEFAULT_RECORD} AS line FROM {padded_rollup(_WEEKLY_ROWS, "win_start")}
+"""
+
+_AS_READ_BACK = ", ".join(rf"nullif({name}, '\N') AS {name}" for name in ATTRIBUTES)
+_LOADED_RECORDS = f"(SELECT * REPLACE ({_AS_READ_BACK}) FROM {padded_rollup(FULL_REFRESH_ROWS)})"
+_GREATEST_RECORD_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in MERCHANTS.names)
+
+EXPORTED_FILES_LOAD = f"""
+FROM {merchants_replaced_by(first_per_party(_LOADED_RECORDS, _GREATEST_RECORD_FIRST))}
+"""
+
+WINDOWED_QUERY_LOAD = f"""
+WITH weeks AS (
+    SELECT business_card_account_nbr, merchant_sic_cde, {WEEK_START} AS win_start,
+           count(*) AS total_tnx_count, {USD_TOTAL} AS total_usd_amount
+    FROM card_trans
+    WHERE transaction_posted_dt >= '2025-11-20' AND transaction_posted_dt < '2027-01-14'
+      AND business_card_account_nbr IS NOT NULL AND merchant_sic_cde IS NOT NULL
+    GROUP BY ALL
+)
+SELECT business_card_account_nbr, merchant_sic_cde, win_start, win_start + 7 AS win_end,
+       total_tnx_count, total_usd_amount,
+       sum(total_tnx_count) OVER (PARTITION BY business_card_account_nbr, win_start)::BIGINT
+           AS account_tnx_count
+FROM weeks
+QUALIFY win_start = max(win_start) OVER (PARTITION BY business_card_account_nbr, merchant_sic_cde)
+"""
+
+DEPENDENT_SQL_RUN = f"""
+SELECT duns_number, count(DISTINCT party_id) AS party_cnt, {FIVE_METRICS}
+FROM {valid_rows("1970-01-01", "2100-01-01")}
+JOIN (SELECT party_id, duns_number FROM card_merchants) USING (party_id)
+WHERE business_card_account_nbr IS NOT NULL AND duns_number IS NOT NULL
+GROUP BY duns_number
+"""

@@ -1,4 +1,7 @@
-"""Write tables as delimited files for a bulk loader. An existing export is never overwritten."""
+"""Write tables as delimited files for a bulk loader, and load such files.
+
+An export is never overwritten: a repeated one gets a number after its folder's name.
+"""
 
 from datetime import date
 from pathlib import Path
@@ -6,19 +9,38 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.delimited import encode_record
-from ledgerfold.functions.periods import FULL_REFRESH_DATES, DateRange
-from ledgerfold.plans.defaults import RUN_DATE
+from ledgerfold.functions.delimited import DEFAULT_DIALECT, Dialect, encode_record
+from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_ID, DateRange, today
+from ledgerfold.operators.rollup import merchant_summaries, windowed_summaries
+from ledgerfold.plans.defaults import merchant_folders, stamped
 from ledgerfold.plans.loader import Job
-from ledgerfold.plans.refresh.full import merchant_rollup
-from ledgerfold.schemas import DOCUMENTS, ENRICHMENT
+from ledgerfold.schemas import DOCUMENTS, ENRICHMENT, MERCHANTS
 from ledgerfold.settings import JobSettings
-from ledgerfold.sources.delimited import read_delimited, write_lines
+from ledgerfold.sources.delimited import read_delimited, unused_name, write_lines
 from ledgerfold.sources.sql_template import SqlTemplate
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import materialize, output_folder
 
 STAGING_EXPORT_SETTINGS = Path(__file__).with_name("staging_export.toml")
+WINDOWED_EXPORT_SETTINGS = Path(__file__).with_name("windowed_export.toml")
+FILE_LOAD_SETTINGS = Path(__file__).with_name("merchant_file_load.toml")
+
+
+def _as_target_rows(summaries: DataFrame, run_date: date) -> DataFrame:
+    # The enrichment is all null, and needs no types in a text file.
+    return stamped(summaries, run_date).withColumns(dict.fromkeys(ENRICHMENT, F.lit(None)))
+
+
+def _rollup_lines(
+    transactions: DataFrame, dates: DateRange, run_date: date, dialect: Dialect
+) -> DataFrame:
+    summaries = merchant_summaries(transactions, dates)
+    rows = _as_target_rows(summaries, run_date).select(MERCHANTS.names)
+    return rows.select(encode_record(rows.schema, dialect).alias("line"))
+
+
+def _export_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return unused_name(spark, f"{output_folder(spark, output_dir)}/{name}")
 
 
 def merchant_rollup_export(
@@ -28,17 +50,64 @@ def merchant_rollup_export(
     *,
     shards: int = 50,
     dates: DateRange = FULL_REFRESH_DATES,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Write the merchant rollup to ``shards`` files in the default format; return its records."""
-    rollup = merchant_rollup(spark, data_dir, dates=dates, run_date=run_date)
-    # The enrichment is all null, and needs no types in a text file.
-    flat = rollup.withColumns(dict.fromkeys(ENRICHMENT, F.lit(None)))
-    lines = materialize(flat.select(encode_record(flat.schema).alias("line")))
-    write_lines(lines, f"{output_folder(spark, output_dir)}/merchant_rollup_{run_date}", shards)
+    transactions, run_date = read_table(spark, data_dir, "card_trans"), run_date or today()
+    lines = materialize(_rollup_lines(transactions, dates, run_date, DEFAULT_DIALECT))
+    write_lines(lines, _export_folder(spark, output_dir, f"merchant_rollup_{run_date}"), shards)
     return lines
 
 
+def exported_files_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shards: int = 16,
+    settings_file: str | Path = FILE_LOAD_SETTINGS,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Export the merchant rollup as delimited files, then load the target from those files alone.
+
+    An attribute that equals the null token comes back as null.
+    """
+    output_dir = output_folder(spark, output_dir)
+    overrides = {**merchant_folders(spark, data_dir, output_dir), "job.run_date": run_date}
+    settings = JobSettings.from_file(settings_file, overrides)
+    job = Job(spark, settings)
+    transactions, dialect = job.tables["card_trans"], settings.target.dialect
+    folder = _export_folder(spark, output_dir, f"merchant_rollup_{settings.run_date}")
+    lines = _rollup_lines(transactions, settings.dates, settings.run_date, dialect)
+    write_lines(lines, folder, shards, settings.target.records_per_file)
+    return job.load_files(folder)
+
+
+def windowed_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings_file: str | Path = WINDOWED_EXPORT_SETTINGS,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Deliver each week's merchant summaries as a folder of delimited files; return the records.
+
+    All weeks share one scan. A week that has its folder is not written again, so a stopped export
+    is completed by running it once more.
+    """
+    overrides = {
+        "job.run_date": run_date,
+        "source.folder": data_dir,
+        "target.folder": f"{output_folder(spark, output_dir)}/merchant_windows",
+    }
+    job = Job(spark, JobSettings.from_file(settings_file, overrides))
+    windows = job.pending_windows()
+    summaries = materialize(windowed_summaries(job.tables["card_trans"], windows))
+    rows = _as_target_rows(summaries, job.settings.run_date)
+    return job.export_windows(rows, windows, WINDOW_ID, MERCHANTS.names)
+
+
 def custom_dialect_export(
     spark: SparkSession,
     data_dir: str,
@@ -49,17 +118,22 @@ def custom_dialect_export(
     """Write all of staging in the format that a settings file describes; return each record."""
     folders = {
         "source.folder": data_dir,
-        "target.folder": f"{output_folder(spark, output_dir)}/card_trans_export",
+        "target.folder": _export_folder(spark, output_dir, "card_trans_export"),
     }
     job = Job(spark, JobSettings.from_file(settings_file, folders))
     return job.run(SqlTemplate("SELECT * FROM card_trans")).select("trans_id", "line")
 
 
 def text_export_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shards: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shards: int = 0,
+    records_per_file: int = 5_000,
 ) -> DataFrame:
     """Write a table of long multi-line texts as delimited files, and read it back from them."""
-    documents = read_table(spark, data_dir, "documents")
-    folder = f"{output_folder(spark, output_dir)}/documents_export"
-    write_lines(documents.select(encode_record(DOCUMENTS).alias("line")), folder, shards)
+    lines = read_table(spark, data_dir, "documents").select(encode_record(DOCUMENTS).alias("line"))
+    folder = _export_folder(spark, output_dir, "documents_export")
+    write_lines(lines, folder, shards, records_per_file)
     return read_delimited(spark, folder, DOCUMENTS)

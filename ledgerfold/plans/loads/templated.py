@@ -1,15 +1,19 @@
-"""The loader on a schema that it knows nothing about."""
+"""The loader on SQL files that it knows nothing about."""
 
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.plans.chain import SqlFile, run_chain
 from ledgerfold.plans.loader import run_sql_file
 from ledgerfold.workspace import output_folder
 
 SHIPMENTS_SETTINGS = Path(__file__).with_name("customer_shipments.toml")
 SHIPMENTS_SQL = Path(__file__).with_name("customer_shipments.sql")
+ACCOUNT_WEEKS_SETTINGS = Path(__file__).with_name("account_categories.toml")
+ACCOUNT_WEEKS_SQL = Path(__file__).with_name("account_categories.sql")
+COMPANY_CHAIN = Path(__file__).with_name("company_chain")
 
 
 def templated_query_load(
@@ -31,3 +35,39 @@ def templated_query_load(
     run_sql_file(spark, SHIPMENTS_SETTINGS, SHIPMENTS_SQL, folders)
     recent = {**folders, "dates.start": reload_from}
     return run_sql_file(spark, SHIPMENTS_SETTINGS, SHIPMENTS_SQL, recent)
+
+
+def windowed_query_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings_file: str | Path = ACCOUNT_WEEKS_SETTINGS,
+    sql_file: str | Path = ACCOUNT_WEEKS_SQL,
+) -> DataFrame:
+    """Run a SQL file window by window up to the settings' limit, then resume for all the rest.
+
+    The example totals each account's spending by category, and keeps each pair's latest week.
+    """
+    folders = {
+        "source.folder": data_dir,
+        "target.folder": f"{output_folder(spark, output_dir)}/{Path(sql_file).stem}",
+    }
+    run_sql_file(spark, settings_file, sql_file, folders)
+    return run_sql_file(spark, settings_file, sql_file, {**folders, "windows.limit": 0})
+
+
+def dependent_sql_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run three SQL files, of which one reads the others' targets, for totals per company."""
+    output_dir = output_folder(spark, output_dir)
+    files = [
+        SqlFile.read(
+            sql.with_suffix(".toml"),
+            sql,
+            {"source.folder": data_dir, "target.folder": f"{output_dir}/{sql.stem}"},
+        )
+        for sql in sorted(COMPANY_CHAIN.glob("*.sql"))
+    ]
+    return run_chain(spark, files, f"{output_dir}/file_status")["company_totals"]

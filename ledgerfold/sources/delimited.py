@@ -1,24 +1,87 @@
-"""Folders of delimited files, as bulk loaders take them: UTF-8, no header, LF after a record."""
+"""Folders of delimited files, as bulk loaders take them: UTF-8, no header, LF after a record.
+
+Files are written to a hidden draft folder, which gets its name only once it is complete. A stopped
+export thus shows nothing and can be run again, and a finished one is never overwritten.
+"""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from ledgerfold.functions.delimited import DEFAULT_DIALECT, Dialect
 from ledgerfold.functions.identifiers import quoted
 from ledgerfold.schemas import TEXT, schema_of
+from ledgerfold.sources.journal import as_pattern, in_full, matching_paths, rename_folder
 
+# A task starts a new file after this many records, so that no file grows with the table.
+RECORDS_PER_FILE = 1_000_000
 
-def write_lines(lines: DataFrame, folder: str, shards: int = 0) -> None:
-    """Write the records in the ``line`` column to ``folder``, which must not exist yet.
 
-    A positive ``shards`` deals the records out evenly to that many files. Otherwise each task
-    writes its own file, and nothing is shuffled. A record is never split across files.
+def write_lines(
+    lines: DataFrame, folder: str, shards: int = 0, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Write the records in the ``line`` column to ``folder``. Raises FileExistsError if it exists.
+
+    A positive ``shards`` deals the records out evenly to that many tasks; otherwise nothing is
+    shuffled. A record is never split across files.
     """
+    spark = lines.sparkSession
+    if matching_paths(spark, as_pattern(folder)):
+        raise FileExistsError(f"{folder} exists already")
     records = lines.select("line")
     if shards > 0:
         records = records.repartition(shards)
-    records.write.text(folder, lineSep="\n")
+    draft = _draft_in(in_full(spark, folder).rpartition("/")[0])
+    records.write.option("maxRecordsPerFile", records_per_file).text(draft, lineSep="\n")
+    rename_folder(spark, draft, folder)
+
+
+def write_lines_by(
+    lines: DataFrame,
+    column: str,
+    folder: str,
+    shards: int = 0,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
+    """Write the records in one pass to a subfolder ``column=VALUE`` for each value of ``column``.
+
+    Values that already have their subfolder are left out, so a restart adds just the missing ones.
+    A positive ``shards`` deals each value's records out to that many tasks.
+    """
+    spark = lines.sparkSession
+    finished = [path.rpartition("=")[2] for path in subfolders_by(spark, folder, column)]
+    records = lines.where(~F.col(column).cast("string").isin(finished)).select(column, "line")
+    if shards > 0:
+        tasks = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        task = F.pmod(F.hash(column), F.lit(tasks)) + F.pmod(F.hash("line"), F.lit(shards))
+        records = records.repartitionById(tasks, task % tasks)
+    else:
+        records = records.hint("rebalance", column)
+    draft = _draft_in(folder)
+    writer = records.write.partitionBy(column).option("maxRecordsPerFile", records_per_file)
+    writer.text(draft, lineSep="\n")
+    for written in subfolders_by(spark, draft, column):
+        rename_folder(spark, written, f"{folder}/{written.rpartition('/')[2]}")
+
+
+def subfolders_by(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The complete subfolders that ``write_lines_by`` has made, in name order."""
+    return matching_paths(spark, f"{as_pattern(folder)}/{column}=*")
+
+
+def unused_name(spark: SparkSession, folder: str) -> str:
+    """``folder``, or if that exists the first of ``folder_2``, ``folder_3``... that does not."""
+    name, number = folder, 1
+    while matching_paths(spark, as_pattern(name)):
+        number += 1
+        name = f"{folder}_{number}"
+    return name
+
+
+def _draft_in(parent: str) -> str:
+    return f"{parent}/_draft-{uuid.uuid4().hex}"
 
 
 def read_delimited(
@@ -37,7 +100,7 @@ def read_delimited(
             " not escaped itself, so a value that ends in it would hide its closing quote"
         )
     texts = spark.read.csv(
-        folder,
+        as_pattern(folder),
         schema=schema_of(**dict.fromkeys(schema.names, TEXT)),
         sep=dialect.delimiter.replace("\\", "\\\\"),
         quote=dialect.quote,
@@ -52,6 +115,10 @@ def read_delimited(
     def value(field: StructField) -> Column:
         # Spark's reader gives null for an empty field, where this format means an empty string.
         text = F.coalesce(quoted(field.name), F.lit(""))
-        return F.nullif(text, F.lit(dialect.null_token)).cast(field.dataType).alias(field.name)
+        text = F.nullif(text, F.lit(dialect.null_token))
+        if not isinstance(field.dataType, AtomicType):
+            refusal = F.lit(f"Column {field.name} has no delimited form, and has to be null")
+            text = F.when(text.isNotNull(), F.raise_error(refusal))
+        return text.cast(field.dataType).alias(field.name)
 
     return texts.select(*map(value, schema.fields))

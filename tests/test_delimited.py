@@ -6,14 +6,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from ledgerfold import jobs
 from ledgerfold.functions.delimited import Dialect, encode_record
 from ledgerfold.operators.records import parse_records
 from ledgerfold.schemas import BIGINT, TEXT, schema_of
 from ledgerfold.sources.delimited import read_delimited, write_lines
-from tests.support import frame, row_counts, rows_of, values_of
+from tests.support import file_states, frame, row_counts, rows_of, values_of
 
 
 @pytest.fixture
@@ -120,5 +119,7 @@ def test_rollup_export_writes_whole_records_to_each_shard(spark, sample_dir, tmp
     assert len(shards) == 5
     assert sorted(records) == sorted(csv.reader(values_of(lines, "line")))
     assert {len(record) for record in records} == {55}
-    with pytest.raises(AnalysisException, match="already exists"):
-        jobs.merchant_rollup_export(spark, sample_dir, str(tmp_path))
+    first_export = file_states(shards[0].parent)
+    jobs.merchant_rollup_export(spark, sample_dir, str(tmp_path), shards=1)
+    assert file_states(shards[0].parent) == first_export
+    assert len(list(tmp_path.glob("*_2/part-*"))) == 1

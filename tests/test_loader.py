@@ -13,7 +13,8 @@ from ledgerfold.settings import JobSettings, SettingsError
 from ledgerfold.sources.audit import AuditLog
 from ledgerfold.sources.sql_template import SqlTemplate, select
 from ledgerfold.sources.stored import StoredTable
-from tests.support import frame, rows_of, sorted_rows, write_rows
+from tests.event_log import rows_read
+from tests.support import file_states, frame, rows_of, sorted_rows, write_rows
 
 SALES_SQL = """
 SELECT shop, sum(amount) AS total, day(DATE '{{start_date}}') AS from_day
@@ -100,6 +101,21 @@ def test_many_windows_are_loaded_in_several_steps(load):
     assert load(overrides) == [("a", 1000, 4), ("b", 7, 2)]
 
 
+def test_with_a_window_column_the_source_is_split_once_and_empty_windows_cost_nothing(
+    spark, load, tmp_path
+):
+    overrides = {"windows.column": "sold_on", "windows.resume": True, "windows.limit": 40_000}
+    overrides |= {"dates.start": date(1900, 1, 1), "dates.end": date(2026, 1, 10)}
+
+    assert load(overrides) == [] == list(tmp_path.glob("out/data/*"))
+    scanned = rows_read(spark, lambda: load(overrides))
+    written = file_states(tmp_path / "out")
+
+    assert scanned < 3 * 9
+    assert load(overrides) == [("a", 100000, 6), ("b", 7, 2)]
+    assert file_states(tmp_path / "out") == written
+
+
 def test_appended_windows_resume_without_doubling(load):
     overrides = {"target.mode": "append", "windows.resume": True, "windows.limit": 3}
     first_three = [("a", 1, 1), ("a", 10, 2), ("a", 100, 3), ("b", 7, 2)]
@@ -148,6 +164,55 @@ def test_an_export_takes_its_format_from_the_settings(load, tmp_path):
     assert sorted(shard.read_text().splitlines()) == ["a\t1111\t1", "b\t7\t1"]
 
 
+def test_a_stopped_export_shows_nothing_and_can_be_run_again(load, files, tmp_path):
+    overrides = {"target.mode": "export", "target.records_per_file": 1}
+    files[1].write_text("SELECT shop, string(raise_error('made-up failure')) AS x FROM sales")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        load(overrides)
+    assert not (tmp_path / "out").exists()
+
+    files[1].write_text(SALES_SQL)
+    load(overrides)
+
+    assert len(list(tmp_path.glob("out/part-*"))) == 2
+    with pytest.raises(FileExistsError):
+        load(overrides)
+
+
+def test_a_windowed_export_adds_only_the_missing_windows(load, tmp_path):
+    overrides = {"target.mode": "export", "target.shards": 1, "windows.days": 3}
+    load({**overrides, "windows.limit": 1})
+    first_window = file_states(tmp_path / "out" / "win_start=2026-01-01")
+
+    listed = load({**overrides, "dates.end": date(2026, 1, 12)})
+
+    shards = {file.parent.name: file for file in tmp_path.glob("out/win_start=*/part-*")}
+    assert {name: sorted(file.read_text().splitlines()) for name, file in shards.items()} == {
+        "win_start=2026-01-01": ["a,111,1", "b,7,1"],
+        "win_start=2026-01-04": ["a,111000,4"],
+    }
+    assert [start for start, _ in listed] == [date(2026, 1, 1), date(2026, 1, 4)]
+    assert file_states(tmp_path / "out" / "win_start=2026-01-01") == first_window
+
+
+def test_a_folder_of_files_is_loaded_by_key_unless_a_record_is_bad(spark, load, files, tmp_path):
+    load()
+    for name, content in {"good": "b;8;-\nc;9;2\n", "bad": "a;1;1\nd;many;1\n"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part").write_text(content)
+
+    def load_files(name):
+        dialect = ["--set=delimited.delimiter=;", "--set=delimited.null_token=-"]
+        return cli.main(["load-files", str(files[0]), str(tmp_path / name), *dialect])
+
+    assert load_files("good") == 0
+    with pytest.raises(PySparkException):
+        load_files("bad")
+
+    target = StoredTable(spark, str(tmp_path / "out"))
+    assert sorted_rows(target.read()) == [("a", 1111, 1), ("b", 8, None), ("c", 9, 2)]
+
+
 @pytest.mark.parametrize(
     ("overrides", "complaint"),
     [
