@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney model, estimated by aggregation and applied by a sharded join.
+"""An interpolated modified Kneser-Ney model: estimated by aggregates, applied by a sharded join.
 
 The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for
 Language Modeling" (1998):
@@ -41,6 +41,10 @@ VOCABULARY_SIZE = 4_000
 NGRAMS_PER_SHARD = 400_000
 TEXT_BYTES_PER_TASK = 64 << 20
 
+# The shards are joined in this many passes over the texts. Each pass frees its shuffle before the
+# next begins, which trades some tokenising for that many times less disk.
+PASSES = 3
+
 # The discounts of counts 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -103,30 +107,41 @@ def log_perplexities(
 
     Model and texts are sharded by an n-gram's last two tokens, so all orders are found in one
     place. Each shard meets the texts in as many pieces as keep a task's share small. The texts'
-    n-grams travel in compressed packets, at about three bytes each.
+    n-grams travel in compressed packets, at about four bytes each.
     """
     texts = texts_by_key(docs)
     shards = model.ngram_weights.count() // ngrams_per_shard + 1
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = text_bytes // (shards * text_bytes_per_task) + 1
 
+    passes = [range(first, shards, PASSES) for first in range(min(PASSES, shards))]
+    sums = stack([stored(_weighed(texts, model, some, pieces)) for some in passes])
+    mean_weight = F.sum("weight") / F.sum("tokens")
+    return sums.groupBy("key").agg((-_WEIGHT_UNIT * mean_weight).alias("log_perplexity"))
+
+
+def _weighed(texts: DataFrame, model: LanguageModel, shards: range, pieces: int) -> DataFrame:
+    """Each ``key`` with its ``weight`` and ``tokens`` in these of the ``shards.stop`` shards."""
     packets = texts.mapInArrow(
         partial(_pack_ngrams, model.vocabulary, model.order, shards),
         f"shard long, keys array<{ROW_KEY_TYPE}>, starts array<long>, grams binary",
     ).withColumn("piece", F.spark_partition_id() % pieces)
-    replicas = model.ngram_weights.withColumn(
-        "shard", F.shiftright(_ending(2) * _SCATTER, 20) % shards
-    ).withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
-    sums = (
+    shard = F.shiftright(_ending(2) * _SCATTER, 20) % shards.stop
+    replicas = (
+        model.ngram_weights.withColumn("shard", shard)
+        .where(F.col("shard") % shards.step == shards.start)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    )
+    return (
         packets.groupBy("shard", "piece")
         .cogroup(replicas.groupBy("shard", "piece"))
         .applyInArrow(
             partial(_weigh_packets, model.token_weights, model.order),
             f"key {ROW_KEY_TYPE}, weight long, tokens long",
         )
+        .groupBy("key")
+        .agg(F.sum("weight").alias("weight"), F.sum("tokens").alias("tokens"))
     )
-    mean_weight = F.sum("weight") / F.sum("tokens")
-    return sums.groupBy("key").agg((-_WEIGHT_UNIT * mean_weight).alias("log_perplexity"))
 
 
 def modified_discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -217,16 +232,18 @@ def _as_weight(factor: Column) -> Column:
 
 
 def _pack_ngrams(
-    vocabulary: Vocabulary, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, order: int, shards: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A packet per block and ``shard``: its ``grams``, whose ``keys`` they are, and from where on."""
+    """A packet per block and ``shard``: its ``grams``, and where each of its ``keys`` starts."""
     compressor = zstandard.ZstdCompressor(level=1)
     for block in text_blocks(batches, 4 * BLOCK_BYTES):
         row, grams = vocabulary.ngrams(block["text"], order)
-        if not len(grams):
+        shard = ((grams & _mask(2)) * _SCATTER >> 20) % shards.stop
+        narrow = shard.astype(np.min_scalar_type(shards.stop))
+        due = np.flatnonzero(narrow % shards.step == shards.start)
+        if not len(due):
             continue
-        shard = ((grams & _mask(2)) * _SCATTER >> 20) % shards
-        by_shard = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+        by_shard = due[np.argsort(narrow[due], kind="stable")]
         shard, row, grams = shard[by_shard], row[by_shard], grams[by_shard]
         packet_starts, _ = equal_runs(shard)
         row_starts, _ = equal_runs(shard, row)
