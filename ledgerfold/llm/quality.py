@@ -6,8 +6,9 @@ dropped, so a clean corpus stays nearly whole.
 """
 
 from dataclasses import dataclass
+from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.corpus import (
@@ -107,26 +108,42 @@ def _cutoffs(scores: DataFrame, settings: QualitySettings) -> DataFrame:
             F.count("*").alias("documents"), F.count("is_held_out").alias("held_out")
         )
     )
-    pooled = (
-        histogram.groupBy(F.lit(True).alias("language"), "bin")
-        .agg(F.sum("held_out").alias("held_out"))
-        .select(_if_at_quantile("held_out", settings.trusted_quantile, 1).alias("bin"))
-        .agg(F.min("bin"))
-        .first()[0]
+    trusted = histogram.selectExpr("language", "bin", "held_out AS documents")
+    as_one = trusted.groupBy(F.lit(True).alias("language"), "bin").agg(
+        F.sum("documents").alias("documents")
     )
+    pooled = _high_quantile(as_one, settings.trusted_quantile).where("documents > 0").first()
     if pooled is None:
         return histogram.selectExpr("language", "bin AS cutoff").limit(0)
-    reached = histogram.select(
-        "language",
-        _if_at_quantile("held_out", settings.trusted_quantile, settings.min_held_out).alias("own"),
-        _if_at_quantile("documents", settings.corpus_quantile, 1).alias("floor"),
+    own = _high_quantile(trusted, settings.trusted_quantile)
+    cutoff = F.greatest(F.coalesce("bin", F.lit(pooled.bin)), "floor").alias("cutoff")
+    return (
+        _quantiles(histogram, floor=settings.corpus_quantile)
+        .join(own.where(F.col("documents") >= max(settings.min_held_out, 1)), "language", "left")
+        .select("language", cutoff)
     )
-    cutoff = F.greatest(F.coalesce(F.min("own"), F.lit(pooled)), F.min("floor"))
-    return reached.groupBy("language").agg(cutoff.alias("cutoff"))
 
 
-def _if_at_quantile(count: str, quantile: float, min_total: int) -> Column:
-    """The ``bin``, if its language has ``min_total`` documents and that share of them up to here."""
+def _high_quantile(histogram: DataFrame, share: float) -> DataFrame:
+    """Each language's ``documents``, and the ``bin`` below which to expect a ``share`` of new ones.
+
+    A few documents cannot show their own tail: the highest of twenty is passed by one new document
+    in twenty-one. So the quantile is also extrapolated from two inner ones, and the higher counts.
+    """
+    stretch = NormalDist().inv_cdf(share) / NormalDist().inv_cdf(0.8)
+    extrapolated = F.ceil(F.col("median") + stretch * (F.col("upper") - F.col("median")))
+    return _quantiles(histogram, median=0.5, upper=0.8, seen=share).select(
+        "language", "documents", F.greatest("seen", extrapolated).alias("bin")
+    )
+
+
+def _quantiles(histogram: DataFrame, **shares: float) -> DataFrame:
+    """Each language's ``documents``, and the first bins that reach these ``shares`` of them."""
     language = Window.partitionBy("language")
-    total, so_far = F.sum(count).over(language), F.sum(count).over(language.orderBy("bin"))
-    return F.when((total >= min_total) & (so_far >= quantile * total), F.col("bin"))
+    so_far, total = (F.sum("documents").over(bins) for bins in (language.orderBy("bin"), language))
+    reached = {name: F.when(so_far >= shares[name] * total, F.col("bin")) for name in shares}
+    return (
+        histogram.withColumns(reached)
+        .groupBy("language")
+        .agg(F.sum("documents").alias("documents"), *(F.min(name).alias(name) for name in shares))
+    )
