@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators import graph_tasks
 from ledgerfold.operators.frames import stack
-from ledgerfold.operators.skew import salted_join
+from ledgerfold.operators.skew import hot_keys, join_in_pieces, salted_join
 from ledgerfold.workspace import materialize
 
 # The task functions travel with the job, so executors don't need this package installed.
@@ -72,13 +72,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     links = materialize(_both_ways(edges.where("a != b")).distinct().withColumn("length", F.lit(1)))
     starts = origins.groupBy("node").agg(F.min("origin").alias("origin"))
     routes = materialize(starts.selectExpr("*", "0 AS distance", "true AS is_improved"))
-    bypassed = []
+    hubs, bypassed = hot_keys(links, ["a"]), []
     while not (links.isEmpty() or routes.where("is_improved").isEmpty()):
         links, removed = _bypass_thin_nodes(links, seed=len(bypassed))
-        routes = _passed_on(routes, routes.where("is_improved"), stack([links, removed]))
+        routes = _passed_on(routes, routes.where("is_improved"), stack([links, removed]), hubs)
         bypassed.append(removed)
     for removed in reversed(bypassed):
-        routes = _passed_on(routes, routes, removed.selectExpr("b AS a", "a AS b", "length"))
+        routes = _passed_on(routes, routes, removed.selectExpr("b AS a", "a AS b", "length"), hubs)
     return routes.select("node", "distance", "origin")
 
 
@@ -109,9 +109,11 @@ def _bypass_thin_nodes(links: DataFrame, seed: int) -> tuple[DataFrame, DataFram
     return materialize(shortest), removed
 
 
-def _passed_on(routes: DataFrame, senders: DataFrame, links: DataFrame) -> DataFrame:
+def _passed_on(
+    routes: DataFrame, senders: DataFrame, links: DataFrame, hubs: DataFrame
+) -> DataFrame:
     """Each node's best route after ``senders`` have offered theirs along ``links``."""
-    offers = salted_join(links, senders.withColumnRenamed("node", "a"), ["a"], "b").selectExpr(
+    offers = join_in_pieces(links, senders.withColumnRenamed("node", "a"), hubs, "b").selectExpr(
         "b AS node", "distance + length AS distance", "origin", "true AS is_improved"
     )
     best = F.min(F.struct("distance", "origin", "is_improved")).alias("best")

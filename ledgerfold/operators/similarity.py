@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.frames import stack
-from ledgerfold.operators.skew import salted_join
+from ledgerfold.operators.skew import hot_keys, join_in_pieces, salted_join
 from ledgerfold.workspace import materialize
 
 # Names are compared directly only in buckets of at most this many entries.
@@ -68,10 +68,11 @@ def _similar_names(names: DataFrame, max_edits: int, bucket_size: int) -> DataFr
     )
     comparable = []
     while not (crowded := _crowded_buckets(entries, max_edits, bucket_size)).isEmpty():
-        comparable.append(entries.join(crowded, "bucket", "left_anti"))
-        worth_dividing = entries.join(crowded.where("has_anchor"), "bucket", "left_semi")
+        hot = hot_keys(entries, ["bucket"])
+        comparable.append(join_in_pieces(entries, crowded, hot, "name", "left_anti"))
+        worth_dividing = join_in_pieces(entries, crowded.where("has_anchor"), hot, "name", "semi")
         entries = materialize(_divide(worth_dividing, max_edits))
-    entries = stack([*comparable, entries])
+    entries = materialize(stack([*comparable, entries]))
 
     anchors = entries.where("is_anchor").selectExpr(
         "block", "bucket", "name AS anchor", "rest AS anchor_rest"

@@ -10,16 +10,28 @@ from ledgerfold.workspace import materialize
 # A key with more rows than this is split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
 
+# No cluster runs more tasks than this. If the hot keys would give more pieces, all are made larger.
+MAX_PIECES = 500_000
 
-def hot_keys(
-    rows: DataFrame, key: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
+
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_piece: int | None = None) -> DataFrame:
+    """All keys too large for one piece, with their number of ``pieces``, marked for broadcast."""
+    return hot_among(rows.groupBy(*key).count(), key, rows_per_piece)
+
+
+def hot_among(
+    counted: DataFrame, key: Sequence[str], rows_per_piece: int | None = None
 ) -> DataFrame:
-    """All keys too large for one piece, with their number of ``pieces``.
+    """Like ``hot_keys``, from a table that already has each key's ``count`` of rows.
 
-    The list is stored, so Spark knows its size and broadcasts it only if it is small.
+    The list has to be broadcast, since a shuffle to join it would itself gather each hot key. Every
+    listed key has more than one of the ``MAX_PIECES`` pieces, which bounds its length.
     """
-    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_piece).alias("pieces"))
-    return materialize(sizes.where("pieces > 1"))
+    pieces = F.ceil(F.col("count") / (rows_per_piece or ROWS_PER_PIECE)).alias("pieces")
+    hot = materialize(counted.select(*key, pieces).where("pieces > 1"))
+    growth = (hot.agg(F.sum("pieces")).first()[0] or 0) // MAX_PIECES + 1
+    larger = hot.withColumn("pieces", F.ceil(F.col("pieces") / growth))
+    return F.broadcast(larger.where("pieces > 1"))
 
 
 def salted_join(
@@ -37,7 +49,7 @@ def salted_join(
     handling, this also works when a side comes straight from an aggregation. ``rows`` is read
     twice, so it should be a stored table or cheap to compute.
     """
-    hot = hot_keys(rows, key, rows_per_piece or ROWS_PER_PIECE)
+    hot = hot_keys(rows, key, rows_per_piece)
     return join_in_pieces(rows, lookup, hot, spread_by, how)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Container, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -20,7 +21,13 @@ from pyspark.sql.types import StructType
 from ledgerfold.operators import merge
 from ledgerfold.operators.conform import conform, storable
 from ledgerfold.operators.frames import stack
-from ledgerfold.sources.journal import Journal, as_pattern, in_full, matching_paths
+from ledgerfold.sources.journal import (
+    ConcurrentWriteError,
+    Journal,
+    as_pattern,
+    in_full,
+    matching_paths,
+)
 from ledgerfold.workspace import materialize
 
 Notes = Mapping[str, Any] | None
@@ -122,7 +129,9 @@ class StoredTable:
         if not self.exists():
             schema = storable(schema)
             folders = [self._write(self.scan(schema, initial), partition_by)] if initial else []
-            self._publish(Version(-1, schema, partition_by, folders))
+            # If another job has started the table meanwhile, that serves as well.
+            with suppress(ConcurrentWriteError):
+                self._publish(Version(-1, schema, partition_by, folders))
         return self
 
     def record(self, notes: Notes) -> None:
@@ -213,8 +222,13 @@ class StoredTable:
         return self._publish(replace(base, key=key, patches=[*base.patches, folder]), notes)
 
     def compact(self) -> str:
-        """Rewrite the rows into one folder, which any Parquet reader can use, and return it."""
+        """Rewrite the rows into one folder, which any Parquet reader can use, and return it.
+
+        A table that is written by parts keeps them, so the folder is then only a copy.
+        """
         current = self.version()
+        if any(f"/{_PART}=" in folder for folder in current.folders):
+            return self._write(self._rows(current))
         (folder,) = self._rewrite(current, self._rows(current)).folders
         return folder
 

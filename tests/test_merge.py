@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.operators import skew
 from ledgerfold.operators.conform import conform
 from ledgerfold.operators.merge import (
     greatest_per_key,
@@ -108,3 +109,10 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_result(spark, hot_key):
 
     assert max(task_sizes) < 6000 / 4
     assert row_counts(joined) == row_counts(rows.join(lookup, "key", "left"))
+
+
+def test_when_hot_keys_are_too_many_all_pieces_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_PIECES", 20)
+    rows = spark.range(900).selectExpr("if(id < 300, -1, id % 100) AS key")
+
+    assert sorted_rows(skew.hot_keys(rows, ["key"], rows_per_piece=1)) == [(-1, 7)]

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 from ledgerfold import jobs
-from ledgerfold.operators import skew
+from ledgerfold.operators import graph_tasks, skew
 from ledgerfold.plans.expected_sql_parts import IS_VALID
 from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, POSTED_DATE, TABLE_SCHEMAS, TRANSACTIONS
 from tests.event_log import shuffled_rows_per_task
@@ -117,6 +117,7 @@ def crowded_dir(tmp_path_factory):
 )
 def test_hubs_crowded_places_and_hot_parties_are_spread(spark, crowded_dir, monkeypatch, job):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 500)
+    monkeypatch.setattr(graph_tasks, "EDGES_AT_ONCE", 1000)
     monkeypatch.setitem(SCALED_DOWN, "spark.sql.shuffle.partitions", "64")
     monkeypatch.setitem(SCALED_DOWN, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
 
