@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.skew import salted_join
+from ledgerfold.operators.skew import ROWS_PER_PIECE, salted_join
 from ledgerfold.workspace import new_folder
 
 # A side with at most this many entries of fixed width is broadcast: some tens of megabytes.
@@ -56,12 +56,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, entries: int | None = None) -> DataFrame:
-    """Mark stored ``rows`` for broadcast if they are few; otherwise the join shuffles as usual.
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are few; otherwise the join shuffles as usual.
 
-    Rows that hold lists must be measured by the lists' total number of ``entries``.
+    They are counted, and so should be stored, unless ``at_most`` bounds their number. For rows that
+    hold lists, it has to bound the lists' entries.
     """
-    entries = rows.count() if entries is None else entries
+    entries = rows.count() if at_most is None else at_most
     return F.broadcast(rows) if entries <= BROADCAST_ENTRIES else rows
 
 
@@ -77,6 +78,12 @@ def looked_up(
     return salted_join(rows, lookup, [key], spread_by, how)
 
 
+def hot_values(counted: DataFrame, key: str) -> DataFrame:
+    """The list of hot keys for ``join_in_pieces``, from a stored table of each one's ``count``."""
+    pieces = F.ceil(F.col("count") / ROWS_PER_PIECE).alias("pieces")
+    return stored(counted.select(key, pieces).where("pieces > 1"))
+
+
 def rows_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose row key is a ``key`` of the stored table ``keys``."""
     return _filter_by_keys(docs, keys, "left_semi")

@@ -72,14 +72,15 @@ def _cut(
 
     is_anchor = hashes == _sliding(np.maximum, np.pad(anchors, reach - 1), reach)
     chosen = np.sort(hashes[is_anchor])
-    times = np.searchsorted(chosen, anchors[start], "right") - np.searchsorted(chosen, anchors[start])
+    anchor = anchors[start]
+    times = np.searchsorted(chosen, anchor, "right") - np.searchsorted(chosen, anchor)
     view, bounds = memoryview(data), zip(start.tolist(), end.tolist(), strict=True)
     return pa.record_batch(
         {
             "key": keys.take(runs.row[run]),
             "start": (start - offsets[runs.row[run]]).astype(np.int32),
             "length": (end - start).astype(np.int32),
-            "anchor": anchors[start].view(np.int64),
+            "anchor": anchor.view(np.int64),
             "digest": pa.array([xxhash.xxh3_128_digest(view[a:b]) for a, b in bounds], pa.binary()),
             "recurs": times > 1,
         }
@@ -100,8 +101,8 @@ def search_shards(
 ) -> Iterator[pa.RecordBatch]:
     """Find the maximal repeats among distinct pieces, which come sorted by ``anchor``.
 
-    The suffix array gets a suffix for each window that another could equal. A piece that
-    ``is_copied`` stands for several, so it enters a second time as a whole.
+    The suffix array gets a suffix for each window that another could equal. A piece with a
+    ``count`` above one stands for several, so it enters a second time as a whole.
     """
     for pieces in _whole_shards(batches):
         first_rows, sizes = equal_runs(pieces["anchor"].to_numpy())
@@ -111,7 +112,7 @@ def search_shards(
         for shards in slices_of(np.add.reduceat(windows, first_rows), _SUFFIXES_AT_ONCE):
             rows = slice(row_bounds[shards.start], row_bounds[shards.stop])
             some = pieces[rows]
-            copied = np.flatnonzero(some["is_copied"])
+            copied = np.flatnonzero(some["count"].to_numpy() > 1)
             piece = np.append(owners_of(windows[rows]), copied)
             start = np.append(places_in(windows[rows]), np.zeros_like(copied))
             suffixes = sort_suffixes(*bytes_of(some["text"]), piece, start)

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.corpus import broadcast_if_small, looked_up, stored, texts_by_key
+from ledgerfold.llm.corpus import broadcast_if_small, hot_values, looked_up, stored, texts_by_key
 from ledgerfold.llm.passage_pieces import (
     Report,
     all_occurrences,
@@ -23,6 +23,7 @@ from ledgerfold.llm.passage_pieces import (
     search_shards,
 )
 from ledgerfold.llm.spans import let
+from ledgerfold.operators.skew import join_in_pieces
 
 MIN_BYTES = 200
 
@@ -115,7 +116,7 @@ def _repeats(
         found = _searched(pieces, min_bytes, report)
     else:
         fitting = looked_up(pieces, crowded, "anchor", "digest", "left_anti")
-        once_or_twice = F.explode(F.array_repeat("text", 1 + F.col("is_copied").cast("int")))
+        once_or_twice = F.explode(F.array_repeat("text", F.least("count", F.lit(2)).cast("int")))
         too_many = looked_up(pieces, crowded, "anchor", "digest", "left_semi").select(
             F.col("digest").alias("key"), once_or_twice.alias("text")
         )
@@ -123,7 +124,8 @@ def _repeats(
         found = _searched(fitting, min_bytes, report).unionByName(finer.distinct())
 
     in_pieces = stored(found.toDF("digest", "offset", "length", "repeat"))
-    return looked_up(copies.select("key", "start", "digest"), in_pieces, "digest", "key").selectExpr(
+    places, hot = copies.select("key", "start", "digest"), hot_values(pieces, "digest")
+    return join_in_pieces(places, in_pieces, hot, "key").selectExpr(
         "key", "start + offset AS start", "length", "repeat"
     )
 
@@ -137,20 +139,20 @@ def _pieces_with_shared_anchors(texts: DataFrame, min_bytes: int, anchor_bytes:
             f"key {key_type}, start int, length int, anchor long, digest binary, recurs boolean",
         )
     )
-    times = F.sum(1 + F.col("recurs").cast("int")).alias("times")
-    shared = stored(pieces.groupBy("anchor").agg(times).where("times > 1").select("anchor"))
-    return stored(looked_up(pieces, shared, "anchor", "key", "left_semi"))
+    times = F.sum(1 + F.col("recurs").cast("int")).alias("count")
+    shared = stored(pieces.groupBy("anchor").agg(times).where("count > 1"))
+    return stored(join_in_pieces(pieces, shared, hot_values(shared, "anchor"), "key", "left_semi"))
 
 
 def _distinct_pieces(texts: DataFrame, copies: DataFrame) -> DataFrame:
-    """One of each set of equal pieces, with its ``text`` and whether it ``is_copied``."""
-    traits = ["digest", "anchor", "length", "recurs", "is_copied"]
+    """One of each set of equal pieces, with its ``text`` and the ``count`` of the set."""
+    traits = ["digest", "anchor", "length", "recurs", "count"]
     wanted = (
         copies.groupBy("digest", "anchor", "length")
         .agg(
             F.min(F.struct("key", "start")).alias("first"),
             F.bool_and("recurs").alias("recurs"),
-            (F.count("*") > 1).alias("is_copied"),
+            F.count("*").alias("count"),
         )
         .groupBy("first.key")
         .agg(F.collect_list(F.struct("first.start", *traits)).alias("wanted"))
@@ -194,8 +196,8 @@ def _without(data: Column, ranges: Column) -> Column:
     def remaining(whole: Column) -> Column:
         starts = F.array_prepend(ranges["end"], 0)
         ends = F.array_append(ranges["start"], F.length(whole))
+        gaps = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
         # Only strings can be joined. The casts to and fro leave every byte as it is.
-        gaps = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
-        return F.array_join(gaps, "").cast("binary")
+        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
     return let(data, remaining)
