@@ -164,7 +164,7 @@ def _window_blocks(
         for reading in readings_of(block["text"]):
             for width in widths:
                 hashes = window_hashes(reading.form, width).view(np.int64) ^ reading.is_template
-                starts = np.arange(len(hashes)) if wanted is None else _passing(hashes, wanted.value)
+                starts = _passing(hashes, wanted.value) if wanted else np.arange(len(hashes))
                 yield _window_rows(block["key"], reading, hashes, starts, width)
 
 
@@ -188,6 +188,7 @@ def _window_rows(
     members = members[in_one_text & (2 * (reading.kind[members] == WORD).sum(axis=1) >= width - 2)]
     starts, lists = members[:, 0], np.arange(len(members) + 1) * width
     row, tokens = reading.row[starts], np.bincount(reading.row)
+    kinds, values = reading.kind[members.ravel()], reading.value[members.ravel()]
     return pa.record_batch(
         {
             "key": keys.take(row),
@@ -195,7 +196,7 @@ def _window_rows(
             "is_template": np.full(len(row), reading.is_template),
             "tokens": tokens[row],
             "at": starts - prefix_sums(tokens)[row],
-            "kinds": pa.ListArray.from_arrays(lists, reading.kind[members.ravel()]),
-            "values": pa.ListArray.from_arrays(lists, reading.value[members.ravel()].view(np.int64)),
+            "kinds": pa.ListArray.from_arrays(lists, kinds),
+            "values": pa.ListArray.from_arrays(lists, values.view(np.int64)),
         }
     )

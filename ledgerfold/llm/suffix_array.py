@@ -41,7 +41,7 @@ class Interval(NamedTuple):
 def sort_suffixes(
     data: np.ndarray, offsets: np.ndarray, string: np.ndarray, start: np.ndarray
 ) -> SuffixArray:
-    """Sort the suffixes at ``start`` in each ``string``. Each is copied, so strings must be short."""
+    """Sort the suffixes at ``start`` in each ``string``. They are copied, so keep them short."""
     lengths = np.diff(offsets)
     width = int(lengths.max()) + 1
     padded = np.full((len(lengths), width + int(start.max())), _TERMINATOR, np.uint8)

@@ -1,8 +1,8 @@
 """Turn texts into templates, in which numbers, names and units are typed placeholders.
 
-"Ann walks 5 km" and "Raj Patel walks twelve miles" both become "<name> walks <number> <unit>". Case,
-punctuation and white space are ignored. Capitals mark the names, so a text is also read literally,
-which still matches a copy whose case was changed.
+"Ann walks 5 km" and "Raj Patel walks twelve miles" both become "<name> walks <number> <unit>".
+Case, punctuation and white space are ignored. Capitals mark the names, so a text is also read
+literally, which still matches a copy whose case was changed.
 """
 
 import unicodedata

@@ -31,7 +31,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | Path, decoded: bool = Fa
     """Each row's ``doc_id`` and ``token_ids``; with ``decoded``, also what those decode to.
 
     No special token is added, but one that a text spells out gets its id. A null or empty text has
-    no tokens. Texts and words of any length are encoded whole, and repeated rows each by themselves.
+    no tokens. Texts and words of any length are encoded whole, and repeated rows one by one.
     """
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if decoded else "")
     model = _shared_model(docs, tokenizer_file)

@@ -38,7 +38,7 @@ class Rule(NamedTuple):
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """A small table of made-up URLs, each with its ``verdict``, to train on until you have your own.
+    """A few made-up URLs, each with its ``verdict``, to train on until you have your own.
 
     It blocks gambling, pill shops, adult sites, advertising, link farms, scams and piracy.
     """

@@ -58,7 +58,7 @@ _BYTE_KINDS = np.array([_byte_kind(bytes([value])) for value in range(256)], np.
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the frequent ``words``, the frequent ``shapes``, and how many words each has."""
+    """The frequent ``words`` as hashes, the frequent ``shapes``, and how many words each has."""
 
     words: np.ndarray
     shapes: np.ndarray
@@ -123,7 +123,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, 4 * BLOCK_BYTES):
         _, word, shape = _described_words(block["text"])
         words = pa.table({"word": word, "shape": shape})
-        counted = words.group_by(["word", "shape"], use_threads=False).aggregate([([], "count_all")])
+        grouped = words.group_by(["word", "shape"], use_threads=False)
+        counted = grouped.aggregate([([], "count_all")])
         yield from counted.rename_columns({"count_all": "count"}).to_batches()
 
 

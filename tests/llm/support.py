@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "ONE",
     "one",
     "\n\nsame line\n \nsame line\r\nsame line\n \n",
-    "no break em\u0085next\x1cfile\x00nul ﻿mark",
-    "ΟΔΟΣ İstanbul STRAẞE é é 漢字 \U0001f600\U0001f600 it's 12³",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul \ufeffmark",
+    "ΟΔΟΣ İstanbul STRAẞE e\u0301 é 漢字 \U0001f600\U0001f600 it's 12³",
     "x" * 5_000,
     "ab " * 2_000,
 ]

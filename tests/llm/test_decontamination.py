@@ -28,7 +28,8 @@ def benchmark(spark):
 
 def test_copies_and_changed_questions_are_found_and_look_alikes_are_not(spark):
     original = QUESTION.format(*ORIGINAL)
-    changed = QUESTION.format("Raj Patel", "2.5miles", "1,200", "he", "twenty-one", "Li", "Raj Patel")
+    values = "Raj Patel", "2.5miles", "1,200", "he", "twenty-one", "Li", "Raj Patel"
+    changed = QUESTION.format(*values)
     expected = {
         original: [(1, False)],
         original.upper().replace(" ", "!!\n"): [(1, False)],
@@ -79,8 +80,8 @@ def test_the_report_matches_a_search_for_every_item_in_every_document(spark, sam
     rows = in_id_order(contamination_report(spark, sample_dir))
 
     found = {(row["doc_id"], m["item_id"]) for row in rows for m in json.loads(row["matches"])}
-    assert found == set(rows_of(query(sample_dir, searched)))
-    assert {row["doc_id"] for row in rows if row["contaminated"]} == {doc for doc, _ in found} != set()
+    assert found == set(rows_of(query(sample_dir, searched))) != set()
+    assert {row["doc_id"] for row in rows if row["contaminated"]} == {doc for doc, _ in found}
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

@@ -85,7 +85,7 @@ def test_checksums_confirm_and_context_adjusts_the_score(spark):
 
 def test_masking_replaces_spans_and_nothing_else(spark):
     expected = {
-        "﻿\U0001f600 ann@example.org﻿ é 10.0.0.1": "﻿\U0001f600 [EMAIL]﻿ é [IP]",
+        "\ufeff\U0001f600 ann@example.org\ufeffé10.0.0.1": "\ufeff\U0001f600 [EMAIL]\ufeffé[IP]",
         "ann@10.0.0.1.example.org, too": "[EMAIL], too",
         "ann@example.org+1 555 555 0100": "[EMAIL][PHONE]",
         "10.0.0.1 " * 20_000: "[IP] " * 20_000,

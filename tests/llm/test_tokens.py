@@ -67,10 +67,11 @@ def test_a_byte_level_model_gives_every_text_back(spark, awkward_texts, byte_lev
 
 def test_decoding_skips_what_is_no_token(spark, byte_level_file):
     lists = [(1, None), (2, []), (3, [64, None, -1, 10**6, 65]), (4, [127])]
+    encoded = frame(spark, "doc_id long, token_ids array<int>", *lists)
 
-    decoded = decode_tokens(frame(spark, "doc_id long, token_ids array<int>", *lists), byte_level_file)
+    decoded = decode_tokens(encoded, byte_level_file)
 
-    assert [row["decoded"] for row in in_id_order(decoded)] == ["", "", "ab", "�"]
+    assert [row["decoded"] for row in in_id_order(decoded)] == ["", "", "ab", "\ufffd"]
 
 
 def test_merges_go_by_rank_then_from_the_left_and_skip_stale_entries():

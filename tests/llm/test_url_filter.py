@@ -1,4 +1,4 @@
-"""URL rules against plain string handling, and the model on held-out URLs. All hosts are made up."""
+"""URL rules against plain string handling, and the model on held-out URLs. Hosts are made up."""
 
 import re
 
@@ -63,10 +63,10 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark, model):
         cheap-replica.example.org/watches
     """.split()
     allowed = """
-        village-archive.example.org/maps chemistry.example.net/lectures/4 orchestra.example.com/season
+        village-archive.example.org/maps chemistry.example.net/lectures/4
         ferry-times.example.net/en/77 knitting.example.org/patterns zeitung.example.com/de/kultur
         manual.example.org/chapter-2.html observatory.example.net/ bakery.example.com/bread
-        court-records.example.org/2020
+        court-records.example.org/2020 orchestra.example.com/season
     """.split()
 
     judged = judge_urls(pages(spark, [f"https://{url}" for url in blocked + allowed]), model)
