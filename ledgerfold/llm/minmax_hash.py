@@ -79,16 +79,17 @@ def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
 def sketch_blocks(
     shingle_words: int, bands: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each ``key`` with its set's size, a ``digest`` of the whole set, and its ``buckets``."""
+    """Each ``key`` with its set's size, its ``buckets``, and unless it is empty its ``digest``."""
     multipliers = permutations(bands * PERMUTATIONS_PER_BAND)
     for block in text_blocks(batches):
         sets = list(shingle_sets(block["text"], shingle_words))
         buckets = band_buckets(np.array([signature(own, multipliers) for own in sets]), bands)
+        digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
         yield pa.record_batch(
             {
                 "key": block["key"],
                 "n_shingles": [len(own) for own in sets],
-                "digest": [xxhash.xxh3_128_digest(own) for own in sets],
+                "digest": pa.array(digests, pa.binary()),
                 "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
             }
         )

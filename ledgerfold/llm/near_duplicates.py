@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.corpus import (
     ROW_KEY_TYPE,
     broadcast_if_small,
-    looked_up,
     rows_in,
     rows_not_in,
     stored,
@@ -25,7 +24,7 @@ from ledgerfold.llm.corpus import (
 )
 from ledgerfold.llm.minmax_hash import bands_for, shingle_blocks, sketch_blocks
 from ledgerfold.operators.graph import connected_components
-from ledgerfold.operators.skew import salted_join
+from ledgerfold.operators.skew import hot_among, hot_keys, join_in_pieces, salted_join
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -90,26 +89,27 @@ def _grouped_rows(
             f"key {ROW_KEY_TYPE}, n_shingles long, digest binary, buckets array<long>",
         )
     )
+    copies = F.count("*").alias("count")
     nodes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(_first_key().alias("key"), F.first("buckets").alias("buckets"))
+        .agg(_first_key().alias("key"), F.first("buckets").alias("buckets"), copies)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _shared_buckets(nodes)
-    involved = stored(nodes.select("key", "node").join(members, "node", "left_semi"))
+    members, hot_buckets = _shared_buckets(nodes)
+    involved = nodes.select("key", "node").join(members, "node", "left_semi")
     sets = stored(
-        texts.join(broadcast_if_small(involved), "key")
+        texts.join(broadcast_if_small(involved, at_most=nodes.count()), "key")
         .mapInArrow(partial(shingle_blocks, shingle_words), "node long, shingles array<long>")
         .dropDuplicates(["node"])
     )
-    components = _components(members, sets, Fraction(str(similarity)))
+    components = _components(members, hot_buckets, sets, Fraction(str(similarity)))
 
-    placed = _with_component(nodes.drop("buckets"), components)
-    firsts = stored(placed.groupBy("component").agg(_first_key().alias("first_key")))
-    names = stored(looked_up(placed, firsts, "component", "node").select("digest", "first_key"))
-    return looked_up(sketches.drop("buckets"), names, "digest", "key", "left").select(
-        "key", "n_shingles", F.coalesce("first_key", "key").alias("first_key")
+    firsts = nodes.join(components, "node").groupBy("component").agg(_first_key().alias("first"))
+    linked = salted_join(components, firsts, ["component"], "node")
+    names = nodes.join(linked, "node", "left").selectExpr("digest", "nvl(first, key) AS first")
+    return join_in_pieces(sketches, names, hot_among(nodes, ["digest"]), "key", "left").selectExpr(
+        "key", "n_shingles", "nvl(first, key) AS first_key"
     )
 
 
@@ -117,51 +117,46 @@ def _first_key() -> Column:
     return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    linked = rows.join(broadcast_if_small(components), "node", "left")
-    return linked.withColumn("component", F.coalesce("component", "node"))
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` in each ``bucket`` that it shares, and the list of hot buckets.
 
-
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares, with its ``centrality``.
-
-    That is the total size of those buckets. It is highest for the text that the others derive from.
+    A node's ``centrality`` is the total size of its buckets. It is highest for the text that the
+    others derive from.
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = stored(members.groupBy("bucket").count().where("count > 1"))
+    hot = hot_among(sizes, ["bucket"])
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    return stored(looked_up(members, sizes, "bucket", "node").select("node", "bucket", centrality))
+    shared = join_in_pieces(members, sizes, hot, "node").select("node", "bucket", centrality)
+    return stored(shared), hot
 
 
-def _components(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _components(
+    members: DataFrame, hot_buckets: DataFrame, sets: DataFrame, similarity: Fraction
+) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     most_central = F.max_by("node", F.struct("centrality", "node")).alias("centre")
-    centres = stored(members.groupBy("bucket").agg(most_central))
-    spokes = looked_up(members, centres, "bucket", "node").where("node != centre")
-    links = _confirmed(spokes.selectExpr("node AS a", "centre AS b"), sets, similarity)
-    components = stored(connected_components(links))
+    centres = members.groupBy("bucket").agg(most_central)
+    spokes = join_in_pieces(members, centres, hot_buckets, "node")
+    pairs = spokes.selectExpr("node AS a", "centre AS b").where("a != b")
+    components = stored(connected_components(_confirmed(pairs, sets, similarity)))
 
-    undecided = _undecided_nodes(_with_component(members, components))
+    placed = members.join(components, "node", "left").selectExpr(
+        "node", "bucket", "nvl(component, node) AS component"
+    )
+    divided = _in_several_components(placed, "bucket")
+    undecided = join_in_pieces(placed, divided, hot_buckets, "node", "left_semi")
+    undecided = stored(sets.join(undecided.select("node", "component").distinct(), "node"))
     if undecided.isEmpty():
         return components
-    pairs = _pairs_across_components(sets.join(broadcast_if_small(undecided), "node"), similarity)
-    bridges = _confirmed(pairs, sets, similarity)
-    if bridges.isEmpty():
-        return components
+    bridges = _confirmed(_pairs_across_components(undecided, similarity), sets, similarity)
     return stored(connected_components(bridges.union(components)))
 
 
-def _undecided_nodes(members: DataFrame) -> DataFrame:
-    """Each ``node``, with its ``component``, that shares a bucket with another component."""
-    divided = stored(_in_several_components(members, "bucket"))
-    inside = looked_up(members, divided, "bucket", "node", "left_semi")
-    return stored(inside.select("node", "component").distinct())
-
-
 def _in_several_components(rows: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that occur in more than one component, with their ``frequency``."""
+    """The values of ``column`` that occur in more than one component, with their ``count``."""
     is_shared = (F.min("component") != F.max("component")).alias("is_shared")
-    counted = rows.groupBy(column).agg(F.count("*").alias("frequency"), is_shared)
+    counted = rows.groupBy(column).agg(F.count("*").alias("count"), is_shared)
     return counted.where("is_shared").drop("is_shared")
 
 
@@ -178,10 +173,10 @@ def _pairs_across_components(sets: DataFrame, similarity: Fraction) -> DataFrame
         "node", "component", _size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     frequencies = stored(_in_several_components(entries, "shingle"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     remaining, size = F.col("remaining"), F.col("size")
     prefixes = stored(
-        looked_up(entries, frequencies, "shingle", "node")
+        join_in_pieces(entries, frequencies, hot_among(frequencies, ["shingle"]), "node")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
         .where(remaining * similarity.denominator >= size * similarity.numerator)
     )
@@ -194,25 +189,23 @@ def _pairs_across_components(sets: DataFrame, similarity: Fraction) -> DataFrame
     )
     sizes = F.col("a_size") + F.greatest("a_size", "size")
     could_link = _is_enough(F.least("a_left", "remaining"), sizes, similarity)
-    requests = stored(
-        salted_join(askers, holders, ["shingle"], "a", rows_per_piece=_PAIRS_PER_PIECE)
+    hot = hot_keys(prefixes, ["shingle"], _PAIRS_PER_PIECE)
+    requests = (
+        join_in_pieces(askers, holders, hot, "a")
         .where((F.col("a_component") != F.col("component")) & could_link)
-        .select("shingle", "component", "a", "a_left", "a_size")
-    )
-    answers = salted_join(
-        prefixes, requests, ["shingle", "component"], "node", rows_per_piece=_PAIRS_PER_PIECE
-    )
-    return answers.where(F.expr("(a_size, a) < (size, node)") & could_link).selectExpr(
-        "a", "node AS b"
+        .selectExpr("shingle", "component AS asked", "a", "a_left", "a_size")
     )
+    is_answer = F.expr("component = asked AND (a_size, a) < (size, node)") & could_link
+    answers = join_in_pieces(prefixes, requests, hot, "node").where(is_answer)
+    return answers.selectExpr("a", "node AS b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose full sets are similar enough."""
     pairs = stored(pairs.distinct())
+    hot = hot_keys(pairs.selectExpr("explode(array(a, b)) AS node"), ["node"], _PAIRS_PER_PIECE)
     for end, other in ("ab", "ba"):
-        own_sets = sets.toDF(end, f"{end}_set")
-        pairs = salted_join(pairs, own_sets, [end], other, rows_per_piece=_PAIRS_PER_PIECE)
+        pairs = join_in_pieces(pairs, sets.toDF(end, f"{end}_set"), hot.toDF(end, "pieces"), other)
     overlap = _size(F.array_intersect("a_set", "b_set"))
     is_link = _is_enough(overlap, _size("a_set") + _size("b_set"), similarity)
     return stored(pairs.where(is_link).select("a", "b"))

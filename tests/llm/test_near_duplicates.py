@@ -10,6 +10,7 @@ from ledgerfold.llm import corpus
 from ledgerfold.llm.minmax_hash import permutations, signature
 from ledgerfold.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from ledgerfold.llm.queries import near_duplicate_report
+from ledgerfold.operators import skew
 from tests.event_log import shuffled_rows_per_task
 from tests.llm.support import (
     ODD_TEXTS,
@@ -76,6 +77,7 @@ def test_the_report_matches_comparing_all_pairs(spark, sample_dir, tmp_path):
 
 def test_five_word_shingles_match_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_ENTRIES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2)
     texts = [*texts_near_the_threshold(), *ODD_TEXTS]
 
     with session_settings(spark, FIXED_SHUFFLES):
