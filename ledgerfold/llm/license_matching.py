@@ -109,7 +109,7 @@ class LicenseMatcher:
         self._stride = 2 * max((len(each.words) for each in self._dictionaries), default=1)
 
     def findings(self, text: str) -> list[Finding]:
-        """The notices in order. Of those that overlap, the one with most agreement stays."""
+        """The notices in order. Overlaps go to the most agreement, then to the better rank."""
         confirmed = [
             rated
             for block in self._blocks(text)
@@ -117,7 +117,7 @@ class LicenseMatcher:
             for rated in _occurrences(dictionary, saved_bytes, block)
         ]
         chosen, taken = [], set()
-        for _, finding in sorted(confirmed, key=lambda rated: (-rated[0], rated[1])):
+        for _, finding in sorted(confirmed, key=lambda rated: -rated[0]):
             if taken.isdisjoint(range(finding.start, finding.end)):
                 taken.update(range(finding.start, finding.end))
                 chosen.append(finding)

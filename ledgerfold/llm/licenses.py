@@ -45,8 +45,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
     A finding names the ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes``
     that proposed it, and how its wording compares: ``similarity``, ``missing_words`` and
     ``added_words``. Of overlapping notices the one that agrees in most words is reported, and in a
-    tie the first by name. A null or empty text has no findings. Long texts are searched whole, and
-    repeated rows each by themselves. A template without a cue word raises ValueError.
+    tie the one that compressed better. A template without a cue word raises ValueError.
+
+    A null or empty text has no findings. Long texts are searched whole, and repeated rows each by
+    themselves. An empty table gives no rows, and other columns are ignored.
     """
     templates = standard_templates() if templates is None else list(templates)
     for template in templates:
