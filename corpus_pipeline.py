@@ -1,7 +1,9 @@
 """Turn raw documents into tokens for training: filter, deduplicate, decontaminate, mask, encode.
 
 Each stage takes the session, all documents that the stage before has kept, and the data folder.
-All but the last return the columns of the documents.
+All but the last return the columns that they got, whatever further ones there are and however they
+are named. An empty table stays empty. Texts of any length are processed whole, and nulls in other
+columns are passed through. Repeated rows share one fate, until deduplication leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -44,6 +44,7 @@ def find_contamination(
     Null and empty texts match nothing, on either side. Long texts are searched whole. Repeated rows
     get the same result, and a repeated item is matched once. A window that recurs within an item
     counts at its first place only, so an item that just repeats a few words matches nothing.
+    An empty table gives no rows, and other columns are ignored.
     """
     match = F.struct("item_id", "coverage", "is_reparameterised")
     found = _items_held(docs, benchmark, min_matched_tokens)

@@ -51,6 +51,7 @@ def find_near_duplicates(
     A text of fewer words than a shingle has them as its only shingle. A null or blank text has none
     and is linked with nothing. Long texts are compared whole. Repeated rows get the same result,
     and a null ``doc_id`` names a component only if that has no other.
+    An empty table gives no rows, and other columns are ignored.
     """
     own_id, component_id = F.col("key.doc_id"), F.col("first_key.doc_id")
     return _grouped_rows(docs, shingle_words, similarity, miss_probability).select(

@@ -113,6 +113,7 @@ def find_personal_data(
     Spans are in order of start, and ties in the order of ``recognizers``. Those of one kind never
     overlap, and a match that fails its validator is not searched again. A null or empty text has
     no spans. Texts of any length are searched whole, and repeated rows each by themselves.
+    An empty table gives no rows, and other columns are ignored.
     """
     return docs.select(doc_id(), _spans(recognizers, min_score).alias("spans"))
 

@@ -55,6 +55,7 @@ def measure_repetition(
 
     A null or empty text has zero everywhere and is not repetitive, nor is a text exactly at a
     limit. Texts of any length are measured whole, and repeated rows each by themselves.
+    An empty table gives no rows, and other columns are ignored.
     """
     lengths = sorted(max_ngram_shares)
     names = [*_COUNTS, *(f"{name}_{n}" for n in lengths for name in ("repeat_words", "dup_chars"))]

@@ -70,6 +70,7 @@ def find_secrets(
 
     Spans are in order of start, and ties in the order of the kinds above. A null or empty text has
     no spans. Texts of any length are searched whole, and repeated rows each by themselves.
+    An empty table gives no rows, and other columns are ignored.
     """
     text = whole_text()
     assignments = F.filter(

@@ -32,6 +32,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | Path, decoded: bool = Fa
 
     No special token is added, but one that a text spells out gets its id. A null or empty text has
     no tokens. Texts and words of any length are encoded whole, and repeated rows one by one.
+    An empty table gives no rows, and other columns are ignored.
     """
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if decoded else "")
     model = _shared_model(docs, tokenizer_file)

@@ -72,7 +72,8 @@ def judge_urls(
     fragment. Both are empty for a null ``url`` or one without ``://``. The longest rule that fits
     decides, and of equally long ones the first. Without a rule, ``rule`` is null and the model
     blocks from ``block_probability`` on. Long URLs are read whole, and repeated rows each by
-    themselves. A null ``page_id`` is passed through, and other columns are ignored.
+    themselves. A null ``page_id`` is passed through.
+    An empty table gives no rows, and other columns are ignored.
     """
     scored = model.transform(_with_features(pages.select("page_id", *_host_and_path())))
     probability = vector_to_array(F.col("probability"))[1]
