@@ -37,9 +37,13 @@ from ledgerfold.operators.frames import stack
 ORDER = 3
 VOCABULARY_SIZE = 4_000
 
-# A task joins one shard of about so many n-grams with its share of about so much text.
-NGRAMS_PER_SHARD = 400_000
-TEXT_BYTES_PER_TASK = 64 << 20
+# A task joins one shard, of at most so many n-grams, with its share of about so much text.
+NGRAMS_PER_SHARD = 2_000_000
+TEXT_BYTES_PER_TASK = 128 << 20
+
+# Each shard sends back a partial sum per document. So more text gets more tasks per shard, and the
+# shards stay this few for as long as they fit in memory.
+MIN_SHARDS = 24
 
 # The shards are joined in this many passes over the texts. Each pass frees its shuffle before the
 # next begins, which trades some tokenising for that many times less disk.
@@ -110,11 +114,11 @@ def log_perplexities(
     n-grams travel in compressed packets, at about four bytes each.
     """
     texts = texts_by_key(docs)
-    shards = model.ngram_weights.count() // ngrams_per_shard + 1
+    shards = max(model.ngram_weights.count() // ngrams_per_shard + 1, MIN_SHARDS)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = text_bytes // (shards * text_bytes_per_task) + 1
 
-    passes = [range(first, shards, PASSES) for first in range(min(PASSES, shards))]
+    passes = [range(first, shards, PASSES) for first in range(PASSES)]
     sums = stack([stored(_weighed(texts, model, some, pieces)) for some in passes])
     mean_weight = F.sum("weight") / F.sum("tokens")
     return sums.groupBy("key").agg((-_WEIGHT_UNIT * mean_weight).alias("log_perplexity"))
