@@ -8,7 +8,7 @@ dropped, so a clean corpus stays nearly whole.
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.corpus import (
@@ -27,7 +27,8 @@ from ledgerfold.llm.kneser_ney import (
     train_language_model,
 )
 
-# Quantiles are read off a histogram of all log perplexities, with so many bins to each unit.
+# Log perplexities are put in so many bins to each unit. An exact quantile of all documents then
+# needs only a count per bin, which every task can keep.
 _BINS_PER_UNIT = 1000
 
 
@@ -36,9 +37,9 @@ class QualitySettings:
     """How the model is trained and where it cuts.
 
     One in ``held_out_one_in`` trusted documents is left out of training. A language's cutoff is the
-    ``trusted_quantile`` of these, taken over all languages if it has fewer than ``min_held_out``.
-    It is never below the ``corpus_quantile`` of all its documents, which spares a language that
-    the trusted text lacks from being dropped whole.
+    ``trusted_quantile`` of these. With fewer than ``min_held_out`` it takes the highest of other
+    languages' cutoffs, or if none has enough, that of all together. It is never below the
+    ``corpus_quantile`` of all its documents, which spares a language that the trusted text lacks.
     """
 
     order: int = ORDER
@@ -96,54 +97,30 @@ def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> D
         .join(log_perplexities(docs, model), "key", "left")
         .withColumn("bin", F.ceil(F.col("log_perplexity") * _BINS_PER_UNIT))
     )
-    cutoffs = stored(_cutoffs(scores.where(F.isnotnull("bin")), settings))
+    cutoffs = _cutoffs(scores.where(F.isnotnull("bin")), settings)
     is_kept = F.coalesce(F.col("bin") <= F.col("cutoff"), F.isnotnull("bin"))
     return looked_up(scores, cutoffs, "language", "key", "left").withColumn("kept", is_kept)
 
 
 def _cutoffs(scores: DataFrame, settings: QualitySettings) -> DataFrame:
     """The last bin that each ``language`` keeps, as its ``cutoff``."""
-    histogram = stored(
-        scores.groupBy("language", "bin").agg(
-            F.count("*").alias("documents"), F.count("is_held_out").alias("held_out")
-        )
-    )
-    trusted = histogram.selectExpr("language", "bin", "held_out AS documents")
-    as_one = trusted.groupBy(F.lit(True).alias("language"), "bin").agg(
-        F.sum("documents").alias("documents")
-    )
-    pooled = _high_quantile(as_one, settings.trusted_quantile).where("documents > 0").first()
-    if pooled is None:
-        return histogram.selectExpr("language", "bin AS cutoff").limit(0)
-    own = _high_quantile(trusted, settings.trusted_quantile)
-    cutoff = F.greatest(F.coalesce("bin", F.lit(pooled.bin)), "floor").alias("cutoff")
-    return (
-        _quantiles(histogram, floor=settings.corpus_quantile)
-        .join(own.where(F.col("documents") >= max(settings.min_held_out, 1)), "language", "left")
-        .select("language", cutoff)
-    )
+    trusted = _high_quantile(F.when(F.col("is_held_out"), F.col("bin")), settings.trusted_quantile)
+    own = F.when(F.count("is_held_out") >= settings.min_held_out, trusted).alias("own")
+    floor = F.floor(F.percentile("bin", settings.corpus_quantile)).alias("floor")
+    languages = stored(scores.groupBy("language").agg(own, floor))
+    (fallback,) = languages.agg(F.max("own")).first()
+    if fallback is None:
+        (fallback,) = scores.agg(trusted).first()
+    cutoff = F.greatest(F.coalesce("own", F.lit(fallback)), "floor")
+    return languages.select("language", cutoff.alias("cutoff")).where(F.lit(fallback is not None))
 
 
-def _high_quantile(histogram: DataFrame, share: float) -> DataFrame:
-    """Each language's ``documents``, and the ``bin`` below which to expect a ``share`` of new ones.
+def _high_quantile(bins: Column, share: float) -> Column:
+    """The bin below which to expect a ``share`` of new documents like these.
 
     A few documents cannot show their own tail: the highest of twenty is passed by one new document
     in twenty-one. So the quantile is also extrapolated from two inner ones, and the higher counts.
     """
+    median, upper, seen = (F.percentile(bins, each) for each in (0.5, 0.8, share))
     stretch = NormalDist().inv_cdf(share) / NormalDist().inv_cdf(0.8)
-    extrapolated = F.ceil(F.col("median") + stretch * (F.col("upper") - F.col("median")))
-    return _quantiles(histogram, median=0.5, upper=0.8, seen=share).select(
-        "language", "documents", F.greatest("seen", extrapolated).alias("bin")
-    )
-
-
-def _quantiles(histogram: DataFrame, **shares: float) -> DataFrame:
-    """Each language's ``documents``, and the first bins that reach these ``shares`` of them."""
-    language = Window.partitionBy("language")
-    so_far, total = (F.sum("documents").over(bins) for bins in (language.orderBy("bin"), language))
-    reached = {name: F.when(so_far >= shares[name] * total, F.col("bin")) for name in shares}
-    return (
-        histogram.withColumns(reached)
-        .groupBy("language")
-        .agg(F.sum("documents").alias("documents"), *(F.min(name).alias(name) for name in shares))
-    )
+    return F.ceil(F.greatest(seen, median + stretch * (upper - median)))
