@@ -53,7 +53,8 @@ def _contract(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
         .hint("rebalance", "a")
         # The more edges a task sees, the more it contracts. So each is given about a full portion.
         .coalesce(2 * edge_count // graph_tasks.EDGES_AT_ONCE + 1)
-        .sortWithinPartitions("a")
+        # A task that has to be run again then cuts the same portions, and finds the same roots.
+        .sortWithinPartitions("a", "b")
         .withColumns(ranks)
         .mapInArrow(graph_tasks.find_roots, f"node {node_type}, root {node_type}")
         .groupBy("node")
