@@ -6,6 +6,8 @@ with the block word by word, because licenses that compress alike can differ in
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from typing import NamedTuple
@@ -18,9 +20,6 @@ CUES = (
     r"|creative\W+commons|apache|[al]?gpl|mpl\b|cc\W+by|cc0)"
 )
 
-# A block reaches this many characters beyond its cues.
-MARGIN = 300
-
 # Spellings that mean the same in a notice, and words that mean nothing there.
 SYNONYMS = {
     "licence": "license",
@@ -92,7 +91,7 @@ class _Dictionary:
 
     def __init__(self, template: Template) -> None:
         self.license = template.license
-        self.words = [word.spelling for word in _words(template.text, 0, len(template.text))]
+        self.words = [word.spelling for word in _words(template.text)]
         content = _as_bytes(self.words)
         self.size = len(content)
         self.compress = _compressor(
@@ -105,17 +104,24 @@ class LicenseMatcher:
 
     def __init__(self, templates: Sequence[Template]) -> None:
         self._plain = _compressor(None)
-        self._dictionaries = [_Dictionary(template) for template in templates]
-        self._stride = 2 * max((len(each.words) for each in self._dictionaries), default=1)
+        # A block reaches so many words to either side of its cue that it has room for the template.
+        # Templates of like length share their blocks.
+        self._by_reach = defaultdict(list)
+        for dictionary in map(_Dictionary, templates):
+            reach = 1 << int(len(dictionary.words) / MIN_SIMILARITY).bit_length()
+            self._by_reach[reach].append(dictionary)
 
     def findings(self, text: str) -> list[Finding]:
         """The notices in order. Overlaps go to the most agreement, then to the better rank."""
-        confirmed = [
-            rated
-            for block in self._blocks(text)
-            for dictionary, saved_bytes in self._winners(block)
-            for rated in _occurrences(dictionary, saved_bytes, block)
-        ]
+        cue_starts = [cue.start() for cue in _CUE.finditer(text)]
+        words = _words(text) if cue_starts else []
+        confirmed = []
+        for start in cue_starts:
+            cue = bisect_left(words, start, key=lambda word: word.start)
+            for reach, dictionaries in self._by_reach.items():
+                block = slice(max(cue - reach, 0), cue + reach)
+                for winner, saved_bytes in self._winners(dictionaries, words[block]):
+                    confirmed += _occurrences(winner, saved_bytes, words, block)
         chosen, taken = [], set()
         for _, finding in sorted(confirmed, key=lambda rated: -rated[0]):
             if taken.isdisjoint(range(finding.start, finding.end)):
@@ -123,24 +129,13 @@ class LicenseMatcher:
                 chosen.append(finding)
         return sorted(chosen, key=lambda finding: finding.start)
 
-    def _blocks(self, text: str) -> Iterator[list[_Word]]:
-        """The words around the cues. Long stretches come in blocks that overlap by half."""
-        stretches = []
-        for cue in _CUE.finditer(text):
-            if stretches and cue.start() - MARGIN <= stretches[-1][1]:
-                stretches[-1][1] = cue.end() + MARGIN
-            else:
-                stretches.append([max(cue.start() - MARGIN, 0), cue.end() + MARGIN])
-        for start, end in stretches:
-            words = _words(text, start, end)
-            for first in range(0, max(len(words) - self._stride, 1), self._stride):
-                yield words[first : first + 2 * self._stride]
-
-    def _winners(self, block: list[_Word]) -> list[tuple[_Dictionary, int]]:
+    def _winners(
+        self, dictionaries: list[_Dictionary], block: list[_Word]
+    ) -> list[tuple[_Dictionary, int]]:
         """The templates that shrink the block enough, best first, with the bytes they save."""
         data = _as_bytes([word.spelling for word in block])
         size = len(self._plain.compress(data))
-        savings = [(each, size - len(each.compress(data))) for each in self._dictionaries]
+        savings = [(each, size - len(each.compress(data))) for each in dictionaries]
         ranked = sorted(savings, key=lambda pair: -pair[1] / pair[0].size)
         return [(each, saved) for each, saved in ranked if saved >= MIN_SAVING * each.size]
 
@@ -150,8 +145,8 @@ def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.Z
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _words(text: str, start: int, end: int) -> list[_Word]:
-    found = ((match[0].lower(), match) for match in _WORD.finditer(text, start, end))
+def _words(text: str) -> list[_Word]:
+    found = ((match[0].lower(), match) for match in _WORD.finditer(text))
     return [
         _Word(SYNONYMS.get(word, word).removesuffix(".0"), *match.span())
         for word, match in found
@@ -164,10 +159,10 @@ def _as_bytes(words: Sequence[str]) -> bytes:
 
 
 def _occurrences(
-    template: _Dictionary, saved_bytes: int, block: list[_Word]
+    template: _Dictionary, saved_bytes: int, words: list[_Word], block: slice
 ) -> Iterator[tuple[int, Finding]]:
     """Where the block has the template's wording, each with its agreeing less differing words."""
-    spellings = [word.spelling for word in block]
+    spellings = [word.spelling for word in words[block]]
     present = set(spellings)
     if sum(word in present for word in template.words) < MIN_SIMILARITY * len(template.words):
         return
@@ -184,18 +179,19 @@ def _occurrences(
     similarity = len(in_template) / (len(template.words) + len(added))
     is_another = not DECISIVE_WORDS.isdisjoint(missing + added)
     is_another |= any(word[0].isdigit() for word in missing)
-    is_denied = first > 0 and spellings[first - 1] in NEGATIONS and _is_close(block, first)
-    if similarity >= MIN_SIMILARITY and not is_another and not is_denied:
-        span = block[first].start, block[stop - 1].end
+    first, stop = block.start + first, block.start + stop
+    if similarity >= MIN_SIMILARITY and not is_another and not _is_denied(words, first):
+        span = words[first].start, words[stop - 1].end
         finding = Finding(template.license, *span, saved_bytes, similarity, missing, added)
         yield len(in_template) - len(missing) - len(added), finding
-    yield from _occurrences(template, saved_bytes, block[:first])
-    yield from _occurrences(template, saved_bytes, block[stop:])
+    yield from _occurrences(template, saved_bytes, words, slice(block.start, first))
+    yield from _occurrences(template, saved_bytes, words, slice(stop, block.stop))
 
 
-def _is_close(block: list[_Word], at: int) -> bool:
-    """Whether just one character, and so no sentence end, parts a word from the one before."""
-    return block[at].start - block[at - 1].end == 1
+def _is_denied(words: list[_Word], at: int) -> bool:
+    """Whether a negation stands right before a word, with no sentence end between the two."""
+    before = words[at - 1]
+    return before.spelling in NEGATIONS and before.end + 1 == words[at].start
 
 
 def _densest(runs: list[Match]) -> list[Match]:
