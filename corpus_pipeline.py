@@ -6,6 +6,8 @@ are named. An empty table stays empty. Texts of any length are processed whole,
 columns are passed through. Repeated rows share one fate, until deduplication leaves one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerfold.llm.personal_data import mask_personal_data
 from ledgerfold.llm.quality import drop_low_quality
 from ledgerfold.llm.queries import default_tokenizer_file, trusted_ids
 from ledgerfold.llm.tokens import encode_texts
+from ledgerfold.session import build_session
 from ledgerfold.sources.tables import read_table
 from ledgerfold.workspace import materialize
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the input tables")
+    parser.add_argument("output_dir", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)

@@ -2,9 +2,9 @@
 
 import pytest
 
+from ledgerfold.llm.__main__ import main
 from ledgerfold.llm.license_matching import LicenseMatcher, Template
 from ledgerfold.llm.licenses import find_licenses, standard_templates
-from ledgerfold.llm.queries import license_report
 from tests.llm.support import documents, in_id_order, prose, sample_texts
 
 SAMPLE_NOTICES = {
@@ -25,9 +25,10 @@ def full_wording(license):
     return max((t.text for t in standard_templates() if t.license == license), key=len)
 
 
-def test_the_report_matches_a_search_for_the_samples_notices(spark, sample_dir):
-    rows = in_id_order(license_report(spark, sample_dir))
+def test_the_report_matches_a_search_for_the_samples_notices(spark, sample_dir, tmp_path):
+    main(["license_report", sample_dir, f"{tmp_path}/report"])
 
+    rows = in_id_order(spark.read.parquet(f"{tmp_path}/report"))
     assert [row["licenses"] for row in rows] == [
         ",".join(name for name, notice in SAMPLE_NOTICES.items() if notice in text)
         for text in sample_texts(sample_dir)
@@ -38,7 +39,7 @@ def test_every_template_is_found_as_itself_in_other_layouts(matcher):
     for number, template in enumerate(standard_templates()):
         as_comment = template.text.upper().replace(" ", "\n * ")
         for notice in (template.text, as_comment):
-            found = matcher.findings(f"{prose(number)}\n{notice}\n{prose(-number)}")
+            found = matcher.findings(f"{prose(number, 400)}\n{notice}\n{prose(-number)}")
             assert [finding.license for finding in found] == [template.license], notice
 
 
