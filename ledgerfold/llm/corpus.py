@@ -1,6 +1,6 @@
 """How the operators read documents, store their steps and join findings back to the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.skew import ROWS_PER_PIECE, salted_join
@@ -12,6 +12,7 @@ BROADCAST_ENTRIES = 500_000
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -31,14 +32,25 @@ def row_key() -> Column:
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, for operators that judge each row by itself."""
+    _use_small_batches(docs.sparkSession)
     return docs.select(doc_id(), whole_text().alias("text"))
 
 
 def texts_by_key(docs: DataFrame) -> DataFrame:
     """Just ``key`` and ``text``, for operators that join their findings back to the rows."""
+    _use_small_batches(docs.sparkSession)
     return docs.select(row_key().alias("key"), whole_text().alias("text"))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 8 MB at a time, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the JVM's heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
