@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.delimited import DEFAULT_DIALECT, Dialect, encode_record
-from ledgerfold.functions.periods import FULL_REFRESH_DATES, WINDOW_ID, DateRange, today
+from ledgerfold.functions.periods import (
+    FULL_REFRESH_DATES,
+    WINDOW_ID,
+    WINDOW_START,
+    DateRange,
+    today,
+)
+from ledgerfold.operators.merge import on_unprocessed_dates
 from ledgerfold.operators.rollup import merchant_summaries, windowed_summaries
-from ledgerfold.plans.defaults import merchant_folders, stamped
+from ledgerfold.plans.defaults import merchant_folders, output_table, stamped
 from ledgerfold.plans.loader import Job
 from ledgerfold.schemas import DOCUMENTS, ENRICHMENT, MERCHANTS
 from ledgerfold.settings import JobSettings
@@ -93,19 +100,25 @@ def windowed_export(
 ) -> DataFrame:
     """Deliver each week's merchant summaries as a folder of delimited files; return the records.
 
-    All weeks share one scan. A week that has its folder is not written again, so a stopped export
-    is completed by running it once more.
+    All weeks share one scan. Their records are stored first, and the files are made from those. So
+    a stopped export is completed by running it again, and the result is always what the files hold.
+    A rerun adds new weeks but never changes a delivered one; late rows need a new ``output_dir``.
     """
+    output_dir = output_folder(spark, output_dir)
     overrides = {
         "job.run_date": run_date,
         "source.folder": data_dir,
-        "target.folder": f"{output_folder(spark, output_dir)}/merchant_windows",
+        "target.folder": f"{output_dir}/merchant_windows",
     }
     job = Job(spark, JobSettings.from_file(settings_file, overrides))
     windows = job.pending_windows()
-    summaries = materialize(windowed_summaries(job.tables["card_trans"], windows))
+    summaries = windowed_summaries(job.tables["card_trans"], windows)
     rows = _as_target_rows(summaries, job.settings.run_date)
-    return job.export_windows(rows, windows, WINDOW_ID, MERCHANTS.names)
+    lines = job.window_lines(rows, windows, WINDOW_ID, MERCHANTS.names)
+    records = output_table(spark, output_dir, "merchant_window_records").create(lines.schema)
+    records.append(on_unprocessed_dates(lines, records.read(), WINDOW_START))
+    job.export_windows(records.read())
+    return records.read()
 
 
 def custom_dialect_export(

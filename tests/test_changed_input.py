@@ -9,6 +9,7 @@ from ledgerfold.functions.periods import TODAY_VARIABLE, day_number
 from ledgerfold.plans.loads import expected_sql as loads_sql
 from ledgerfold.plans.loads.batches import batch_days
 from ledgerfold.plans.refresh import expected_sql as refresh_sql
+from ledgerfold.sources import delimited
 from ledgerfold.sources.audit import AuditLog
 from ledgerfold.sources.stored import StoredTable
 from tests import awkward_data
@@ -135,6 +136,28 @@ def test_staging_again_takes_new_rows_and_reads_no_more_files(site):
     assert len(site.output("window_partials").read().inputFiles()) == files
 
 
+def test_a_stopped_windowed_export_is_completed_and_returns_what_its_files_hold(site, monkeypatch):
+    rename = delimited.rename_folder
+
+    def stop_after_one(*arguments):
+        rename(*arguments)
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(delimited, "rename_folder", stop_after_one)
+        site.run(jobs.windowed_export)
+    assert len(list(site.output_dir.glob("merchant_windows/win_start=*"))) == 1
+    site.add_transaction("in a new week", date(2040, 1, 1), date(2026, 12, 1))
+    site.add_transaction("late", date(2026, 1, 1), date(2026, 12, 1))
+
+    lines = values_of(site.run(jobs.windowed_export), "line")
+
+    files = site.output_dir.glob("merchant_windows/win_start=*/part-*")
+    written = "".join(file.read_bytes().decode() for file in files)
+    assert sorted(written.split("\n")) == sorted("\n".join([*lines, ""]).split("\n"))
+    assert "in a new week" in written
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
