@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.corpus import broadcast_if_small, hot_values, looked_up, stored, texts_by_key
+from ledgerfold.llm.corpus import broadcast_if_small, looked_up, stored, texts_by_key
 from ledgerfold.llm.passage_pieces import (
     Report,
     all_occurrences,
@@ -23,19 +23,19 @@ from ledgerfold.llm.passage_pieces import (
     search_shards,
 )
 from ledgerfold.llm.spans import let
-from ledgerfold.operators.skew import join_in_pieces
+from ledgerfold.operators.skew import hot_among, join_in_pieces
 
 MIN_BYTES = 200
 
-# The most suffixes in one shard. Each takes about five times ``min_bytes`` of a task's memory.
-SHARD_SUFFIXES = 100_000
+# The most distinct pieces in one shard. Sorting them takes up to 150 MB at the default length.
+SHARD_PIECES = 1_000
 
 # Each time a shard is cut again, its pieces get this many times fewer windows.
 _REFINEMENT = 12
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes: int = SHARD_SUFFIXES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``n_bytes``, the byte ranges ``removed``, and the ``kept_bytes``.
 
@@ -43,10 +43,10 @@ def remove_repeated_passages(
     it in the same text or overlapping. All occurrences go, those in repeated rows included. No
     passage crosses from one text to the next. Ranges have a ``start`` and an exclusive ``end``,
     and may cut through a character. A null or empty text has no bytes. Long texts are searched
-    whole.
+    whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = _byte_texts(docs)
-    covered = _repeats(texts, min_bytes, shard_suffixes, covered_ranges)
+    covered = _repeats(texts, min_bytes, shard_pieces, covered_ranges)
     ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     removals = stored(_merged(covered, "key").groupBy("key").agg(ranges))
     range_count = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
@@ -63,7 +63,7 @@ def remove_repeated_passages(
 
 
 def find_repeat_groups(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_suffixes: int = SHARD_SUFFIXES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
     """The maximal repeats of ``min_bytes`` or more, with a row for every occurrence.
 
@@ -71,7 +71,7 @@ def find_repeat_groups(
     A long repeat comes in overlapping parts where a stretch inside it occurs more often than the
     whole, and so does a long periodic run. Repeated rows repeat each other, but are listed once.
     """
-    found = _repeats(_byte_texts(docs), min_bytes, shard_suffixes, all_occurrences)
+    found = _repeats(_byte_texts(docs), min_bytes, shard_pieces, all_occurrences)
     parts = stored(found.distinct())
     # Shards see a long repeat in parts. Those of one repeat occur at the same places but for a
     # shift, so they agree in a checksum of their places relative to the first.
@@ -101,7 +101,7 @@ def _byte_texts(docs: DataFrame) -> DataFrame:
 
 
 def _repeats(
-    texts: DataFrame, min_bytes: int, shard_suffixes: int, report: Report, level: int = 0
+    texts: DataFrame, min_bytes: int, shard_pieces: int, report: Report, level: int = 0
 ) -> DataFrame:
     """What ``report`` says of the repeats: rows of ``key``, ``start``, ``length``, ``repeat``."""
     if min_bytes < 1:
@@ -109,8 +109,7 @@ def _repeats(
     anchor_bytes = min_bytes - (2 * min_bytes // 3) // _REFINEMENT**level
     copies = _pieces_with_shared_anchors(texts, min_bytes, anchor_bytes)
     pieces = _distinct_pieces(texts, copies)
-    sizes = pieces.groupBy("anchor").agg(F.sum(F.col("length") - min_bytes + 1).alias("suffixes"))
-    crowded = stored(sizes.where(F.col("suffixes") > shard_suffixes))
+    crowded = stored(pieces.groupBy("anchor").count().where(F.col("count") > shard_pieces))
 
     if anchor_bytes == min_bytes or crowded.isEmpty():
         found = _searched(pieces, min_bytes, report)
@@ -120,11 +119,11 @@ def _repeats(
         too_many = looked_up(pieces, crowded, "anchor", "digest", "left_semi").select(
             F.col("digest").alias("key"), once_or_twice.alias("text")
         )
-        finer = _repeats(too_many, min_bytes, shard_suffixes, report, level + 1)
+        finer = _repeats(too_many, min_bytes, shard_pieces, report, level + 1)
         found = _searched(fitting, min_bytes, report).unionByName(finer.distinct())
 
     in_pieces = stored(found.toDF("digest", "offset", "length", "repeat"))
-    places, hot = copies.select("key", "start", "digest"), hot_values(pieces, "digest")
+    places, hot = copies.select("key", "start", "digest"), hot_among(pieces, ["digest"])
     return join_in_pieces(places, in_pieces, hot, "key").selectExpr(
         "key", "start + offset AS start", "length", "repeat"
     )
@@ -141,7 +140,7 @@ def _pieces_with_shared_anchors(texts: DataFrame, min_bytes: int, anchor_bytes:
     )
     times = F.sum(1 + F.col("recurs").cast("int")).alias("count")
     shared = stored(pieces.groupBy("anchor").agg(times).where("count > 1"))
-    return stored(join_in_pieces(pieces, shared, hot_values(shared, "anchor"), "key", "left_semi"))
+    return stored(join_in_pieces(pieces, shared, hot_among(shared, ["anchor"]), "key", "left_semi"))
 
 
 def _distinct_pieces(texts: DataFrame, copies: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerfold.llm.blocks import bytes_of, owners_of, places_in
 from ledgerfold.llm.queries import repeated_passage_report
 from ledgerfold.llm.repeated_passages import find_repeat_groups, remove_repeated_passages
 from ledgerfold.llm.suffix_array import maximal_repeats, sort_suffixes
+from ledgerfold.operators import skew
 from tests.llm.support import ODD_TEXTS, as_data_folder, documents, in_id_order, prose, sample_texts
 from tests.support import FIXED_SHUFFLES, frame, session_settings, sorted_rows
 
@@ -54,6 +55,7 @@ def test_the_report_matches_counting_every_window(spark, sample_dir, tmp_path):
 
 def test_crowded_shards_are_cut_again_and_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_ENTRIES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2)
     chance, shared = random.Random(1), prose(1, 20)
     texts = [
         prose(n, 8) + shared[chance.randrange(60) : chance.randrange(60, 120)] + prose(-n - 1, 3)
@@ -62,7 +64,7 @@ def test_crowded_shards_are_cut_again_and_lose_nothing(spark, monkeypatch):
     texts += texts[:5] + ["".join(chance.choices("aaaaaab", k=300)) for _ in range(10)]
 
     with session_settings(spark, FIXED_SHUFFLES):
-        rows = in_id_order(remove_repeated_passages(documents(spark, texts), 40, shard_suffixes=20))
+        rows = in_id_order(remove_repeated_passages(documents(spark, texts), 40, shard_pieces=3))
 
     assert [([tuple(r.values()) for r in row["removed"]], row["kept_bytes"]) for row in rows] == [
         (ranges, kept) for _, ranges, kept in count_every_window(texts, 40)
@@ -93,7 +95,10 @@ def test_a_group_has_the_whole_repeat_and_all_its_occurrences(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=14), min_size=1, max_size=4), st.integers(1, 3))
+@given(
+    strings=st.lists(st.text("ab\0", min_size=1, max_size=14), min_size=1, max_size=4),
+    min_length=st.integers(1, 3),
+)
 def test_the_stack_scan_finds_exactly_the_maximal_repeats(strings, min_length):
     places = defaultdict(set)
     for number, string in enumerate(strings):
