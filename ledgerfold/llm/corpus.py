@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.skew import ROWS_PER_PIECE, salted_join
+from ledgerfold.operators.skew import salted_join
 from ledgerfold.workspace import new_folder
 
 # A side with at most this many entries of fixed width is broadcast: some tens of megabytes.
@@ -27,7 +27,8 @@ def doc_id() -> Column:
 
 def row_key() -> Column:
     """A join key that is never null and tells apart different texts under one ``doc_id``."""
-    return F.struct(doc_id(), F.hash(whole_text()).alias("text_hash"))
+    # With the very type that a stored key has, a join needs no cast and can reuse a partitioning.
+    return F.struct(doc_id(), F.hash(whole_text())).cast(ROW_KEY_TYPE)
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -90,12 +91,6 @@ def looked_up(
     return salted_join(rows, lookup, [key], spread_by, how)
 
 
-def hot_values(counted: DataFrame, key: str) -> DataFrame:
-    """The list of hot keys for ``join_in_pieces``, from a stored table of each one's ``count``."""
-    pieces = F.ceil(F.col("count") / ROWS_PER_PIECE).alias("pieces")
-    return stored(counted.select(key, pieces).where("pieces > 1"))
-
-
 def rows_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose row key is a ``key`` of the stored table ``keys``."""
     return _filter_by_keys(docs, keys, "left_semi")
