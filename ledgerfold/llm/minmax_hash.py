@@ -27,6 +27,9 @@ from ledgerfold.llm.blocks import (
 # Six values to a band keep texts that share only a line or a passage out of each other's buckets.
 PERMUTATIONS_PER_BAND = 3
 
+# The length of a set's parity bitmap, in 64-bit words.
+PARITY_WORDS = 8
+
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -98,8 +101,19 @@ def sketch_blocks(
 def shingle_blocks(
     shingle_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each ``node`` with all the ``shingles`` of its text."""
+    """Each ``node`` with all the ``shingles`` of its text, and their ``parity`` bitmap."""
     for block in text_blocks(batches):
         sets = [own.view(np.int64) for own in shingle_sets(block["text"], shingle_words)]
-        shingles = pa.array(sets, pa.list_(pa.int64()))
-        yield pa.record_batch({"node": block["node"], "shingles": shingles})
+        yield pa.record_batch(
+            {
+                "node": block["node"],
+                "shingles": pa.array(sets, pa.list_(pa.int64())),
+                "parity": pa.array(map(_parity_bitmap, sets), pa.list_(pa.int64())),
+            }
+        )
+
+
+def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) % 2).view(np.int64)

@@ -22,7 +22,7 @@ from ledgerfold.llm.corpus import (
     stored,
     texts_by_key,
 )
-from ledgerfold.llm.minmax_hash import bands_for, shingle_blocks, sketch_blocks
+from ledgerfold.llm.minmax_hash import PARITY_WORDS, bands_for, shingle_blocks, sketch_blocks
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.operators.skew import hot_among, hot_keys, join_in_pieces, salted_join
 
@@ -101,7 +101,10 @@ def _grouped_rows(
     involved = nodes.select("key", "node").join(members, "node", "left_semi")
     sets = stored(
         texts.join(broadcast_if_small(involved, at_most=nodes.count()), "key")
-        .mapInArrow(partial(shingle_blocks, shingle_words), "node long, shingles array<long>")
+        .mapInArrow(
+            partial(shingle_blocks, shingle_words),
+            "node long, shingles array<long>, parity array<long>",
+        )
         .dropDuplicates(["node"])
     )
     components = _components(members, hot_buckets, sets, Fraction(str(similarity)))
@@ -167,8 +170,9 @@ def _pairs_across_components(sets: DataFrame, similarity: Fraction) -> DataFrame
     These are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection" (2008). Two sets meet at the rarest shingle they share, and each must have
     enough shingles ``remaining`` from there on. Texts that have only boilerplate in common thus
-    never meet. A node asks for other components first and for their nodes second, so the members
-    of one component are not paired either.
+    never meet. Edited copies do, and most that are too far apart are told by their parity bitmaps
+    within the join. A node asks for other components first and for their nodes second, so the
+    members of one component are not paired either.
     """
     entries = sets.select(
         "node", "component", _size("shingles").alias("size"), F.explode("shingles").alias("shingle")
@@ -180,25 +184,48 @@ def _pairs_across_components(sets: DataFrame, similarity: Fraction) -> DataFrame
         join_in_pieces(entries, frequencies, hot_among(frequencies, ["shingle"]), "node")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
         .where(remaining * similarity.denominator >= size * similarity.numerator)
+        .join(sets.select("node", "parity"), "node")
     )
+    parity_words = [F.col("parity")[word] for word in range(PARITY_WORDS)]
     holders = prefixes.groupBy("shingle", "component").agg(
-        F.max("remaining").alias("remaining"), F.min("size").alias("size")
+        F.max("remaining").alias("remaining"),
+        F.min("size").alias("size"),
+        F.array(*map(F.bit_and, parity_words)).alias("set_in_all"),
+        F.array(*map(F.bit_or, parity_words)).alias("set_in_any"),
     )
     # The smaller set of a pair asks, so it needs the overlap of two sets of its own size at least.
-    askers = prefixes.where(_is_enough(remaining, 2 * size, similarity)).selectExpr(
-        "shingle", "node AS a", "component AS a_component", "remaining AS a_left", "size AS a_size"
+    askers = prefixes.where(_is_enough(remaining, 2 * size, similarity)).select(
+        "shingle", F.struct("node", "component", "remaining", "size", "parity").alias("asker")
     )
-    sizes = F.col("a_size") + F.greatest("a_size", "size")
-    could_link = _is_enough(F.least("a_left", "remaining"), sizes, similarity)
+
+    def could_link(set_in_all: str, set_in_any: str) -> Column:
+        sizes = F.col("asker.size") + F.greatest("asker.size", size)
+        apart = _differing_bits(F.col("asker.parity"), F.col(set_in_all), F.col(set_in_any))
+        overlap = F.least("asker.remaining", remaining, F.shiftright(sizes - apart, 1))
+        return _is_enough(overlap, sizes, similarity)
+
     hot = hot_keys(prefixes, ["shingle"], _PAIRS_PER_PIECE)
     requests = (
-        join_in_pieces(askers, holders, hot, "a")
-        .where((F.col("a_component") != F.col("component")) & could_link)
-        .selectExpr("shingle", "component AS asked", "a", "a_left", "a_size")
+        join_in_pieces(askers, holders, hot, "asker.node")
+        .where(F.expr("asker.component != component") & could_link("set_in_all", "set_in_any"))
+        .selectExpr("shingle", "component AS asked", "asker")
+    )
+    return (
+        join_in_pieces(prefixes, requests, hot, "node")
+        .where("component = asked AND (asker.size, asker.node) < (size, node)")
+        .where(could_link("parity", "parity"))
+        .selectExpr("asker.node AS a", "node AS b")
     )
-    is_answer = F.expr("component = asked AND (a_size, a) < (size, node)") & could_link
-    answers = join_in_pieces(prefixes, requests, hot, "node").where(is_answer)
-    return answers.selectExpr("a", "node AS b")
+
+
+def _differing_bits(bitmap: Column, set_in_all: Column, set_in_any: Column) -> Column:
+    """In how many bits ``bitmap`` differs from every one of a group of bitmaps."""
+
+    def in_word(word: int) -> Column:
+        nearest = bitmap[word].bitwiseAND(set_in_any[word]).bitwiseOR(set_in_all[word])
+        return F.bit_count(bitmap[word].bitwiseXOR(nearest))
+
+    return sum(map(in_word, range(PARITY_WORDS)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -206,7 +233,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataF
     pairs = stored(pairs.distinct())
     hot = hot_keys(pairs.selectExpr("explode(array(a, b)) AS node"), ["node"], _PAIRS_PER_PIECE)
     for end, other in ("ab", "ba"):
-        pairs = join_in_pieces(pairs, sets.toDF(end, f"{end}_set"), hot.toDF(end, "pieces"), other)
+        own_sets = sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
+        pairs = join_in_pieces(pairs, own_sets, hot.toDF(end, "pieces"), other)
     overlap = _size(F.array_intersect("a_set", "b_set"))
     is_link = _is_enough(overlap, _size("a_set") + _size("b_set"), similarity)
     return stored(pairs.where(is_link).select("a", "b"))

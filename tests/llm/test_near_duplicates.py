@@ -86,11 +86,18 @@ def test_five_word_shingles_match_without_any_broadcast(spark, monkeypatch):
     assert rows == compare_all_pairs(texts, 5)
 
 
+def far_copy(chance):
+    """One text with a twentieth of its words replaced: close to it, but not to its other copies."""
+    places = chance.sample(range(1, 120, 2), 6)
+    return " ".join(f"word{chance.random() if at in places else at}" for at in range(121))
+
+
 def test_large_groups_of_copies_and_boilerplate_are_not_paired_up(spark):
-    chance, third = random.Random(2), 1_500
-    near_copies = [" ".join(edited(words(1, 60), chance, 1)) for _ in range(third)]
-    boilerplate = [" ".join(words(2, 40) + words(100 + n, 20)) for n in range(third)]
-    docs = documents(spark, [prose(3)] * third + near_copies + boilerplate)
+    chance, group = random.Random(2), 1_500
+    near_copies = [" ".join(edited(words(1, 60), chance, 1)) for _ in range(group)]
+    boilerplate = [" ".join(words(2, 40) + words(100 + n, 20)) for n in range(group)]
+    far_copies = [far_copy(chance) for _ in range(group)]
+    docs = documents(spark, [prose(3)] * group + near_copies + boilerplate + far_copies)
     kept = []
 
     def work():
@@ -98,8 +105,8 @@ def test_large_groups_of_copies_and_boilerplate_are_not_paired_up(spark):
 
     shuffled = shuffled_rows_per_task(spark, work)
 
-    assert kept == [2 + third]
-    assert sum(shuffled) < third * (third - 1) / 2
+    assert kept == [2 + group + sum(row["kept"] for row in compare_all_pairs(far_copies, 2))]
+    assert sum(shuffled) < group * (group - 1) / 2
 
 
 def test_one_row_stays_of_each_group_whatever_the_ids(spark):
