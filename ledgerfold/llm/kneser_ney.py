@@ -195,7 +195,7 @@ def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> li
 def _count_ngrams(
     vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 4 * BLOCK_BYTES):
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
         _, grams = vocabulary.ngrams(block["text"], order)
         distinct, counts = np.unique(grams[grams != START], return_counts=True)
         yield pa.record_batch({"gram": distinct, "count": counts})
@@ -240,7 +240,7 @@ def _pack_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     """A packet per block and ``shard``: its ``grams``, and where each of its ``keys`` starts."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for block in text_blocks(batches, 4 * BLOCK_BYTES):
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
         row, grams = vocabulary.ngrams(block["text"], order)
         shard = ((grams & _mask(2)) * _SCATTER >> 20) % shards.stop
         narrow = shard.astype(np.min_scalar_type(shards.stop))

@@ -120,7 +120,7 @@ def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 4 * BLOCK_BYTES):
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
         _, word, shape = _described_words(block["text"])
         words = pa.table({"word": word, "shape": shape})
         grouped = words.group_by(["word", "shape"], use_threads=False)
