@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.corpus import doc_id, whole_text
-from ledgerfold.llm.spans import in_text_order, let, matches
+from ledgerfold.llm.spans import in_text_order, let, masked, matches
 
 # Entropy is measured in windows of this many characters, so shorter strings are no candidates.
 WINDOW = 20
@@ -72,6 +72,24 @@ def find_secrets(
     no spans. Texts of any length are searched whole, and repeated rows each by themselves.
     An empty table gives no rows, and other columns are ignored.
     """
+    return docs.select(doc_id(), _spans(classes, allow_list, window).alias("spans"))
+
+
+def mask_secrets(
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    window: int = WINDOW,
+) -> DataFrame:
+    """``docs`` with all that ``find_secrets`` finds replaced by tags such as ``[ACCESS]``.
+
+    Spans that overlap go together, under the tag of the first. No row is dropped, a null text
+    stays null, and other columns are returned unchanged.
+    """
+    return docs.withColumn("text", masked(F.col("text"), _spans(classes, allow_list, window)))
+
+
+def _spans(classes: Sequence[CharacterClass], allow_list: Sequence[str], window: int) -> Column:
     text = whole_text()
     assignments = F.filter(
         matches(text, _ASSIGNMENT, text.contains("=") | text.contains(":")),
@@ -83,7 +101,7 @@ def find_secrets(
         _known_form("hex", matches(text, _HEX_RUN)),
         _random_strings(text, classes, allow_list, window),
     ]
-    return docs.select(doc_id(), in_text_order(spans).alias("spans"))
+    return in_text_order(spans)
 
 
 def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
