@@ -33,17 +33,17 @@ def row_key() -> Column:
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, for operators that judge each row by itself."""
-    _use_small_batches(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     return docs.select(doc_id(), whole_text().alias("text"))
 
 
 def texts_by_key(docs: DataFrame) -> DataFrame:
     """Just ``key`` and ``text``, for operators that join their findings back to the rows."""
-    _use_small_batches(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     return docs.select(row_key().alias("key"), whole_text().alias("text"))
 
 
-def _use_small_batches(spark: SparkSession) -> None:
+def use_small_batches(spark: SparkSession) -> None:
     """Have texts sent to Python 8 MB at a time, unless the session has chosen a size.
 
     A task holds several copies of a batch outside the JVM's heap, and the default is 64 MB.

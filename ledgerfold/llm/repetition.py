@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.blocks import (
@@ -25,7 +25,7 @@ from ledgerfold.llm.blocks import (
     text_blocks,
     words_of,
 )
-from ledgerfold.llm.corpus import texts_by_id
+from ledgerfold.llm.corpus import texts_by_id, use_small_batches, whole_text
 
 # The largest share of a text's word characters that may lie in repeats of n words, or of lines.
 MAX_NGRAM_SHARES = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -62,10 +62,37 @@ def measure_repetition(
     counts = texts_by_id(docs).mapInArrow(
         partial(_measure_blocks, lengths), ", ".join(f"{name} long" for name in ["doc_id", *names])
     )
-    is_repetitive = F.col("dup_line_chars") > max_line_share * F.col("word_chars")
+    return counts.withColumn("is_repetitive", _exceeds(counts, max_ngram_shares, max_line_share))
+
+
+def drop_repetitive(
+    docs: DataFrame,
+    max_ngram_shares: Mapping[int, float] = MAX_NGRAM_SHARES,
+    max_line_share: float = MAX_LINE_SHARE,
+) -> DataFrame:
+    """The rows of ``docs`` that ``measure_repetition`` does not call repetitive, in one pass."""
+
+    @F.arrow_udf("boolean")
+    def is_repetitive(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})])
+        counts = (_measure(block["text"], sorted(max_ngram_shares)) for block in blocks)
+        verdicts = [_exceeds(each, max_ngram_shares, max_line_share) for each in counts]
+        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+
+    use_small_batches(docs.sparkSession)
+    return docs.where(~is_repetitive(whole_text()))
+
+
+def _exceeds(
+    counts: DataFrame | Mapping[str, np.ndarray],
+    max_ngram_shares: Mapping[int, float],
+    max_line_share: float,
+) -> Column | np.ndarray:
+    """Whether each text's counts are beyond any of the limits."""
+    beyond = counts["dup_line_chars"] > max_line_share * counts["word_chars"]
     for length, share in max_ngram_shares.items():
-        is_repetitive |= F.col(f"dup_chars_{length}") > share * F.col("word_chars")
-    return counts.withColumn("is_repetitive", is_repetitive)
+        beyond |= counts[f"dup_chars_{length}"] > share * counts["word_chars"]
+    return beyond
 
 
 def _measure_blocks(

@@ -5,8 +5,15 @@ import re
 from collections import defaultdict
 
 from ledgerfold.llm.queries import repetition_report
-from ledgerfold.llm.repetition import MAX_LINE_SHARE, MAX_NGRAM_SHARES, measure_repetition
+from ledgerfold.llm.repetition import (
+    MAX_LINE_SHARE,
+    MAX_NGRAM_SHARES,
+    drop_repetitive,
+    measure_repetition,
+)
+from ledgerfold.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, as_data_folder, documents, in_id_order, sample_texts
+from tests.support import physical_plan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,3 +64,14 @@ def test_a_text_right_at_a_limit_passes_and_one_beyond_does_not(spark):
     docs = documents(spark, ["aa\nbbbbbb\naa", "aa\nbbbbb\naa"])
 
     assert [row["is_repetitive"] for row in in_id_order(measure_repetition(docs))] == [False, True]
+
+
+def test_the_filter_drops_just_the_repetitive_rows_without_a_shuffle(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    passing = measure_repetition(docs).where("NOT is_repetitive")
+
+    kept = drop_repetitive(docs)
+
+    assert in_id_order(kept) == in_id_order(docs.join(passing, "doc_id", "left_semi"))
+    assert 0 < kept.count() < docs.count()
+    assert "Exchange" not in physical_plan(kept)
