@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.corpus import broadcast_if_small, looked_up, stored, texts_by_key
+from ledgerfold.llm.corpus import broadcast_if_small, looked_up, row_key, stored, texts_by_key
 from ledgerfold.llm.passage_pieces import (
     Report,
     all_occurrences,
@@ -33,6 +33,9 @@ SHARD_PIECES = 1_000
 # Each time a shard is cut again, its pieces get this many times fewer windows.
 _REFINEMENT = 12
 
+# In UTF-8, up to three bytes of this range follow the first byte of a character.
+_FOLLOWING_BYTES = (b"\x80", b"\xbf")
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES
@@ -46,12 +49,8 @@ def remove_repeated_passages(
     whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = _byte_texts(docs)
-    covered = _repeats(texts, min_bytes, shard_pieces, covered_ranges)
-    ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
-    removals = stored(_merged(covered, "key").groupBy("key").agg(ranges))
-    range_count = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
     return (
-        texts.join(broadcast_if_small(removals, range_count), "key", "left")
+        texts.join(_removals(texts, min_bytes, shard_pieces), "key", "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .select(
             "key.doc_id",
@@ -62,6 +61,27 @@ def remove_repeated_passages(
     )
 
 
+def cut_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
+    """``docs`` with the ranges that ``remove_repeated_passages`` finds cut out of ``text``.
+
+    A character goes whole if any of its bytes does, so the text stays valid. No row is dropped, a
+    null text stays null, and other columns are returned unchanged.
+    """
+    removals = _removals(_byte_texts(docs), min_bytes, shard_pieces)
+
+    def shortened(data: Column) -> Column:
+        return _without(data, _to_whole_characters(data, removals["removed"])).cast("string")
+
+    cut = F.when(removals["removed"].isNotNull(), let(docs["text"].cast("binary"), shortened))
+    return (
+        docs.join(removals, row_key() == removals["key"], "left")
+        .withColumn("text", F.coalesce(cut, docs["text"]))
+        .drop(removals["key"], removals["removed"])
+    )
+
+
 def find_repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
@@ -100,6 +120,14 @@ def _byte_texts(docs: DataFrame) -> DataFrame:
     return texts_by_key(docs).withColumn("text", F.col("text").cast("binary"))
 
 
+def _removals(texts: DataFrame, min_bytes: int, shard_pieces: int) -> DataFrame:
+    """Each ``key`` that has a repeat, with the byte ranges to be ``removed``; ready to join."""
+    covered = _repeats(texts, min_bytes, shard_pieces, covered_ranges)
+    ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
+    removals = stored(_merged(covered, "key").groupBy("key").agg(ranges))
+    return broadcast_if_small(removals, removals.agg(F.sum(F.size("removed"))).first()[0] or 0)
+
+
 def _repeats(
     texts: DataFrame, min_bytes: int, shard_pieces: int, report: Report, level: int = 0
 ) -> DataFrame:
@@ -191,6 +219,22 @@ def _merged(ranges: DataFrame, owner: str, *aggregates: Column) -> DataFrame:
     )
 
 
+def _to_whole_characters(data: Column, ranges: Column) -> Column:
+    """The ranges, widened until they start and end between characters."""
+
+    def border(at: Column, step: int) -> Column:
+        places = (at + step * moved for moved in range(4))
+        return F.coalesce(*(F.when(~is_inside(place), place) for place in places), at)
+
+    def is_inside(at: Column) -> Column:
+        return F.substring(data, at + 1, 1).between(*_FOLLOWING_BYTES)
+
+    return F.transform(
+        ranges,
+        lambda r: F.struct(border(r["start"], -1).alias("start"), border(r["end"], 1).alias("end")),
+    )
+
+
 def _without(data: Column, ranges: Column) -> Column:
     def remaining(whole: Column) -> Column:
         starts = F.array_prepend(ranges["end"], 0)

@@ -12,9 +12,9 @@ from ledgerfold.llm.near_duplicates import find_near_duplicates
 from ledgerfold.llm.personal_data import find_personal_data
 from ledgerfold.llm.quality import classify_quality
 from ledgerfold.llm.queries import default_tokenizer_file
-from ledgerfold.llm.repeated_passages import remove_repeated_passages
-from ledgerfold.llm.repetition import measure_repetition
-from ledgerfold.llm.secret_scan import find_secrets
+from ledgerfold.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages
+from ledgerfold.llm.repetition import drop_repetitive, measure_repetition
+from ledgerfold.llm.secret_scan import find_secrets, mask_secrets
 from ledgerfold.llm.tokens import encode_texts
 from tests.llm.support import DOCUMENT_COLUMNS, ODD_TEXTS, prose
 from tests.support import frame, values_of
@@ -34,7 +34,9 @@ OPERATORS = {
 }
 
 # Names that the operators use for their own columns.
-CLASHING = "key count node digest kept spans start end length window matches first_key bin".split()
+CLASHING = """
+    key count node digest kept spans start end length window matches first_key bin removed
+""".split()
 
 
 @pytest.fixture
@@ -77,3 +79,18 @@ def test_a_stage_returns_the_columns_that_it_got(spark, odd_docs, tmp_path, stag
         ["clash" * len(CLASHING)] * (odd_docs.count() - rows_dropped)
     )
     assert stage(spark, odd_docs.limit(0), str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("rewrite", "rows_dropped"),
+    [(mask_secrets, 0), (drop_repetitive, 2), (cut_repeated_passages, 0)],
+)
+def test_a_rewrite_returns_the_columns_that_it_got(odd_docs, rewrite, rows_dropped):
+    kept = rewrite(odd_docs)
+
+    assert kept.dtypes == odd_docs.dtypes
+    assert values_of(kept, F.concat(*CLASHING)) == (
+        ["clash" * len(CLASHING)] * (odd_docs.count() - rows_dropped)
+    )
+    assert values_of(kept, F.isnull("text")).count(True) == 2
+    assert rewrite(odd_docs.limit(0)).count() == 0

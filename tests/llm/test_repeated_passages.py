@@ -13,7 +13,11 @@ from hypothesis import strategies as st
 from ledgerfold.llm import corpus
 from ledgerfold.llm.blocks import bytes_of, owners_of, places_in
 from ledgerfold.llm.queries import repeated_passage_report
-from ledgerfold.llm.repeated_passages import find_repeat_groups, remove_repeated_passages
+from ledgerfold.llm.repeated_passages import (
+    cut_repeated_passages,
+    find_repeat_groups,
+    remove_repeated_passages,
+)
 from ledgerfold.llm.suffix_array import maximal_repeats, sort_suffixes
 from ledgerfold.operators import skew
 from tests.llm.support import ODD_TEXTS, as_data_folder, documents, in_id_order, prose, sample_texts
@@ -123,3 +127,23 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(strings, min_length):
         for repeat, found in places.items()
         if differ(found, -1) and differ(found, len(repeat))
     )
+
+
+def test_cutting_takes_out_every_character_that_a_repeat_touches(spark):
+    chance, width = random.Random(3), 16
+    # These characters share their first or their last bytes, so repeats start and end inside them.
+    alphabet = "aéè©漢漣\U0001f600\U0001f601\U0002f600"
+    texts = ["".join(chance.choices(alphabet, k=count)) for count in range(70)]
+    encoded = [text.encode() for text in texts]
+    seen = Counter(data[at : at + width] for data in encoded for at in range(len(data) - width + 1))
+
+    def untouched(text):
+        data = text.encode()
+        owners = [number for number, one in enumerate(text) for _ in one.encode()]
+        starts = (at for at in range(len(data)) if seen[data[at : at + width]] > 1)
+        touched = {owner for at in starts for owner in owners[at : at + width]}
+        return "".join(one for number, one in enumerate(text) if number not in touched)
+
+    rows = in_id_order(cut_repeated_passages(documents(spark, [*texts, None]), width))
+
+    assert [row["text"] for row in rows] == [*map(untouched, texts), None] != [*texts, None]
