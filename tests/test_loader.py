@@ -223,6 +223,10 @@ def test_a_folder_of_files_is_loaded_by_key_unless_a_record_is_bad(spark, load,
         ({"target.url": "jdbc:example"}, "not both"),
         ({"target.folder": "", "target.url": "jdbc:example"}, "Missing setting: target.table"),
         ({"target.rows_per_unit": 0}, "target.rows_per_unit is at least 1"),
+        ({"target.spread_by": "total"}, "needs target.url"),
+        ({"source.spread_by": {"sales": "amount"}}, "needs source.url"),
+        ({"source.spread_by": {"refunds": "amount"}}, "maps unsliced source.tables"),
+        ({"source.connections": 0}, "source.connections is at least 1"),
         ({"target.mode": "merge"}, "target.mode is one of"),
         ({"target.keys": ["shop"]}, "Unknown setting: target.keys"),
         ({"batch.days": 1}, "Unknown section: batch"),
