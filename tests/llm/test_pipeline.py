@@ -1,11 +1,27 @@
 """The decisions of all five stages take effect. The address and texts here are made up."""
 
+import pytest
+
 import corpus_pipeline
+from ledgerfold.llm import corpus
+from ledgerfold.operators import skew
 from tests.llm.support import as_data_folder, in_id_order, prose
-from tests.support import frame
+from tests.support import frame, session_settings
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def joins(request, spark, monkeypatch):
+    """The joins that a small corpus gets, and those of one too large to broadcast anything of."""
+    settings = {}
+    if request.param == "salted":
+        monkeypatch.setattr(corpus, "BROADCAST_ENTRIES", -1)
+        monkeypatch.setattr(skew, "ROWS_PER_PIECE", 1)
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    with session_settings(spark, settings):
+        yield
 
 
-def test_the_pipeline_keeps_and_encodes_only_clean_documents(spark, tmp_path):
+def test_the_pipeline_keeps_and_encodes_only_clean_documents(spark, tmp_path, joins):
     clean, item = [prose(n, 200) for n in range(150)], prose(999, 30)
     planted = {
         "shouting": prose(200, 200).upper().replace(" ", "!! "),
