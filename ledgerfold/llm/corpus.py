@@ -1,5 +1,7 @@
 """How the operators read documents, store their steps and join findings back to the rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ BROADCAST_ENTRIES = 500_000
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
+# A longer list of keys is broadcast as a Bloom filter: a table of at most so many 64-bit words.
+_MAX_FILTER_WORDS = 1 << 20
+_VALUES_PER_WORD = 4
+_BITS_PER_VALUE = 4
+
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -91,6 +98,22 @@ def looked_up(
     return salted_join(rows, lookup, [key], spread_by, how)
 
 
+def picked(
+    rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", at_most: int | None = None
+) -> DataFrame:
+    """An inner or semi join of wide ``rows`` to a list that has only some of their ``key`` values.
+
+    A short list is broadcast, as in ``broadcast_if_small``. For a long one, only the rows that pass
+    its Bloom filter are shuffled.
+    """
+    entries = listed.count() if at_most is None else at_most
+    if entries <= BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(listed), key, how)
+    listed = stored(listed)
+    sieve, passes = _bloom_filter(listed.select(key), entries, F.col(key))
+    return rows.join(sieve, passes, "left_semi").join(listed, key, how)
+
+
 def rows_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose row key is a ``key`` of the stored table ``keys``."""
     return _filter_by_keys(docs, keys, "left_semi")
@@ -102,5 +125,33 @@ def rows_not_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(keys.select("key"))
-    return docs.join(listed, row_key() == listed["key"], how)
+    listed, entries = keys.select("key"), keys.count()
+    is_listed = row_key() == listed["key"]
+    if entries <= BROADCAST_ENTRIES:
+        return docs.join(F.broadcast(listed), is_listed, how)
+    sieve, passes = _bloom_filter(listed, entries, row_key())
+    checked = docs.join(sieve, passes, "left_semi").join(listed, is_listed, how)
+    return checked.union(docs.join(sieve, passes, how)) if how == "left_anti" else checked
+
+
+def _bloom_filter(values: DataFrame, count: int, wanted: Column) -> tuple[DataFrame, Column]:
+    """A filter of one column of ``values``, to broadcast, and the join condition for ``wanted``.
+
+    Every one of the values passes. Of others, under one in a hundred do while the filter can grow,
+    and beyond that ever more, which costs shuffle but changes no result.
+    """
+    words = min(count // _VALUES_PER_WORD + 1, _MAX_FILTER_WORDS)
+
+    def word_of(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6 * _BITS_PER_VALUE), F.lit(words))
+
+    def bits_of(value: Column) -> Column:
+        places = (F.shiftright(F.xxhash64(value), 6 * n) for n in range(_BITS_PER_VALUE))
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, at.bitwiseAND(63).cast("int")) for at in places)
+        return reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    by_word = values.groupBy(word_of(values[0]).alias("word"))
+    sieve = stored(by_word.agg(F.bit_or(bits_of(values[0])).alias("bits")))
+    has_bits = sieve["bits"].bitwiseAND(bits_of(wanted)) == bits_of(wanted)
+    return F.broadcast(sieve), (sieve["word"] == word_of(wanted)) & has_bits

@@ -14,14 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.corpus import (
-    ROW_KEY_TYPE,
-    broadcast_if_small,
-    rows_in,
-    rows_not_in,
-    stored,
-    texts_by_key,
-)
+from ledgerfold.llm.corpus import ROW_KEY_TYPE, picked, rows_in, rows_not_in, stored, texts_by_key
 from ledgerfold.llm.minmax_hash import PARITY_WORDS, bands_for, shingle_blocks, sketch_blocks
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.operators.skew import hot_among, hot_keys, join_in_pieces, salted_join
@@ -100,7 +93,7 @@ def _grouped_rows(
     members, hot_buckets = _shared_buckets(nodes)
     involved = nodes.select("key", "node").join(members, "node", "left_semi")
     sets = stored(
-        texts.join(broadcast_if_small(involved, at_most=nodes.count()), "key")
+        picked(texts, involved, "key", at_most=nodes.count())
         .mapInArrow(
             partial(shingle_blocks, shingle_words),
             "node long, shingles array<long>, parity array<long>",

@@ -15,6 +15,7 @@ from ledgerfold.llm.corpus import (
     broadcast_if_small,
     doc_id,
     looked_up,
+    picked,
     row_key,
     rows_not_in,
     stored,
@@ -86,8 +87,7 @@ def drop_low_quality(
 def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
     is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(settings.held_out_one_in)) == 0
     ids = stored(trusted.select(doc_id()).dropna().distinct())
-    training_ids = broadcast_if_small(ids.where(~is_held_out))
-    training = texts_by_id(docs).join(training_ids, "doc_id", "left_semi")
+    training = picked(texts_by_id(docs), ids.where(~is_held_out), "doc_id", "left_semi")
     model = train_language_model(training, settings.order, settings.vocabulary_size)
 
     held_out = broadcast_if_small(ids.where(is_held_out).withColumn("is_held_out", F.lit(True)))
