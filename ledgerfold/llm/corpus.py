@@ -101,7 +101,7 @@ def looked_up(
 def picked(
     rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
-    """An inner or semi join of wide ``rows`` to a list that has only some of their ``key`` values.
+    """An inner, left or semi join of wide ``rows`` to a list that has only some of their keys.
 
     A short list is broadcast, as in ``broadcast_if_small``. For a long one, only the rows that pass
     its Bloom filter are shuffled.
@@ -111,7 +111,10 @@ def picked(
         return rows.join(F.broadcast(listed), key, how)
     listed = stored(listed)
     sieve, passes = _bloom_filter(listed.select(key), entries, F.col(key))
-    return rows.join(sieve, passes, "left_semi").join(listed, key, how)
+    joined = rows.join(sieve, passes, "left_semi").join(listed, key, how)
+    if how != "left":
+        return joined
+    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
 
 
 def rows_in(docs: DataFrame, keys: DataFrame) -> DataFrame:

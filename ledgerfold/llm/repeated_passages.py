@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.corpus import broadcast_if_small, looked_up, row_key, stored, texts_by_key
+from ledgerfold.llm.corpus import looked_up, picked, row_key, stored, texts_by_key
 from ledgerfold.llm.passage_pieces import (
     Report,
     all_occurrences,
@@ -49,15 +49,11 @@ def remove_repeated_passages(
     whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = _byte_texts(docs)
-    return (
-        texts.join(_removals(texts, min_bytes, shard_pieces), "key", "left")
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .select(
-            "key.doc_id",
-            F.length("text").cast("long").alias("n_bytes"),
-            "removed",
-            _without(F.col("text"), F.col("removed")).alias("kept_bytes"),
-        )
+    return _with_removals(texts, texts, min_bytes, shard_pieces).select(
+        "key.doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        "removed",
+        _without(F.col("text"), F.col("removed")).alias("kept_bytes"),
     )
 
 
@@ -69,16 +65,17 @@ def cut_repeated_passages(
     A character goes whole if any of its bytes does, so the text stays valid. No row is dropped, a
     null text stays null, and other columns are returned unchanged.
     """
-    removals = _removals(_byte_texts(docs), min_bytes, shard_pieces)
 
     def shortened(data: Column) -> Column:
-        return _without(data, _to_whole_characters(data, removals["removed"])).cast("string")
+        kept = _without(data, _to_whole_characters(data, F.col("removed")))
+        return F.when(data.isNotNull(), kept.cast("string"))
 
-    cut = F.when(removals["removed"].isNotNull(), let(docs["text"].cast("binary"), shortened))
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     return (
-        docs.join(removals, row_key() == removals["key"], "left")
-        .withColumn("text", F.coalesce(cut, docs["text"]))
-        .drop(removals["key"], removals["removed"])
+        _with_removals(rows, _byte_texts(docs), min_bytes, shard_pieces)
+        .withColumn("text", let(F.col("row.text").cast("binary"), shortened))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
     )
 
 
@@ -120,12 +117,16 @@ def _byte_texts(docs: DataFrame) -> DataFrame:
     return texts_by_key(docs).withColumn("text", F.col("text").cast("binary"))
 
 
-def _removals(texts: DataFrame, min_bytes: int, shard_pieces: int) -> DataFrame:
-    """Each ``key`` that has a repeat, with the byte ranges to be ``removed``; ready to join."""
+def _with_removals(
+    rows: DataFrame, texts: DataFrame, min_bytes: int, shard_pieces: int
+) -> DataFrame:
+    """``rows`` with the byte ranges to be ``removed`` from the text of each one's ``key``."""
     covered = _repeats(texts, min_bytes, shard_pieces, covered_ranges)
     ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     removals = stored(_merged(covered, "key").groupBy("key").agg(ranges))
-    return broadcast_if_small(removals, removals.agg(F.sum(F.size("removed"))).first()[0] or 0)
+    range_count = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
+    joined = picked(rows, removals, "key", "left", at_most=range_count)
+    return joined.withColumn("removed", F.coalesce("removed", F.array()))
 
 
 def _repeats(
@@ -190,7 +191,8 @@ def _distinct_pieces(texts: DataFrame, copies: DataFrame) -> DataFrame:
             "wanted", lambda p: p.withField("text", F.substring(text, p["start"] + 1, p["length"]))
         )
 
-    holders = texts.dropDuplicates(["key"]).join(wanted, "key")
+    involved = picked(texts, stored(copies.select("key").distinct()), "key", "left_semi")
+    holders = involved.dropDuplicates(["key"]).join(wanted, "key")
     return stored(holders.select(F.inline(let(F.col("text"), cut_out))).drop("start"))
 
 

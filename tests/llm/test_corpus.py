@@ -54,6 +54,14 @@ def test_an_overfull_filter_changes_no_result(docs, keys, monkeypatch, selection
     assert row_counts(select(docs, keys)) == row_counts(docs.where(condition))
 
 
+def test_a_left_join_keeps_the_documents_that_are_not_listed(docs):
+    notes = docs.where("doc_id % 100 = 0").selectExpr("doc_id", "-doc_id AS note").distinct()
+
+    joined = corpus.picked(docs, notes, "doc_id", "left")
+
+    assert row_counts(joined) == row_counts(docs.join(notes, "doc_id", "left"))
+
+
 def test_an_empty_list_holds_no_document(docs, keys):
     assert corpus.rows_in(docs, keys.limit(0)).count() == 0
     assert corpus.rows_not_in(docs, keys.limit(0)).count() == docs.count()
