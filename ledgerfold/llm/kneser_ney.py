@@ -5,39 +5,39 @@ Language Modeling" (1998):
 
     p(w | h) = (count(hw) - discount(count(hw))) / count(h) + backoff(h) * p(w | h minus its first)
 
-The model is a table with one weight per n-gram: the log of what having been seen gains over backing
+The model amounts to one weight for each n-gram: the log of what having been seen gains over backing
 off, plus the log of the n-gram's own backoff as the next token's context. A text's log probability
 is then the sum of the weights of all its n-grams of all orders, and one that is missing adds
 nothing. That makes scoring a single join and a sum.
+
+N-grams are sharded by their last two tokens, so all orders are found in one place. They are held as
+one array of ids per token, from the last token backwards, and travel in compressed packets. The
+n-grams of one context lie in many shards. Each shard adds up its own first and exchanges only that
+sum, so no context is a hot key, however large the vocabulary is.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.blocks import BLOCK_BYTES, equal_runs, text_blocks
+from ledgerfold.llm.blocks import BLOCK_BYTES, equal_runs, mixed, text_blocks
 from ledgerfold.llm.corpus import ROW_KEY_TYPE, stored, texts_by_key
-from ledgerfold.llm.vocabulary import (
-    END,
-    ID_BITS,
-    MAX_ORDER,
-    START,
-    Vocabulary,
-    learn_vocabulary,
-)
+from ledgerfold.llm.packets import packed, unpacked
+from ledgerfold.llm.vocabulary import END, START, Vocabulary, learn_vocabulary
 from ledgerfold.operators.frames import stack
 
 ORDER = 3
-VOCABULARY_SIZE = 4_000
+MAX_ORDER = 4
 
-# A task joins one shard, of at most so many n-grams, with its share of about so much text.
+# A task joins one shard, of up to about so many n-grams, with its share of about so much text.
 NGRAMS_PER_SHARD = 2_000_000
 TEXT_BYTES_PER_TASK = 128 << 20
 
@@ -55,66 +55,77 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of this, so that their sum does not depend on the order of addition.
 _WEIGHT_UNIT = 1e-6
 
-# A prime that scatters pairs of token ids over the shards.
-_SCATTER = 2_654_435_761
+# Multipliers that scatter pairs of token ids over the shards, without overflowing 64 bits.
+_SCATTER = (2_654_435_761, 1_597_334_677)
+
+# A shard's packets hold its counted n-grams, the totals of their contexts of one ``length`` as one
+# ``source`` shard has added them up, or the backoffs of those n-grams that are contexts themselves.
+_COUNTS, _TOTALS, _BACKOFFS = range(3)
+_PACKET_LABELS = ("shard", "kind", "length", "source")
+_PACKET_COLUMNS = ", ".join([*(f"{label} long" for label in _PACKET_LABELS), "packet binary"])
+
+Discounts = tuple[float, ...]
+
+# The index of a shard's n-grams of one length, and their weights.
+Level = tuple[pd.Index, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weight of each single token by its id, and a stored table of those of longer n-grams."""
+    """The weights and probabilities of ``single_tokens`` by id, and stored ``packets`` of the rest.
+
+    The ``discounts`` are those of each length of n-gram from 2 up.
+    """
 
     vocabulary: Vocabulary
     order: int
-    token_weights: np.ndarray
-    ngram_weights: DataFrame
+    shards: int
+    discounts: Mapping[int, Discounts]
+    single_tokens: Broadcast
+    packets: DataFrame
 
 
 def train_language_model(
-    docs: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE
+    docs: DataFrame, order: int = ORDER, ngrams_per_shard: int = NGRAMS_PER_SHARD
 ) -> LanguageModel:
     """Estimate a model from every word of ``docs``. Without any, all tokens are equally likely."""
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 2 to {MAX_ORDER}")
     texts = texts_by_key(docs).select("text")
-    vocabulary = learn_vocabulary(texts, vocabulary_size)
-    uniform = 1 / (len(vocabulary) - END)
-
-    terms, lower = [], None
-    for length, counts in enumerate(_adjusted_counts(texts, vocabulary, order), 1):
-        if lower is None:
-            backed = counts.withColumn("shorter", F.lit(uniform))
-        else:
-            shorter = lower.selectExpr("gram AS ending", "probability AS shorter")
-            backed = counts.withColumn("ending", _ending(length - 1)).join(shorter, "ending")
-        estimates = _interpolated(backed, _discounts_of(counts))
-        lower = stored(estimates if length < order else estimates.drop("probability"))
-        contexts = lower.where(F.isnotnull("backoff")).select(_context().alias("gram"), "backoff")
-        terms += [lower.selectExpr("gram", "gain AS weight"), contexts.toDF("gram", "weight")]
-    weights = stored(stack(terms).groupBy("gram").agg(F.sum("weight").alias("weight")))
-
-    # These are at most as many rows as the vocabulary has ids. N-gram 0 is the empty context.
-    singles = weights.where(F.col("gram") < len(vocabulary)).toArrow()
-    token_weights = np.zeros(len(vocabulary), np.int64)
-    token_weights[singles["gram"].to_numpy()] = singles["weight"].to_numpy()
-    unseen = np.rint((math.log(uniform) + vocabulary.log_word_shares()) / _WEIGHT_UNIT)
-    token_weights[END:] += token_weights[0] + unseen[END:].astype(np.int64)
-    return LanguageModel(vocabulary, order, token_weights, weights.where(_context() > 0))
+    vocabulary = learn_vocabulary(texts)
+    shards = max(vocabulary.text_length * (order - 1) // ngrams_per_shard + 1, MIN_SHARDS)
+    counts = stored(
+        texts.mapInArrow(partial(_count_ngrams, vocabulary, order, shards), _PACKET_COLUMNS)
+        .groupBy("shard")
+        .applyInArrow(_merge_counts, _PACKET_COLUMNS)
+    )
+    token_counts, discounts = _tallied(counts, len(vocabulary), order)
+    contexts = stored(
+        counts.mapInArrow(partial(_context_sums, shards), _PACKET_COLUMNS)
+        .groupBy("shard", "length")
+        .applyInArrow(lambda sums: _context_totals(discounts, sums), _PACKET_COLUMNS)
+    )
+
+    probabilities = _token_probabilities(token_counts)
+    weights = _as_weight(np.log(probabilities) + vocabulary.log_word_shares())
+    weights[:END] = 0
+    of_single_tokens = (F.col("kind") == _BACKOFFS) & (F.col("length") == 1)
+    for (packet,) in contexts.where(of_single_tokens).select("packet").collect():
+        tokens, costs = unpacked(packet)
+        weights[tokens] -= costs
+    single_tokens = docs.sparkSession.sparkContext.broadcast((weights, probabilities))
+    packets = counts.union(contexts.where(~of_single_tokens))
+    return LanguageModel(vocabulary, order, shards, discounts, single_tokens, packets)
 
 
 def log_perplexities(
-    docs: DataFrame,
-    model: LanguageModel,
-    ngrams_per_shard: int = NGRAMS_PER_SHARD,
-    text_bytes_per_task: int = TEXT_BYTES_PER_TASK,
+    docs: DataFrame, model: LanguageModel, text_bytes_per_task: int = TEXT_BYTES_PER_TASK
 ) -> DataFrame:
     """The ``log_perplexity`` of each document with a word, by its row ``key``.
 
-    Model and texts are sharded by an n-gram's last two tokens, so all orders are found in one
-    place. Each shard meets the texts in as many pieces as keep a task's share small. The texts'
-    n-grams travel in compressed packets, at about four bytes each.
+    Each shard meets the texts' n-grams in as many pieces as keep a task's share small.
     """
-    texts = texts_by_key(docs)
-    shards = max(model.ngram_weights.count() // ngrams_per_shard + 1, MIN_SHARDS)
+    texts, shards = texts_by_key(docs), model.shards
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = text_bytes // (shards * text_bytes_per_task) + 1
 
@@ -130,17 +141,13 @@ def _weighed(texts: DataFrame, model: LanguageModel, shards: range, pieces: int)
         partial(_pack_ngrams, model.vocabulary, model.order, shards),
         f"shard long, keys array<{ROW_KEY_TYPE}>, starts array<long>, grams binary",
     ).withColumn("piece", F.spark_partition_id() % pieces)
-    shard = F.shiftright(_ending(2) * _SCATTER, 20) % shards.stop
-    replicas = (
-        model.ngram_weights.withColumn("shard", shard)
-        .where(F.col("shard") % shards.step == shards.start)
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
-    )
+    due = model.packets.where(F.col("shard") % shards.step == shards.start)
+    replicas = due.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
     return (
         packets.groupBy("shard", "piece")
         .cogroup(replicas.groupBy("shard", "piece"))
         .applyInArrow(
-            partial(_weigh_packets, model.token_weights, model.order),
+            partial(_weigh_packets, model.single_tokens, model.discounts, model.shards),
             f"key {ROW_KEY_TYPE}, weight long, tokens long",
         )
         .groupBy("key")
@@ -148,7 +155,7 @@ def _weighed(texts: DataFrame, model: LanguageModel, shards: range, pieces: int)
     )
 
 
-def modified_discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
+def modified_discounts(ngrams_by_count: Mapping[int, int]) -> Discounts:
     """The discounts of counts 1, 2 and more, from how many n-grams have the counts 1 to 4."""
     n = [ngrams_by_count.get(count, 0) for count in range(5)]
     if not all(n[1:]):
@@ -158,151 +165,235 @@ def modified_discounts(ngrams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _context() -> Column:
-    return F.shiftright("gram", ID_BITS)
+def _shard_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    scattered = sum(ids.astype(np.int64) * by for ids, by in zip(grams, _SCATTER, strict=False))
+    return ((scattered >> 20) % shards).astype(np.min_scalar_type(shards))
+
+
+def _dealt(grams: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
+    """Each shard that has any of ``grams``, and a packet of those with their values, in order."""
+    shard = _shard_of(grams, shards)
+    by_shard = np.argsort(shard, kind="stable")
+    for start, count in zip(*equal_runs(shard[by_shard]), strict=True):
+        own = by_shard[start : start + count]
+        yield int(shard[own[0]]), packed([column[own] for column in (*grams, *values)])
+
+
+def _packet_table(rows: Sequence[tuple[int, int, int, int, bytes]]) -> pa.Table:
+    schema = pa.schema(dict.fromkeys(_PACKET_LABELS, pa.int64()) | {"packet": pa.binary()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def _grouped(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``grams`` in order, and the place of each given one among them."""
+    places = grams[0]
+    for ids in grams[1:] if len(grams) > 1 else grams:
+        keys, places = np.unique(places << 32 | ids, return_inverse=True)
+    distinct = np.empty((len(grams), len(keys)), np.int64)
+    distinct[:, places] = grams
+    return distinct, places
+
+
+def _sums(places: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(places, each) for each in values], np.int64)
 
 
-def _ending(tokens: int) -> Column:
-    return F.col("gram").bitwiseAND(_mask(tokens))
+def _count_ngrams(
+    vocabulary: Vocabulary, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
+        grams = np.array(vocabulary.ngrams(block["text"], order)[1:], np.int64)
+        grams, places = _grouped(grams[:, grams[0] != START])
+        packets = _dealt(grams, np.bincount(places)[None], shards)
+        rows = [(shard, _COUNTS, order, shard, packet) for shard, packet in packets]
+        yield from _packet_table(rows).to_batches()
 
 
-def _mask(tokens: int) -> int:
-    return (1 << ID_BITS * tokens) - 1
+def _merge_counts(packets: pa.Table) -> pa.Table:
+    table = np.hstack([unpacked(packet.as_py()) for packet in packets["packet"]])
+    grams, places = _grouped(table[:-1])
+    labels = (packets[label][0].as_py() for label in _PACKET_LABELS)
+    return _packet_table([(*labels, packed([*grams, *_sums(places, table[-1])]))])
 
 
-def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> list[DataFrame]:
-    """Each ``gram`` with its ``count``, in one table per length from 1 up.
+def _adjusted_counts(packet: bytes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A shard's n-grams and their counts, by length from 1 up. Of single tokens it has only a part.
 
     The longest n-grams count their occurrences, as do those that start a text. All others count
     the different tokens that precede them.
     """
-    seen = stored(
-        texts.mapInArrow(partial(_count_ngrams, vocabulary, order), "gram long, count long")
-        .groupBy("gram")
-        .agg(F.sum("count").alias("count"))
+    table = unpacked(packet)
+    grams, counts, tables = table[:-1], table[-1], []
+    while len(grams) > 1:
+        is_whole = grams[-1] > 0
+        tables.insert(0, (grams[:, is_whole], counts[is_whole]))
+        grams, places = _grouped(grams[:-1])
+        (counts,) = _sums(places, np.where(is_whole, 1, counts))
+    return [(grams, counts), *tables]
+
+
+def _tallied(counts: DataFrame, ids: int, order: int) -> tuple[np.ndarray, dict[int, Discounts]]:
+    """The count of each single token, and the discounts of each length from 2 up."""
+    tallies = (
+        counts.mapInArrow(_tally_shards, "length long, value long, count long")
+        .groupBy("length", "value")
+        .agg(F.sum("count"))
+        .toArrow()
     )
+    lengths, values, totals = (column.to_numpy() for column in tallies.columns)
+    token_counts = np.zeros(ids, np.int64)
+    token_counts[values[lengths == 1]] = totals[lengths == 1]
+    return token_counts, {
+        n: modified_discounts(dict(zip(values[lengths == n], totals[lengths == n], strict=True)))
+        for n in range(2, order + 1)
+    }
 
-    def of_length(length: int) -> DataFrame:
-        return seen.where(F.col("gram").between(_mask(length - 1) + 1, _mask(length)))
 
-    tables = [of_length(order)]
-    for length in range(order - 1, 0, -1):
-        continued = tables[0].groupBy(_ending(length).alias("gram")).count()
-        tables.insert(0, stored(continued.unionByName(of_length(length))))
-    return tables
+def _tally_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each single token's count, and how many longer n-grams have each of the counts 1 to 4."""
+    for packet in (packet for batch in batches for packet in batch["packet"]):
+        (tokens, token_counts), *longer = _adjusted_counts(packet.as_py())
+        rare = (np.unique(counts[counts <= 4], return_counts=True) for _, counts in longer)
+        for length, (values, totals) in enumerate([(tokens[0], token_counts), *rare], 1):
+            lengths = np.full(len(values), length)
+            yield pa.record_batch({"length": lengths, "value": values, "count": totals})
 
 
-def _count_ngrams(
-    vocabulary: Vocabulary, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 2 * BLOCK_BYTES):
-        _, grams = vocabulary.ngrams(block["text"], order)
-        distinct, counts = np.unique(grams[grams != START], return_counts=True)
-        yield pa.record_batch({"gram": distinct, "count": counts})
+def _bands(counts: np.ndarray) -> list[np.ndarray]:
+    return [counts == 1, counts == 2, counts > 2]
 
 
-def _discounts_of(counts: DataFrame) -> tuple[float, ...]:
-    rare = counts.where("count <= 4").groupBy("count").agg(F.count("*").alias("ngrams"))
-    return modified_discounts(dict(rare.collect()))
+def _set_aside(bands: Sequence[np.ndarray], discounts: Discounts) -> np.ndarray:
+    return sum(band * discount for band, discount in zip(bands, discounts, strict=True))
 
 
-def _interpolated(counts: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
-    """Each ``gram`` with its ``probability`` and ``gain``; one per context has its ``backoff``."""
-    count, of_context = F.col("count"), Window.partitionBy("context")
-    band = F.least(count, F.lit(len(discounts))).cast("int")
-    total = F.sum(count).over(of_context)
-    set_aside = sum(
-        discount * F.count_if(band == number).over(of_context)
-        for number, discount in enumerate(discounts, 1)
-    )
-    backed_off = F.col("backoff") * F.col("shorter")
-    probability = F.col("own") + backed_off
-    own = (count - F.element_at(F.lit(list(discounts)), band)) / total
-    is_first = F.col("gram") == F.min("gram").over(of_context)
-    return (
-        counts.withColumn("context", _context())
-        .withColumns({"own": own, "backoff": set_aside / total, "is_first": is_first})
-        .select(
-            "gram",
-            probability.alias("probability"),
-            _as_weight(probability / backed_off).alias("gain"),
-            F.when(F.col("is_first"), _as_weight(F.col("backoff"))).alias("backoff"),
-        )
-    )
+def _token_probabilities(counts: np.ndarray) -> np.ndarray:
+    uniform = 1 / (len(counts) - END)
+    if not counts.any():
+        return np.full(len(counts), uniform)
+    discounts = modified_discounts(dict(enumerate(np.bincount(counts[counts <= 4]))))
+    set_aside = _set_aside(_bands(counts), discounts)
+    return (counts - set_aside + set_aside.sum() * uniform) / counts.sum()
+
+
+def _context_sums(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's part of a context's count and n-grams by band, for the context's shard."""
+    for row in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
+        for grams, counts in _adjusted_counts(row["packet"])[1:]:
+            contexts, places = _grouped(grams[1:])
+            packets = _dealt(contexts, _sums(places, counts, *_bands(counts)), shards)
+            rows = [(to, _TOTALS, len(contexts), row["shard"], packet) for to, packet in packets]
+            yield from _packet_table(rows).to_batches()
+
+
+def _context_totals(discounts: Mapping[int, Discounts], sums: pa.Table) -> pa.Table:
+    """The backoffs of a shard's contexts, and for each source the totals of those it sent."""
+    shard, length = sums["shard"][0].as_py(), sums["length"][0].as_py()
+    parts = [unpacked(packet.as_py()) for packet in sums["packet"]]
+    contexts, places = _grouped(np.hstack([part[:length] for part in parts]))
+    totals = _sums(places, *np.hstack([part[length:] for part in parts]))
+    costs = _as_weight(np.log(totals[0] / _set_aside(totals[1:], discounts[length + 1])))
+    rows = [(shard, _BACKOFFS, length, shard, packed([*contexts, costs]))]
+    sent = np.split(places, np.cumsum([part.shape[1] for part in parts])[:-1])
+    for source, own in zip(sums["source"].to_pylist(), sent, strict=True):
+        rows.append((source, _TOTALS, length, shard, packed([total[own] for total in totals])))
+    return _packet_table(rows)
 
 
-def _as_weight(factor: Column) -> Column:
-    return F.rint(F.log(factor) / _WEIGHT_UNIT).cast("long")
+def _as_weight(logarithms: np.ndarray) -> np.ndarray:
+    return np.rint(logarithms / _WEIGHT_UNIT).astype(np.int64)
 
 
 def _pack_ngrams(
     vocabulary: Vocabulary, order: int, shards: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A packet per block and ``shard``: its ``grams``, and where each of its ``keys`` starts."""
-    compressor = zstandard.ZstdCompressor(level=1)
     for block in text_blocks(batches, 2 * BLOCK_BYTES):
-        row, grams = vocabulary.ngrams(block["text"], order)
-        shard = ((grams & _mask(2)) * _SCATTER >> 20) % shards.stop
-        narrow = shard.astype(np.min_scalar_type(shards.stop))
-        due = np.flatnonzero(narrow % shards.step == shards.start)
+        row, *grams = vocabulary.ngrams(block["text"], order)
+        shard = _shard_of(grams, shards.stop)
+        due = np.flatnonzero(shard % shards.step == shards.start)
         if not len(due):
             continue
-        by_shard = due[np.argsort(narrow[due], kind="stable")]
-        shard, row, grams = shard[by_shard], row[by_shard], grams[by_shard]
+        by_shard = due[np.argsort(shard[due], kind="stable")]
+        shard, row = shard[by_shard].astype(np.int64), row[by_shard]
+        grams = np.array([ids[by_shard] for ids in grams])
         packet_starts, _ = equal_runs(shard)
         row_starts, _ = equal_runs(shard, row)
         lists = np.append(np.searchsorted(row_starts, packet_starts), len(row_starts))
         starts = row_starts - np.repeat(packet_starts, np.diff(lists))
-        planes = (_byte_planes(own, order) for own in np.split(grams, packet_starts[1:]))
         yield pa.record_batch(
             {
                 "shard": shard[packet_starts],
                 "keys": pa.ListArray.from_arrays(lists, block["key"].take(row[row_starts])),
                 "starts": pa.ListArray.from_arrays(lists, starts),
-                "grams": [_compressed(own, compressor) for own in planes],
+                "grams": [packed(own) for own in np.hsplit(grams, packet_starts[1:])],
             }
         )
 
 
-def _plane_shifts(order: int) -> list[int]:
-    return [ID_BITS * token + bit for token in range(order) for bit in (0, 8)]
+def _extended(endings: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """One key for each pair, scrambled one to one so that it spreads well in a hash table."""
+    return mixed(endings.astype(np.int64) << 32 | earlier)
 
 
-def _byte_planes(grams: np.ndarray, order: int) -> list[np.ndarray]:
-    """The low and the high bytes of each token's ids, apart, since each compresses differently."""
-    masks = [0xFF, _mask(1) >> 8] * order
-    shifts = zip(_plane_shifts(order), masks, strict=True)
-    return [(grams >> shift & mask).astype(np.uint8) for shift, mask in shifts]
+def _places(levels: Sequence[Level], grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The last token's id of each of ``grams``, and the places of its longer endings in ``levels``.
 
-
-def _compressed(planes: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
-    frame = compressor.compressobj(sum(map(len, planes)))
-    end_of_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [frame.compress(plane) + frame.flush(end_of_block) for plane in planes]
-    return b"".join(blocks) + frame.flush()
-
-
-def _unpacked(packet: bytes, order: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(2 * order, -1)
-    return sum(p.astype(np.int64) << s for p, s in zip(planes, _plane_shifts(order), strict=True))
+    An n-gram's key is its first token and the place of the others. A missing one has the place -1,
+    which weighs nothing and is in no key.
+    """
+    places = [grams[0]]
+    for (known, _), earlier in zip(levels, grams[1:], strict=False):
+        places.append(known.get_indexer(_extended(places[-1], earlier)))
+    return places
+
+
+def _estimated(
+    shard: pa.Table, shards: int, probabilities: np.ndarray, discounts: Mapping[int, Discounts]
+) -> list[Level]:
+    """The levels of one shard from length 2 up, given the ``probabilities`` of single tokens."""
+    rows = shard.sort_by("source").to_pylist()
+
+    def packets(kind: int, length: int) -> list[bytes]:
+        return [row["packet"] for row in rows if (row["kind"], row["length"]) == (kind, length)]
+
+    levels, counted = [], packets(_COUNTS, max(discounts))
+    for grams, counts in _adjusted_counts(*counted)[1:] if counted else []:
+        if not len(counts):
+            break
+        length = len(grams)
+        contexts, places = _grouped(grams[1:])
+        # The totals come back in the order in which their contexts were dealt out.
+        places = np.argsort(np.argsort(_shard_of(contexts, shards), kind="stable"))[places]
+        totals, *bands = np.hstack([unpacked(packet) for packet in packets(_TOTALS, length - 1)])
+        endings = _places(levels, grams[:-1])[-1]
+        backed_off = _set_aside(bands, discounts[length])[places] * probabilities[endings]
+        interpolated = counts - _set_aside(_bands(counts), discounts[length]) + backed_off
+        probabilities = interpolated / totals[places]
+        weights = np.append(_as_weight(np.log(interpolated / backed_off)), 0)
+        levels.append((pd.Index(_extended(endings, grams[-1])), weights))
+        for *own_contexts, costs in map(unpacked, packets(_BACKOFFS, length)):
+            weights[_places(levels, own_contexts)[-1]] -= costs
+    return levels
 
 
 def _weigh_packets(
-    token_weights: np.ndarray, order: int, packets: pa.Table, shard: pa.Table
+    single_tokens: Broadcast,
+    discounts: Mapping[int, Discounts],
+    shards: int,
+    packets: pa.Table,
+    shard: pa.Table,
 ) -> pa.Table:
     """Each key's total ``weight`` in these packets, and the number of ``tokens`` predicted."""
-    known = shard.select(["gram", "weight"]).to_pandas().set_index("gram")["weight"]
-    # A missing n-gram has the place -1.
-    weights = np.append(known.to_numpy(), 0)
+    token_weights, probabilities = single_tokens.value
+    levels = _estimated(shard, shards, probabilities, discounts)
+    weights = [token_weights, *(of_level for _, of_level in levels)]
     totals, tokens = [], []
-    for packed, starts in zip(packets["grams"], packets["starts"], strict=True):
-        grams, starts = _unpacked(packed.as_py(), order), starts.values.to_numpy()
-        weight = token_weights[grams & _mask(1)]
-        for length in range(2, order + 1):
-            places = known.index.get_indexer(grams & _mask(length))
-            weight += weights[places] * (grams > _mask(length - 1))
+    for packet, starts in zip(packets["grams"], packets["starts"], strict=True):
+        grams, starts = unpacked(packet.as_py()), starts.values.to_numpy()
+        weight = sum(own[at] for own, at in zip(weights, _places(levels, grams), strict=True))
         totals.append(np.add.reduceat(weight, starts))
-        tokens.append(np.add.reduceat(grams != START, starts, dtype=np.int64))
+        tokens.append(np.add.reduceat(grams[0] != START, starts, dtype=np.int64))
     keys = [lists.flatten() for lists in packets["keys"].chunks]
     return pa.table(
         {

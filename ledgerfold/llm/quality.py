@@ -21,12 +21,7 @@ from ledgerfold.llm.corpus import (
     stored,
     texts_by_id,
 )
-from ledgerfold.llm.kneser_ney import (
-    ORDER,
-    VOCABULARY_SIZE,
-    log_perplexities,
-    train_language_model,
-)
+from ledgerfold.llm.kneser_ney import ORDER, log_perplexities, train_language_model
 
 # Log perplexities are put in so many bins to each unit. An exact quantile of all documents then
 # needs only a count per bin, which every task can keep.
@@ -44,7 +39,6 @@ class QualitySettings:
     """
 
     order: int = ORDER
-    vocabulary_size: int = VOCABULARY_SIZE
     held_out_one_in: int = 5
     min_held_out: int = 200
     trusted_quantile: float = 0.995
@@ -88,7 +82,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> D
     is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(settings.held_out_one_in)) == 0
     ids = stored(trusted.select(doc_id()).dropna().distinct())
     training = picked(texts_by_id(docs), ids.where(~is_held_out), "doc_id", "left_semi")
-    model = train_language_model(training, settings.order, settings.vocabulary_size)
+    model = train_language_model(training, settings.order)
 
     held_out = broadcast_if_small(ids.where(is_held_out).withColumn("is_held_out", F.lit(True)))
     # Inside a struct, a null language is a join key like any other.

@@ -1,9 +1,8 @@
-"""The tokens of the quality model: frequent words as themselves, and all others by their shape.
+"""The tokens of the quality model: every word that the trusted text repeats, and word shapes.
 
-A shape says which kinds of characters a word has, how it starts and ends, and roughly how long it
-is. The model thus learns how trusted text is built rather than what it is about. A rare name costs
-little, while shouting, markup and word lists cost much. A vocabulary of fixed size also bounds the
-number of n-grams with one context, so that no context is ever a hot key.
+A word that was seen once or never stands as its shape, which says which kinds of characters it has,
+how it starts and ends, and roughly how long it is. The words seen once thus teach the model where
+to expect new ones: a rare name costs little, while shouting, markup and word lists cost much.
 """
 
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +27,10 @@ from ledgerfold.llm.blocks import (
 )
 from ledgerfold.llm.corpus import stored
 
-# An n-gram is one integer with this many bits for each token, the last token lowest.
-ID_BITS = 15
-MAX_ORDER = 4
-
-# Id 0 is the absence of a token. The frequent words follow these ids, and then the shapes.
+# Id 0 is the absence of a token. The shapes follow these ids, and then the words. Frequent ones
+# come first, since small ids compress well.
 START, END, UNKNOWN = 1, 2, 3
 
-MAX_SHAPES = 500
-
 # N-gram models take a word that is repeated over and over for fluent text. So beyond this many
 # times in a row, a word counts as unknown.
 MAX_TIMES_IN_A_ROW = 3
@@ -58,65 +53,76 @@ _BYTE_KINDS = np.array([_byte_kind(bytes([value])) for value in range(256)], np.
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``words`` as hashes, the frequent ``shapes``, and how many words each has."""
+    """The ``words`` as sorted hashes with their ids, the ``shapes``, and their numbers of words.
+
+    It was learned from a text of ``text_length`` words.
+    """
 
-    words: np.ndarray
+    words: Broadcast
     shapes: np.ndarray
     words_per_shape: np.ndarray
+    text_length: int
 
     def __len__(self) -> int:
-        return UNKNOWN + 1 + len(self.words) + len(self.shapes)
+        return UNKNOWN + 1 + len(self.shapes) + len(self.words.value[0])
 
     def log_word_shares(self) -> np.ndarray:
         """For each id, the log probability of one word among all that the id stands for."""
         alternatives = np.ones(len(self))
-        alternatives[UNKNOWN] += len(self.words) + self.words_per_shape.sum()
-        alternatives[len(self) - len(self.shapes) :] = self.words_per_shape
+        alternatives[UNKNOWN] += len(self.words.value[0]) + self.words_per_shape.sum()
+        alternatives[self._shape_ids()] = self.words_per_shape
         return -np.log(alternatives)
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The row of every token, and the n-gram that ends in it.
+    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, ...]:
+        """The row of every token, its id, and the ids up to ``order - 1`` places back.
 
         A text with words has ``START`` before them and ``END`` after. N-grams stop at ``START``.
         """
         row, word, shape = _described_words(texts)
-        numbers = np.arange(UNKNOWN + 1, len(self))
-        ids = look_up(self.words, numbers[: len(self.words)], word, UNKNOWN)
+        ids = self._word_ids(word)
         is_rare = ids == UNKNOWN
-        ids[is_rare] = look_up(self.shapes, numbers[len(self.words) :], shape[is_rare], UNKNOWN)
+        ids[is_rare] = look_up(self.shapes, self._shape_ids(), shape[is_rare], UNKNOWN)
         ids[places_in(equal_runs(row, word)[1]) >= MAX_TIMES_IN_A_ROW] = UNKNOWN
 
         first_words, word_counts = equal_runs(row)
         borders = np.column_stack([first_words, first_words + word_counts]).ravel()
         tokens = np.insert(ids, borders, np.tile([START, END], len(first_words)))
         place = places_in(word_counts + 2)
-        grams = tokens.copy()
-        for back in range(1, order):
-            grams |= (np.roll(tokens, back) * (place >= back)) << (ID_BITS * back)
-        return np.repeat(row[first_words], word_counts + 2), grams
-
-
-def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` most frequent words of ``texts``, and the most frequent shapes of the others."""
-    if not 0 < size < (1 << ID_BITS) - MAX_SHAPES - UNKNOWN:
-        raise ValueError(f"The vocabulary and {MAX_SHAPES} shapes must fit {ID_BITS} bits")
+        earlier = (np.roll(tokens, back) * (place >= back) for back in range(1, order))
+        return np.repeat(row[first_words], word_counts + 2), tokens, *earlier
+
+    def _shape_ids(self) -> np.ndarray:
+        return UNKNOWN + 1 + np.arange(len(self.shapes))
+
+    def _word_ids(self, words: np.ndarray) -> np.ndarray:
+        hashes, ids = self.words.value
+        if not len(hashes):
+            return np.full(len(words), UNKNOWN, np.int32)
+        # Searching for each word once, and in order, stays fast however large the vocabulary is.
+        encoded = pa.array(words).dictionary_encode()
+        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        places = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
+        found = np.where(hashes[places] == distinct, ids[places], UNKNOWN)
+        return found[ranks][encoded.indices.to_numpy()]
+
+
+def learn_vocabulary(texts: DataFrame) -> Vocabulary:
+    """All words that occur more than once in ``texts``, and all shapes of the others."""
     counts = stored(
         texts.mapInArrow(_count_words, "word long, shape long, count long")
         .groupBy("word", "shape")
         .agg(F.sum("count").alias("count"))
     )
     # Words seen once stay with their shapes, which then have examples even in very little text.
-    frequent = stored(counts.where("count > 1").orderBy(F.desc("count"), "word").limit(size))
-    shapes = (
-        counts.join(F.broadcast(frequent), "word", "left_anti")
-        .groupBy("shape")
-        .count()
-        .orderBy(F.desc("count"), "shape")
-        .limit(MAX_SHAPES)
-        .toArrow()
-    )
-    words = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    return Vocabulary(words.to_numpy(), shapes["shape"].to_numpy(), shapes["count"].to_numpy())
+    shapes = counts.where("count = 1").groupBy("shape").count().toArrow()
+    shapes = shapes.sort_by([("count", "descending"), ("shape", "ascending")])
+    words = counts.where("count > 1").select("word", "count").toArrow().sort_by("word")
+    by_count = np.argsort(-words["count"].to_numpy(), kind="stable")
+    ids = np.empty(len(words), np.int32)
+    ids[by_count] = UNKNOWN + 1 + len(shapes) + np.arange(len(words))
+    shared = texts.sparkSession.sparkContext.broadcast((words["word"].to_numpy(), ids))
+    length = sum(int(table["count"].to_numpy().sum()) for table in (words, shapes))
+    return Vocabulary(shared, shapes["shape"].to_numpy(), shapes["count"].to_numpy(), length)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

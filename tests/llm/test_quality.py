@@ -1,5 +1,6 @@
 """The language model against the textbook formulas, and the classifier on held-out labels."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -60,8 +61,8 @@ def test_the_sharded_join_gives_the_textbook_perplexities(spark, order):
     training = [*(prose(n) for n in range(60)), "short", None]
     texts = [training[0], *(prose(n) for n in range(100, 110)), "SHOUT!! " * 3, *ODD_TEXTS[:9]]
 
-    model = train_language_model(documents(spark, training), order, vocabulary_size=150)
-    scores = log_perplexities(documents(spark, texts), model, 500, text_bytes_per_task=100)
+    model = train_language_model(documents(spark, training), order, ngrams_per_shard=500)
+    scores = log_perplexities(documents(spark, texts), model, text_bytes_per_task=100)
 
     def tokens_of(text):
         return model.vocabulary.ngrams(pa.array([text or ""]), 1)[1].tolist()
@@ -80,6 +81,20 @@ def test_the_sharded_join_gives_the_textbook_perplexities(spark, order):
     assert joined == pytest.approx(expected, abs=1e-5)
 
 
+def test_every_repeated_word_keeps_its_identity(spark):
+    # Made-up words of one shape, more than 16 bits can number, which all share one hot context.
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=5)]
+    texts = [" the ".join(words[first : first + 100]) for first in range(0, 70_100, 100)]
+
+    model = train_language_model(documents(spark, texts[:-1] * 2))
+    scores = log_perplexities(documents(spark, texts), model).collect()
+
+    *trusted, unseen = (score for _, score in sorted(scores))
+    assert max(trusted) + 1 < unseen
+    ids = model.vocabulary.ngrams(pa.array([" ".join(words[:70_000])]), 1)[1]
+    assert len(set(ids[1:-1])) == 70_000
+
+
 def test_discounts_follow_from_the_counts_of_counts():
     assert modified_discounts({1: 100, 2: 50, 3: 30, 4: 15}) == pytest.approx((0.5, 1.1, 2.0))
     assert modified_discounts({1: 100, 2: 50}) == FALLBACK_DISCOUNTS
