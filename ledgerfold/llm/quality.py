@@ -1,8 +1,8 @@
 """Judge documents by their perplexity under a language model of trusted text.
 
-Languages differ in what perplexity is normal, so each gets its own cutoff from two quantiles: one
-of trusted documents that the model has not seen, and one of all its documents. No fixed share is
-dropped, so a clean corpus stays nearly whole.
+Languages differ in what perplexity is normal, so each gets its own cutoff: a quantile of trusted
+documents that the model has not seen. No fixed share is dropped or kept, so a clean corpus stays
+nearly whole, and junk goes even where it is the majority.
 """
 
 from dataclasses import dataclass
@@ -34,8 +34,10 @@ class QualitySettings:
 
     One in ``held_out_one_in`` trusted documents is left out of training. A language's cutoff is the
     ``trusted_quantile`` of these. With fewer than ``min_held_out`` it takes the highest of other
-    languages' cutoffs, or if none has enough, that of all together. It is never below the
-    ``corpus_quantile`` of all its documents, which spares a language that the trusted text lacks.
+    languages' cutoffs, or if none has enough, that of all together.
+
+    A language without held-out documents takes the highest cutoff of the others, or if that is
+    higher, the ``corpus_quantile`` of its distinct texts, so that it is not dropped whole.
     """
 
     order: int = ORDER
@@ -101,13 +103,22 @@ def _cutoffs(scores: DataFrame, settings: QualitySettings) -> DataFrame:
     """The last bin that each ``language`` keeps, as its ``cutoff``."""
     trusted = _high_quantile(F.when(F.col("is_held_out"), F.col("bin")), settings.trusted_quantile)
     own = F.when(F.count("is_held_out") >= settings.min_held_out, trusted).alias("own")
-    floor = F.floor(F.percentile("bin", settings.corpus_quantile)).alias("floor")
-    languages = stored(scores.groupBy("language").agg(own, floor))
+    held_out = scores.where("is_held_out")
+    languages = stored(held_out.groupBy("language").agg(own))
     (fallback,) = languages.agg(F.max("own")).first()
     if fallback is None:
         (fallback,) = scores.agg(trusted).first()
-    cutoff = F.greatest(F.coalesce("own", F.lit(fallback)), "floor")
-    return languages.select("language", cutoff.alias("cutoff")).where(F.lit(fallback is not None))
+    cutoffs = languages.select("language", F.coalesce("own", F.lit(fallback)).alias("cutoff"))
+    others = _corpus_cutoffs(scores, cutoffs, fallback, settings.corpus_quantile)
+    return stored(cutoffs.unionByName(others).where(F.lit(fallback is not None)))
+
+
+def _corpus_cutoffs(scores: DataFrame, known: DataFrame, at_least: int, share: float) -> DataFrame:
+    """The ``cutoff`` of each ``language`` that is not ``known``. Copies of a text count once."""
+    unknown = looked_up(scores, known, "language", "key", "left_anti")
+    texts = unknown.select("language", "key.text_hash", "bin").distinct()
+    cutoff = F.greatest(F.floor(F.percentile("bin", share)), F.lit(at_least))
+    return texts.groupBy("language").agg(cutoff.alias("cutoff"))
 
 
 def _high_quantile(bins: Column, share: float) -> Column:

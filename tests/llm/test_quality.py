@@ -129,6 +129,20 @@ def test_each_language_is_cut_at_its_own_quantiles(spark):
     assert [row["kept"] for row in judged[210:]] == [False, True, False]
 
 
+def test_junk_is_dropped_where_it_is_most_of_a_language(spark):
+    # Made-up junk. Its copies in "es" alone are a third of all rows; "xx" has no trusted text.
+    junk = prose(999).upper().replace(" ", "!! ")
+    rows = [(n, prose(n), "en" if n < 100 else "es") for n in range(150)]
+    rows += [(n, prose(n), "xx") for n in range(150, 170)]
+    rows += [(n, junk, "xx" if n < 200 else "es") for n in range(170, 300)]
+    docs = frame(spark, "doc_id long, text string, lang string", *rows)
+
+    judged = in_id_order(classify_quality(docs, docs.where("doc_id < 150")))
+
+    assert sum(row["kept"] for row in judged[:170]) >= 162
+    assert not any(row["kept"] for row in judged[170:])
+
+
 def test_without_trusted_text_every_document_with_a_word_is_kept(spark):
     judged = classify_quality(documents(spark, ["a b", "", "#$%"]), frame(spark, "doc_id long"))
 
