@@ -33,8 +33,8 @@ class QualitySettings:
     """How the model is trained and where it cuts.
 
     One in ``held_out_one_in`` trusted documents is left out of training. A language's cutoff is the
-    ``trusted_quantile`` of these. With fewer than ``min_held_out`` it takes the highest of other
-    languages' cutoffs, or if none has enough, that of all together.
+    ``trusted_quantile`` of these, averaged with an estimate from all languages. Its own quantile
+    weighs as much as it has held-out documents, and the pooled one as ``pooled_weight`` of them.
 
     A language without held-out documents takes the highest cutoff of the others, or if that is
     higher, the ``corpus_quantile`` of its distinct texts, so that it is not dropped whole.
@@ -42,7 +42,7 @@ class QualitySettings:
 
     order: int = ORDER
     held_out_one_in: int = 5
-    min_held_out: int = 200
+    pooled_weight: int = 200
     trusted_quantile: float = 0.995
     corpus_quantile: float = 0.5
 
@@ -101,16 +101,30 @@ def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> D
 
 def _cutoffs(scores: DataFrame, settings: QualitySettings) -> DataFrame:
     """The last bin that each ``language`` keeps, as its ``cutoff``."""
-    trusted = _high_quantile(F.when(F.col("is_held_out"), F.col("bin")), settings.trusted_quantile)
-    own = F.when(F.count("is_held_out") >= settings.min_held_out, trusted).alias("own")
-    held_out = scores.where("is_held_out")
-    languages = stored(held_out.groupBy("language").agg(own))
-    (fallback,) = languages.agg(F.max("own")).first()
-    if fallback is None:
-        (fallback,) = scores.agg(trusted).first()
-    cutoffs = languages.select("language", F.coalesce("own", F.lit(fallback)).alias("cutoff"))
-    others = _corpus_cutoffs(scores, cutoffs, fallback, settings.corpus_quantile)
-    return stored(cutoffs.unionByName(others).where(F.lit(fallback is not None)))
+    cutoffs = stored(_trusted_cutoffs(scores.where("is_held_out"), settings))
+    (highest,) = cutoffs.agg(F.max("cutoff")).first()
+    if highest is None:
+        return cutoffs
+    others = _corpus_cutoffs(scores, cutoffs, highest, settings.corpus_quantile)
+    return stored(cutoffs.unionByName(others))
+
+
+def _trusted_cutoffs(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
+    """The ``cutoff`` of each ``language`` that has ``held_out`` documents.
+
+    What is pooled is the margin by which documents exceed their language's median, so a rare and
+    hard language is not held to the level of a common one. The margin is added to no less than the
+    median of all, since a language's few documents may happen to be easy ones.
+    """
+    share, median = settings.trusted_quantile, F.floor(F.median("bin")).alias("median")
+    own = _high_quantile(F.col("bin"), share).alias("own")
+    languages = stored(held_out.groupBy("language").agg(own, median, F.count("*").alias("count")))
+    margin = _high_quantile(F.col("bin") - F.col("median"), share).alias("margin")
+    of_all = looked_up(held_out, languages, "language", "key").agg(median, margin).first()
+    pooled = F.greatest("median", F.lit(of_all["median"])) + F.lit(of_all["margin"])
+    own_share = F.col("count") / (F.col("count") + settings.pooled_weight)
+    cutoff = F.ceil(pooled + own_share * (F.col("own") - pooled))
+    return languages.select("language", cutoff.alias("cutoff"))
 
 
 def _corpus_cutoffs(scores: DataFrame, known: DataFrame, at_least: int, share: float) -> DataFrame:

@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.corpus import ROW_KEY_TYPE
 from ledgerfold.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     log_perplexities,
     modified_discounts,
     train_language_model,
 )
-from ledgerfold.llm.quality import QualitySettings, classify_quality
+from ledgerfold.llm.quality import QualitySettings, _cutoffs, classify_quality
 from ledgerfold.llm.queries import trusted_ids
 from ledgerfold.llm.vocabulary import END
 from ledgerfold.sources.tables import read_table
@@ -120,7 +121,7 @@ def test_each_language_is_cut_at_its_own_quantiles(spark):
     docs = frame(spark, "doc_id long, text string, lang string", *rows)
     trusted = frame(spark, "doc_id long", *((n,) for n in [*range(200), 0, None, 999]))
 
-    judged = in_id_order(classify_quality(docs, trusted, QualitySettings(min_held_out=5)))
+    judged = in_id_order(classify_quality(docs, trusted, QualitySettings(pooled_weight=5)))
 
     cutoffs = {row["lang"]: row["cutoff"] for row in judged}
     assert cutoffs["xx"] < cutoffs["en"] < cutoffs[None]
@@ -143,6 +144,22 @@ def test_junk_is_dropped_where_it_is_most_of_a_language(spark):
     assert not any(row["kept"] for row in judged[170:])
 
 
+def test_cutoffs_follow_one_rule_however_many_documents_are_held_out(spark):
+    languages = {"a": (199, 5000), "b": (200, 5000), "common": (900, 7000), "rare": (9, 9000)}
+    rows = [
+        ((lang,), (n, n), level + n % 10 * 10, True)
+        for lang, (size, level) in languages.items()
+        for n in range(size)
+    ]
+    columns = f"language struct<lang: string>, key {ROW_KEY_TYPE}, bin long"
+    scores = spark.createDataFrame(rows, f"{columns}, is_held_out boolean")
+
+    cutoffs = {of.lang: cutoff for of, cutoff in _cutoffs(scores, QualitySettings()).collect()}
+
+    assert cutoffs["a"] == pytest.approx(cutoffs["b"], abs=20)
+    assert cutoffs["b"] < cutoffs["common"] < 9080 <= cutoffs["rare"]
+
+
 def test_without_trusted_text_every_document_with_a_word_is_kept(spark):
     judged = classify_quality(documents(spark, ["a b", "", "#$%"]), frame(spark, "doc_id long"))
 
