@@ -5,6 +5,9 @@ windows' hashes. A Bloom filter of bounded size keeps nearly all of the corpus's
 leaving their task, so only likely matches are shuffled. Matches that line up are then checked for
 consistent slots: a changed question replaces each value the same way throughout, while a text that
 merely has the same wording does not.
+
+A window that is mostly placeholders would match any table of numbers. So only windows with enough
+plain words are seeds that line a text up with an item, and the others are compared in that line-up.
 """
 
 from collections.abc import Iterator, Sequence
@@ -72,25 +75,34 @@ def _items_held(docs: DataFrame, benchmark: DataFrame, min_matched_tokens: int)
     """Each row ``key`` and ``item_id`` that it holds, with the better of the two readings."""
     item_key = F.struct("item_id", F.hash(whole_text()).alias("text_hash"))
     items = benchmark.select(item_key.alias("key"), whole_text().alias("text")).distinct()
-    windows = (
+    windows = stored(
         _windows(items, range(MIN_ITEM_TOKENS, WINDOW + 1))
         .where(F.size("values") == F.least("tokens", F.lit(WINDOW)))
-        .toDF("item", "window", "is_template", "item_tokens", "item_at", "kinds", "expected")
+        .withColumnsRenamed(
+            {"key": "item", "tokens": "item_tokens", "at": "item_at", "values": "expected"}
+        )
     )
     # A periodic text would otherwise line up with a periodic item at every pair of places.
-    wanted = stored(first_per_key(windows, ["item", "window"], [F.asc("item_at")]))
+    wanted = stored(first_per_key(windows.where("is_seed"), ["item", "window"], [F.asc("item_at")]))
     widths = [width for (width,) in wanted.select(F.size("kinds")).distinct().collect()]
     seen = stored(
-        _windows(texts_by_key(docs), widths, _bloom_filter(wanted)).selectExpr(
-            "key", "window", "at", "values AS found"
+        _windows(texts_by_key(docs), widths, _bloom_filter(windows)).selectExpr(
+            "key", "window", "at", "values AS found", "is_seed"
         )
     )
-    tokens = looked_up(seen, wanted, "window", "key").select(
+    seeded = _seeded(seen, wanted)
+    extended = _extended(seen, wanted, windows.where("NOT is_seed"))
+    # The seeds also count by themselves, so a clash in a list of values cannot undo their match.
+    lined_up = seeded.withColumn("is_extended", F.lit(False)).unionByName(
+        extended.withColumn("is_extended", F.lit(True))
+    )
+    tokens = lined_up.select(
         "key",
         "item",
         "is_template",
         "item_tokens",
-        (F.col("at") - F.col("item_at")).alias("shift"),
+        "shift",
+        "is_extended",
         F.inline(F.arrays_zip(_places().alias("place"), "kinds", "expected", "found")),
     )
     reading = ["key", "item", "is_template", "item_tokens"]
@@ -98,7 +110,7 @@ def _items_held(docs: DataFrame, benchmark: DataFrame, min_matched_tokens: int)
     coverage = (F.col("matched") / F.col("item_tokens")).alias("coverage")
     best = F.max(F.struct(coverage, (~F.col("is_changed")).alias("is_verbatim"))).alias("best")
     return (
-        _consistent_alignments(tokens, [*reading, "shift"])
+        _consistent_alignments(tokens, [*reading, "shift", "is_extended"])
         .groupBy(*reading)
         .agg(matched, F.bool_or("is_changed").alias("is_changed"))
         .where(F.col("matched") >= F.least("item_tokens", F.lit(min_matched_tokens)))
@@ -108,6 +120,24 @@ def _items_held(docs: DataFrame, benchmark: DataFrame, min_matched_tokens: int)
     )
 
 
+def _seeded(seen: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``seen`` window that is one of the items' ``seeds``, and the ``shift`` between both."""
+    matches = looked_up(seen.where("is_seed"), seeds, "window", "key").drop("is_seed")
+    return matches.withColumn("shift", F.col("at") - F.col("item_at"))
+
+
+def _extended(seen: DataFrame, seeds: DataFrame, others: DataFrame) -> DataFrame:
+    """For the items with ``others`` than seeds, all windows that match at the shift of a seed."""
+    own_seeds = stored(seeds.join(others, ["item", "is_template"], "left_semi"))
+    alignments = stored(_seeded(seen, own_seeds).select("key", "item", "shift").distinct())
+    return (
+        looked_up(alignments, own_seeds.unionByName(others), "item", "key")
+        .withColumn("at", F.col("item_at") + F.col("shift"))
+        .join(seen, ["key", "at", "window"])
+        .drop("is_seed")
+    )
+
+
 def _places() -> Column:
     return F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
 
@@ -154,7 +184,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Broadcast | None =
     return texts.mapInArrow(
         partial(_window_blocks, widths, wanted),
         f"key {texts.schema['key'].dataType.simpleString()}, window long, is_template boolean,"
-        " tokens long, at long, kinds array<byte>, values array<long>",
+        " tokens long, at long, kinds array<byte>, values array<long>, is_seed boolean",
     )
 
 
@@ -183,10 +213,12 @@ def _passing(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _window_rows(
     keys: pa.Array, reading: Reading, hashes: np.ndarray, starts: np.ndarray, width: int
 ) -> pa.RecordBatch:
-    """A row for each of these windows that lies in one text and is not mostly placeholders."""
+    """A row for each of these windows that lies in one text, if that text has a seed among them."""
+    starts = starts[reading.row[starts] == reading.row[starts + width - 1]]
     members = starts[:, None] + np.arange(width)
-    in_one_text = reading.row[starts] == reading.row[starts + width - 1]
-    members = members[in_one_text & (2 * (reading.kind[members] == WORD).sum(axis=1) >= width - 2)]
+    is_seed = 2 * (reading.kind[members] == WORD).sum(axis=1) >= width - 2
+    has_seed = np.isin(reading.row[starts], reading.row[starts[is_seed]])
+    members, is_seed = members[has_seed], is_seed[has_seed]
     starts, lists = members[:, 0], np.arange(len(members) + 1) * width
     row, tokens = reading.row[starts], np.bincount(reading.row)
     kinds, values = reading.kind[members.ravel()], reading.value[members.ravel()]
@@ -199,5 +231,6 @@ def _window_rows(
             "at": starts - prefix_sums(tokens)[row],
             "kinds": pa.ListArray.from_arrays(lists, kinds),
             "values": pa.ListArray.from_arrays(lists, values.view(np.int64)),
+            "is_seed": is_seed,
         }
     )

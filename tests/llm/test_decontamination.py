@@ -69,6 +69,26 @@ def test_a_template_with_inconsistent_slots_is_no_match(spark):
     assert kept == list(range(1, docs.count()))
 
 
+def test_items_that_are_mostly_numbers_are_found_with_other_values(spark):
+    mean = "Find the mean of {}, {}, {}, {}, {}, {} and {}"
+    order = "Find the largest of " + ", ".join(["{}"] * 12)
+    originals = (1, mean.format(12, 15, 18, 21, 24, 30, 33)), (2, order.format(*range(12)))
+    expected = {
+        mean.format(*range(7)): [(1, 1.0, True)],
+        order.format(*range(50, 62)): [(2, 1.0, True)],
+        originals[0][1]: [(1, 1.0, False)],
+        "Find the mean of 1, 2, 3, 4, 5 or else of 1, 2, 3, 4, 5, 6 and 7": [],
+        ", ".join(map(str, range(100, 200))): [],
+    }
+    docs = documents(spark, [f"{prose(n)} {text} {prose(-n)}" for n, text in enumerate(expected)])
+    items = frame(spark, "item_id long, text string", *originals)
+
+    rows = in_id_order(find_contamination(docs, items))
+
+    found = [[tuple(match.values()) for match in row["matches"]] for row in rows]
+    assert dict(zip(expected, found, strict=True)) == expected
+
+
 def test_the_report_matches_a_search_for_every_item_in_every_document(spark, sample_dir):
     letters = r"regexp_replace(lower(text), '[^\pL]+', ' ', 'g')"
     searched = f"""
