@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm import checksums
 from ledgerfold.llm.corpus import doc_id, whole_text
-from ledgerfold.llm.spans import in_text_order, let, masked, matches
+from ledgerfold.llm.spans import fixed_width, in_text_order, let, masked, matches, piece_of
 
 MIN_SCORE = 0.5
 
@@ -141,20 +141,29 @@ def _scored_spans(recognizer: Recognizer, has_digit: Column) -> Column:
     found = matches(whole_text(), recognizer.pattern, worth_trying)
     if recognizer.validator:
         found = F.filter(found, lambda match: recognizer.validator(match["value"]))
-    return F.transform(
-        found,
-        lambda match: F.struct(
-            F.lit(recognizer.kind).alias("kind"),
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            _score(recognizer, match).alias("score"),
-        ),
-    )
-
-
-def _score(recognizer: Recognizer, match: Column) -> Column:
-    before = F.right(match["before"], F.lit(CONTEXT_BEFORE))
-    context = F.concat_ws(" ", before, F.left(match["after"], F.lit(CONTEXT_AFTER)))
+
+    def scored(valid: Column, wide: Column) -> Column:
+        return F.transform(
+            valid,
+            lambda match: F.struct(
+                F.lit(recognizer.kind).alias("kind"),
+                match["start"].alias("start"),
+                match["end"].alias("end"),
+                _score(recognizer, match, wide).alias("score"),
+            ),
+        )
+
+    def in_context(valid: Column) -> Column:
+        encoded = F.when(F.size(valid) > 0, fixed_width(whole_text()))
+        return let(encoded, lambda wide: scored(valid, wide))
+
+    return let(found, in_context)
+
+
+def _score(recognizer: Recognizer, match: Column, wide: Column) -> Column:
+    start, end = match["start"], match["end"]
+    before = piece_of(wide, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
+    context = F.concat_ws(" ", before, piece_of(wide, end, end + CONTEXT_AFTER))
 
     def worth(words: str, change: float) -> Column:
         return F.when(context.rlike(rf"(?iU)\b(?:{words})\b"), change).otherwise(0.0)

@@ -96,6 +96,17 @@ def listed(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
+def fixed_width(text: Column) -> Column:
+    """``text`` with four bytes to each code point, for ``piece_of``."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def piece_of(wide: Column, start: Column, end: Column) -> Column:
+    """A span of a ``fixed_width`` text, which is cut out without reading what precedes it."""
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
+
+
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each of its ``spans``, sorted by start, replaced by a tag such as ``[EMAIL]``.
 
@@ -103,23 +114,19 @@ def masked(text: Column, spans: Column) -> Column:
     """
 
     def rewritten(found: Column, wide: Column, hidden_until: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
-
         def up_to(span: Column, at: Column) -> Column:
             resumed = F.coalesce(F.get(hidden_until, at - 1), F.lit(0))
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= resumed, F.concat(between(resumed, span["start"]), tag))
+            shown = piece_of(wide, resumed, span["start"])
+            return F.when(span["start"] >= resumed, F.concat(shown, tag))
 
-        rest = between(F.element_at(hidden_until, -1), F.length(text))
+        rest = piece_of(wide, F.element_at(hidden_until, -1), F.length(text))
         return F.concat(F.array_join(F.transform(found, up_to), ""), rest)
 
     def replaced(found: Column) -> Column:
         hidden_until = running(found["end"], F.greatest)
-        # With four bytes to each code point, a piece is cut out without reading what precedes it.
-        fixed_width = F.encode(F.make_valid_utf8(text), "UTF-32")
-        new = let(fixed_width, lambda wide: let(hidden_until, lambda h: rewritten(found, wide, h)))
+        encoded = fixed_width(text)
+        new = let(encoded, lambda wide: let(hidden_until, lambda h: rewritten(found, wide, h)))
         return F.when(F.size(found) > 0, new).otherwise(text)
 
     return let(spans, replaced)

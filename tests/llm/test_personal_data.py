@@ -83,6 +83,21 @@ def test_checksums_confirm_and_context_adjusts_the_score(spark):
     assert dict(zip(expected, found, strict=True)) == expected
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    wide = "\U0001f600"
+    expected = {
+        "Phone: 555-123-4567 or 555-765-4321": "Phone: [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "123-45-6789, 234-56-7890 (SSN)": "[SSN], [SSN] (SSN)",
+        "routing 111000025, 111000025": "routing [ROUTING], [ROUTING]",
+        f"tel{wide * 37}555-123-4567": f"tel{wide * 37}[LOCAL_PHONE]",
+        f"tel{wide * 38}555-123-4567": f"tel{wide * 38}555-123-4567",
+    }
+
+    rows = in_id_order(mask_personal_data(documents(spark, list(expected))))
+
+    assert [row["text"] for row in rows] == list(expected.values())
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     expected = {
         "\ufeff\U0001f600 ann@example.org\ufeffé10.0.0.1": "\ufeff\U0001f600 [EMAIL]\ufeffé[IP]",
