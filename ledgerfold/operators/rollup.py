@@ -7,7 +7,7 @@ cluster by its accounts. The second carries one row per key and task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.keys import party_key, tidy_key
@@ -15,9 +15,11 @@ from ledgerfold.functions.periods import WINDOW_ID, WINDOW_START, DateRange, Win
 from ledgerfold.functions.predicates import is_valid
 from ledgerfold.functions.text import compose_accents
 from ledgerfold.operators.merge import greatest_per_key
+from ledgerfold.operators.rollup_tasks import MERGED_BY, combine_batches
 from ledgerfold.schemas import ACCOUNT, ATTRIBUTES, PARTY_ID, POSTED_DATE, TOTAL, USD_AMOUNT
 
-_ADDITIVE = ("total_usd_amount", "total_tnx_count", "first_occur_date", "last_tnx_date")
+_ADDITIVE = tuple(MERGED_BY)
+_PAIR_HASH = "_pair_hash"
 
 
 def valid_rows(transactions: DataFrame, dates: DateRange | None = None) -> DataFrame:
@@ -63,9 +65,43 @@ def summarise(transactions: DataFrame, keys: Sequence[Column | str], *more: Colu
     return transactions.groupBy(*keys).agg(accounts, *additive_metrics(), *more)
 
 
-def partial_summaries(transactions: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Partial results that merge exactly: distinct counts don't add up, so accounts are kept."""
-    return transactions.groupBy(*keys, ACCOUNT).agg(*additive_metrics())
+def partial_summaries(
+    transactions: DataFrame, keys: Sequence[Column | str], *, by_party: bool = False
+) -> DataFrame:
+    """Partial results that merge exactly: distinct counts don't add up, so accounts are kept.
+
+    With ``by_party``, the one shuffle brings together all results of a party and account, for
+    ``count_accounts``. Spark doesn't combine rows before such a shuffle, so they are combined per
+    batch: a key may then have several results, and a much repeated row still overloads no task.
+    """
+    if not by_party:
+        return transactions.groupBy(*keys, ACCOUNT).agg(*additive_metrics())
+    types = {"total_usd_amount": TOTAL, "total_tnx_count": "bigint"}
+    single = as_partials(transactions).select(*keys, ACCOUNT, *_ADDITIVE)
+    single = single.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    combined = single.mapInArrow(combine_batches, single.schema)
+    return combined.withColumn(_PAIR_HASH, F.hash(party_key(), ACCOUNT)).repartition(_PAIR_HASH)
+
+
+def count_accounts(partials: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Partial results made ``by_party``, with two counts in place of a row per account.
+
+    An account is counted in one row of its party and in one of its ``group`` within the party, so
+    ``party_accounts`` and ``group_accounts`` add up to the exact distinct counts of those.
+    """
+    keys = partials.drop(_PAIR_HASH, ACCOUNT, *_ADDITIVE).columns
+    pair = Window.partitionBy(_PAIR_HASH, party_key(), ACCOUNT).orderBy(*group)
+    places = {"_place": F.row_number().over(pair), "_group_start": F.rank().over(pair)}
+    has_account, place = F.isnotnull(ACCOUNT), F.col("_place")
+    return (
+        partials.withColumns(places)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(has_account & (place == 1)).alias("party_accounts"),
+            F.count_if(has_account & (place == F.col("_group_start"))).alias("group_accounts"),
+            *_merged_metrics(),
+        )
+    )
 
 
 def as_partials(transactions: DataFrame) -> DataFrame:
@@ -80,35 +116,50 @@ def as_partials(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The five metrics per value of ``keys``, from partial results of that or a finer grain."""
-    accounts = F.count_distinct(ACCOUNT).alias("counter_party_cnt")
-    return partials.groupBy(*keys).agg(accounts, *_merged_metrics())
+def merge_partials(
+    partials: DataFrame, keys: Sequence[str], counted: str | None = None
+) -> DataFrame:
+    """The five metrics per value of ``keys``, from partial results of that or a finer grain.
 
+    After ``count_accounts``, ``counted`` names the count that adds up per value of ``keys``.
+    """
+    accounts = F.sum(counted) if counted else F.count_distinct(ACCOUNT)
+    return partials.groupBy(*keys).agg(accounts.alias("counter_party_cnt"), *_merged_metrics())
 
-def merge_partials_with_variants(partials: DataFrame, key: str, variant: Column) -> DataFrame:
+
+def merge_partials_with_variants(
+    partials: DataFrame, key: str, variant: Column, counted: str | None = None
+) -> DataFrame:
     """The five metrics per ``key``, with its ``variant_count`` and ``greatest_variant``.
 
     Null variants don't count. The rows are read once: a single shuffle groups them both by key and
     account, and by key and variant. Only the few rows that this leaves are sorted for the greatest.
+    Rows whose accounts are ``counted``, as in ``merge_partials``, are few per key from the start.
     """
+    rows = partials.withColumn("variant", variant)
+    if counted:
+        by_variant = rows.repartition(key).groupBy(key, "variant")
+        variants = by_variant.agg(F.sum(counted).alias("accounts"), *_merged_metrics())
+    else:
+        variants = _per_variant(rows, key)
+    return variants.groupBy(key).agg(
+        F.count("variant").alias("variant_count"),
+        F.max("variant").alias("greatest_variant"),
+        F.sum("accounts").alias("counter_party_cnt"),
+        *_merged_metrics(),
+    )
+
+
+def _per_variant(partials: DataFrame, key: str) -> DataFrame:
+    """A row per key and ``variant``, with metrics and ``accounts`` that add up per key."""
     by_account, by_variant = [key, ACCOUNT], [key, "variant"]
-    groups = (
-        partials.withColumn("variant", variant)
-        .groupingSets([by_account, by_variant], key, ACCOUNT, "variant")
-        .agg(*_merged_metrics(), F.grouping(ACCOUNT).cast("boolean").alias("is_variant"))
+    groups = partials.groupingSets([by_account, by_variant], key, ACCOUNT, "variant").agg(
+        *_merged_metrics(), F.grouping(ACCOUNT).cast("boolean").alias("is_variant")
     )
     return (
         groups.withColumns({name: F.when(F.col("is_variant"), F.col(name)) for name in _ADDITIVE})
         .groupBy(*by_variant)
         .agg(F.count(ACCOUNT).alias("accounts"), *_merged_metrics())
-        .groupBy(key)
-        .agg(
-            F.count("variant").alias("variant_count"),
-            F.max("variant").alias("greatest_variant"),
-            F.sum("accounts").alias("counter_party_cnt"),
-            *_merged_metrics(),
-        )
     )
 
 

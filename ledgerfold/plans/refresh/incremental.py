@@ -34,16 +34,16 @@ _DELIVERIES_NOTE = "deliveries seen"
 
 
 def incrementally_refreshed(
-    merchants: DataFrame, partials: DataFrame, run_date: date | None
+    merchants: DataFrame, partials: DataFrame, run_date: date | None, counted: str | None = None
 ) -> DataFrame:
     """``merchants`` after an incremental refresh from partial results, which are read once.
 
     Parties are inserted only from a partial that ``is_fresh``: of a load date that the target
     doesn't have yet. Every party then gets four metrics recomputed over all its rows, and its first
-    date if that was missing.
+    date if that was missing. If the accounts are already counted, ``counted`` names that column.
     """
     fresh_tuple = F.when(F.col("is_fresh"), F.struct(*ATTRIBUTES))
-    parties = merge_partials_with_variants(with_party_id(partials), PARTY_ID, fresh_tuple)
+    parties = merge_partials_with_variants(with_party_id(partials), PARTY_ID, fresh_tuple, counted)
     parties = materialize(parties)
     fresh_parties = parties.where("variant_count > 0").select(PARTY_ID, "greatest_variant.*")
     inserted = stamped(absent_from(fresh_parties, merchants, [PARTY_ID]), run_date)

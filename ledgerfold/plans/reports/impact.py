@@ -12,6 +12,7 @@ from ledgerfold.operators.profile import per_column
 from ledgerfold.operators.reconcile import compare_by_key
 from ledgerfold.operators.rollup import (
     control_totals,
+    count_accounts,
     merge_partials,
     partial_summaries,
     party_rows,
@@ -102,15 +103,21 @@ def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_parity_report(
     spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
-    """Show for each party in which columns the incremental and the full refresh disagree."""
+    """Show for each party in which columns the incremental and the full refresh disagree.
+
+    One counts accounts per party and the other per attribute tuple. A single shuffle of the
+    accounts gives both counts, and the two refreshes then work on a few rows per merchant.
+    """
     merchants = read_table(spark, data_dir, "card_merchants")
     is_fresh = is_unprocessed(merchants, LOAD_DATE).alias("is_fresh")
     in_range = FULL_REFRESH_DATES.holds(POSTED_DATE).alias("in_range")
     rows = valid_rows(read_table(spark, data_dir, "card_trans"))
-    partials = materialize(partial_summaries(rows, [*ATTRIBUTES, is_fresh, in_range]))
+    per_account = partial_summaries(rows, [*ATTRIBUTES, is_fresh, in_range], by_party=True)
+    partials = materialize(count_accounts(per_account, [*ATTRIBUTES, "in_range"]))
 
-    incremental = incrementally_refreshed(merchants, partials, run_date)
-    summaries = with_party_id(merge_partials(partials.where("in_range"), ATTRIBUTES))
+    incremental = incrementally_refreshed(merchants, partials, run_date, "party_accounts")
+    merged = merge_partials(partials.where("in_range"), ATTRIBUTES, "group_accounts")
+    summaries = with_party_id(merged)
     full = upsert(merchants, materialize(stamped(party_winners(summaries), run_date)), [PARTY_ID])
     status = (
         F.when(~F.col("in_right"), "legacy_only")
