@@ -9,7 +9,7 @@ from ledgerfold.operators.rollup import control_totals, valid_rows
 from ledgerfold.plans.defaults import output_table
 from ledgerfold.schemas import LOAD_DATE
 from ledgerfold.sources.tables import read_table
-from ledgerfold.workspace import output_folder, run_together
+from ledgerfold.workspace import output_folder, run_together, small_tasks
 
 
 def latest_deliveries(transactions: DataFrame) -> DataFrame:
@@ -33,7 +33,9 @@ def redelivery_dedup(
 ) -> DataFrame:
     """Store staging with only the latest delivery of each transaction."""
     cleaned = output_table(spark, output_dir, "card_trans_deduplicated")
-    cleaned.overwrite(latest_deliveries(read_table(spark, data_dir, "card_trans")))
+    transactions = read_table(spark, data_dir, "card_trans")
+    with small_tasks(transactions):
+        cleaned.overwrite(latest_deliveries(transactions))
     return cleaned.read()
 
 

@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results, and how they run independent steps side by side."""
+"""Where jobs keep intermediate results, how they size tasks and run steps side by side."""
 
 import re
 import tempfile
@@ -15,6 +15,12 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows of repetitive text take over ten times their size in Parquet while they are being grouped.
+FILE_BYTES_PER_TASK = 16 << 20
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, without separate executors."""
@@ -68,6 +74,32 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def small_tasks(table: DataFrame) -> Iterator[None]:
+    """Bound the memory per task of the actions in this block, which group ``table`` finely.
+
+    With nearly as many groups as rows, a task holds all that it reads, before the shuffle and after
+    it. So files are read in small splits, down to one row group, and shuffles get at least a
+    partition per split. Finer settings stay. The block changes the whole session until it ends.
+    """
+    spark = table.sparkSession
+    before = {name: spark.conf.get(name, None) for name in (_SPLIT_SETTING, _PARTITIONS_SETTING)}
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    split = min(in_bytes(spark.conf.get(_SPLIT_SETTING)), FILE_BYTES_PER_TASK)
+    try:
+        spark.conf.set(_SPLIT_SETTING, split)
+        # A DataFrame keeps its first plan, so only a new one is sure to show the new splits.
+        splits = table.select("*").rdd.getNumPartitions()
+        spark.conf.set(_PARTITIONS_SETTING, max(int(spark.conf.get(_PARTITIONS_SETTING)), splits))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(
     spark: SparkSession, *steps: Callable[[], Result], at_once: int = 8
 ) -> list[Result]:

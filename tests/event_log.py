@@ -29,6 +29,15 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for task in _metrics(spark, work))
 
 
+def rows_per_holding_task(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """Do ``work``, and give the number of rows read by each task that sorted or hashed them."""
+    return [
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in _metrics(spark, work)
+        if task["Peak Execution Memory"]
+    ]
+
+
 def _metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     events = spark.sparkContext._jsc.sc().listenerBus()
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
