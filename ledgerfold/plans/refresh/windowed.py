@@ -41,7 +41,7 @@ from ledgerfold.schemas import ATTRIBUTES, LOAD_DATE, METRICS, PARTY_ID, POSTED_
 from ledgerfold.settings import APPEND, JobSettings
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import read_table
-from ledgerfold.workspace import output_folder
+from ledgerfold.workspace import output_folder, small_tasks
 
 _RESTATED_NOTE = "late rows restated"
 
@@ -125,7 +125,8 @@ def stage_windows(partials: StoredTable, transactions: DataFrame, windows: Windo
     start = windows.start_of(POSTED_DATE).alias(WINDOW_START)
     rows = partial_summaries(valid_rows(transactions, covered), [start, *ATTRIBUTES])
     days = range(day_number(covered.start), day_number(covered.end))
-    partials.replace_parts(rows, F.unix_date(WINDOW_START), days)
+    with small_tasks(transactions):
+        partials.replace_parts(rows, F.unix_date(WINDOW_START), days)
 
 
 def windowed_refresh_staged_merge(
@@ -141,9 +142,11 @@ def windowed_refresh_staged_merge(
     partials = output_table(spark, output_dir, "window_partials")
     stage_windows(partials, read_table(spark, data_dir, "card_trans"), windows)
 
-    summaries = with_party_id(merge_partials(partials.read(), ATTRIBUTES))
+    staged = partials.read()
+    summaries = with_party_id(merge_partials(staged, ATTRIBUTES))
     target = merchant_target(spark, data_dir, output_dir)
-    target.upsert(stamped(party_winners(summaries), run_date), [PARTY_ID])
+    with small_tasks(staged):
+        target.upsert(stamped(party_winners(summaries), run_date), [PARTY_ID])
     return target.read()
 
 

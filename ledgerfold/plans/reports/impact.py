@@ -32,7 +32,7 @@ from ledgerfold.schemas import (
     TOTAL,
 )
 from ledgerfold.sources.tables import read_table
-from ledgerfold.workspace import materialize
+from ledgerfold.workspace import materialize, small_tasks
 
 
 def party_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,8 @@ def legacy_parity_report(
     in_range = FULL_REFRESH_DATES.holds(POSTED_DATE).alias("in_range")
     rows = valid_rows(read_table(spark, data_dir, "card_trans"))
     per_account = partial_summaries(rows, [*ATTRIBUTES, is_fresh, in_range], by_party=True)
-    partials = materialize(count_accounts(per_account, [*ATTRIBUTES, "in_range"]))
+    with small_tasks(rows):
+        partials = materialize(count_accounts(per_account, [*ATTRIBUTES, "in_range"]))
 
     incremental = incrementally_refreshed(merchants, partials, run_date, "party_accounts")
     merged = merge_partials(partials.where("in_range"), ATTRIBUTES, "group_accounts")

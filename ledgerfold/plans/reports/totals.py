@@ -28,6 +28,7 @@ from ledgerfold.schemas import (
     TOTAL,
 )
 from ledgerfold.sources.tables import read_table
+from ledgerfold.workspace import materialize, small_tasks
 
 # The grains of a cube over country and category, in the order of their grouping ids.
 _GRAINS = ["country_category", "country", "category", "all"]
@@ -44,7 +45,9 @@ def normalized_party_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = valid_rows(read_table(spark, data_dir, "card_trans"))
     partials = with_normal_party_id(partial_summaries(rows, ATTRIBUTES))
     merged = merge_partials_with_variants(partials, "normal_party_id", F.struct(*ATTRIBUTES))
-    return merged.selectExpr("normal_party_id", "variant_count AS spelling_count", *METRICS)
+    totals = merged.selectExpr("normal_party_id", "variant_count AS spelling_count", *METRICS)
+    with small_tasks(rows):
+        return materialize(totals)
 
 
 def hot_party_report(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:

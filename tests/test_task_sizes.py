@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from ledgerfold import jobs, workspace
+from ledgerfold.plans.refresh import expected_sql as refresh_sql
+from ledgerfold.plans.reports import expected_sql as reports_sql
 from ledgerfold.plans.staging import expected_sql as staging_sql
 from ledgerfold.schemas import ACCOUNT, LOAD_DATE, MERCHANTS, POSTED_DATE, TRANSACTIONS
 from tests.event_log import rows_per_holding_task
@@ -40,7 +42,10 @@ def sales_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
+        (jobs.legacy_parity_report, reports_sql),
+        (jobs.normalized_party_rollup, reports_sql),
         (jobs.redelivery_dedup, staging_sql),
+        (jobs.windowed_refresh_staged_merge, refresh_sql),
     ],
 )
 def test_no_task_groups_much_of_the_table(spark, sales_dir, monkeypatch, job, sql):
